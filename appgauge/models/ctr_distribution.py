@@ -1,0 +1,186 @@
+"""Maximum-likelihood descriptions of how click-through rates vary between an arm's users.
+
+Both fits search over a few parameters. One Spark pass evaluates a whole set of candidates for every
+arm against the distinct outcomes, so a fit takes a handful of passes rather than hundreds.
+"""
+
+import json
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from itertools import combinations
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from appgauge.functions.numeric import ratio, sums
+from appgauge.functions.probability import log_gamma
+from appgauge.operators.experiments.units import outcome_counts
+from appgauge.parameters import Arms
+from appgauge.workspace import materialize
+
+# Starting rates of the mixture, as log-odds relative to the arm's pooled rate.
+_START_OFFSETS = (-4.0, -1.5, -0.7, -0.25, 0.0, 0.25, 0.7, 1.5, 4.0)
+_STEP_LENGTHS = (1, 2, 4, 16, 64)
+_GRID_POINTS = 41
+_ZOOMS = 3
+
+
+def smoothing_prior_fit(
+    units: DataFrame, arms: Arms, least: float = 0.1, greatest: float = 1000.0
+) -> DataFrame:
+    """Per arm, the smoothing strength ``alpha`` under which its users' likes are most likely.
+
+    This is a beta-binomial fit with the mean held at ``prior_ctr``, found by zooming in on a
+    logarithmic grid. An arm with no likes, or nothing but likes, has no such strength.
+    """
+    outcomes = _outcomes(units, arms)
+    priors = {arm: row.prior_ctr for arm, row in _totals(outcomes).items() if 0 < row.prior_ctr < 1}
+
+    alpha, prior = F.col("candidate")[0], F.col("candidate")[1]
+    log_likelihood = (
+        _log_rising(alpha * prior, F.col("hits"))
+        + _log_rising(alpha * (1 - prior), F.col("misses"))
+        - _log_rising(alpha, F.col("hits") + F.col("misses"))
+    )
+    bounds, fits = dict.fromkeys(priors, (least, greatest)), {}
+    for _ in range(_ZOOMS):
+        grids = {arm: np.geomspace(*bounds[arm], _GRID_POINTS).tolist() for arm in priors}
+        candidates = {arm: [(value, priors[arm]) for value in grids[arm]] for arm in priors}
+        for arm, means in _mean_over_units(outcomes, candidates, [log_likelihood]).items():
+            best = int(means[:, 0].argmax())
+            bounds[arm] = grids[arm][max(best - 1, 0)], grids[arm][min(best + 1, _GRID_POINTS - 1)]
+            fits[arm] = [(grids[arm][best], means[best, 0])]
+    return _with_fit(_arm_totals(outcomes).drop("mean_views"), fits, ["alpha", "log_likelihood"])
+
+
+def ctr_mixture_fit(
+    units: DataFrame, arms: Arms, tolerance: float = 1e-6, max_passes: int = 200
+) -> DataFrame:
+    """Per arm, the two like rates, and the share of the lower one, that best explain its users.
+
+    Expectation-maximisation climbs from many starts at once, and each pass also tries longer steps
+    in the same direction. A start is retired when it gains less than ``tolerance``, relatively, or
+    when it gains too slowly ever to catch up with the best one.
+    """
+    outcomes = _outcomes(units, arms)
+    totals = _totals(outcomes)
+    proposals = {arm: [[start] for start in _starts(row.prior_ctr)] for arm, row in totals.items()}
+    heights = {arm: [-math.inf] * len(starts) for arm, starts in proposals.items()}
+    best: dict[int, tuple[float, np.ndarray]] = {}
+
+    for passes_left in reversed(range(max_passes)):
+        if not any(proposals.values()):
+            break
+        flat = {arm: [_logs(p) for tried in proposals[arm] for p in tried] for arm in proposals}
+        for arm, means in _mean_over_units(outcomes, flat, _mixture_statistics()).items():
+            climbs = []
+            for tried, results, before in zip(
+                proposals[arm], np.split(means, len(proposals[arm])), heights[arm]
+            ):
+                pick = results[:, 0].argmax()
+                height, *expected = results[pick]
+                if arm not in best or height > best[arm][0]:
+                    best[arm] = height, tried[pick]
+                climbs.append((height, height - before, _next_steps(tried[pick], expected, totals[arm])))
+            alive = [
+                (height, steps)
+                for height, gain, steps in climbs
+                if gain > tolerance * abs(height) and height + gain * passes_left >= best[arm][0]
+            ]
+            heights[arm], proposals[arm] = [h for h, _ in alive], [steps for _, steps in alive]
+
+    fits = {arm: [(*_ordered(*point), height)] for arm, (height, point) in best.items()}
+    names = ["low_share", "low_ctr", "high_ctr", "log_likelihood"]
+    return _with_fit(_arm_totals(outcomes).select("exp_group", "units"), fits, names)
+
+
+def _outcomes(units: DataFrame, arms: Arms) -> DataFrame:
+    """Units with views, counted by their liked (``hits``) and unliked (``misses``) views."""
+    hits = F.least("likes", "views")
+    return materialize(
+        outcome_counts(units.where(arms.covers() & (F.col("views") > 0))).select(
+            "exp_group", "units", hits.alias("hits"), (F.col("views") - hits).alias("misses")
+        )
+    )
+
+
+def _arm_totals(outcomes: DataFrame) -> DataFrame:
+    views = F.sum((F.col("hits") + F.col("misses")) * F.col("units"))
+    return outcomes.groupBy("exp_group").agg(
+        *sums("units"),
+        ratio(F.sum(F.col("hits") * F.col("units")), views).alias("prior_ctr"),
+        ratio(views, F.sum("units")).alias("mean_views"),
+    )
+
+
+def _totals(outcomes: DataFrame) -> dict[int, Row]:
+    return {row.exp_group: row for row in _arm_totals(outcomes).collect()}
+
+
+def _of_own_arm(vectors: Mapping[int, Sequence[Sequence[float]]]) -> Column:
+    """The row's arm's vectors. As a single literal they leave the generated code unchanged."""
+    by_arm = F.from_json(F.lit(json.dumps(vectors)), "map<string, array<array<double>>>")
+    return F.try_element_at(by_arm, F.col("exp_group").cast("string"))
+
+
+def _mean_over_units(
+    outcomes: DataFrame, candidates: Mapping[int, Sequence[Sequence[float]]], values: list[Column]
+) -> dict[int, np.ndarray]:
+    """Per arm, a matrix with one row per ``candidate`` and the mean of each value over units."""
+    rows = (
+        outcomes.select("*", F.posexplode(_of_own_arm(candidates)).alias("number", "candidate"))
+        .groupBy("exp_group", "number")
+        .agg(*(ratio(F.sum(value * F.col("units")), F.sum("units")) for value in values))
+        .collect()
+    )
+    matrices = defaultdict(list)
+    for arm, _, *means in sorted(rows):
+        matrices[arm].append(means)
+    return {arm: np.array(matrix) for arm, matrix in matrices.items()}
+
+
+def _with_fit(arms: DataFrame, fits: Mapping[int, list], names: Sequence[str]) -> DataFrame:
+    return arms.withColumns({name: _of_own_arm(fits)[0][i] for i, name in enumerate(names)})
+
+
+def _log_rising(start: Column, steps: Column) -> Column:
+    return log_gamma(start + steps) - log_gamma(start)
+
+
+def _starts(pooled: float) -> list[np.ndarray]:
+    rates = [pooled * math.exp(x) / (1 + pooled * math.expm1(x)) for x in _START_OFFSETS]
+    return [np.array([0.5, low, high]) for low, high in combinations(rates, 2)]
+
+
+def _logs(point: np.ndarray) -> list[float]:
+    """The logarithms of (share, first rate, second rate) and then of their complements."""
+    return np.log(np.maximum([*point, *(1 - point)], 1e-300)).tolist()
+
+
+def _mixture_statistics() -> list[Column]:
+    """A unit's log-likelihood, and its expected share, hits and views in the first component."""
+    logs, hits, misses = F.col("candidate"), F.col("hits"), F.col("misses")
+    first = logs[0] + hits * logs[1] + misses * logs[4]
+    second = logs[3] + hits * logs[2] + misses * logs[5]
+    log_likelihood = F.greatest(first, second) + F.log1p(F.exp(-F.abs(first - second)))
+    membership = F.exp(first - log_likelihood)
+    return [log_likelihood, membership, membership * hits, membership * (hits + misses)]
+
+
+def _next_steps(point: np.ndarray, expected: Sequence[float], arm: Row) -> list[np.ndarray]:
+    """The maximisation step and its extensions, which stop short of the parameters' bounds."""
+    share, hits, views = expected
+    other_hits, other_views = arm.prior_ctr * arm.mean_views - hits, arm.mean_views - views
+    first = hits / views if views > 0 else point[1]
+    second = other_hits / other_views if other_views > 0 else point[2]
+    target = np.clip([share, first, second], 0, 1)
+    return [
+        np.clip(point + length * (target - point), target / length, 1 - (1 - target) / length)
+        for length in _STEP_LENGTHS
+    ]
+
+
+def _ordered(share: float, first: float, second: float) -> tuple[float, float, float]:
+    return (share, first, second) if first <= second else (1 - share, second, first)
