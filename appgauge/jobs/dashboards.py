@@ -1,8 +1,10 @@
 """Refreshing the tables that dashboards and monitors read. A refresh replaces its own table only."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
-from appgauge.operators import dashboards, quality, sketches
+from appgauge.operators import audience, dashboards, quality, retention, root_cause, sketches
 from appgauge.parameters import Period
 from appgauge.sources.sinks import publish, read_stored, replace_partitions
 from appgauge.sources.tables import Sources
@@ -25,6 +27,21 @@ def refresh_service_overlap(sources: Sources, output: str) -> DataFrame:
     return publish(overlap, output, "service_overlap")
 
 
+def refresh_audience_review(
+    sources: Sources, output: str, campaign_date: date, drop_date: date
+) -> DataFrame:
+    """Rebuild the audience review: retention, a campaign, a drop and the weekly audience.
+
+    Returns the causes of the drop.
+    """
+    feed = sources.feed()
+    publish(retention.retention_by_source(feed), output, "retention_by_source")
+    publish(retention.campaign_quality(feed, campaign_date), output, "campaign_quality")
+    publish(audience.weekly_audience(feed), output, "weekly_audience")
+    publish(audience.audience_drop(feed, drop_date), output, "audience_drop")
+    return publish(root_cause.audience_drop_root_cause(feed, drop_date), output, "drop_causes")
+
+
 def refresh_validation(sources: Sources, output: str) -> DataFrame:
     """Check both event tables day by day and store the findings."""
     findings = quality.validate_events(sources.feed(), sources.messages())

@@ -26,7 +26,7 @@ class LogisticModel:
 
     def probability(self) -> Column:
         """The prediction for a row that has the feature columns."""
-        terms = (F.col(name) * weight for name, weight in self.weights.items())
+        terms = (F.col(name).cast("double") * weight for name, weight in self.weights.items())
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
 

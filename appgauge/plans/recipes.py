@@ -53,7 +53,8 @@ def matched_daily_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed and messenger records side by side; the measures of an unused service are null."""
     keys = ["event_date", "user_id", *product_metrics.ATTRIBUTES]
     feed = metrics.user_feed_daily(spark, data_dir)
-    return join_null_safe(feed, metrics.user_messages_daily(spark, data_dir), keys, "full")
+    matched = join_null_safe(feed, metrics.user_messages_daily(spark, data_dir), keys, "full")
+    return matched.select(*keys, *product_metrics.MEASURES)
 
 
 def filled_daily_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +99,7 @@ def senders_feed_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which users who have ever sent a message visited the feed."""
     visits = feed_events(spark, data_dir).select("event_date", "user_id").distinct()
     senders = message_events(spark, data_dir).select("user_id").distinct()
-    return visits.join(senders, "user_id", "left_semi")
+    return visits.join(senders, "user_id", "left_semi").select(*visits.columns)
 
 
 def daily_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
