@@ -14,6 +14,7 @@ from appgauge.parameters import Period, Semantics
 from appgauge.sources.schemas import DATE, struct_of
 from appgauge.sources.sinks import (
     append_rows,
+    partition_folders,
     partition_values,
     read_stored,
     replace_partitions,
@@ -29,7 +30,9 @@ _PROGRESS_SCHEMA = struct_of(event_date=DATE)
 
 
 def read_metrics(spark: SparkSession, target: str, days: list[date] | None = None) -> DataFrame:
-    return read_stored(spark, target, METRICS_SCHEMA, days)
+    """The stored metrics table, or just the given days of it."""
+    folders = "" if days is None else partition_folders(days)
+    return read_stored(spark, target, METRICS_SCHEMA, folders)
 
 
 def write_metrics(metrics: DataFrame, target: str, append: bool = False) -> None:

@@ -1,6 +1,9 @@
 """Segments of users who use the app alike."""
 
-from pyspark.ml.clustering import KMeans
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,14 +38,10 @@ def behaviour_clusters(
     vectors = materialize(
         VectorAssembler(inputCols=list(BEHAVIOUR), outputCol="features").transform(distinct_points)
     )
-    attempts = [KMeans(k=segments, seed=seed + n, weightCol="count", tol=0.005) for n in range(restarts)]
-    models = run_together(users.sparkSession, *(lambda k=k: k.fit(vectors) for k in attempts))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-
     distances = F.array(
         *(
             sum((axis - float(value)) ** 2 for axis, value in zip(point, centre))
-            for centre in sorted(best.clusterCenters(), key=sum)
+            for centre in sorted(_centres(vectors, segments, seed, restarts), key=sum)
         )
     )
     nearest = F.array_position(distances, F.array_min(distances)) - 1
@@ -56,6 +55,18 @@ def segment_centres(clustered: DataFrame) -> DataFrame:
     )
 
 
+def _centres(vectors: DataFrame, segments: int, seed: int, restarts: int) -> list[Sequence[float]]:
+    first_points = vectors.take(segments + 1)
+    if len(first_points) <= segments:
+        return [row.features.toArray() for row in first_points]
+
+    def fit(attempt: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed + attempt, weightCol="count", tol=0.005).fit(vectors)
+
+    models = run_together(vectors.sparkSession, *(partial(fit, n) for n in range(restarts)))
+    return min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
+
+
 def _standardised(users: DataFrame) -> list[Column]:
     """Each count's logarithm in standard deviations from its mean; 0 if it does not vary."""
     logs = [F.log1p(name) for name in BEHAVIOUR]

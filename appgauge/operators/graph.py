@@ -4,14 +4,12 @@ Both algorithms loop over joins. Each pass is written to the shared folder, so a
 one pass at most, and hubs such as a help desk are salted wherever they are a join key.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from appgauge.functions.hashing import seeded_hash
-from appgauge.functions.numeric import total
-from appgauge.operators.joins import attach_summary, hot_keys, join_lookup, union_all
+from appgauge.functions.numeric import sums
+from appgauge.operators.joins import HOT_KEY_ROWS, attach_summary, hot_keys, join_lookup, union_all
 from appgauge.operators.replies import between_users
 from appgauge.workspace import materialize_as_table
 
@@ -25,32 +23,30 @@ def messenger_components(messages: DataFrame) -> DataFrame:
     with the least hash among itself and its neighbours. The graph shrinks by a constant factor per
     pass, so even a long chain takes a logarithmic number of passes.
     """
-    links = materialize_as_table(_undirected(between_users(messages), "user_id", "receiver_id"))
-    merges = []
-    for level in count():
-        merged = materialize_as_table(_merge_targets(links, level))
-        merges.append(merged)
-        hubs = hot_keys(_both_ways(links), "node")
+    links, size = _store_links(between_users(messages), "user_id", "receiver_id")
+    passes = []
+    while size or not passes:
+        # A graph with few links can have no hot key, so none is searched for.
+        hot = None if size >= HOT_KEY_ROWS else []
+        merged = materialize_as_table(_merge_targets(links, seed=len(passes)))
+        passes.append((merged, hot))
+        hubs = hot_keys(_both_ways(links), "node") if hot is None else hot
         for end in ("low", "high"):
-            targets = merged.select(F.col("node").alias(end), F.col("target").alias(f"new_{end}"))
-            links = join_lookup(links, targets, end, hot=hubs)
-        links = materialize_as_table(_undirected(links, "new_low", "new_high"))
-        if links.isEmpty():
-            break
+            links = join_lookup(links, merged.toDF(end, f"new_{end}"), end, hot=hubs)
+        links, size = _store_links(links, "new_low", "new_high")
 
     # Follow the merges from the last, smallest graph back to the users.
-    roots = merges.pop()
-    for merged in reversed(merges):
-        onward = roots.select(F.col("node").alias("target"), F.col("target").alias("root"))
-        roots = join_lookup(merged, onward, "target", "left").select(
-            "node", F.coalesce("root", "target").alias("target")
+    roots, hot = passes.pop()
+    for merged, hot in reversed(passes):
+        roots = join_lookup(merged, roots.toDF("target", "root"), "target", "left", hot).select(
+            "node", F.coalesce("root", "target")
         )
 
-    members = materialize_as_table(roots.withColumnRenamed("node", "user_id"))
-    components = members.groupBy("target").agg(
+    members = materialize_as_table(roots.toDF("user_id", "root"))
+    components = members.groupBy("root").agg(
         F.min("user_id").alias("component_id"), F.count("*").alias("component_size")
     )
-    return join_lookup(members, components, "target").drop("target")
+    return join_lookup(members, components, "root", hot=hot).drop("root")
 
 
 def influence_rank(
@@ -79,49 +75,45 @@ def influence_rank(
         passed_on = join_lookup(edges, visits.select("user_id", "visits"), "user_id", hot=hubs)
         return arrivals.union(passed_on.select("receiver_id", F.col("visits") * F.col("share")))
 
-    # In closed circles the error shrinks by exactly this factor per pass, and nowhere more slowly.
-    # Extrapolating by it (Haveliwala and others, 2003) removes most of what is left.
+    # Each pass adds at most this share of what the pass before added, so what is still to come is
+    # a geometric series in the last gain.
     decay = damping**_STEPS_PER_PASS
     ranks = arrivals
-    for finished in range(max_passes):
+    for _ in range(max_passes):
         walked = ranks
         for _ in range(_STEPS_PER_PASS - 1):
-            walked = inflows(walked).groupBy("user_id").agg(F.sum("visits").alias("visits"))
+            walked = inflows(walked).groupBy("user_id").agg(*sums("visits"))
         start = ranks.select("user_id", F.col("visits").alias("start"))
-        remainder = (total("visits") - total("start")) * (decay / (1 - decay))
-        estimate = total("visits") + (remainder if finished else 0.0)
         ranks = materialize_as_table(
-            union_all(inflows(walked), start)
-            .groupBy("user_id")
-            .agg(
-                F.greatest(estimate, F.lit(1.0)).alias("visits"),
-                F.abs(remainder / total("visits")).alias("error"),
-            )
+            union_all(inflows(walked), start).groupBy("user_id").agg(*sums("visits", "start"))
         )
-        if ranks.where(F.col("error") > tolerance).isEmpty():
+        still_to_come = (F.col("visits") - F.col("start")) * (decay / (1 - decay))
+        if ranks.where(still_to_come > tolerance * F.col("visits")).isEmpty():
             whole = attach_summary(ranks, ranks.agg(F.sum("visits").alias("all_visits")))
             return whole.select("user_id", (F.col("visits") / F.col("all_visits")).alias("score"))
     raise RuntimeError(f"influence scores did not settle within {max_passes} passes")
 
 
-def _undirected(df: DataFrame, one: str, other: str) -> DataFrame:
-    return (
+def _store_links(df: DataFrame, one: str, other: str) -> tuple[DataFrame, int]:
+    """The distinct undirected links between two columns, and their number."""
+    links = materialize_as_table(
         df.where(F.col(one) != F.col(other))
         .select(F.least(one, other).alias("low"), F.greatest(one, other).alias("high"))
         .distinct()
     )
+    return links, links.count()
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.select(F.stack(F.lit(2), "low", "high", "high", "low").alias("node", "neighbour"))
 
 
-def _merge_targets(links: DataFrame, level: int) -> DataFrame:
+def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
     """For each node, the one with the least hash among itself and its neighbours."""
-    node_wins = seeded_hash(level, "node") < seeded_hash(level, "neighbour")
+    node_wins = seeded_hash(seed, "node") < seeded_hash(seed, "neighbour")
     winner = F.when(node_wins, F.col("node")).otherwise(F.col("neighbour"))
     return (
         _both_ways(links)
         .groupBy("node")
-        .agg(F.min_by(winner, seeded_hash(level, winner)).alias("target"))
+        .agg(F.min_by(winner, seeded_hash(seed, winner)).alias("target"))
     )

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from appgauge.functions.actions import is_like, is_view
 from appgauge.functions.dates import day_of, minutes_interval, slot_start
-from appgauge.functions.numeric import sums, total
+from appgauge.functions.numeric import maxima, sums, total
 from appgauge.operators.activity import USER_DAY, app_events
-from appgauge.operators.joins import join_small_table
+from appgauge.operators.joins import join_small_table, union_all
 from appgauge.sources import schemas
 from appgauge.sources.schemas import Table
 
@@ -15,7 +15,7 @@ _MATCH_MINUTES = 60
 
 
 def validate_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per table and day: repeated, incomplete and uncounted rows, and users with mixed attributes."""
+    """Per table and day: repeated, incomplete and uncounted rows, and users who changed attributes."""
     return _daily_flaws(feed, schemas.FEED, counted=is_view() | is_like()).union(
         _daily_flaws(messages, schemas.MESSAGES, counted=F.col("receiver_id").isNotNull())
     )
@@ -72,52 +72,50 @@ def unmatched_likes(evidence: DataFrame) -> DataFrame:
     """Per day, all likes and those without a view of the post by the user in the hour before.
 
     Such a view exists exactly if the first view of the like's clock hour is not after the like, or
-    the last view of the previous clock hour is at most an hour before it. Each like therefore meets
-    one row rather than all of the pair's views.
+    the last view of the previous clock hour is at most an hour before it. So a like meets two
+    summaries rather than all of the pair's views.
     """
-    key = ["user_id", "post_id", "hour"]
-    one_hour, next_hour = minutes_interval(_MATCH_MINUTES), F.col("next_hour")
-    cover = (
-        evidence.where(F.col("liked_at").isNull())
-        .withColumn("next_hour", F.explode(F.lit([False, True])))
-        .withColumn("hour", F.when(next_hour, F.col("hour") + one_hour).otherwise(F.col("hour")))
-        .groupBy(*key)
-        .agg(
-            F.min(F.when(~next_hour, F.col("first"))).alias("covered_from"),
-            F.max(F.when(next_hour, F.col("last") + one_hour)).alias("covered_until"),
-        )
+    liked_at, one_hour = F.col("liked_at"), minutes_interval(_MATCH_MINUTES)
+    likes = evidence.where(liked_at.isNotNull()).drop("first", "last")
+    views = evidence.where(liked_at.isNull()).select("user_id", "post_id", "hour", "first", "last")
+    views = views.toDF("viewer_id", "viewed_id", "view_hour", "first", "last")
+
+    same_pair = (F.col("user_id") == F.col("viewer_id")) & (F.col("post_id") == F.col("viewed_id"))
+    hour, view_hour = F.col("hour"), F.col("view_hour")
+    earlier_this_hour = (view_hour == hour) & (F.col("first") <= liked_at)
+    late_last_hour = (view_hour == hour - one_hour) & (F.col("last") >= liked_at - one_hour)
+    unmatched = likes.join(views, same_pair & earlier_this_hour, "left_anti").join(
+        views, same_pair & late_last_hour, "left_anti"
     )
-    liked_at = F.col("liked_at")
-    matched = (liked_at >= F.col("covered_from")) | (liked_at <= F.col("covered_until"))
     return (
-        evidence.where(liked_at.isNotNull())
-        .join(cover, key, "left")
+        union_all(likes, unmatched.withColumnRenamed("rows", "unmatched"))
         .groupBy("event_date")
-        .agg(
-            total("rows").alias("likes"),
-            (total("rows") - total("rows", matched)).alias("unmatched_likes"),
-        )
+        .agg(total("rows").alias("likes"), total("unmatched").alias("unmatched_likes"))
     )
 
 
 def _daily_flaws(events: DataFrame, table: Table, counted: Column) -> DataFrame:
-    """Roll distinct events up to users and days, so that one scan yields every finding."""
     content = [name for name in table.schema.names if name != schemas.LOADED_AT.name]
-    incomplete = F.greatest(*(F.col(name).isNull() for name in table.schema.names))
-    counts = ("row_count", "repeated_rows", "incomplete_rows", "uncounted_rows")
-    attributes = ("gender", "age", "os")
-    conflicting = F.greatest(*(F.min(name) != F.max(name) for name in attributes))
-    return (
+    incomplete = F.greatest(*(F.col(name).isNull() for name in content))
+    rows = (
         events.groupBy("event_date", *content)
+        .agg(F.count("*").alias("copies"))
+        .groupBy("event_date")
         .agg(
-            F.count("*").alias("row_count"),
-            (F.count("*") - 1).alias("repeated_rows"),
-            F.count_if(incomplete).alias("incomplete_rows"),
-            (F.count("*") - F.count_if(counted)).alias("uncounted_rows"),
+            total("copies").alias("row_count"),
+            total(F.col("copies") - 1).alias("repeated_rows"),
+            total("copies", incomplete).alias("incomplete_rows"),
+            (total("copies") - total("copies", counted)).alias("uncounted_rows"),
         )
-        .groupBy("user_id", "event_date")
-        .agg(*sums(*counts), conflicting.alias("conflicting"))
+    )
+    numbers = ("gender", "age")
+    varies = [F.min(f"least_{name}") < F.max(name) for name in numbers]
+    users = (
+        events.groupBy(*USER_DAY, "os")
+        .agg(*(F.min(name).alias(f"least_{name}") for name in numbers), *maxima(*numbers))
+        .groupBy(*USER_DAY)
+        .agg(F.greatest(F.count("os") > 1, *varies).alias("conflicting"))
         .groupBy("event_date")
-        .agg(*sums(*counts), F.count_if("conflicting").alias("conflicting_users"))
-        .select(F.lit(table.name).alias("table_name"), "*")
+        .agg(F.count_if("conflicting").alias("conflicting_users"))
     )
+    return rows.join(users, "event_date").select(F.lit(table.name).alias("table_name"), "*")

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from appgauge.jobs import models as jobs
-from appgauge.models import ctr_distribution
+from appgauge.models import mixture, smoothing
 from appgauge.plans.experiments import user_ctr
 from appgauge.plans.settings import AB_ARMS, AB_PERIOD, HELD_OUT_WEEK, RUN_DATE, SEED
 from appgauge.sources.tables import Sources
@@ -14,12 +14,12 @@ from appgauge.workspace import new_folder
 
 def ctr_mixture_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two modes of user click-through rate in each A/B arm."""
-    return ctr_distribution.ctr_mixture_fit(user_ctr(spark, data_dir), AB_ARMS)
+    return mixture.ctr_mixture_fit(user_ctr(spark, data_dir), AB_ARMS)
 
 
 def smoothing_prior_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoothing strength that each A/B arm's users call for."""
-    return ctr_distribution.smoothing_prior_fit(user_ctr(spark, data_dir), AB_ARMS)
+    return smoothing.smoothing_prior_fit(user_ctr(spark, data_dir), AB_ARMS)
 
 
 def treatment_response(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,8 @@ _INTEGER_PATTERN = r"\A-?[0-9]+\z"
 _TIME_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _NULL_FIELD = "\\N"
 
+_JSON_STRING_PATTERN = r'"((?:[^"\\]++|\\.)*+"?)'
+_STRING_MARK = "_"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -35,29 +37,25 @@ def parse_feed_export(lines: DataFrame) -> DataFrame:
     ``"27"`` and ``27.0`` are not integers. Unknown fields are ignored, and of a repeated name the
     last value counts.
     """
-    # from_json ignores whatever follows the first value. So the body is parsed as a list item
-    # between two seals that it cannot forge, and must turn out to be the only item between them.
-    seal = F.xxhash64("body").cast("string")
-    marker = F.concat(F.lit('{"user_id":'), seal, F.lit("}"))
-    envelope = F.concat(F.lit('{"items":['), F.concat_ws(",", marker, "body", marker), F.lit("]}"))
-    variants = ", ".join(f"{name} variant" for name in FEED_EVENT.names)
-    layout = f"items array<struct<{variants}>>, corrupt string"
+    # Read as text, "27" and 27 look alike, so every string, names included, first gets a mark.
+    # from_json also ignores whatever follows the first value. Hence the envelope: it only closes
+    # properly around a single value, and the marked body cannot spell the envelope's own names.
+    marked = F.regexp_replace("body", _JSON_STRING_PATTERN, f'"{_STRING_MARK}$1')
+    envelope = F.concat(F.lit('{"values":['), marked, F.lit('],"closed":true}'))
+    fields = ", ".join(f"{_STRING_MARK}{name} string" for name in FEED_EVENT.names)
+    layout = f"values array<struct<{fields}>>, closed boolean, corrupt string"
     parsed = lines.withColumn("json", F.from_json(envelope, layout, _STRICT_JSON))
 
-    opening, event, closing = (F.get("json.items", position) for position in range(3))
-    well_formed = (
-        F.col("json.corrupt").isNull()
-        & event.isNotNull()
-        & (opening["user_id"].cast("string") == seal)
-        & (closing["user_id"].cast("string") == seal)
-    )
+    event = F.get("json.values", 0)
+    one_object = event.isNotNull() & (F.size("json.values") == 1)
+    well_formed = F.col("json.corrupt").isNull() & F.col("json.closed") & one_object
 
     given, texts = {}, {}
     for field in FEED_EVENT:
-        value = event[field.name]
-        json_type = "STRING" if field.dataType in (TEXT, TIME) else "BIGINT"
-        given[field.name] = value.isNotNull() & ~F.is_variant_null(value)
-        texts[field.name] = F.when(F.schema_of_variant(value) == json_type, value.cast("string"))
+        value = event[_STRING_MARK + field.name]
+        unmarked = F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(2)))
+        given[field.name] = value.isNotNull()
+        texts[field.name] = unmarked if field.dataType in (TEXT, TIME) else value
     shape_flaw = F.when(well_formed, None).otherwise("not one JSON object")
     return _typed_events(parsed, FEED_EVENT, shape_flaw, given, texts)
 

@@ -46,24 +46,22 @@ def publish(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def read_stored(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    only: Sequence | None = None,
-    column: str = "event_date",
-) -> DataFrame:
+def partition_folders(values: Sequence, column: str = "event_date") -> str:
+    """A pattern for ``read_stored`` that matches the partitions with the given values."""
+    return f"{column}={{{','.join(map(str, values))}}}"
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType, folders: str = "") -> DataFrame:
     """Read one of the library's own tables, which is empty until it is first written.
 
-    ``only`` lists values of the partition column, so that no other folder even has to be listed.
+    With a ``folders`` pattern, the files of other partitions are not even listed.
     """
-    if only is None or only:
-        folders = path if only is None else f"{path}/{column}={{{','.join(map(str, only))}}}"
-        try:
-            return spark.read.schema(schema).option("basePath", path).parquet(folders)[schema.names]
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
+    try:
+        reader = spark.read.schema(schema).option("basePath", path)
+        return reader.parquet(f"{path}/{folders}").select(*schema.names)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
     return spark.range(0).select(*nulls).limit(0)
 

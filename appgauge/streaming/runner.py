@@ -1,15 +1,15 @@
 """Reading event folders as streams, and starting the queries that keep a table current."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from appgauge.session import session_settings
 from appgauge.sources.schemas import Table
-from appgauge.sources.sinks import read_stored
+from appgauge.sources.sinks import publish, read_stored
 from appgauge.sources.tables import Sources, checked_schema, conform
 
 # State without a watermark outgrows executor memory, so it is kept on disk unless told otherwise.
@@ -63,35 +63,32 @@ class StreamJob:
     def table(self) -> str:
         return f"{self.folder}/table"
 
-    def start(self, writer: DataStreamWriter, name: str = "table") -> StreamingQuery:
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        checkpoint = f"{self.folder}/checkpoints/{name}"
-        return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
-
     def for_each_batch(
         self, stream: DataFrame, output_mode: str, apply: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
-        with state_on_disk(stream.sparkSession):
-            return self.start(stream.writeStream.outputMode(output_mode).foreachBatch(apply))
+        """Call ``apply`` with each micro-batch and its id, perhaps twice after a crash."""
+
+        def apply_adaptively(batch: DataFrame, batch_id: int) -> None:
+            # A stateful query turns adaptive execution off, but the batch work on its output needs
+            # it to size shuffles and files. The stream's own plan is already fixed by now.
+            with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                apply(batch, batch_id)
+
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_adaptively)
+        return self._start(stream.sparkSession, writer, "table")
 
     def append_by_day(self, stream: DataFrame, name: str) -> StreamingQuery:
         """Append to ``<folder>/<name>`` through Spark's file sink, which stores each row once."""
         writer = stream.writeStream.format("parquet").partitionBy("event_date")
-        with state_on_disk(stream.sparkSession):
-            return self.start(writer.option("path", f"{self.folder}/{name}"), name)
-
+        return self._start(stream.sparkSession, writer.option("path", f"{self.folder}/{name}"), name)
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session lacks. A query copies them when it starts."""
-    missing = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)
+    def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
+        # A query copies the session's settings as it starts.
+        state = {key: spark.conf.get(key, default) for key, default in _STATE_SETTINGS.items()}
+        with session_settings(spark, state):
+            return writer.trigger(**trigger).start()
 
 
 def read_stream(
@@ -111,11 +108,12 @@ def replay(sources: Sources, table: Table, staging: str, batches: int = 3) -> Da
     a shuffle, into smaller files under ``staging``; a restart finds and reuses that copy.
     """
     spark, path, events = sources.spark, sources.path(table), sources.read(table)
-    files = len(events.inputFiles())
-    if files < max(batches, 2):
-        path = f"{staging}/{table.name}"
-        if not read_stored(spark, path, table.schema).inputFiles():
-            writer = events.select(*table.schema.names).write.mode("append")
+    if len(events.inputFiles()) < max(batches, 2):
+        path, receipt = f"{staging}/{table.name}", f"{table.name}_is_complete"
+        one_row = spark.range(1, numPartitions=1)
+        if read_stored(spark, f"{staging}/{receipt}", one_row.schema).isEmpty():
+            writer = events.select(*table.schema.names).write.mode("overwrite")
             writer.option("maxRecordsPerFile", events.count() // batches + 1).parquet(path)
-        files = len(read_stored(spark, path, table.schema).inputFiles())
-    return read_stream(spark, path, table, max(1, round(files / batches)))
+            publish(one_row, staging, receipt)
+        events = read_stored(spark, path, table.schema)
+    return read_stream(spark, path, table, max(1, round(len(events.inputFiles()) / batches)))

@@ -10,8 +10,12 @@ from pyspark.sql.types import StructField, StructType
 
 from appgauge.operators.joins import union_all
 from appgauge.sources.schemas import BIGINT
-from appgauge.sources.sinks import partition_values, read_stored, replace_partitions
-from appgauge.workspace import materialize
+from appgauge.sources.sinks import (
+    partition_folders,
+    partition_values,
+    read_stored,
+    replace_partitions,
+)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
@@ -54,14 +58,16 @@ class Ledger:
 
     def record(self, entries: DataFrame, batch_id: int) -> list:
         """Store a micro-batch's entries and return the partitions that they fall in."""
-        entries = materialize(entries.withColumn("batch_id", F.lit(batch_id).cast(BIGINT)))
-        replace_partitions(entries, self.path, [self.column, "batch_id"])
-        return partition_values(entries, self.column)
+        labelled = entries.withColumn("batch_id", F.lit(batch_id))
+        replace_partitions(labelled, self.path, [self.column, "batch_id"])
+        written = read_stored(self.spark, self.path, entries.schema, f"*/batch_id={batch_id}")
+        return partition_values(written, self.column)
 
     def read(self, schema: StructType, only: Sequence | None = None) -> DataFrame:
         """The entries of the given partitions, or of all, each with its ``batch_id``."""
         stored = StructType([*schema, StructField("batch_id", BIGINT)])
-        return read_stored(self.spark, self.path, stored, only, self.column)
+        folders = "" if only is None else partition_folders(only, self.column)
+        return read_stored(self.spark, self.path, stored, folders)
 
     def add(self, entries: DataFrame, batch_id: int) -> DataFrame:
         """Store a micro-batch's entries and return all entries of the partitions they fall in."""

@@ -4,8 +4,9 @@ from pathlib import Path
 import pytest
 
 from appgauge import Sources, build_session
+from appgauge.session import session_settings
 from tests.support import example
-from tests.support.spark import AS_ON_A_CLUSTER, settings
+from tests.support.spark import AS_ON_A_CLUSTER
 from tests.support.tables import awkward_tables, write_tables
 
 
@@ -27,7 +28,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def spread_out(spark):
-    with settings(spark, AS_ON_A_CLUSTER):
+    with session_settings(spark, AS_ON_A_CLUSTER):
         yield
 
 

@@ -1,9 +1,6 @@
-"""Looking at plans and changing settings for the length of a test."""
+"""Looking at plans, and running them as a cluster would."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 # Tiny inputs then stay spread over many partitions and meet in shuffle joins, as large ones do.
 AS_ON_A_CLUSTER = {
@@ -12,18 +9,6 @@ AS_ON_A_CLUSTER = {
 }
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text; after ``collect`` it is the one that adaptive execution chose."""
     return df._jdf.queryExecution().executedPlan().toString()

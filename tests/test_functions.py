@@ -10,7 +10,7 @@ from appgauge.functions import dates, probability
 from appgauge.functions.hashing import hash_bucket
 from appgauge.functions.numeric import percent_change, ratio, round_half_even, sample_variance
 from appgauge.functions.text import fill_template
-from tests.support.spark import settings
+from appgauge.session import session_settings
 
 
 @pytest.fixture
@@ -25,7 +25,7 @@ def test_rounding_scales_the_double_and_sends_ties_to_even(evaluate):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_division_by_zero_is_null(spark, evaluate, ansi):
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         one, zero, three = F.lit(1), F.lit(0), F.lit(3)
         results = evaluate(ratio(one, zero), percent_change(one, zero), percent_change(one, three))
     assert results == [None, None, -66.7]
@@ -85,7 +85,7 @@ def test_log_gamma(evaluate):
 
 def test_slots_and_midnight_ignore_the_session_zone(spark, evaluate):
     # Clocks in Santiago skipped from 00:00 to 01:00 on this day.
-    with settings(spark, {"spark.sql.session.timeZone": "America/Santiago"}):
+    with session_settings(spark, {"spark.sql.session.timeZone": "America/Santiago"}):
         time = dates.clock_time(datetime(2024, 9, 8, 0, 44, 59, 999999))
         results = evaluate(dates.slot_start(15, time), dates.start_of_day(time), dates.day_of(time))
     assert results == [datetime(2024, 9, 8, 0, 30), datetime(2024, 9, 8), date(2024, 9, 8)]

@@ -14,6 +14,7 @@ from tests.support.tables import message_row
 @pytest.fixture
 def salt_small_hubs(monkeypatch):
     monkeypatch.setattr(joins.hot_keys, "__defaults__", (20,))
+    monkeypatch.setattr(graph, "HOT_KEY_ROWS", 20)
 
 
 def messages_between(sources_of, pairs):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from appgauge import Arms, Period, Sources
 from appgauge.jobs import models as jobs
-from appgauge.models import churn, clusters, ctr_distribution, likes, recommendations, uplift
+from appgauge.models import churn, clusters, likes, mixture, recommendations, smoothing, uplift
 from appgauge.plans.experiments import user_ctr
 from tests.support.compare import assert_matches_sql, assert_same_rows, connect, rows_of
 from tests.support.tables import feed_row
@@ -55,7 +55,7 @@ def best_mixture_by_brute_force(hits, misses):
 
 
 def assert_best_mixture(units):
-    fits = ctr_distribution.ctr_mixture_fit(units, ARMS).collect()
+    fits = mixture.ctr_mixture_fit(units, ARMS).collect()
     assert len(fits) == 2
     for arm, size, *parameters, log_likelihood in fits:
         hits, misses = hits_and_misses(units, arm)
@@ -81,7 +81,7 @@ def test_smoothing_strength_is_recovered_and_most_likely(spark):
     draw = np.random.default_rng(2)
     views = draw.integers(1, 200, 3000)
     units = as_units(spark, zip(draw.binomial(views, draw.beta(6, 24, 3000)), views), [(0, 4)])
-    fit, without_likes = ctr_distribution.smoothing_prior_fit(units, ARMS).orderBy("exp_group").collect()
+    fit, without_likes = smoothing.smoothing_prior_fit(units, ARMS).orderBy("exp_group").collect()
 
     def log_likelihood(alpha):
         def log_beta(a, b):

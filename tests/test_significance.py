@@ -6,8 +6,9 @@ from hypothesis import strategies as st
 
 from appgauge import Arms
 from appgauge.operators.experiments.significance import mann_whitney, welch_ttest, with_q_values
-from tests.support import spark as session
+from appgauge.session import session_settings
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.spark import AS_ON_A_CLUSTER
 
 ARMS = Arms(1, 2)
 
@@ -52,7 +53,7 @@ arm_values = st.lists(st.integers(0, 12), min_size=2, max_size=25)
 @given(st.lists(st.tuples(arm_values, arm_values), min_size=15, max_size=30))
 def test_u_counts_pairs_and_swapping_the_arms_only_flips_t(spark, pairs):
     frame = samples(spark, *pairs)
-    with session.settings(spark, session.AS_ON_A_CLUSTER):
+    with session_settings(spark, AS_ON_A_CLUSTER):
         u = dict(mann_whitney(frame, "value", ARMS, ["pair"]).select("pair", "u").collect())
     assert u == {
         number: sum((a > b) + (a == b) / 2 for a in control for b in treatment)

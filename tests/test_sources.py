@@ -8,7 +8,13 @@ from appgauge import Period, Sources, workspace
 from appgauge.jobs.ingest import store_feed_by_day
 from appgauge.plans.ingest import ACTION_BY_MESSENGER_USE
 from appgauge.sources import schemas
-from appgauge.sources.sinks import publish, read_stored, replace_partitions, restate_partitions
+from appgauge.sources.sinks import (
+    partition_folders,
+    publish,
+    read_stored,
+    replace_partitions,
+    restate_partitions,
+)
 from appgauge.sources.sql import run_sql
 from appgauge.sources.tables import read_parquet
 from tests.support.compare import rows_of
@@ -81,7 +87,8 @@ def test_restating_clears_a_partition_that_has_no_rows_left(spark, sources, tmp_
     replace_partitions(visits, path)
     restate_partitions(visits.limit(0), path, [FIRST])
     assert rows_of(read_stored(spark, path, visits.schema)) == [(SECOND, 2)]
-    assert read_stored(spark, path, visits.schema, [date(2020, 1, 1)]).isEmpty()
+    for days in ([], [date(2020, 1, 1)]):
+        assert read_stored(spark, path, visits.schema, partition_folders(days)).isEmpty()
 
 
 def test_publishing_replaces_its_own_table_only(spark, tmp_path):

@@ -9,11 +9,11 @@ import pytest
 from appgauge import Sources
 from appgauge.jobs.streams import Stream, run_stream
 from appgauge.plans import metrics_sql, reports_sql, streams_sql
+from appgauge.session import session_settings
 from appgauge.sources import schemas
 from appgauge.streaming import feed as feed_streams
 from appgauge.streaming.runner import StreamJob, replay
 from tests.support.compare import assert_matches_sql, connect, rows_of
-from tests.support.spark import settings
 from tests.support.tables import awkward_tables, feed_row, message_row, write_table
 
 STATEMENTS = {
@@ -41,7 +41,7 @@ def deliver(spark, awkward_dir, tmp_path):
             write_table(folder / f"{len(list(folder.glob('*')))}.parquet", table, rows)
         return run_stream(sources, name, f"{tmp_path}/job")
 
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield deliver
 
 
