@@ -11,8 +11,16 @@ from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
-from appgauge.jobs import dashboards, experiments, ingest, models, product_metrics, profiles, reports
-from appgauge.jobs.streams import run_stream
+from appgauge.jobs import (
+    dashboards,
+    experiments,
+    ingest,
+    models,
+    product_metrics,
+    profiles,
+    reports,
+    streams,
+)
 from appgauge.parameters import Arms, Period
 from appgauge.session import build_session
 from appgauge.sources.sql import run_sql
@@ -47,7 +55,7 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "score-response": models.score_treatment_response,
     "recommend-posts": models.recommend_posts,
     "segment-users": models.segment_users,
-    "stream": run_stream,
+    "stream": streams.run_stream,
     "sql": run_sql,
 }
 

@@ -6,6 +6,7 @@ Actions match exactly: ``LIKE`` or a padded ``like`` is a flaw for validation to
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from appgauge.functions.dates import day_of
 from appgauge.functions.numeric import ratio
 
 
@@ -36,3 +37,9 @@ def pooled_ctr(where: Column | None = None) -> Column:
 def touch() -> Column:
     """A struct whose minimum is the earliest ``time`` with its least non-null ``source``."""
     return F.struct("time", F.col("source").isNull().alias("unattributed"), "source")
+
+
+def cohort_of(first_touch: str) -> list[Column]:
+    """The ``cohort_date`` and ``source`` that a user's first touch puts them in."""
+    first = F.col(first_touch)
+    return [day_of(first["time"]).alias("cohort_date"), first["source"].alias("source")]

@@ -59,6 +59,11 @@ def clock_time(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def now_utc() -> Column:
+    """The query's start on the clock that event times use."""
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.localtimestamp())
+
+
 def format_day(day: Column | str) -> Column:
     """A date as the reports print it."""
     return F.date_format(day, "dd/MM/yyyy")

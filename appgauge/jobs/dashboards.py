@@ -1,4 +1,4 @@
-"""Refreshing the tables that dashboards and monitors read. A refresh replaces its own table only."""
+"""Refreshing the tables that dashboards and monitors read. Each replaces its own tables only."""
 
 from datetime import date
 
@@ -59,7 +59,7 @@ def refresh_audience_sketches(
 def refresh_service_sketches(
     sources: Sources, output: str, period: Period | None = None
 ) -> DataFrame:
-    """Store daily sketches per service, then estimate the weekly overlap from all the stored ones."""
+    """Store daily sketches per service, then estimate the weekly overlap from all stored ones."""
     daily = sketches.daily_service_sketches(sources.feed(), sources.messages())
     stored = _store(daily, f"{output}/service_sketches", period)
     return sketches.service_overlap_from_sketches(stored)

@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from appgauge.concurrency import run_together
-from appgauge.functions.actions import ctr
-from appgauge.functions.numeric import sums
 from appgauge.operators.distributions import describe, histogram
 from appgauge.operators.experiments import aa_test, bootstrap, decision
-from appgauge.operators.experiments.units import UNIT, user_ctr, user_ctr_by_segment
+from appgauge.operators.experiments.units import UNIT, regroup_ctr, user_ctr, user_ctr_by_segment
 from appgauge.parameters import Arms, Period
 from appgauge.sources.sinks import publish
 from appgauge.sources.tables import Sources
@@ -57,7 +55,7 @@ def analyse_ab_test(
     The events are read once. Everything else works on the per-user rows.
     """
     segment_units = materialize(user_ctr_by_segment(sources.feed(), period, arms))
-    units = materialize(segment_units.groupBy(*UNIT).agg(*sums("likes", "views")).select("*", ctr()))
+    units = materialize(regroup_ctr(segment_units, UNIT))
     draws = materialize(bootstrap.poisson_bootstrap(units, arms, seed))
     treated = segment_units.where(arms.is_treatment())
     tables = _publish_all(
@@ -100,4 +98,5 @@ def _publish_all(
     def build(name: str) -> DataFrame:
         return publish(tables[name](), output, name)
 
-    return dict(zip(tables, run_together(sources.spark, *(partial(build, name) for name in tables))))
+    stored = run_together(sources.spark, *(partial(build, name) for name in tables))
+    return dict(zip(tables, stored))

@@ -4,11 +4,13 @@ An export is loaded under a ``delivery`` name. Loading the same delivery again r
 while other deliveries' rows of the same days stay.
 """
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from appgauge.functions.dates import day_of
+from appgauge.functions.dates import day_of, now_utc
 from appgauge.functions.numeric import total
 from appgauge.operators.joins import join_null_safe, union_all
 from appgauge.sources import exports, schemas
@@ -65,8 +67,9 @@ def merge_feed_export(sources: Sources, target: str, quarantine: str, delivery:
     offered = _valid_events(lines, schemas.FEED_EVENT)
     stored = read_stored(spark, target, STORED_FEED_SCHEMA)
 
-    same_days = stored.where(F.col("event_date").isin(partition_values(offered))).select(*fields)
-    absent = materialize(join_null_safe(offered.distinct(), same_days.distinct(), fields, "left_anti"))
+    same_days = stored.where(F.col("event_date").isin(partition_values(offered)))
+    present = same_days.select(*fields).distinct()
+    absent = materialize(join_null_safe(offered.distinct(), present, fields, "left_anti"))
     counts = materialize(
         union_all(
             _rows_per_day(stored, "rows_before"),
@@ -74,7 +77,7 @@ def merge_feed_export(sources: Sources, target: str, quarantine: str, delivery:
             _rows_per_day(offered, "valid_lines"),
         )
     )
-    append_rows(absent.withColumn("loaded_at", F.localtimestamp()), target)
+    append_rows(absent.withColumn("loaded_at", now_utc()), target)
 
     merged = read_stored(spark, target, STORED_FEED_SCHEMA)
     return materialize(
@@ -91,6 +94,8 @@ def merge_feed_export(sources: Sources, target: str, quarantine: str, delivery:
 
 def _screen(parsed: DataFrame, quarantine: str, delivery: str) -> DataFrame:
     """Parse the lines once and quarantine the invalid ones. Header lines are not flaws."""
+    if not re.fullmatch(r"[A-Za-z0-9_.-]+", delivery):
+        raise ValueError(f"a delivery name becomes a folder name, which {delivery!r} cannot be")
     invalid = F.col("reason") != exports.HEADER
     lines = materialize_as_table(parsed.withColumn("body", F.when(invalid, F.col("body"))))
     rejects = lines.where(invalid).select("line_id", "file_name", "body", "reason")
@@ -103,7 +108,8 @@ def _valid_events(lines: DataFrame, event: StructType) -> DataFrame:
 
 
 def _store_delivery(lines: DataFrame, event: StructType, target: str, delivery: str) -> None:
-    events = _valid_events(lines, event).withColumn("delivery", F.lit(delivery))
+    arrival = {"loaded_at": now_utc(), "delivery": F.lit(delivery)}
+    events = _valid_events(lines, event).withColumns(arrival)
     replace_partitions(events, target, ["event_date", "delivery"])
 
 

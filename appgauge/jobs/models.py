@@ -42,7 +42,7 @@ def score_treatment_response(
 
 
 def recommend_posts(sources: Sources, output: str, as_of: date, places: int = 10) -> DataFrame:
-    """Recommend posts from the likes before a day, and compare their hits with a popularity list."""
+    """Recommend posts from the likes before a day, and compare the hits with a popularity list."""
     liked = materialize_as_table(recommendations.distinct_likes(sources.feed()))
 
     def store(recommend: Callable[[DataFrame, date, int], DataFrame], name: str) -> DataFrame:

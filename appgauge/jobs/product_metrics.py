@@ -14,6 +14,7 @@ from appgauge.parameters import Period, Semantics
 from appgauge.sources.schemas import DATE, struct_of
 from appgauge.sources.sinks import (
     append_rows,
+    append_to_log,
     partition_folders,
     partition_values,
     read_stored,
@@ -75,8 +76,7 @@ def backfill(
     events = app_events(sources.feed(), sources.messages())
     for days in batched(partition_values(events.where(wanted & ~_on(finished))), days_per_step):
         write_metrics(_metrics(sources, _on(list(days)), semantics), target)
-        done = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(days))).alias("event_date"))
-        done.write.mode("append").parquet(progress)
+        append_to_log(spark, progress, event_date=F.explode(F.lit(list(days))))
     return read_metrics(spark, target).where(wanted)
 
 

@@ -14,14 +14,14 @@ from appgauge.functions.dates import clock_time
 from appgauge.operators.activity import app_events
 from appgauge.operators.profiles import merge_profile_states, profile_state, user_profiles
 from appgauge.sources.schemas import INT, TIME, struct_of
-from appgauge.sources.sinks import publish, read_stored
+from appgauge.sources.sinks import append_to_log, publish, read_stored
 from appgauge.sources.tables import Sources
 
 _LOG_SCHEMA = struct_of(batch=INT, loaded_before=TIME)
 
 
 def applied_batches(spark: SparkSession, store: str) -> DataFrame:
-    """The log: each ``batch`` covers the arrivals from the previous one's end to ``loaded_before``."""
+    """The log: a ``batch`` covers the arrivals from the previous one up to ``loaded_before``."""
     return read_stored(spark, f"{store}/applied_batches", _LOG_SCHEMA)
 
 
@@ -46,10 +46,8 @@ def upsert_profiles(sources: Sources, store: str, loaded_before: datetime) -> Da
 
     batch = 0 if last is None else last.batch + 1
     stored = publish(state, store, _copy_name(batch))
-    entry = spark.range(1, numPartitions=1).select(
-        F.lit(batch).alias("batch"), clock_time(loaded_before).alias("loaded_before")
-    )
-    entry.write.mode("append").parquet(f"{store}/applied_batches")
+    log = f"{store}/applied_batches"
+    append_to_log(spark, log, batch=F.lit(batch), loaded_before=clock_time(loaded_before))
     return user_profiles(stored)
 
 

@@ -50,9 +50,8 @@ def behaviour_clusters(
 
 def segment_centres(clustered: DataFrame) -> DataFrame:
     """Each segment's size and centre, turned back from logarithms into counts."""
-    return clustered.groupBy("segment").agg(
-        F.count("*").alias("users"), *(F.expm1(F.avg(F.log1p(name))).alias(name) for name in BEHAVIOUR)
-    )
+    centre = [F.expm1(F.avg(F.log1p(name))).alias(name) for name in BEHAVIOUR]
+    return clustered.groupBy("segment").agg(F.count("*").alias("users"), *centre)
 
 
 def _centres(vectors: DataFrame, segments: int, seed: int, restarts: int) -> list[Sequence[float]]:

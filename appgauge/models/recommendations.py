@@ -96,17 +96,15 @@ def _best_posts(likes: DataFrame, posts: DataFrame, topics: int, places: int) ->
     Someone with ``n`` likes in a topic finds their best unliked posts of it among its first
     ``places + n``, so those are all the candidates there can be.
     """
+    entry = (F.col("position") * topics + F.col("topic")).alias("entry")
     ranked = materialize_as_table(
-        number_rows(posts, [F.desc("popularity"), "post_id"], ["topic"]).withColumn(
-            "entry", F.col("position") * topics + F.col("topic")
-        )
+        number_rows(posts, [F.desc("popularity"), "post_id"], ["topic"]).select("*", entry)
     )
     leanings = materialize_as_table(_leanings(likes, ranked, topics, places))
 
     def entries(rows: DataFrame, first: Column, last: Column) -> DataFrame:
-        positions = rows.withColumn("position", F.explode(F.sequence(first, F.least("depth", last))))
-        entry = F.col("position") * topics + F.col("topic")
-        return positions.select("user_id", "leaning", entry.alias("entry"))
+        positions = F.explode(F.sequence(first, F.least("depth", last)))
+        return rows.withColumn("position", positions).select("user_id", "leaning", entry)
 
     listing, in_head = ["entry", "post_id", "popularity"], F.col("position") <= _HEAD_PLACES
     head = entries(leanings, F.lit(1), F.lit(_HEAD_PLACES)).join(
@@ -143,10 +141,10 @@ def _leanings(likes: DataFrame, posts: DataFrame, topics: int, places: int) -> D
             *(F.count_if(F.col("topic") == topic).alias(name) for topic, name in enumerate(names)),
         )
     )
-    shares = users.agg(F.array(*(ratio(total(name), total("likes")) for name in names)).alias("shares"))
+    shares = F.array(*(ratio(total(name), total("likes")) for name in names))
     own, usual = F.col("own_likes"), F.col("shares")[F.col("topic")]
     return (
-        attach_summary(users, shares)
+        attach_summary(users, users.agg(shares.alias("shares")))
         .select("*", F.posexplode(F.array(*names)).alias("topic", "own_likes"))
         .where(usual > 0)
         .select(

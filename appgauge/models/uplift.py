@@ -20,7 +20,12 @@ _TYPICAL_AGE = 25
 
 
 def predict_response(
-    feed: DataFrame, messages: DataFrame, period: Period, arms: Arms, seed: int, history_days: int = 28
+    feed: DataFrame,
+    messages: DataFrame,
+    period: Period,
+    arms: Arms,
+    seed: int,
+    history_days: int = 28,
 ) -> DataFrame:
     """Each unit's predicted rate under either arm, the ``uplift`` between them and its sign.
 
@@ -55,7 +60,7 @@ def predict_response(
 
 
 def response_check(predictions: DataFrame, arms: Arms) -> DataFrame:
-    """The effect that was really observed among the units predicted to be helped, and to be hurt."""
+    """The effect really observed among the units predicted to be helped, and to be hurt."""
     predicted = predictions.groupBy("response").agg(F.avg("uplift").alias("predicted_effect"))
     observed = welch_ttest(predictions, "ctr", arms, ["response"]).select(
         "response",

@@ -158,7 +158,7 @@ def intraday_anomaly_scores(
 
 
 def _users_and_posts(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key and user and one per key and post, so one pass serves both distinct counts."""
+    """A row per key and user and one per key and post, so one pass serves both distinct counts."""
     entities = F.array(
         F.struct(F.lit(True).alias("is_user"), F.col("user_id").alias("entity_id")),
         F.struct(F.lit(False).alias("is_user"), F.col("post_id").alias("entity_id")),

@@ -135,7 +135,8 @@ def _bin_layout(
         stats = quantiles(counts, value, {"low": 0, **QUARTILES, "high": 1}, panels, "units")
         # The Freedman-Diaconis rule, held between Sturges' rule and twice the square-root rule.
         by_spread = ratio(span * F.pow("n", 1 / 3), 2 * (F.col("p75") - F.col("p25")))
-        wanted = F.ceil(F.greatest(F.log2("n") + 1, F.least(2 * F.sqrt("n"), by_spread)))
+        by_size = F.round(F.log2("n"), 12) + 1
+        wanted = F.ceil(F.greatest(by_size, F.least(2 * F.sqrt("n"), by_spread)))
     else:
         stats = counts.groupBy(*panels).agg(F.min(value).alias("low"), F.max(value).alias("high"))
         wanted = F.lit(bins)

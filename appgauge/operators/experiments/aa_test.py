@@ -69,7 +69,7 @@ def subsample_tests(
 
 
 def false_positive_rate(pvalues: DataFrame, level: float = SIGNIFICANCE_LEVEL) -> DataFrame:
-    """The number of ``tests``, the percentage of defined p-values up to ``level``, and a verdict."""
+    """The number of ``tests``, the percentage of defined p-values up to ``level``, the verdict."""
     share = ratio(F.count_if(F.col("p_value") <= level), F.count("p_value"))
     return pvalues.agg(
         F.count("*").cast("int").alias("tests"),

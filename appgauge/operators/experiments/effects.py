@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from appgauge.functions.actions import action_counts, ctr, is_like, is_view
+from appgauge.functions.actions import action_counts, is_like, is_view
 from appgauge.functions.dates import each_day
-from appgauge.functions.numeric import ratio, sample_variance, sums
+from appgauge.functions.numeric import ratio, sample_variance
 from appgauge.functions.text import each_segment
 from appgauge.operators.experiments.significance import (
     arm_moments,
@@ -21,10 +21,11 @@ from appgauge.operators.experiments.units import (
     UNIT,
     ctr_by,
     experiment_events,
+    regroup_ctr,
     user_ctr,
     user_ctr_by_segment,
 )
-from appgauge.operators.joins import attach_summary, union_all
+from appgauge.operators.joins import union_all
 from appgauge.parameters import Arms, Period
 from appgauge.workspace import materialize
 
@@ -37,7 +38,8 @@ _LEVEL_AND_POWER = 2.801585
 def daily_progress(feed: DataFrame, period: Period, arms: Arms) -> DataFrame:
     """Welch's test as it stood at the end of each day, not corrected for repeated looks."""
     history = Window.partitionBy("user_id", "exp_group").orderBy("event_date")
-    unchanged_until = F.coalesce(F.date_sub(F.lead("event_date").over(history), 1), F.lit(period.end))
+    next_visit = F.lead("event_date").over(history)
+    unchanged_until = F.coalesce(F.date_sub(next_visit, 1), F.lit(period.end))
     rates = (
         experiment_events(feed, period, arms)
         .groupBy(*UNIT, "event_date")
@@ -62,13 +64,8 @@ def segment_effects(
 ) -> DataFrame:
     """The effect and Welch's p-value within every segment, with ``q_value`` for their number."""
     segment = ["dimension", "dimension_value"]
-    rates = (
-        user_ctr_by_segment(feed, period, arms, segments)
-        .select(*UNIT, "likes", "views", each_segment(segments))
-        .groupBy(*UNIT, *segment)
-        .agg(*sums("likes", "views"))
-        .select("*", ctr())
-    )
+    profiles = user_ctr_by_segment(feed, period, arms, segments)
+    rates = regroup_ctr(profiles.select("*", each_segment(segments)), [*UNIT, *segment])
     effect = (F.col("mean_treatment") - F.col("mean_control")).alias("effect")
     tests = welch_ttest(rates, "ctr", arms, segment)
     return with_q_values(tests.select(*segment, "n_control", "n_treatment", effect, "p_value"))

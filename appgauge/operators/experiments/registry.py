@@ -13,9 +13,10 @@ from appgauge.operators.experiments.significance import (
     mann_whitney,
     welch_from_moments,
 )
-from appgauge.operators.experiments.units import ctr_by
+from appgauge.operators.experiments.units import UNIT, ctr_by
 from appgauge.operators.joins import join_small_table
 from appgauge.parameters import Arms
+from appgauge.sources.schemas import INT
 from appgauge.workspace import materialize
 
 _TREATED_FLAG = Arms(control=0, treatment=1)
@@ -36,7 +37,7 @@ def covered_events(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     )
     first, last = arms.agg(F.min("start_date"), F.max("end_date")).first()
     day = F.col("event_date")
-    events = feed.where(day.between(first, last)).select(day, "exp_group", "user_id", "action", "time")
+    events = feed.where(day.between(first, last)).select(day, *UNIT, "action", "time")
     return (
         join_small_table(events, arms, ["exp_group"])
         .where(day.between(F.col("start_date"), F.col("end_date")))
@@ -46,11 +47,8 @@ def covered_events(feed: DataFrame, experiments: DataFrame) -> DataFrame:
 
 def experiment_scorecard(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     """Per experiment: users with views, pooled rates, and Welch and Mann-Whitney p-values."""
-    units = materialize(
-        ctr_by(covered_events(feed, experiments), ["experiment_id", "treated", "user_id"]).select(
-            "experiment_id", F.col("treated").cast("int").alias("exp_group"), "likes", "views", "ctr"
-        )
-    )
+    flagged = covered_events(feed, experiments).withColumn("exp_group", F.col("treated").cast(INT))
+    units = materialize(ctr_by(flagged, ["experiment_id", *UNIT]).drop("user_id"))
     pooled = [pooled_ctr(rows).alias(f"{arm}_ctr") for arm, rows in _TREATED_FLAG.sides().items()]
     means = welch_from_moments(
         units.groupBy("experiment_id").agg(*pooled, *arm_moments("ctr", _TREATED_FLAG))

@@ -29,7 +29,9 @@ SIGNIFICANCE_LEVEL = 0.05
 def moments(value: Column) -> Column:
     """An aggregate of ``n``, ``mean`` and ``variance``: all that a t-test needs of a sample."""
     return F.struct(
-        F.count(value).alias("n"), F.avg(value).alias("mean"), sample_variance(value).alias("variance")
+        F.count(value).alias("n"),
+        F.avg(value).alias("mean"),
+        sample_variance(value).alias("variance"),
     )
 
 
@@ -98,21 +100,18 @@ def bucket_mann_whitney(rates: DataFrame, arms: Arms) -> DataFrame:
 def delta_method_test(units: DataFrame, arms: Arms) -> DataFrame:
     """Test the change in pooled CTR, with a standard error that treats users as independent."""
     outcomes = materialize(outcome_counts(units))
-    sides = arms.sides()
-    rates = outcomes.agg(
-        *(
-            ratio(
-                total(F.col("likes") * F.col("units"), rows), total(F.col("views") * F.col("units"), rows)
-            ).alias(f"{arm}_ctr")
-            for arm, rows in sides.items()
-        )
-    )
+    sides, likes, views = arms.sides(), F.col("likes"), F.col("views")
+
+    def summed(value: Column, arm: str) -> Column:
+        return total(value * F.col("units"), sides[arm])
 
     def variance(arm: str) -> Column:
-        residual = F.col("likes") - F.col(f"{arm}_ctr") * F.col("views")
-        n, views = total("units", sides[arm]), total(F.col("views") * F.col("units"), sides[arm])
-        return ratio(n, n - 1) * ratio(total(residual**2 * F.col("units"), sides[arm]), views**2)
+        n, residual = total("units", sides[arm]), likes - F.col(f"{arm}_ctr") * views
+        return ratio(n, n - 1) * ratio(summed(residual**2, arm), summed(views, arm) ** 2)
 
+    rates = outcomes.agg(
+        *(ratio(summed(likes, arm), summed(views, arm)).alias(f"{arm}_ctr") for arm in sides)
+    )
     return (
         attach_summary(outcomes, rates)
         .agg(
@@ -130,7 +129,7 @@ def with_q_values(tests: DataFrame) -> DataFrame:
     tests = materialize(tests)
     levels = tests.where(F.col("p_value").isNotNull()).groupBy("p_value").count()
     ranked = accumulate(levels, ["p_value"], rank=running_sum("count"), tests=group_sum("count"))
-    scaled = ranked.select("p_value", (F.col("p_value") * F.col("tests") / F.col("rank")).alias("q"))
+    scaled = ranked.selectExpr("p_value", "p_value * tests / rank AS q")
     adjusted = accumulate(scaled, [F.desc("p_value")], q_value=running_min("q"))
     return tests.join(adjusted, "p_value", "left").select(*tests.columns, "q_value")
 

@@ -39,6 +39,11 @@ def user_ctr_by_segment(
     return ctr_by(experiment_events(feed, period, arms), [*UNIT, *segments])
 
 
+def regroup_ctr(rates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Roll the output of ``ctr_by`` up to fewer keys, without going back to the events."""
+    return rates.groupBy(*keys).agg(*sums("likes", "views")).select("*", ctr())
+
+
 def weekly_user_ctr(feed: DataFrame) -> DataFrame:
     """One row per week and unit, over all arms and the whole history."""
     assigned = feed.where(F.col("exp_group").isNotNull()).select("*", week_start())

@@ -15,7 +15,7 @@ _MATCH_MINUTES = 60
 
 
 def validate_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per table and day: repeated, incomplete and uncounted rows, and users who changed attributes."""
+    """Per table and day: repeated, incomplete and uncounted rows; users with mixed attributes."""
     return _daily_flaws(feed, schemas.FEED, counted=is_view() | is_like()).union(
         _daily_flaws(messages, schemas.MESSAGES, counted=F.col("receiver_id").isNotNull())
     )

@@ -40,9 +40,8 @@ def reply_waits(messages: DataFrame) -> DataFrame:
     sent_by = {"low": F.when(from_low, F.col("time")), "high": F.when(~from_low, F.col("time"))}
 
     # Both windows run backwards in time, so that "later" is a running minimum.
-    later_slots = (
-        Window.partitionBy(*_PAIR).orderBy(F.desc("slot")).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    conversation = Window.partitionBy(*_PAIR).orderBy(F.desc("slot"))
+    later_slots = conversation.rowsBetween(Window.unboundedPreceding, -1)
     after_slot = (
         moments.groupBy(*_PAIR, "slot")
         .agg(*(F.min(time).alias(side) for side, time in sent_by.items()))

@@ -104,11 +104,10 @@ def app_trend(
     days: int = TREND_DAYS,
 ) -> DataFrame:
     """The five metrics of the whole-app report per day; null where a metric has no events."""
-    return (
-        feed_content_trend(feed, report_date, days)
-        .join(messages_trend(messages, report_date, semantics, days), "observation_date", "full")
-        .join(app_dau_trend(feed, messages, report_date, semantics, days), "observation_date", "full")
-    )
+    content = feed_content_trend(feed, report_date, days)
+    sent = messages_trend(messages, report_date, semantics, days)
+    audience = app_dau_trend(feed, messages, report_date, semantics, days)
+    return content.join(sent, "observation_date", "full").join(audience, "observation_date", "full")
 
 
 def day_over_day(trend: DataFrame, report_date: date, changes: Mapping[str, str]) -> DataFrame:
@@ -134,7 +133,8 @@ def app_report(
     changes = FEED_CHANGES | MESSAGE_CHANGES | AUDIENCE_CHANGES
     figures = trend.agg(*_dates(report_date), *_changes(report_date, changes), *_feed_period())
     label = "Message senders" if Semantics(semantics) is Semantics.LEGACY else "Messages"
-    return figures.withColumn("message", _report_text(APP_REPORT_TEXT, messenger_label=F.lit(label)))
+    text = _report_text(APP_REPORT_TEXT, messenger_label=F.lit(label))
+    return figures.withColumn("message", text)
 
 
 def report_series(trend: DataFrame) -> DataFrame:

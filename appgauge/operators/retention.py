@@ -11,8 +11,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from appgauge.functions.actions import action_counts, pooled_ctr, touch
-from appgauge.functions.dates import day_of, each_day, week_start
+from appgauge.functions.actions import action_counts, cohort_of, pooled_ctr, touch
+from appgauge.functions.dates import each_day, week_start
 from appgauge.functions.numeric import ratio, sums, total
 from appgauge.operators.activity import USER_DAY, app_usage
 from appgauge.operators.joins import attach_summary
@@ -34,7 +34,7 @@ def cohort_activity(feed: DataFrame) -> DataFrame:
         F.collect_list(F.struct("event_date", "likes", "views")).alias("days"),
     )
     return (
-        users.select("first.source", day_of("first.time").alias("cohort_date"), F.inline("days"))
+        users.select(*cohort_of("first"), F.inline("days"))
         .groupBy("source", "cohort_date", F.datediff("event_date", "cohort_date").alias("day_n"))
         .agg(F.count("*").alias("retained"), *sums("likes", "views"))
     )
@@ -96,9 +96,8 @@ def campaign_comparison(feed: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 def retention_by_service_use(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Weekly retention in the whole app, split by the services used in a user's first week."""
-    weeks = app_usage(
-        feed.select("*", week_start()), messages.select("*", week_start()), ["user_id", "week_start"]
-    )
+    by_week = (events.select("*", week_start()) for events in (feed, messages))
+    weeks = app_usage(*by_week, ["user_id", "week_start"])
     week = F.col("week_start")
     users = weeks.groupBy("user_id").agg(
         F.min(F.when(F.col("feed_rows") > 0, week)).alias("feed_since"),
@@ -132,9 +131,7 @@ def _cohort_returns(feed: DataFrame) -> DataFrame:
         .agg(F.min(touch()).alias("first"), F.collect_set("event_date").alias("days"))
     )
     return (
-        users.select(
-            "first.source", day_of("first.time").alias("cohort_date"), F.explode("days").alias("day")
-        )
+        users.select(*cohort_of("first"), F.explode("days").alias("day"))
         .groupBy("source", "cohort_date", F.datediff("day", "cohort_date").alias("day_n"))
         .agg(F.count("*").alias("retained"))
     )

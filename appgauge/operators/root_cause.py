@@ -129,8 +129,11 @@ def _most_depressed_segment(
 
 def _split_log_likelihood(today: Column, before: Column) -> Column:
     """The binomial log-likelihood of how user-days split in two, at the best-fitting share."""
-    terms = [F.when(n > 0, n * F.log(ratio(n, today + before))).otherwise(0.0) for n in (today, before)]
-    return terms[0] + terms[1]
+
+    def term(part: Column) -> Column:
+        return F.when(part > 0, part * F.log(ratio(part, today + before))).otherwise(0.0)
+
+    return term(today) + term(before)
 
 
 def _condition_text(name: str, value: object) -> str:

@@ -26,19 +26,11 @@ class Period:
     def ending(cls, end: date, days: int = 1) -> Period:
         return cls(end - timedelta(days - 1), end)
 
-    @classmethod
-    def starting(cls, start: date, days: int = 1) -> Period:
-        return cls(start, start + timedelta(days - 1))
-
     @classmethod
     def before(cls, day: date, days: int = 1) -> Period:
         """The last ``days`` finished days, as seen on ``day``."""
         return cls.ending(day - timedelta(1), days)
 
-    @property
-    def length(self) -> int:
-        return (self.end - self.start).days + 1
-
     def covers(self, day: str = "event_date") -> Column:
         """A filter on the day column, which prunes partitions of a table stored by day."""
         return F.col(day).between(self.start, self.end)

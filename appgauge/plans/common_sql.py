@@ -105,7 +105,8 @@ def welch(values: str, by: str = "") -> str:
           / nullif(n_{arm}, 0) AS q_{arm}"""
         for arm, rows in {"control": "control", "treatment": "NOT control"}.items()
     )
-    tail = _integral("pow(abs(cos(x)), dof - 1)", "angle", "least(pi() / 2, angle + 12 / sqrt(dof))")
+    far_end = "least(pi() / 2, angle + 12 / sqrt(dof))"
+    tail = _integral("pow(abs(cos(x)), dof - 1)", "angle", far_end)
     return f"""(
   SELECT {keys}n_control, n_treatment, mean_control, mean_treatment, t, dof,
     2 * exp(lgamma((dof + 1) / 2) - lgamma(dof / 2)) / sqrt(pi()) * {tail} AS p_value
@@ -153,7 +154,8 @@ FROM {values} GROUP BY ALL"""
 def histogram(values: str, by: str = "", grouped: str = "observed", bins: int | None = None) -> str:
     """Bin counts of the column ``v``. ``grouped`` may relabel the rows of ``observed``."""
     keys = f"{by}, " if by else ""
-    automatic = "ceil(greatest(log2(n) + 1, least(2 * sqrt(n), r * pow(n, 1 / 3) / nullif(2 * q, 0))))"
+    by_spread = "r * pow(n, 1 / 3) / nullif(2 * q, 0)"
+    automatic = f"ceil(greatest(log2(n) + 1, least(2 * sqrt(n), {by_spread})))"
     return f"""
 WITH observed AS (SELECT * FROM {values} WHERE v IS NOT NULL),
 layout AS (

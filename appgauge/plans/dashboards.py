@@ -38,8 +38,8 @@ def hourly_feed_yesterday(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_service_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's users of the feed only, the messenger only and both."""
     sources = Sources(spark, data_dir)
-    feed, messages = (events.select("*", week_start()) for events in (sources.feed(), sources.messages()))
-    return dashboards.service_overlap(feed, messages, "week_start")
+    by_week = (events.select("*", week_start()) for events in (sources.feed(), sources.messages()))
+    return dashboards.service_overlap(*by_week, "week_start")
 
 
 def feed_segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,8 @@ FROM {FEED} GROUP BY event_date, CUBE (os, source, gender, country)"""
 
 TOP_POSTS_DAILY = f"""
 SELECT event_date,
-  row_number() OVER (PARTITION BY event_date ORDER BY views DESC, likes DESC, post_id)::INT AS place,
+  row_number() OVER (PARTITION BY event_date ORDER BY views DESC, likes DESC, post_id)::INT
+    AS place,
   post_id, views, likes, viewers, ctr
 FROM (
   SELECT event_date, post_id, {COUNTS_AND_CTR},

@@ -70,7 +70,8 @@ def ab_test_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 def ab_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The A/B decision table alone."""
     rates = materialize(user_ctr(spark, data_dir))
-    return decision.decision_table(rates, bootstrap.poisson_bootstrap(rates, AB_ARMS, SEED), AB_ARMS)
+    draws = bootstrap.poisson_bootstrap(rates, AB_ARMS, SEED)
+    return decision.decision_table(rates, draws, AB_ARMS)
 
 
 def user_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +186,8 @@ def experiment_daily_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def experiment_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """What one to four weeks of traffic could detect, as seen on the eve of the A/B test."""
-    return effects.experiment_sizing(Sources(spark, data_dir).feed(), AB_PERIOD.start - timedelta(1))
+    eve = AB_PERIOD.start - timedelta(1)
+    return effects.experiment_sizing(Sources(spark, data_dir).feed(), eve)
 
 
 def experiment_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

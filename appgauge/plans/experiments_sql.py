@@ -84,7 +84,8 @@ PRE_PERIOD_ADJUSTED_TEST = f"""
 WITH centred AS (
   SELECT exp_group, ctr, x, coalesce(x - avg(x) OVER (), 0) AS c
   FROM ({USER_CTR})
-  LEFT JOIN (SELECT user_id, {CTR} AS x FROM feed_actions WHERE {AA_WEEK} GROUP BY ALL) USING (user_id)
+  LEFT JOIN (SELECT user_id, {CTR} AS x FROM feed_actions WHERE {AA_WEEK} GROUP BY ALL)
+    USING (user_id)
   WHERE views > 0),
 slope AS (SELECT if(min(x) < max(x), sum(c * ctr) / sum(c * c), 0) FROM centred)
 SELECT (FROM slope) AS theta, * FROM {welch(_values("FROM centred", "ctr - (FROM slope) * c"))}"""
@@ -121,8 +122,8 @@ DAILY_PROGRESS = f"SELECT * FROM {welch(_values(_UNITS_SO_FAR, 'ctr'), 'as_of_da
 
 EXPERIMENT_SIZING = " UNION ALL ".join(
     f"""
-SELECT {days} AS length_days, count(ctr) AS users, avg(ctr) AS mean_ctr, stddev_samp(ctr) AS std_ctr,
-  2.801585 * std_ctr * sqrt(4 / users) AS detectable_change
+SELECT {days} AS length_days, count(ctr) AS users, avg(ctr) AS mean_ctr,
+  stddev_samp(ctr) AS std_ctr, 2.801585 * std_ctr * sqrt(4 / users) AS detectable_change
 FROM (
   SELECT user_id, {CTR} AS ctr FROM {FEED}
   WHERE DATE '2024-05-31' - event_date BETWEEN 1 AND {days} GROUP BY ALL)"""
@@ -138,7 +139,8 @@ REGISTERED_UNITS = f"""(
 
 EXPERIMENT_SCORECARD = f"""
 WITH units AS (SELECT *, ctr AS v FROM {REGISTERED_UNITS})
-SELECT experiment_id, coalesce(w.n_control, 0) AS n_control, coalesce(w.n_treatment, 0) AS n_treatment,
+SELECT experiment_id, coalesce(w.n_control, 0) AS n_control,
+  coalesce(w.n_treatment, 0) AS n_treatment,
   (SELECT {POOLED_CTR} FROM units WHERE experiment_id = e.experiment_id AND control) AS control_ctr,
   (SELECT {POOLED_CTR} FROM units WHERE experiment_id = e.experiment_id AND NOT control)
     AS treatment_ctr,

@@ -40,7 +40,8 @@ def _checked(lines: str, fields: dict[str, str]) -> str:
     return f"""
 SELECT line_id, body, is_valid, {", ".join(f"if(is_valid, {n}, NULL) AS {n}" for n in fields)}
 FROM (
-  SELECT *, coalesce(shaped AND user_id IS NOT NULL AND time IS NOT NULL AND {fits}, false) AS is_valid
+  SELECT *, coalesce(shaped AND user_id IS NOT NULL AND time IS NOT NULL AND {fits}, false)
+    AS is_valid
   FROM ({lines}))"""
 
 
@@ -122,7 +123,8 @@ _ROWS_SEEN_AND_MISSED = ", ".join(
 
 LATE_EVENT_AUDIT = f"""
 SELECT run_id, job, event_date, {_ROWS_SEEN_AND_MISSED},
-  (SELECT count(*) FROM (SELECT event_date, user_id, min(loaded_at) AS arrival FROM {FEED} GROUP BY ALL)
+  (SELECT count(*)
+   FROM (SELECT event_date, user_id, min(loaded_at) AS arrival FROM {FEED} GROUP BY ALL)
    WHERE event_date = r.event_date AND arrival >= started_at) AS feed_users_missed
 FROM (SELECT *, started_at::DATE - 1 AS event_date FROM job_runs WHERE status = 'success') r"""
 

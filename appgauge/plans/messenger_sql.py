@@ -16,7 +16,8 @@ GROUP BY ALL"""
 
 COMPONENTS = f"""
 WITH RECURSIVE links AS (
-  SELECT user_id AS a, receiver_id AS b FROM {_TALK} UNION SELECT receiver_id, user_id FROM {_TALK}),
+  SELECT user_id AS a, receiver_id AS b FROM {_TALK}
+  UNION SELECT receiver_id, user_id FROM {_TALK}),
 reached(user_id, component_id) USING KEY (user_id) AS (
   SELECT DISTINCT a, a FROM links
   UNION ALL

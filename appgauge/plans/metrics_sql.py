@@ -9,7 +9,8 @@ _RECORD_KEY = ("event_date", "user_id", "gender", "age", "os")
 
 
 def _feed_records(rows: str = "true") -> str:
-    return f"SELECT event_date, user_id, {COUNTS}, {_ATTRIBUTES} FROM {FEED} WHERE {rows} GROUP BY ALL"
+    return f"""
+SELECT event_date, user_id, {COUNTS}, {_ATTRIBUTES} FROM {FEED} WHERE {rows} GROUP BY ALL"""
 
 
 def _sender_records(rows: str = "true") -> str:

@@ -36,7 +36,8 @@ def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def like_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which posts viewed in the held-out week will be liked."""
-    return jobs.score_likes(Sources(spark, data_dir), new_folder(spark, "models"), HELD_OUT_WEEK.start)
+    output = new_folder(spark, "models")
+    return jobs.score_likes(Sources(spark, data_dir), output, HELD_OUT_WEEK.start)
 
 
 def similar_post_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,12 +131,14 @@ def users_beside_their_arm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of events per day and kind of action, misspelt kinds included."""
-    return feed_events(spark, data_dir).groupBy("event_date", "action").agg(F.count("*").alias("events"))
+    kinds = feed_events(spark, data_dir).groupBy("event_date", "action")
+    return kinds.agg(F.count("*").alias("events"))
 
 
 def lifetime_feed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with all users, likes and views there have ever been."""
-    return feed_events(spark, data_dir).agg(F.count_distinct("user_id").alias("users"), *action_counts())
+    users = F.count_distinct("user_id").alias("users")
+    return feed_events(spark, data_dir).agg(users, *action_counts())
 
 
 def actions_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,8 +258,8 @@ def dau_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """On which days each day's feed events reached the store."""
-    days = feed_events(spark, data_dir).groupBy("event_date", day_of("loaded_at").alias("loaded_on"))
-    return days.agg(F.count("*").alias("events"))
+    arrivals = feed_events(spark, data_dir).withColumn("loaded_on", day_of("loaded_at"))
+    return arrivals.groupBy("event_date", "loaded_on").agg(F.count("*").alias("events"))
 
 
 def messages_since_midnight(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,7 +97,9 @@ USER_ATTRIBUTES = """
 SELECT user_id, max(gender) AS gender, max(age) AS age, max(os) AS os
 FROM feed_actions GROUP BY ALL"""
 
-DAILY_MEASURE_TOTALS = f"SELECT event_date, {MEASURE_SUMS} FROM ({USER_ACTIVITY_DAILY}) GROUP BY ALL"
+DAILY_MEASURE_TOTALS = f"""
+SELECT event_date, {MEASURE_SUMS} FROM ({USER_ACTIVITY_DAILY}) GROUP BY ALL"""
+
 POOLED_ARM_CTR = f"SELECT exp_group, {CTR} AS arm_ctr FROM {AB_EVENTS} GROUP BY ALL"
 MEAN_BUCKET_CTR = f"SELECT exp_group, avg(bucket_ctr) AS mean_ctr FROM ({BUCKET_CTR}) GROUP BY ALL"
 

@@ -54,7 +54,8 @@ FROM {events} WHERE {PAST_WEEK} GROUP BY ALL"""
 def _app_series(**metrics: str) -> str:
     named = {"likes": "likes", "views": "views", "unique_posts": "unique_posts", **metrics}
     return " UNION ALL ".join(
-        f"SELECT observation_date, '{name}' AS metric, n::DOUBLE AS value FROM ({_trend(metric, 'n')})"
+        f"SELECT observation_date, '{name}' AS metric, n::DOUBLE AS value "
+        f"FROM ({_trend(metric, 'n')})"
         for name, metric in named.items()
     )
 
@@ -108,7 +109,8 @@ MESSAGES_TREND = _trend("senders", "messages_sent")
 APP_DAU_TREND = _trend("dau_ever_sent", "dau")
 
 FEED_DAY_OVER_DAY = f"SELECT {_DATES}, {_FEED_CHANGES}"
-MESSAGES_DAY_OVER_DAY = f"SELECT {_DATES}, {_with_change('senders', 'messages_sent', 'messages_diff')}"
+MESSAGES_DAY_OVER_DAY = f"""
+SELECT {_DATES}, {_with_change("senders", "messages_sent", "messages_diff")}"""
 APP_DAU_DAY_OVER_DAY = f"SELECT {_DATES}, {_with_change('dau_ever_sent', 'dau', 'dau_diff')}"
 
 FEED_REPORT = _report(FEED_KPIS, FEED_REPORT_TEXT)

@@ -4,8 +4,8 @@ from appgauge.plans.common_sql import APP, COHORTS, COUNTS_AND_CTR, FEED, IS_SEN
 from appgauge.plans.experiments_sql import REGISTERED_UNITS
 
 CLOSING_SLOTS = f"""
-SELECT slot_start, count(DISTINCT user_id) FILTER (WHERE NOT late) AS active_users, {COUNTS_AND_CTR},
-  count(*) FILTER (WHERE late) AS late_rows
+SELECT slot_start, count(DISTINCT user_id) FILTER (WHERE NOT late) AS active_users,
+  {COUNTS_AND_CTR}, count(*) FILTER (WHERE late) AS late_rows
 FROM (
   SELECT user_id, time_bucket(INTERVAL 15 MINUTE, time) AS slot_start,
     loaded_at >= slot_start + INTERVAL 75 MINUTE AS late, if(late, NULL, action) AS action
@@ -30,7 +30,8 @@ SELECT experiment_id, if(control, 'control', 'treatment') AS arm, count(*) AS us
   var_samp(ctr) AS variance_ctr
 FROM {REGISTERED_UNITS} GROUP BY ALL"""
 
-DISTINCT_MESSAGES = "SELECT DISTINCT user_id, receiver_id, time, gender, age, os FROM message_actions"
+DISTINCT_MESSAGES = """
+SELECT DISTINCT user_id, receiver_id, time, gender, age, os FROM message_actions"""
 
 APP_DAU = f"""
 SELECT event_date AS observation_date,

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,7 +23,9 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str] = B
     writer.mode("overwrite").parquet(path)
 
 
-def restate_partitions(df: DataFrame, path: str, values: Sequence, column: str = "event_date") -> None:
+def restate_partitions(
+    df: DataFrame, path: str, values: Sequence, column: str = "event_date"
+) -> None:
     """Make the listed partitions hold exactly the rows of a small ``df``, even if that is none."""
     rows = materialize(df)
     replace_partitions(rows, path, [column])
@@ -36,6 +38,12 @@ def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = BY_DAY)
     _partitioned(df, partition_by).mode("append").parquet(path)
 
 
+def append_to_log(spark: SparkSession, path: str, **values: Column) -> None:
+    """Record that a step has finished. The entry is a single file, so it is whole or absent."""
+    entry = (value.alias(name) for name, value in values.items())
+    spark.range(1, numPartitions=1).select(*entry).write.mode("append").parquet(path)
+
+
 def publish(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write or refresh the table ``name`` in ``folder``, and return it as stored.
 

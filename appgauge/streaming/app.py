@@ -39,13 +39,13 @@ def product_metrics(feed: DataFrame, messages: DataFrame, job: StreamJob) -> Liv
     in_feed = F.col("in_feed")
 
     def restate(events: DataFrame, batch_id: int) -> None:
-        entries = app_events(feed_tallies(events.where(in_feed)), message_tallies(events.where(~in_feed)))
-        tallies = ledger.add(entries, batch_id)
+        entries = feed_tallies(events.where(in_feed)), message_tallies(events.where(~in_feed))
+        tallies = ledger.add(app_events(*entries), batch_id)
         sent = merge_message_tallies(tallies.where(~in_feed))
         replace_partitions(metrics_from_tallies(tallies.where(in_feed), sent), job.table)
 
-    stream = app_events(feed, messages).select(*USER_DAY, *ATTRIBUTES, in_feed, "action", "receiver_id")
-    query = job.for_each_batch(stream, "append", restate)
+    columns = [*USER_DAY, *ATTRIBUTES, "in_feed", "action", "receiver_id"]
+    query = job.for_each_batch(app_events(feed, messages).select(*columns), "append", restate)
     return LiveTable(feed.sparkSession, job.table, METRICS_SCHEMA, (query,))
 
 

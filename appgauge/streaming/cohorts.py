@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from appgauge.functions.actions import touch
-from appgauge.functions.dates import day_of
+from appgauge.functions.actions import cohort_of, touch
 from appgauge.sources.schemas import BIGINT, DATE, TEXT, struct_of
 from appgauge.sources.sinks import restate_partitions
 from appgauge.streaming.runner import LiveTable, StreamJob
@@ -23,7 +22,9 @@ def new_users(feed: DataFrame, job: StreamJob) -> LiveTable:
     Only when a first touch changes is the user entered into a cohort and taken out of the old one.
     """
     touches = feed.select("user_id", touch().alias("touch"))
-    firsts = touches.groupBy("user_id").agg(F.min("touch").alias("touch"), F.count("*").alias("events"))
+    firsts = touches.groupBy("user_id").agg(
+        F.min("touch").alias("touch"), F.count("*").alias("events")
+    )
     moves = Ledger(feed.sparkSession, f"{job.folder}/moves", "cohort_date")
 
     def apply(rows: DataFrame, batch_id: int) -> None:
@@ -37,7 +38,8 @@ def new_users(feed: DataFrame, job: StreamJob) -> LiveTable:
             entries = entries.unionByName(_exits(moves.read(_MOVES_SCHEMA).where(searched), known))
 
         days = moves.record(entries, batch_id)
-        sizes = moves.read(_MOVES_SCHEMA, days).groupBy(*_COHORT).agg(F.sum("change").alias("new_users"))
+        cohorts = moves.read(_MOVES_SCHEMA, days).groupBy(*_COHORT)
+        sizes = cohorts.agg(F.sum("change").alias("new_users"))
         restate_partitions(sizes.where(F.col("new_users") > 0), job.table, days, "cohort_date")
 
     query = job.for_each_batch(with_running_totals(touches, firsts), "update", apply)
@@ -45,7 +47,7 @@ def new_users(feed: DataFrame, job: StreamJob) -> LiveTable:
 
 
 def _placed_by_batch(rows: DataFrame) -> DataFrame:
-    """The users whose first touch is in this micro-batch, and whether they were ``known`` before."""
+    """The users whose first touch is in this micro-batch, and whether they were ``known``."""
     is_total = F.col("is_total")
     return (
         rows.groupBy("user_id")
@@ -55,7 +57,7 @@ def _placed_by_batch(rows: DataFrame) -> DataFrame:
             (F.sum("events") > F.count_if(~is_total)).alias("known"),
         )
         .where(F.col("first") == F.col("first_in_batch"))
-        .select("user_id", day_of("first.time").alias("cohort_date"), "first.source", "known")
+        .select("user_id", *cohort_of("first"), "known")
     )
 
 

@@ -4,12 +4,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from appgauge.session import session_settings
-from appgauge.sources.schemas import Table
-from appgauge.sources.sinks import publish, read_stored
+from appgauge.sources.schemas import TEXT, Table, struct_of
+from appgauge.sources.sinks import append_to_log, read_stored
 from appgauge.sources.tables import Sources, checked_schema, conform
 
 # State without a watermark outgrows executor memory, so it is kept on disk unless told otherwise.
@@ -79,8 +80,8 @@ class StreamJob:
 
     def append_by_day(self, stream: DataFrame, name: str) -> StreamingQuery:
         """Append to ``<folder>/<name>`` through Spark's file sink, which stores each row once."""
-        writer = stream.writeStream.format("parquet").partitionBy("event_date")
-        return self._start(stream.sparkSession, writer.option("path", f"{self.folder}/{name}"), name)
+        writer = stream.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
+        return self._start(stream.sparkSession, writer.partitionBy("event_date"), name)
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -109,11 +110,10 @@ def replay(sources: Sources, table: Table, staging: str, batches: int = 3) -> Da
     """
     spark, path, events = sources.spark, sources.path(table), sources.read(table)
     if len(events.inputFiles()) < max(batches, 2):
-        path, receipt = f"{staging}/{table.name}", f"{table.name}_is_complete"
-        one_row = spark.range(1, numPartitions=1)
-        if read_stored(spark, f"{staging}/{receipt}", one_row.schema).isEmpty():
+        path, receipt = f"{staging}/{table.name}", f"{staging}/{table.name}_receipt"
+        if read_stored(spark, receipt, struct_of(table=TEXT)).isEmpty():
             writer = events.select(*table.schema.names).write.mode("overwrite")
             writer.option("maxRecordsPerFile", events.count() // batches + 1).parquet(path)
-            publish(one_row, staging, receipt)
+            append_to_log(spark, receipt, table=F.lit(table.name))
         events = read_stored(spark, path, table.schema)
     return read_stream(spark, path, table, max(1, round(len(events.inputFiles()) / batches)))

@@ -91,8 +91,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         json.dumps({name: row[name] for name in schemas.FEED_EVENT.names}, default=str)
         for row in exported
     ]
+    header = schemas.MESSAGE_EVENT.names
     as_tabs = [
-        "\t".join("\\N" if row[name] is None else str(row[name]) for name in schemas.MESSAGE_EVENT.names)
+        "\t".join("\\N" if row[name] is None else str(row[name]) for name in header)
         for row in exported
     ]
     experiments = [
@@ -122,7 +123,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "feed": feed + feed[:200],
         "messages": messages + [{**row, "loaded_at": days[-1]} for row in messages[:100]],
         "feed_export": export_lines([*as_json, None, "", "{"]),
-        "message_export": export_lines([*as_tabs, "\t".join(schemas.MESSAGE_EVENT.names), None, ""]),
+        "message_export": export_lines([*as_tabs, "\t".join(header), None, ""]),
         "experiments": _named(schemas.EXPERIMENTS, experiments),
         "campaigns": _named(schemas.CAMPAIGNS, campaigns),
         "job_runs": _named(schemas.JOB_RUNS, runs),

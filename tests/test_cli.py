@@ -26,7 +26,9 @@ def test_a_reversed_period_is_refused(capsys):
 
 
 def test_a_job_runs_from_the_command_line(spark, four_users, tmp_path, capsys):
-    options = ["--target", f"{tmp_path}/metrics", "--run-date", "2024-01-03", "--semantics", "corrected"]
+    options = [
+        "--target", f"{tmp_path}/metrics", "--run-date", "2024-01-03", "--semantics", "corrected"
+    ]
     cli.main(["load-metrics", "--data", four_users.folder, *options])
     assert spark.read.parquet(f"{tmp_path}/metrics").count() == 6
     assert "Android" in capsys.readouterr().out

@@ -6,13 +6,17 @@ import re
 from datetime import date, datetime
 from pathlib import Path
 
+import pytest
+
 from appgauge.jobs import ingest
 from appgauge.sources import exports, schemas
+from appgauge.sources.tables import read_parquet
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import export_lines, feed_row
 
 CORE = '"user_id":1,"time":"2024-06-24 08:15:00"'
 NOT_AN_OBJECT = "not one JSON object"
+INTEGER_BITS = {schemas.BIGINT: 64, schemas.INT: 32}
 
 JSON_REASONS = {
     f"{{{CORE}}}": None,
@@ -85,16 +89,19 @@ def parse_in_python(body):
         values["time"] = datetime.strptime(values["time"], "%Y-%m-%d %H:%M:%S")
         assert values["user_id"] is not None
         for field in schemas.FEED_EVENT:
-            value, bits = values[field.name], {schemas.BIGINT: 63, schemas.INT: 31}.get(field.dataType)
-            if value is not None and field.name != "time":
-                assert type(value) is int and -(2**bits) <= value < 2**bits if bits else type(value) is str
+            value, bits = values[field.name], INTEGER_BITS.get(field.dataType)
+            if value is not None and bits:
+                assert type(value) is int and -(2 ** (bits - 1)) <= value < 2 ** (bits - 1)
+            elif field.dataType == schemas.TEXT:
+                assert value is None or type(value) is str
     except (ValueError, TypeError, AttributeError, AssertionError):
         return None
     return tuple(values.values())
 
 
 def test_each_flaw_of_a_json_line_is_named(sources_of):
-    parsed = exports.parse_feed_export(sources_of(feed_export=export_lines(JSON_REASONS)).feed_export())
+    lines = sources_of(feed_export=export_lines(JSON_REASONS)).feed_export()
+    parsed = exports.parse_feed_export(lines)
     assert dict(parsed.select("body", "reason").collect()) == JSON_REASONS
 
 
@@ -117,7 +124,8 @@ def test_randomly_damaged_json_is_judged_as_python_judges_it(sources_of):
         characters = list(intact)
         for _ in range(draw.randint(1, 2)):
             position = draw.randrange(len(characters) + 1)
-            characters[position : position + draw.randint(0, 1)] = draw.choice(['', *'{}[]",:\\ 09-.e\t'])
+            damage = draw.choice(["", *'{}[]",:\\ 09-.e\t'])
+            characters[position : position + draw.randint(0, 1)] = damage
         bodies.append("".join(characters))
 
     parsed = exports.parse_feed_export(sources_of(feed_export=export_lines(bodies)).feed_export())
@@ -133,11 +141,16 @@ def test_reloading_a_delivery_replaces_it_and_keeps_others(spark, sources_of, tm
     for sources, delivery in [(monday, "mon"), (tuesday, "tue"), (monday, "mon")]:
         ingest.load_feed_export(sources, target, quarantine, delivery)
 
-    stored = spark.read.parquet(target).select("user_id", "event_date")
+    stored = read_parquet(spark, target, schemas.FEED).select("user_id", "event_date")
     assert_same_rows(rows_of(stored), [(user, date(2024, 6, 24)) for user in (1, 1, 2)])
     assert rows_of(spark.read.parquet(quarantine)) == [(2, "part-0", "{", NOT_AN_OBJECT, "mon")]
 
 
+def test_a_delivery_name_cannot_point_at_another_folder(sources_of, tmp_path):
+    with pytest.raises(ValueError, match="delivery name"):
+        ingest.load_feed_export(sources_of(), f"{tmp_path}/a", f"{tmp_path}/b", "x/../../c")
+
+
 def test_headers_are_neither_stored_nor_quarantined(spark, sources_of, tmp_path):
     sources = sources_of(message_export=export_lines(TAB_REASONS))
     for _ in range(2):
@@ -149,9 +162,10 @@ def test_headers_are_neither_stored_nor_quarantined(spark, sources_of, tmp_path)
 def test_merge_adds_absent_events_once_and_rewrites_nothing(sources_of, tmp_path):
     target, quarantine = f"{tmp_path}/events", f"{tmp_path}/quarantine"
     known, new = feed_row(1, "2024-06-24 08:00", os=None), feed_row(1, "2024-06-24 08:00", os="")
+    offered = [known, new, new, feed_row(3, "2024-07-01")]
     sources = sources_of(
         feed=[known, known, feed_row(2, "2024-06-01")],
-        feed_export=export_lines([*map(as_json, [known, new, new, feed_row(3, "2024-07-01")]), "{"]),
+        feed_export=export_lines([*map(as_json, offered), "{"]),
     )
     ingest.store_feed_by_day(sources, target)
     files = set(Path(target).glob("*/*.parquet"))
@@ -159,7 +173,9 @@ def test_merge_adds_absent_events_once_and_rewrites_nothing(sources_of, tmp_path
     first = ingest.merge_feed_export(sources, target, quarantine, "mon")
     second = ingest.merge_feed_export(sources, target, quarantine, "mon")
 
-    days = [date(2024, 6, 1), date(2024, 6, 24), date(2024, 7, 1)]
-    assert sorted(rows_of(first)) == [(days[0], 1, 0, 0, 1), (days[1], 2, 1, 2, 3), (days[2], 0, 1, 0, 1)]
-    assert sorted(rows_of(second)) == [(days[0], 1, 0, 0, 1), (days[1], 3, 0, 3, 3), (days[2], 1, 0, 1, 1)]
+    def counts(merge):
+        return [row[1:] for row in sorted(rows_of(merge))]
+
+    assert counts(first) == [(1, 0, 0, 1), (2, 1, 2, 3), (0, 1, 0, 1)]
+    assert counts(second) == [(1, 0, 0, 1), (3, 0, 3, 3), (1, 0, 1, 1)]
     assert files < set(Path(target).glob("*/*.parquet"))

@@ -42,7 +42,8 @@ def test_buckets_agree_with_standard_xxh64(spark, bits, buckets):
     ids = [*range(-50, 500), 2**31, 2**32 - 1, 2**63 - 1, -(2**63)]
     frame = spark.createDataFrame([(i,) for i in ids], "id bigint")
     expected = {
-        i: xxhash.xxh64_intdigest((i % 2**bits).to_bytes(bits // 8, "little")) % buckets for i in ids
+        i: xxhash.xxh64_intdigest((i % 2**bits).to_bytes(bits // 8, "little")) % buckets
+        for i in ids
     }
     assert dict(frame.select("id", hash_bucket("id", buckets, bits)).collect()) == expected
 

@@ -52,7 +52,9 @@ def test_components_of_a_long_chain_a_star_and_scattered_pairs(sources_of, salt_
             merged = groups.get(one, {one}) | groups.get(other, {other})
             groups.update(dict.fromkeys(merged, merged))
     expected = [(user, min(group), len(group)) for user, group in groups.items()]
-    assert_same_rows(rows_of(graph.messenger_components(messages_between(sources_of, pairs))), expected)
+    assert_same_rows(
+        rows_of(graph.messenger_components(messages_between(sources_of, pairs))), expected
+    )
 
 
 def exact_page_rank(pairs):
@@ -63,13 +65,17 @@ def exact_page_rank(pairs):
         moves[users[receiver], users[sender]] = count
     moves[:, moves.sum(axis=0) == 0] = 1
     walk = 0.85 * moves / moves.sum(axis=0)
-    return dict(zip(users, np.linalg.solve(np.eye(len(users)) - walk, [0.15 / len(users)] * len(users))))
+    return dict(
+        zip(users, np.linalg.solve(np.eye(len(users)) - walk, [0.15 / len(users)] * len(users)))
+    )
 
 
 def test_influence_on_cycles_a_funnel_and_dead_ends(sources_of, salt_small_hubs):
     funnel = [(n, 500) for n in range(300)] + [(n, n + 1) for n in range(500, 515)]
     cycles = [(515, 600), *((600 + n, 600 + (n + 1) % 5) for n in range(5)), (700, 701), (701, 700)]
-    pairs = [*funnel, *cycles, *((800, n) for n in range(50)), *[(800, 2**62)] * 40, (9, 9), (8, None)]
+    pairs = [
+        *funnel, *cycles, *((800, n) for n in range(50)), *[(800, 2**62)] * 40, (9, 9), (8, None)
+    ]
     scores = dict(graph.influence_rank(messages_between(sources_of, pairs)).collect())
     assert scores == pytest.approx(exact_page_rank(pairs), rel=0.01)
     assert sum(scores.values()) == pytest.approx(1)

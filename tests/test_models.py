@@ -1,6 +1,6 @@
 import math
 import random
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -50,7 +50,9 @@ def best_mixture_by_brute_force(hits, misses):
         first, second = components(hits, misses, share, low, high)
         member = np.exp(first - np.logaddexp(first, second))
         share = member.mean(axis=1, keepdims=True)
-        low, high = ((w @ hits / (w @ (hits + misses) + 1e-300))[:, None] for w in (member, 1 - member))
+        low, high = (
+            (w @ hits / (w @ (hits + misses) + 1e-300))[:, None] for w in (member, 1 - member)
+        )
     return np.logaddexp(first, second).mean(axis=1).max()
 
 
@@ -136,10 +138,14 @@ def test_likes_are_predicted_on_the_held_out_week(spark, sample, sample_dir, tmp
 
 
 def test_models_without_history_still_give_probabilities(sources_of):
-    sources = sources_of(feed=[feed_row(1, "2024-06-23", age=None), feed_row(2, "2024-06-25", age=None)])
+    sources = sources_of(
+        feed=[feed_row(1, "2024-06-23", age=None), feed_row(2, "2024-06-25", age=None)]
+    )
     gone = churn.predict_churn(sources.feed(), sources.messages(), WEEK_END)
     assert rows_of(gone) == [(1, True, 0.5)]
-    assert_same_rows(rows_of(likes.predict_likes(sources.feed(), HELD_OUT_FROM)), [(2, 1, False, 1 / 3)])
+    assert_same_rows(
+        rows_of(likes.predict_likes(sources.feed(), HELD_OUT_FROM)), [(2, 1, False, 1 / 3)]
+    )
 
 
 def test_a_planted_response_is_learned(spark, sources_of, tmp_path):
@@ -156,7 +162,8 @@ def test_a_planted_response_is_learned(spark, sources_of, tmp_path):
     assert {row.user_id for row in scored.collect() if row.response == "helped"} == on_ios
     for row in uplift.response_check(scored, ARMS).collect():
         planted = {"helped": 0.1, "hurt": -0.1}[row.response]
-        assert (row.predicted_effect, row.observed_effect) == pytest.approx((planted,) * 2, abs=0.025)
+        assert row.predicted_effect == pytest.approx(planted, abs=0.025)
+        assert row.observed_effect == pytest.approx(planted, abs=0.025)
 
 
 def tightest_clustering(points, segments=5):
@@ -180,7 +187,8 @@ def test_segments_are_nearly_the_tightest_possible(spark, request, tmp_path, tab
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
 
     assert (distances.argmin(axis=1) == users.segment).mean() >= 0.98
-    assert distances[np.arange(len(users)), users.segment].sum() <= 1.15 * tightest_clustering(points)
+    scatter = distances[np.arange(len(users)), users.segment].sum()
+    assert scatter <= 1.15 * tightest_clustering(points)
     sizes = spark.read.parquet(f"{tmp_path}/segment_centres").select("segment", "users")
     assert dict(sizes.collect()) == users.segment.value_counts().to_dict()
 
@@ -208,7 +216,8 @@ def test_recommendations_follow_taste_and_skip_what_is_liked(two_camps):
     lists = recommendations.recommend_similar_posts(two_camps, LAST_DAY)
     assert lists.join(two_camps, ["user_id", "post_id"]).isEmpty()
     table = lists.toPandas()
-    assert table.groupby("user_id").post_id.nunique().to_dict() == {-1: 3} | dict.fromkeys(range(300), 10)
+    lengths = table.groupby("user_id").post_id.nunique().to_dict()
+    assert lengths == {-1: 3} | dict.fromkeys(range(300), 10)
     assert ((table.user_id - table.post_id) % 2 == 0).mean() > 0.9
 
 

@@ -71,8 +71,10 @@ def test_a_sample_is_exact_uniform_and_independent_of_row_order(frame):
         return sorted(rows_of(ordering.sample_exact(rows, 500, ["group"], "key", seed)), key=str)
 
     sample = draw(frame, 1)
-    assert Counter(row[0] for row in set(sample)) == {"huge": 500, None: 500, "small": 5, "single": 1}
-    assert np.mean([key for group, key, _ in sample if group == "huge"]) == pytest.approx(1250, abs=120)
+    sizes = Counter(group for group, _, _ in set(sample))
+    mean_key = np.mean([key for group, key, _ in sample if group == "huge"])
+    assert sizes == {"huge": 500, None: 500, "small": 5, "single": 1}
+    assert mean_key == pytest.approx(1250, abs=120)
     assert sample == draw(frame.repartition(5).sortWithinPartitions("value"), 1) != draw(frame, 2)
 
 
@@ -89,7 +91,9 @@ def test_describe_agrees_with_numpy(frame, records):
 def test_quartiles_interpolate_and_a_metric_without_values_stays(spark):
     frame = spark.range(1, 5).withColumn("nothing", F.lit(None).cast("double"))
     summary = describe(frame, ["id", "nothing"]).select("metric", "n", "p25", "p50", "p75")
-    assert_same_rows(rows_of(summary), [("id", 4, 1.75, 2.5, 3.25), ("nothing", 0, None, None, None)])
+    assert_same_rows(
+        rows_of(summary), [("id", 4, 1.75, 2.5, 3.25), ("nothing", 0, None, None, None)]
+    )
 
 
 def test_weighted_quantiles_equal_those_of_repeated_rows(spark):

@@ -201,7 +201,9 @@ def checks(request, spark):
 
 
 def case_name(value):
-    return value if isinstance(value, str) else f"{value.__module__.split('.')[-1]}.{value.__name__}"
+    if isinstance(value, str):
+        return value
+    return f"{value.__module__.rpartition('.')[2]}.{value.__name__}"
 
 
 @pytest.mark.parametrize(("plan", "tables"), CASES, ids=case_name)

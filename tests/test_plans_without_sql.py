@@ -12,7 +12,9 @@ DECISIONS = "method statistic p_value ci_low ci_high rejected"
 # Each plan's columns, and the number of rows that it has even without any events.
 SHAPES = {
     dashboards.approx_active_users: ("grain period_start country active_users unique_posts", 0),
-    dashboards.approx_service_overlap: ("week_start feed_users messenger_users either_users both_users", 0),
+    dashboards.approx_service_overlap: (
+        "week_start feed_users messenger_users either_users both_users", 0
+    ),
     dashboards.approx_heavy_hitters: ("role_name entity_id estimated_rows role_rows", 0),
     audience.audience_drop_root_cause: (
         "cause_rank segment baseline_dau dau lost_users share_of_drop evidence significant",
@@ -28,7 +30,9 @@ SHAPES = {
     experiments.ab_summary: (DECISIONS, 6),
     experiments.poisson_bootstrap: ("replicate control_ctr treatment_ctr difference", 2_000),
     experiments.aa_bootstrap_difference: ("replicate difference", 2_000),
-    experiments.bootstrap_summary: ("observed mean_difference ci_low ci_high share_below_zero rejected", 1),
+    experiments.bootstrap_summary: (
+        "observed mean_difference ci_low ci_high share_below_zero rejected", 1
+    ),
     models.ctr_mixture_fit: ("exp_group units low_share low_ctr high_ctr log_likelihood", 0),
     models.smoothing_prior_fit: ("exp_group units prior_ctr alpha log_likelihood", 0),
     models.treatment_response: (

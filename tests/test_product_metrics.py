@@ -134,7 +134,12 @@ def test_a_late_event_can_insert_update_and_delete_slices(spark, sources_of, tar
     changes = jobs.merge_late_events(sources, target)
     assert_same_rows(
         rows_of(changes.select("dimension_value", "likes", "change_type")),
-        [("Android", None, "delete"), ("iOS", 1, "insert"), ("0", 1, "update"), ("20", 1, "update")],
+        [
+            ("Android", None, "delete"),
+            ("iOS", 1, "insert"),
+            ("0", 1, "update"),
+            ("20", 1, "update"),
+        ],
     )
     assert_same_rows(rows_of(jobs.read_metrics(spark, target)), all_metrics(sources))
     merged = files_of(target, DAY)

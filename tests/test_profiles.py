@@ -30,7 +30,9 @@ def test_an_early_event_that_arrives_late_rewrites_the_profile(sources_of, tmp_p
     assert profiles.applied_batches(sources.spark, str(tmp_path)).count() == 3
 
 
-def test_a_stop_between_table_and_log_counts_nothing_twice(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_stop_between_table_and_log_counts_nothing_twice(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
     sources, publish = Sources(spark, awkward_dir), profiles.publish
     steps = iter([None, None, OSError("executor lost")])
 

@@ -111,7 +111,8 @@ def test_a_treatment_that_splits_users_moves_ranks_but_not_means(spark):
 def test_every_method_finds_a_real_drop(spark):
     units = as_units(spark, simulate([0.2] * 3000, [0.19] * 3000))
     draws = bootstrap.poisson_bootstrap(units, ARMS, 1)
-    assert [row.rejected for row in decision.decision_table(units, draws, ARMS).collect()] == [True] * 6
+    table = decision.decision_table(units, draws, ARMS)
+    assert [row.rejected for row in table.collect()] == [True] * 6
     summary = bootstrap.bootstrap_summary(units, draws, ARMS).first()
     assert summary.ci_low < -0.01 < summary.ci_high < 0 and summary.share_below_zero == 1
     assert summary.mean_difference == pytest.approx(summary.observed, abs=2e-4)
@@ -132,14 +133,17 @@ def test_the_ab_analysis_writes_every_table(spark, awkward_dir, tmp_path):
         "bucket_mann_whitney": ("u", experiments_sql.BUCKET_MANN_WHITNEY),
     }
     expected = " UNION ALL ".join(
-        f"SELECT '{method}' AS method, {statistic} AS statistic, p_value, p_value <= 0.05 AS rejected "
-        f"FROM ({sql})"
+        f"SELECT '{method}' AS method, {statistic} AS statistic, p_value, "
+        f"p_value <= 0.05 AS rejected FROM ({sql})"
         for method, (statistic, sql) in tests.items()
     )
     assert_matches_sql(table.where("ci_low IS NULL").drop("ci_low", "ci_high"), database, expected)
-    assert rows_of(table.where("ci_low < ci_high").select("method", "p_value")) == [("bootstrap", None)]
+    with_interval = table.where("ci_low < ci_high")
+    assert rows_of(with_interval.select("method", "p_value")) == [("bootstrap", None)]
     assert_matches_sql(stored("arm_statistics"), database, experiments_sql.ARM_STATISTICS)
-    assert_matches_sql(stored("segment_histograms"), database, experiments_sql.CTR_HISTOGRAM_BY_SEGMENT)
+    assert_matches_sql(
+        stored("segment_histograms"), database, experiments_sql.CTR_HISTOGRAM_BY_SEGMENT
+    )
     raw = stored("rate_histograms").where("rate = 'raw'").drop("rate")
     assert_matches_sql(raw, database, experiments_sql.CTR_HISTOGRAM_BY_ARM)
     sizes = dict(stored("rate_histograms").groupBy("rate").sum("units").collect())
@@ -149,7 +153,9 @@ def test_the_ab_analysis_writes_every_table(spark, awkward_dir, tmp_path):
 
 def test_the_aa_and_bootstrap_jobs_write_their_histograms(spark, awkward_dir, tmp_path):
     sources = Sources(spark, awkward_dir)
-    verdict = jobs.check_split(sources, str(tmp_path), AA_PERIOD, AA_ARMS, seed=1, tests=600).first()
+    verdict = jobs.check_split(
+        sources, str(tmp_path), AA_PERIOD, AA_ARMS, seed=1, tests=600
+    ).first()
     jobs.bootstrap_effect(sources, str(tmp_path), AB_PERIOD, AB_ARMS, seed=1, replicates=300)
 
     p_values = spark.read.parquet(f"{tmp_path}/p_value_histogram").toPandas()

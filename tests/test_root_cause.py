@@ -40,9 +40,11 @@ def test_two_planted_outages_are_found_on_a_day_when_others_grew(sources_of):
 
 def test_no_segment_is_significant_when_everyone_falls_alike(sources_of):
     feed = sources_of(feed=week_of_visits(lambda user: False, 0.3)).feed()
-    assert not any(row.significant for row in audience_drop_root_cause(feed, DAY, max_causes=2).collect())
+    causes = audience_drop_root_cause(feed, DAY, max_causes=2).collect()
+    assert not any(row.significant for row in causes)
 
 
 def test_a_good_day_has_no_causes(sources_of):
     feed = sources_of(feed=week_of_visits(lambda user: False, 0.6)).feed()
-    assert [row.segment for row in audience_drop_root_cause(feed, DAY).collect()] == ["everyone else"]
+    causes = audience_drop_root_cause(feed, DAY).collect()
+    assert [row.segment for row in causes] == ["everyone else"]

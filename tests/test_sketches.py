@@ -74,7 +74,9 @@ def test_an_unused_service_and_unknown_posts_count_as_zero(sources_of):
 
 def test_stored_sketches_answer_for_days_whose_events_are_not_reread(spark, sources_of, tmp_path):
     monday = sources_of(feed=[feed_row(1, "2024-01-01"), feed_row(2, "2024-01-01")])
-    tuesday = sources_of(feed=[feed_row(n, f"2024-01-0{day}") for n, day in [(2, 2), (3, 2), (9, 1)]])
+    tuesday = sources_of(
+        feed=[feed_row(n, f"2024-01-0{day}") for n, day in [(2, 2), (3, 2), (9, 1)]]
+    )
     refresh_audience_sketches(monday, str(tmp_path))
     estimates = refresh_audience_sketches(tuesday, str(tmp_path), Period.ending(date(2024, 1, 2)))
     assert estimates.where("grain = 'week'").first().active_users == 3

@@ -38,7 +38,9 @@ def test_every_missing_or_mistyped_column_is_named(spark, sources, tmp_path):
 
 
 def test_extra_columns_are_ignored_and_zoned_times_accepted(spark, sources, tmp_path):
-    changes = {"time": F.col("time").cast("timestamp"), "event_date": F.lit("x"), "city": F.lit("y")}
+    changes = {
+        "time": F.col("time").cast("timestamp"), "event_date": F.lit("x"), "city": F.lit("y")
+    }
     sources.feed().withColumns(changes).write.parquet(f"{tmp_path}/feed")
     reread = read_parquet(spark, f"{tmp_path}/feed", schemas.FEED)
     assert reread.dtypes == sources.feed().dtypes

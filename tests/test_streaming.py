@@ -33,7 +33,9 @@ FIRST, SECOND = date(2024, 1, 1), date(2024, 1, 2)
 def deliver(spark, awkward_dir, tmp_path):
     """Adds one file to each event folder, runs the job until it stops, and returns its table."""
     inbox = tmp_path / "inbox"
-    sources = Sources(spark, str(inbox), paths={"experiments": f"{awkward_dir}/experiments.parquet"})
+    sources = Sources(
+        spark, str(inbox), paths={"experiments": f"{awkward_dir}/experiments.parquet"}
+    )
 
     def deliver(name, feed=(), messages=()):
         for table, rows in [(schemas.FEED, feed), (schemas.MESSAGES, messages)]:
@@ -54,7 +56,9 @@ def forget_last_commits(job_folder):
 
 
 @pytest.mark.parametrize("name", Stream)
-def test_shuffled_deliveries_with_a_crash_give_the_batch_result(deliver, awkward_dir, tmp_path, name):
+def test_shuffled_deliveries_with_a_crash_give_the_batch_result(
+    deliver, awkward_dir, tmp_path, name
+):
     tables, draw = awkward_tables(), random.Random(7)
     feed, messages = (draw.sample(rows, len(rows)) for rows in (tables["feed"], tables["messages"]))
     deliver(name, feed[:2000])
@@ -78,7 +82,8 @@ def test_late_rows_are_set_aside_once(spark, deliver, tmp_path):
     deliver(Stream.FEED_INTRADAY, [late, late])
     forget_last_commits(tmp_path / "job")
     assert deliver(Stream.FEED_INTRADAY, [just_in_time]).first()[1:] == (1, 0, 1, 0.0, 2)
-    assert rows_of(spark.read.parquet(f"{tmp_path}/job/late_events").select("user_id")) == [(2,), (2,)]
+    set_aside = spark.read.parquet(f"{tmp_path}/job/late_events")
+    assert rows_of(set_aside.select("user_id")) == [(2,), (2,)]
 
 
 def test_a_user_moves_to_an_earlier_cohort_and_leaves_no_row_behind(deliver):
@@ -107,7 +112,8 @@ def test_a_late_view_before_midnight_explains_the_next_days_like(deliver):
 def test_a_slice_that_no_user_keeps_is_removed(deliver):
     deliver(Stream.PRODUCT_METRICS, [feed_row(1, "2024-01-01", os="Android")])
     table = deliver(Stream.PRODUCT_METRICS, [feed_row(1, "2024-01-01", os="iOS")])
-    assert rows_of(table.where("dimension = 'os'").select("dimension_value", "views")) == [("iOS", 2)]
+    by_os = table.where("dimension = 'os'")
+    assert rows_of(by_os.select("dimension_value", "views")) == [("iOS", 2)]
 
 
 def test_history_is_replayed_in_several_batches_and_only_once(spark, awkward_dir, tmp_path):
