@@ -34,11 +34,12 @@ def score_likes(sources: Sources, output: str, held_out_from: date) -> DataFrame
 def score_treatment_response(
     sources: Sources, output: str, period: Period, arms: Arms, seed: int
 ) -> DataFrame:
-    """Predict whom an experiment's treatment helps or hurts."""
+    """Predict whom a treatment helps or hurts, and say whether held-out users bear that out."""
     predictions = uplift.predict_response(sources.feed(), sources.messages(), period, arms, seed)
     scored = publish(predictions, output, "response_predictions")
-    publish(uplift.response_check(scored, arms), output, "response_quality")
-    return scored
+    check = publish(uplift.response_check(scored, arms), output, "response_quality")
+    confirmed = [row.response for row in check.where("confirmed").collect()]
+    return scored.withColumn("confirmed", F.col("response").isin(confirmed))
 
 
 def recommend_posts(sources: Sources, output: str, as_of: date, places: int = 10) -> DataFrame:

@@ -8,7 +8,7 @@ from appgauge.functions.hashing import seeded_hash
 from appgauge.functions.numeric import maxima
 from appgauge.models.logistic import LogisticModel, fit_logistic, log_odds
 from appgauge.operators.activity import app_usage
-from appgauge.operators.experiments.significance import welch_ttest
+from appgauge.operators.experiments.significance import SIGNIFICANCE_LEVEL, welch_ttest
 from appgauge.operators.experiments.units import UNIT, experiment_events
 from appgauge.parameters import Arms, Period
 from appgauge.workspace import materialize
@@ -60,7 +60,10 @@ def predict_response(
 
 
 def response_check(predictions: DataFrame, arms: Arms) -> DataFrame:
-    """The effect really observed among the units predicted to be helped, and to be hurt."""
+    """The effect really observed among the units predicted to be helped, and to be hurt.
+
+    A response is ``confirmed`` if that effect is significant and has the predicted sign.
+    """
     predicted = predictions.groupBy("response").agg(F.avg("uplift").alias("predicted_effect"))
     observed = welch_ttest(predictions, "ctr", arms, ["response"]).select(
         "response",
@@ -69,7 +72,9 @@ def response_check(predictions: DataFrame, arms: Arms) -> DataFrame:
         (F.col("mean_treatment") - F.col("mean_control")).alias("observed_effect"),
         "p_value",
     )
-    return predicted.join(observed, "response")
+    agrees = F.col("predicted_effect") * F.col("observed_effect") > 0
+    confirmed = (agrees & (F.col("p_value") <= SIGNIFICANCE_LEVEL)).eqNullSafe(True)
+    return predicted.join(observed, "response").withColumn("confirmed", confirmed)
 
 
 def _units_with_history(

@@ -7,12 +7,13 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from appgauge.operators.frequency import frequent_values
+
 MAX_BROADCAST_ROWS = 100_000
 HOT_KEY_ROWS = 200_000
 
 _SALTS = 128
 _MAX_HOT_KEYS = 1_000
-_KEYS_TRACKED = 20_000
 
 
 def union_all(*frames: DataFrame) -> DataFrame:
@@ -63,14 +64,12 @@ def attach_summary(df: DataFrame, summary: DataFrame, by: Sequence[str] = ()) ->
 def hot_keys(facts: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
     """The most frequent values of ``key`` that have at least about ``min_rows`` rows.
 
-    One pass with a fixed-size sketch finds every such key that holds a thousandth of the rows. The
+    One pass with fixed-size sketches finds every such key that holds a thousandth of the rows. The
     answer only steers how work is spread, never which rows are joined.
     """
-    frequent = F.call_function(
-        "approx_top_k", F.col(key), F.lit(_MAX_HOT_KEYS), F.lit(_KEYS_TRACKED)
-    )
-    hot = F.filter(frequent, lambda entry: entry["count"] >= min_rows)
-    return facts.where(F.col(key).isNotNull()).agg(hot["item"]).first()[0]
+    frequent = frequent_values(facts, 2 * _MAX_HOT_KEYS, key=key).dropna()
+    hot = frequent.where(F.col("estimated_rows") >= min_rows).orderBy(F.desc("estimated_rows"))
+    return [row.value for row in hot.take(_MAX_HOT_KEYS)]
 
 
 def join_lookup(

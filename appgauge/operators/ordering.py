@@ -4,7 +4,7 @@ A window over an experiment arm would sort the whole arm in one task. These oper
 into pieces, work on the pieces in parallel, and only combine a few rows per piece.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -65,35 +65,43 @@ def accumulate(
     ranged = materialize(
         df.repartitionByRange(*by, *order_by).withColumn(_RANGE, F.spark_partition_id())
     )
-
-    group = Window.partitionBy(*by)
-    earlier_ranges = group.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     own_range = Window.partitionBy(_RANGE, *by)
     rows_so_far = own_range.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    results = {
+        name: output.aggregate(output.column).over(own_range if output.whole_group else rows_so_far)
+        for name, output in outputs.items()
+    }
+
+    # Adaptive execution leaves a small input in one range, which has nothing to take over.
+    ranges = ranged.rdd.getNumPartitions()
+    if ranges > 1:
+        carried = F.broadcast(_carried_totals(ranged, by, outputs))
+        one_range_per_task = ranged.repartitionById(ranges, _RANGE)
+        ranged = join_null_safe(one_range_per_task, carried, [_RANGE, *by], "left")
+        for name, output in outputs.items():
+            results[name] = output.merge(results[name], F.col("_carried")[name])
+    return ranged.withColumns(results).drop(_RANGE, "_carried")
+
+
+def _carried_totals(
+    ranged: DataFrame, by: Sequence[str], outputs: Mapping[str, Accumulator]
+) -> DataFrame:
+    """What each range takes over from its group's other ranges.
 
-    range_totals, carried_columns, results = [], [], {}
-    for name, (column, aggregate, merge, whole_group) in outputs.items():
-        across, within = (group, own_range) if whole_group else (earlier_ranges, rows_so_far)
-        range_totals.append(aggregate(column).alias(name))
-        carried_columns.append(aggregate(name).over(across).alias(name))
-        results[name] = merge(aggregate(column).over(within), F.col("_carried")[name])
-
-    # Only a group that crosses a range bound carries anything: at most two rows per partition.
+    Only a group that crosses a range bound is listed, so there are at most two rows per range.
+    """
+    group = Window.partitionBy(*by)
+    earlier = group.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        ranged.groupBy(_RANGE, *by)
-        .agg(*range_totals)
-        .select(
-            _RANGE,
-            *by,
-            F.struct(*carried_columns).alias("_carried"),
-            F.count("*").over(group).alias("_ranges"),
-        )
-        .where(F.col("_ranges") > 1)
+        output.aggregate(name).over(group if output.whole_group else earlier).alias(name)
+        for name, output in outputs.items()
     )
     return (
-        join_null_safe(ranged, F.broadcast(carried), [_RANGE, *by], "left")
-        .withColumns(results)
-        .drop(_RANGE, "_carried", "_ranges")
+        ranged.groupBy(_RANGE, *by)
+        .agg(*(output.aggregate(output.column).alias(name) for name, output in outputs.items()))
+        .withColumns({"_carried": F.struct(*carried), "_ranges": F.count("*").over(group)})
+        .where(F.col("_ranges") > 1)
+        .select(_RANGE, *by, "_carried")
     )
 
 

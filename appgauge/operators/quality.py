@@ -71,9 +71,9 @@ def like_evidence(feed: DataFrame) -> DataFrame:
 def unmatched_likes(evidence: DataFrame) -> DataFrame:
     """Per day, all likes and those without a view of the post by the user in the hour before.
 
-    Such a view exists exactly if the first view of the like's clock hour is not after the like, or
-    the last view of the previous clock hour is at most an hour before it. So a like meets two
-    summaries rather than all of the pair's views.
+    An hour's views span less than an hour, so if that span overlaps the hour before a like, one of
+    its ends lies inside. A like therefore only meets the spans of its own and the previous clock
+    hour, never all of the pair's views.
     """
     liked_at, one_hour = F.col("liked_at"), minutes_interval(_MATCH_MINUTES)
     likes = evidence.where(liked_at.isNotNull()).drop("first", "last")
@@ -81,12 +81,10 @@ def unmatched_likes(evidence: DataFrame) -> DataFrame:
     views = views.toDF("viewer_id", "viewed_id", "view_hour", "first", "last")
 
     same_pair = (F.col("user_id") == F.col("viewer_id")) & (F.col("post_id") == F.col("viewed_id"))
-    hour, view_hour = F.col("hour"), F.col("view_hour")
-    earlier_this_hour = (view_hour == hour) & (F.col("first") <= liked_at)
-    late_last_hour = (view_hour == hour - one_hour) & (F.col("last") >= liked_at - one_hour)
-    unmatched = likes.join(views, same_pair & earlier_this_hour, "left_anti").join(
-        views, same_pair & late_last_hour, "left_anti"
-    )
+    explains = same_pair & (F.col("first") <= liked_at) & (F.col("last") >= liked_at - one_hour)
+    unmatched = likes
+    for hour in (F.col("hour"), F.col("hour") - one_hour):
+        unmatched = unmatched.join(views, explains & (F.col("view_hour") == hour), "left_anti")
     return (
         union_all(likes, unmatched.withColumnRenamed("rows", "unmatched"))
         .groupBy("event_date")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from appgauge.functions.dates import GRAINS, each_period, week_start
 from appgauge.operators.activity import app_events
 from appgauge.operators.distributions import QUARTILES
+from appgauge.operators.frequency import frequent_values
+from appgauge.workspace import materialize
 
 # Sketches of 2^14 registers or hashes have a standard error of about 0.8%.
 _LG_SKETCH_SIZE = 14
@@ -79,27 +81,18 @@ def approx_quartiles(df: DataFrame, value: str, by: list[str], accuracy: int = 2
 def heavy_hitters(feed: DataFrame, messages: DataFrame, min_share: float = 0.005) -> DataFrame:
     """The users, posts, senders and receivers that hold at least ``min_share`` of their rows.
 
-    Each table is read once into fixed-size frequent-item sketches, and no id is shuffled. Counts
-    are off by a tenth of ``min_share`` at most, so nothing below half of it is reported.
+    Counts are off by an eighth of ``min_share`` at most, so nothing below half of it is reported.
     """
-    threshold = 0.75 * min_share
-    reported, tracked = math.ceil(2 / min_share), math.ceil(40 / min_share)
-
-    def summarize(events: DataFrame, **roles: str) -> DataFrame:
-        summaries = [
-            F.struct(
-                F.lit(role).alias("role_name"),
-                F.count(column).alias("role_rows"),
-                F.expr(f"approx_top_k({column}, {reported}, {tracked})").alias("frequent"),
-            )
-            for role, column in roles.items()
-        ]
-        return events.agg(F.array(*summaries).alias("roles")).select(F.inline("roles"))
-
+    resolution = math.ceil(8 / min_share)
+    counts = materialize(
+        frequent_values(feed, resolution, feed_user="user_id", post="post_id")
+        .union(frequent_values(messages, resolution, sender="user_id", receiver="receiver_id"))
+        .toDF("role_name", "entity_id", "estimated_rows")
+    )
+    is_total = F.col("entity_id").isNull()
+    totals = counts.where(is_total).select("role_name", F.col("estimated_rows").alias("role_rows"))
     return (
-        summarize(feed, feed_user="user_id", post="post_id")
-        .union(summarize(messages, sender="user_id", receiver="receiver_id"))
-        .select("role_name", F.inline("frequent").alias("entity_id", "estimated_rows"), "role_rows")
-        .where(F.col("entity_id").isNotNull())
-        .where(F.col("estimated_rows") >= threshold * F.col("role_rows"))
+        counts.where(~is_total)
+        .join(totals, "role_name")
+        .where(F.col("estimated_rows") >= 0.75 * min_share * F.col("role_rows"))
     )

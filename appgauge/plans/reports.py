@@ -82,6 +82,33 @@ def app_dau_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.day_over_day(trend, RUN_DATE, reports.AUDIENCE_CHANGES)
 
 
+def messages_trend_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages on each of the past seven days."""
+    messages = Sources(spark, data_dir).messages()
+    return reports.messages_trend(messages, RUN_DATE, Semantics.CORRECTED)
+
+
+def messages_day_over_day_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yesterday's messages against the day before."""
+    messages = Sources(spark, data_dir).messages()
+    trend = reports.messages_trend(messages, RUN_DATE, Semantics.CORRECTED, days=2)
+    return reports.day_over_day(trend, RUN_DATE, reports.MESSAGE_CHANGES)
+
+
+def app_dau_trend_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users of either service on each of the past seven days."""
+    sources = Sources(spark, data_dir)
+    return reports.app_dau_trend(sources.feed(), sources.messages(), RUN_DATE, Semantics.CORRECTED)
+
+
+def app_dau_day_over_day_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yesterday's users of either service against the day before."""
+    sources = Sources(spark, data_dir)
+    feed, messages = sources.feed(), sources.messages()
+    trend = reports.app_dau_trend(feed, messages, RUN_DATE, Semantics.CORRECTED, days=2)
+    return reports.day_over_day(trend, RUN_DATE, reports.AUDIENCE_CHANGES)
+
+
 def app_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole-app report's figures and text, without writing anything."""
     return reports.app_report(_app_trend(Sources(spark, data_dir), Semantics.LEGACY), RUN_DATE)

@@ -44,6 +44,10 @@ def _with_change(metric: str, name: str, change: str) -> str:
     return f"{value} AS {name}, {percent_change(value, previous)} AS {change}"
 
 
+def _snapshot(metric: str, name: str, change: str) -> str:
+    return f"SELECT {_DATES}, {_with_change(metric, name, change)}"
+
+
 def _trend(metric: str, name: str) -> str:
     aggregate, events = _METRICS[metric]
     return f"""
@@ -106,12 +110,15 @@ SELECT event_date AS observation_date, {COUNTS}, count(DISTINCT post_id) AS uniq
 FROM {FEED} WHERE {PAST_WEEK} GROUP BY ALL"""
 
 MESSAGES_TREND = _trend("senders", "messages_sent")
+MESSAGES_TREND_CORRECTED = _trend("messages", "messages_sent")
 APP_DAU_TREND = _trend("dau_ever_sent", "dau")
+APP_DAU_TREND_CORRECTED = _trend("dau_either", "dau")
 
 FEED_DAY_OVER_DAY = f"SELECT {_DATES}, {_FEED_CHANGES}"
-MESSAGES_DAY_OVER_DAY = f"""
-SELECT {_DATES}, {_with_change("senders", "messages_sent", "messages_diff")}"""
-APP_DAU_DAY_OVER_DAY = f"SELECT {_DATES}, {_with_change('dau_ever_sent', 'dau', 'dau_diff')}"
+MESSAGES_DAY_OVER_DAY = _snapshot("senders", "messages_sent", "messages_diff")
+MESSAGES_DAY_OVER_DAY_CORRECTED = _snapshot("messages", "messages_sent", "messages_diff")
+APP_DAU_DAY_OVER_DAY = _snapshot("dau_ever_sent", "dau", "dau_diff")
+APP_DAU_DAY_OVER_DAY_CORRECTED = _snapshot("dau_either", "dau", "dau_diff")
 
 FEED_REPORT = _report(FEED_KPIS, FEED_REPORT_TEXT)
 APP_REPORT = _app_report("senders", "dau_ever_sent", "Message senders")

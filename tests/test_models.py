@@ -160,6 +160,7 @@ def test_a_planted_response_is_learned(spark, sources_of, tmp_path):
     day = Period.ending(date(2024, 6, 1))
     scored = jobs.score_treatment_response(sources_of(feed=feed), str(tmp_path), day, ARMS, seed=1)
     assert {row.user_id for row in scored.collect() if row.response == "helped"} == on_ios
+    assert scored.where("NOT confirmed").isEmpty()
     for row in uplift.response_check(scored, ARMS).collect():
         planted = {"helped": 0.1, "hurt": -0.1}[row.response]
         assert row.predicted_effect == pytest.approx(planted, abs=0.025)

@@ -55,6 +55,10 @@ STATEMENTS = {
     reports.feed_content_trend: reports_sql.FEED_CONTENT_TREND,
     reports.messages_trend: reports_sql.MESSAGES_TREND,
     reports.app_dau_trend: reports_sql.APP_DAU_TREND,
+    reports.messages_trend_corrected: reports_sql.MESSAGES_TREND_CORRECTED,
+    reports.messages_day_over_day_corrected: reports_sql.MESSAGES_DAY_OVER_DAY_CORRECTED,
+    reports.app_dau_trend_corrected: reports_sql.APP_DAU_TREND_CORRECTED,
+    reports.app_dau_day_over_day_corrected: reports_sql.APP_DAU_DAY_OVER_DAY_CORRECTED,
     reports.feed_report: reports_sql.FEED_REPORT,
     reports.app_report: reports_sql.APP_REPORT,
     reports.app_report_series_corrected: reports_sql.APP_REPORT_SERIES_CORRECTED,

@@ -36,7 +36,8 @@ SHAPES = {
     models.ctr_mixture_fit: ("exp_group units low_share low_ctr high_ctr log_likelihood", 0),
     models.smoothing_prior_fit: ("exp_group units prior_ctr alpha log_likelihood", 0),
     models.treatment_response: (
-        "exp_group user_id views ctr predicted_control_ctr predicted_treatment_ctr uplift response",
+        "exp_group user_id views ctr predicted_control_ctr predicted_treatment_ctr uplift response"
+        " confirmed",
         0,
     ),
     models.churn_prediction: ("user_id gone gone_probability", 0),
