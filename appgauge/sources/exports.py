@@ -38,17 +38,16 @@ def parse_feed_export(lines: DataFrame) -> DataFrame:
     last value counts.
     """
     # Read as text, "27" and 27 look alike, so every string, names included, first gets a mark.
-    # from_json also ignores whatever follows the first value. Hence the envelope: it only closes
-    # properly around a single value, and the marked body cannot spell the envelope's own names.
+    # from_json also ignores whatever follows the first value. So the body is parsed as a list item
+    # that must be followed directly by an end marker, whose unmarked name it cannot spell itself.
     marked = F.regexp_replace("body", _JSON_STRING_PATTERN, f'"{_STRING_MARK}$1')
-    envelope = F.concat(F.lit('{"values":['), marked, F.lit('],"closed":true}'))
+    envelope = F.concat(F.lit('{"items":['), marked, F.lit(',{"last":true}]}'))
     fields = ", ".join(f"{_STRING_MARK}{name} string" for name in FEED_EVENT.names)
-    layout = f"values array<struct<{fields}>>, closed boolean, corrupt string"
+    layout = f"items array<struct<{fields}, last boolean>>, corrupt string"
     parsed = lines.withColumn("json", F.from_json(envelope, layout, _STRICT_JSON))
 
-    event = F.get("json.values", 0)
-    one_object = event.isNotNull() & (F.size("json.values") == 1)
-    well_formed = F.col("json.corrupt").isNull() & F.col("json.closed") & one_object
+    event, marker = F.get("json.items", 0), F.get("json.items", 1)
+    well_formed = F.col("json.corrupt").isNull() & event.isNotNull() & marker["last"]
 
     given, texts = {}, {}
     for field in FEED_EVENT:

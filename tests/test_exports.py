@@ -36,6 +36,8 @@ JSON_REASONS = {
     f"{{{CORE}}}{{{CORE}}}": NOT_AN_OBJECT,
     f"{{{CORE}}},{{{CORE}}}": NOT_AN_OBJECT,
     f"{{{CORE}}}]}}": NOT_AN_OBJECT,
+    f'{{{CORE}}}],"x":[1': NOT_AN_OBJECT,
+    f'{{{CORE}}},{{"last":true}}': NOT_AN_OBJECT,
     f'{{}}],"items":[{{}},{{{CORE}}}': NOT_AN_OBJECT,
     f"{{{CORE},'os':'iOS'}}": NOT_AN_OBJECT,
     f'{{{CORE},"x":NaN}}': NOT_AN_OBJECT,

@@ -1,6 +1,6 @@
 """Every plan whose result SQL can state gives that result, on typical, awkward and empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
@@ -25,6 +25,7 @@ from appgauge.plans import (
     streams_sql,
 )
 from tests.support.compare import assert_matches_sql, connect
+from tests.support.parallel import run_cases
 from tests.support.spark import plan_of
 
 STATEMENTS = {
@@ -190,18 +191,10 @@ def check(spark, plan, data_dir):
 
 @pytest.fixture(scope="module")
 def checks(request, spark):
-    """Starts the selected cases side by side, since each of them keeps only one core busy."""
-    selected = [
-        item.callspec.params for item in request.session.items if item.module is request.module
-    ]
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (case["plan"], case["tables"]): pool.submit(
-            check, spark.newSession(), case["plan"], request.getfixturevalue(case["tables"])
-        )
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
+    def prepare(plan, tables):
+        return partial(check, spark.newSession(), plan, request.getfixturevalue(tables))
+
+    return run_cases(request, prepare)
 
 
 def case_name(value):
@@ -211,5 +204,5 @@ def case_name(value):
 
 
 @pytest.mark.parametrize(("plan", "tables"), CASES, ids=case_name)
-def test_plan_gives_the_result_of_its_sql(checks, plan, tables):
-    checks[plan, tables].result()
+def test_plan_gives_the_result_of_its_sql(request, checks, plan, tables):
+    checks[request.node.nodeid].result()

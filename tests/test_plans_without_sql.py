@@ -3,9 +3,12 @@
 Their values are tested with the operators and models that they call.
 """
 
+from functools import partial
+
 import pytest
 
 from appgauge.plans import audience, dashboards, experiments, messenger, models, recipes
+from tests.support.parallel import run_cases
 
 DECISIONS = "method statistic p_value ci_low ci_high rejected"
 
@@ -48,10 +51,19 @@ SHAPES = {
 }
 
 
-@pytest.mark.parametrize("plan", SHAPES)
-def test_plan_keeps_its_shape(spark, awkward_dir, empty_dir, plan):
+def check(spark, awkward_dir, empty_dir, plan):
     columns, rows_without_events = SHAPES[plan]
     awkward, empty = plan(spark, awkward_dir), plan(spark, empty_dir)
     assert awkward.columns == columns.split() and awkward.dtypes == empty.dtypes
     assert awkward.collect()
     assert len(empty.collect()) == rows_without_events
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, awkward_dir, empty_dir):
+    return run_cases(request, lambda plan: partial(check, spark, awkward_dir, empty_dir, plan))
+
+
+@pytest.mark.parametrize("plan", SHAPES)
+def test_plan_keeps_its_shape(request, checks, plan):
+    checks[request.node.nodeid].result()

@@ -2,6 +2,7 @@
 
 import random
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,11 +10,11 @@ import pytest
 from appgauge import Sources
 from appgauge.jobs.streams import Stream, run_stream
 from appgauge.plans import metrics_sql, reports_sql, streams_sql
-from appgauge.session import session_settings
 from appgauge.sources import schemas
 from appgauge.streaming import feed as feed_streams
 from appgauge.streaming.runner import StreamJob, replay
 from tests.support.compare import assert_matches_sql, connect, rows_of
+from tests.support.parallel import run_cases
 from tests.support.tables import awkward_tables, feed_row, message_row, write_table
 
 STATEMENTS = {
@@ -29,22 +30,25 @@ STATEMENTS = {
 FIRST, SECOND = date(2024, 1, 1), date(2024, 1, 2)
 
 
-@pytest.fixture
-def deliver(spark, awkward_dir, tmp_path):
-    """Adds one file to each event folder, runs the job until it stops, and returns its table."""
-    inbox = tmp_path / "inbox"
-    sources = Sources(
-        spark, str(inbox), paths={"experiments": f"{awkward_dir}/experiments.parquet"}
-    )
+def deliverer(spark, awkward_dir, folder):
+    """A function that adds a file to each event folder, runs the job, and returns its table."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    registry = {"experiments": f"{awkward_dir}/experiments.parquet"}
+    sources = Sources(session, f"{folder}/inbox", paths=registry)
 
     def deliver(name, feed=(), messages=()):
         for table, rows in [(schemas.FEED, feed), (schemas.MESSAGES, messages)]:
-            folder = Path(sources.path(table))
-            write_table(folder / f"{len(list(folder.glob('*')))}.parquet", table, rows)
-        return run_stream(sources, name, f"{tmp_path}/job")
+            inbox = Path(sources.path(table))
+            write_table(inbox / f"{len(list(inbox.glob('*')))}.parquet", table, rows)
+        return run_stream(sources, name, f"{folder}/job")
 
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-        yield deliver
+    return deliver
+
+
+@pytest.fixture
+def deliver(spark, awkward_dir, tmp_path):
+    return deliverer(spark, awkward_dir, tmp_path)
 
 
 def forget_last_commits(job_folder):
@@ -55,19 +59,28 @@ def forget_last_commits(job_folder):
             path.unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("name", Stream)
-def test_shuffled_deliveries_with_a_crash_give_the_batch_result(
-    deliver, awkward_dir, tmp_path, name
-):
+def check_shuffled_deliveries(spark, awkward_dir, folder, name):
+    deliver = deliverer(spark, awkward_dir, folder)
     tables, draw = awkward_tables(), random.Random(7)
     feed, messages = (draw.sample(rows, len(rows)) for rows in (tables["feed"], tables["messages"]))
     deliver(name, feed[:2000])
     deliver(name, feed[2000:5000], messages[:700])
-    forget_last_commits(tmp_path / "job")
+    forget_last_commits(folder / "job")
     table = deliver(name, feed[5000:], messages[700:])
     assert_matches_sql(table, connect(awkward_dir), STATEMENTS[name])
 
 
+@pytest.fixture(scope="module")
+def checks(request, spark, awkward_dir, tmp_path_factory):
+    check = partial(check_shuffled_deliveries, spark, awkward_dir)
+    return run_cases(request, lambda name: partial(check, tmp_path_factory.mktemp(name), name))
+
+
+@pytest.mark.parametrize("name", Stream)
+def test_shuffled_deliveries_with_a_crash_give_the_batch_result(request, checks, name):
+    checks[request.node.nodeid].result()
+
+
 def test_days_without_new_events_are_not_rewritten(deliver, tmp_path):
     deliver(Stream.FEED_DAILY_KPIS, [feed_row(1, "2024-01-01"), feed_row(1, "2024-01-02")])
     files = set(tmp_path.glob("job/table/*/*.parquet"))
