@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from appgauge.functions.actions import is_like, is_view
-from appgauge.models.logistic import fit_logistic, log_odds
+from appgauge.functions.numeric import total
+from appgauge.models.logistic import fit_logistic, log_age, log_odds
 from appgauge.operators.joins import hot_keys, join_lookup
 from appgauge.workspace import materialize_as_table
 
-_HISTORY, _TRAINING, _HELD_OUT = range(3)
-
-# How many impressions at the overall rate are added to a user's and to a post's own record.
+# How many views at the overall rate are added to a user's and to a post's own record.
 _SHRINKAGE = {"user_id": 20, "post_id": 40}
-_TYPICAL_AGE = 25
 
 
 def predict_likes(feed: DataFrame, held_out_from: date, training_days: int = 7) -> DataFrame:
@@ -24,41 +22,35 @@ def predict_likes(feed: DataFrame, held_out_from: date, training_days: int = 7)
     weights are learned on the last ``training_days`` before the held-out period, from rates that
     are older still, so the model never sees a rate that contains the like it is predicting.
     """
-    impressions = materialize_as_table(_impressions(feed, held_out_from, training_days))
-    earlier = impressions.where(F.col("stage") < _HELD_OUT)
-    shown, liked = earlier.agg(F.count("*"), F.count_if("liked")).first()
-    overall_rate = (liked + 1) / (shown + 2)
+    events = feed.where(F.col("post_id").isNotNull() & (is_view() | is_like()))
+    starts = {"training": held_out_from - timedelta(training_days), "scoring": held_out_from}
+    impressions = materialize_as_table(_impressions(events, starts))
 
-    recent = impressions.where(F.col("stage") > _HISTORY)
-    plausible_age = F.when(F.col("age").between(10, 100), F.col("age")).otherwise(_TYPICAL_AGE)
-    examples = recent.withColumn("age_odds", F.log(plausible_age / _TYPICAL_AGE))
+    examples = impressions.withColumn("log_age", log_age())
     for key, strength in _SHRINKAGE.items():
-        record = F.col("records")[F.col("stage") - _TRAINING]
+        records = materialize_as_table(_records(events, key, starts))
+        likes, views = records.agg(total("scoring.likes"), total("scoring.views")).first()
+        overall_rate = (min(likes, views) + 1) / (views + 2)
+        record = F.when(F.col("held_out"), F.col("scoring")).otherwise(F.col("training"))
         examples = (
-            join_lookup(examples, _records(earlier, key), key, "left", hot_keys(recent, key))
-            .withColumn(f"{key}_odds", log_odds(record.liked, record.shown, overall_rate, strength))
-            .drop("records")
+            join_lookup(examples, records, key, "left", hot_keys(impressions, key))
+            .withColumn(f"{key}_odds", log_odds(record.likes, record.views, overall_rate, strength))
+            .drop(*starts)
         )
-    examples = materialize_as_table(examples)
 
-    features = [name for name in examples.columns if name.endswith("_odds")]
-    model = fit_logistic(examples.where(F.col("stage") == _TRAINING), features, F.col("liked"))
-    return examples.where(F.col("stage") == _HELD_OUT).select(
+    features = ["log_age", *(f"{key}_odds" for key in _SHRINKAGE)]
+    model = fit_logistic(examples.where(~F.col("held_out")), features, F.col("liked"))
+    return examples.where("held_out").select(
         "user_id", "post_id", "liked", model.probability().alias("like_probability")
     )
 
 
-def _impressions(feed: DataFrame, held_out_from: date, training_days: int) -> DataFrame:
-    """One row per stage, user and viewed post. The age is read from views, never from likes."""
+def _impressions(events: DataFrame, starts: dict[str, date]) -> DataFrame:
+    """One row per period, user and viewed post. The age is read from views, never from likes."""
     day = F.col("event_date")
-    stage = (
-        F.when(day >= held_out_from, _HELD_OUT)
-        .when(day >= held_out_from - timedelta(training_days), _TRAINING)
-        .otherwise(_HISTORY)
-    )
     return (
-        feed.where(F.col("post_id").isNotNull() & (is_view() | is_like()))
-        .groupBy(stage.alias("stage"), "user_id", "post_id")
+        events.where(day >= starts["training"])
+        .groupBy("user_id", "post_id", (day >= starts["scoring"]).alias("held_out"))
         .agg(
             F.bool_or(is_view()).alias("viewed"),
             F.bool_or(is_like()).alias("liked"),
@@ -69,13 +61,14 @@ def _impressions(feed: DataFrame, held_out_from: date, training_days: int) -> Da
     )
 
 
-def _records(impressions: DataFrame, key: str) -> DataFrame:
-    """Each user's or post's impressions and likes before the training and the held-out stage."""
+def _records(events: DataFrame, key: str, starts: dict[str, date]) -> DataFrame:
+    """Each user's or post's likes and views before the start of either period."""
+    day = F.col("event_date")
     records = [
         F.struct(
-            F.count_if(F.col("stage") < stage).alias("shown"),
-            F.count_if((F.col("stage") < stage) & F.col("liked")).alias("liked"),
-        )
-        for stage in (_TRAINING, _HELD_OUT)
+            F.count_if((day < start) & is_like()).alias("likes"),
+            F.count_if((day < start) & is_view()).alias("views"),
+        ).alias(period)
+        for period, start in starts.items()
     ]
-    return impressions.groupBy(key).agg(F.array(*records).alias("records"))
+    return events.where(day < starts["scoring"]).groupBy(key).agg(*records)

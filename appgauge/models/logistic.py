@@ -18,6 +18,8 @@ from appgauge.workspace import materialize
 # The order in which tasks finish only affects later decimals, so rounding makes a fit repeatable.
 _KEPT_DECIMALS = 6
 
+_TYPICAL_AGE = 25
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -37,6 +39,12 @@ def log_odds(successes: Column, trials: Column, prior: float, strength: float) -
     return F.log((successes + strength * prior) / (trials - successes + strength * (1 - prior)))
 
 
+def log_age() -> Column:
+    """The logarithm of ``age`` relative to a typical one; 0 where it is missing or absurd."""
+    age = F.col("age")
+    return F.when(age.between(10, 100), F.log(age / _TYPICAL_AGE)).otherwise(0.0)
+
+
 def fit_logistic(
     examples: DataFrame, features: Sequence[str], label: Column, weight: Column | None = None
 ) -> LogisticModel:

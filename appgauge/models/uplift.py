@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from appgauge.functions.actions import action_counts, ctr
 from appgauge.functions.hashing import seeded_hash
 from appgauge.functions.numeric import maxima
-from appgauge.models.logistic import LogisticModel, fit_logistic, log_odds
+from appgauge.models.logistic import LogisticModel, fit_logistic, log_age, log_odds
 from appgauge.operators.activity import app_usage
 from appgauge.operators.experiments.significance import SIGNIFICANCE_LEVEL, welch_ttest
 from appgauge.operators.experiments.units import UNIT, experiment_events
@@ -16,7 +16,6 @@ from appgauge.workspace import materialize
 # A unit with this many views counts half as much as one whose rate is known exactly.
 _HALF_WEIGHT_VIEWS = 20
 _TYPICAL_CTR = 0.2
-_TYPICAL_AGE = 25
 
 
 def predict_response(
@@ -99,12 +98,12 @@ def _units_with_history(
 
 
 def _features() -> dict[str, Column]:
-    earlier, age = F.col("earlier"), F.col("age")
+    earlier = F.col("earlier")
     features = {
         "earlier_ctr": log_odds(earlier.likes, earlier.views, _TYPICAL_CTR, _HALF_WEIGHT_VIEWS),
         "earlier_views": F.log1p(earlier.views),
         "earlier_messages": F.log1p(earlier.messages_sent),
-        "log_age": F.when(age.between(10, 100), F.log(age / _TYPICAL_AGE)),
+        "log_age": log_age(),
         "gender_one": F.col("gender") == 1,
         "on_ios": F.col("on_ios"),
         "from_ads": F.col("from_ads"),

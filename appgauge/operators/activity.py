@@ -6,11 +6,12 @@ shuffle. An account that holds a third of the events therefore costs one row per
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from appgauge.functions.actions import action_counts
 from appgauge.functions.dates import each_day
+from appgauge.functions.numeric import sums, total
 from appgauge.operators.joins import union_all
 
 USER_DAY = ("event_date", "user_id")
@@ -40,6 +41,27 @@ def app_usage(feed: DataFrame, messages: DataFrame, by: Sequence[str] = USER_DAY
     )
 
 
+def attribute_cells(feed: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """A day's feed audience in a small form from which ``distinct_users`` can count any segment.
+
+    A user with one combination of attributes on a day is in one segment however the day is cut, so
+    such users are simply added up. Only the few whose attributes changed keep their id.
+    """
+    changed = F.count("*").over(Window.partitionBy("user_id", "event_date")) > 1
+    return (
+        feed.groupBy(*USER_DAY, *dimensions)
+        .agg(*action_counts())
+        .withColumn("changed_user", F.when(changed, F.col("user_id")))
+        .groupBy("event_date", *dimensions, "changed_user")
+        .agg(F.count("*").alias("users"), *sums("likes", "views"))
+    )
+
+
+def distinct_users() -> Column:
+    """The exact number of users in a group of one day's ``attribute_cells``."""
+    return total("users", F.col("changed_user").isNull()) + F.count_distinct("changed_user")
+
+
 def calendar(df: DataFrame, day: str = "event_date", step: int = 1, skip: int = 0) -> DataFrame:
     """Every ``step``-th day from ``skip`` days after the first day of ``df`` to its last."""
     bounds = df.agg(F.date_add(F.min(day), skip).alias("first"), F.max(day).alias("last"))

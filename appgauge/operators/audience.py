@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from appgauge.functions.dates import week_start
 from appgauge.functions.numeric import ratio, total
 from appgauge.functions.text import each_segment
-from appgauge.operators.activity import USER_DAY, app_events, calendar
+from appgauge.operators.activity import (
+    USER_DAY,
+    app_events,
+    attribute_cells,
+    calendar,
+    distinct_users,
+)
 from appgauge.operators.ordering import accumulate, running_sum, top_rows
 from appgauge.parameters import Period
 from appgauge.workspace import materialize
@@ -80,11 +86,10 @@ def rolling_active_users(feed: DataFrame, messages: DataFrame) -> DataFrame:
 def segment_dau(feed: DataFrame, dimensions: Sequence[str] = SEGMENT_DIMENSIONS) -> DataFrame:
     """Distinct ``users`` per day and segment. A user is in every segment that their rows name."""
     return (
-        feed.select(*USER_DAY, *dimensions)
-        .distinct()
-        .select(*USER_DAY, each_segment(dimensions))
+        attribute_cells(feed, dimensions)
+        .select("*", each_segment(dimensions))
         .groupBy("event_date", *SEGMENT)
-        .agg(F.count_distinct("user_id").alias("users"))
+        .agg(distinct_users().alias("users"))
     )
 
 

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from appgauge.functions.actions import action_counts, ctr, is_like, is_view
+from appgauge.functions.actions import action_counts, ctr, is_view
 from appgauge.functions.dates import GRAINS, each_period, minutes_interval, slot_start, start_of_day
 from appgauge.functions.numeric import ratio, sample_variance, sums, total
-from appgauge.operators.activity import USER_DAY, app_usage, calendar
+from appgauge.operators.activity import app_usage, attribute_cells, calendar, distinct_users
+from appgauge.operators.joins import join_small_table
 from appgauge.operators.ordering import top_rows
 from appgauge.workspace import materialize
 
@@ -21,16 +22,21 @@ def feed_overview(
 ) -> DataFrame:
     """Feed figures per ``grain`` and ``period_start``, optionally split further.
 
-    Weeks and months are recounted from the daily lists of users and posts, not from the events.
+    A user or post counts on the first day of a period on which it appears. Knowing each one's
+    previous day makes the distinct counts of all grains plain sums over days.
     """
-    keys = ["grain", "period_start", *by]
-    periods = (
+    history = Window.partitionBy("entity_id", "is_user", *by).orderBy("event_date")
+    days = (
         _users_and_posts(feed, ["event_date", *by])
-        .select("*", each_period(grains))
-        .groupBy(*keys, "is_user", "entity_id")
-        .agg(*sums("likes", "views"))
+        .withColumn("previous_day", F.lag("event_date").over(history))
+        .groupBy("event_date", "previous_day", "is_user", *by)
+        .agg(*sums("entities", "likes", "views"))
+    )
+    counted_before = F.col("previous_day") >= F.col("period_start")
+    periods = days.select("*", each_period(grains)).withColumn(
+        "entities", F.when(counted_before, 0).otherwise(F.col("entities"))
     )
-    return _feed_figures(periods, keys)
+    return _feed_figures(periods, ["grain", "period_start", *by])
 
 
 def feed_intraday(feed: DataFrame, minutes: int = 15) -> DataFrame:
@@ -72,28 +78,17 @@ def feed_segment_cube(feed: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIO
     """Daily feed figures for every subset of the dashboard's filters.
 
     ``rolled_up`` is the bit mask of the dimensions left out, the first being the highest bit.
-
-    A user with one combination of attributes on a day lands in one cell of each subset, so such
-    users are added up before the cube multiplies the rows. Only the few whose attributes changed
-    keep their id and go through a distinct count.
     """
-    profiles = feed.groupBy(*USER_DAY, *dimensions).agg(*action_counts())
-    changed = F.count("*").over(Window.partitionBy("user_id", "event_date")) > 1
-    cells = (
-        profiles.withColumn("changed_user", F.when(changed, F.col("user_id")))
-        .groupBy("event_date", *dimensions, "changed_user")
-        .agg(F.count("*").alias("users"), *sums("likes", "views"))
-    )
     subsets = [
         ["event_date", *(name for bit, name in enumerate(dimensions) if mask >> bit & 1)]
         for mask in range(2 ** len(dimensions))
     ]
-    steady_users = total("users", F.col("changed_user").isNull())
     return (
-        cells.groupingSets(subsets, "event_date", *dimensions)
+        attribute_cells(feed, dimensions)
+        .groupingSets(subsets, "event_date", *dimensions)
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),
-            (steady_users + F.count_distinct("changed_user")).alias("dau"),
+            distinct_users().alias("dau"),
             *sums("likes", "views"),
         )
         .select("event_date", "rolled_up", *dimensions, "dau", "likes", "views", ctr())
@@ -101,17 +96,21 @@ def feed_segment_cube(feed: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIO
 
 
 def top_posts_daily(feed: DataFrame, places: int = 10) -> DataFrame:
-    """Each day's most viewed posts; ties go to more likes, then to the lower id."""
-    posts = (
-        feed.where(F.col("post_id").isNotNull() & (is_view() | is_like()))
-        .groupBy("event_date", "post_id", "user_id")
-        .agg(*action_counts())
-        .groupBy("event_date", "post_id")
-        .agg(*sums("views", "likes"), F.count_if(F.col("views") > 0).alias("viewers"))
-        .where(F.col("views") > 0)
+    """Each day's most viewed posts; ties go to more likes, then to the lower id.
+
+    Viewers are counted in a second pass, for the winners only. Counting them for every post would
+    shuffle nearly every event.
+    """
+    key = ["event_date", "post_id"]
+    posts = feed.where(F.col("post_id").isNotNull()).groupBy(*key).agg(*action_counts())
+    order = [F.desc("views"), F.desc("likes"), "post_id"]
+    best = materialize(top_rows(posts.where(F.col("views") > 0), places, order, ["event_date"]))
+    return (
+        join_small_table(feed.where(is_view()).select(*key, "user_id"), best, key)
+        .groupBy("event_date", "place", "post_id", "views", "likes")
+        .agg(F.count_distinct("user_id").alias("viewers"))
+        .select("*", ctr())
     )
-    best = top_rows(posts, places, [F.desc("views"), F.desc("likes"), "post_id"], ["event_date"])
-    return best.select("event_date", "place", "post_id", "views", "likes", "viewers", ctr())
 
 
 def intraday_anomaly_scores(
@@ -167,6 +166,7 @@ def _users_and_posts(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
         feed.select(*keys, "action", F.inline(entities))
         .groupBy(*keys, "is_user", "entity_id")
         .agg(*action_counts())
+        .withColumn("entities", F.col("entity_id").isNotNull().cast("int"))
     )
 
 
@@ -175,10 +175,10 @@ def _feed_figures(entities: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
         entities.groupBy(*keys)
         .agg(
-            F.count_if(is_user).alias("active_users"),
+            total("entities", is_user).alias("active_users"),
             total("likes", is_user).alias("likes"),
             total("views", is_user).alias("views"),
-            F.count_if(~is_user & F.col("entity_id").isNotNull()).alias("unique_posts"),
+            total("entities", ~is_user).alias("unique_posts"),
         )
         .select(*keys, "active_users", "likes", "views", ctr(), "unique_posts")
     )

@@ -24,29 +24,28 @@ def messenger_components(messages: DataFrame) -> DataFrame:
     pass, so even a long chain takes a logarithmic number of passes.
     """
     links, size = _store_links(between_users(messages), "user_id", "receiver_id")
-    passes = []
+    full_size, passes = size, []
     while size or not passes:
-        # A graph with few links can have no hot key, so none is searched for.
-        hot = None if size >= HOT_KEY_ROWS else []
         merged = materialize_as_table(_merge_targets(links, seed=len(passes)))
-        passes.append((merged, hot))
-        hubs = hot_keys(_both_ways(links), "node") if hot is None else hot
+        passes.append((merged, size))
+        hubs = _hubs(_both_ways(links), "node", size)
         for end in ("low", "high"):
             links = join_lookup(links, merged.toDF(end, f"new_{end}"), end, hot=hubs)
         links, size = _store_links(links, "new_low", "new_high")
 
     # Follow the merges from the last, smallest graph back to the users.
-    roots, hot = passes.pop()
-    for merged, hot in reversed(passes):
-        roots = join_lookup(merged, roots.toDF("target", "root"), "target", "left", hot).select(
-            "node", F.coalesce("root", "target")
-        )
+    roots, _ = passes.pop()
+    for merged, size in reversed(passes):
+        onward, hubs = roots.toDF("target", "root"), _hubs(merged, "target", size)
+        followed = join_lookup(merged, onward, "target", "left", hubs)
+        roots = followed.select("node", F.coalesce("root", "target"))
 
     members = materialize_as_table(roots.toDF("user_id", "root"))
     components = members.groupBy("root").agg(
         F.min("user_id").alias("component_id"), F.count("*").alias("component_size")
     )
-    return join_lookup(members, components, "root", hot=hot).drop("root")
+    giants = _hubs(members, "root", full_size)
+    return join_lookup(members, components, "root", hot=giants).drop("root")
 
 
 def influence_rank(
@@ -75,8 +74,8 @@ def influence_rank(
         passed_on = join_lookup(edges, visits.select("user_id", "visits"), "user_id", hot=hubs)
         return arrivals.union(passed_on.select("receiver_id", F.col("visits") * F.col("share")))
 
-    # Each pass adds at most this share of what the pass before added, so what is still to come is
-    # a geometric series in the last gain.
+    # Over all users, a pass adds at most this share of what the pass before added. So what is still
+    # to come is estimated as a geometric series in the last gain.
     decay = damping**_STEPS_PER_PASS
     ranks = arrivals
     for _ in range(max_passes):
@@ -104,6 +103,11 @@ def _store_links(df: DataFrame, one: str, other: str) -> tuple[DataFrame, int]:
     return links, links.count()
 
 
+def _hubs(df: DataFrame, key: str, links: int) -> list:
+    """The hot keys; a graph with few links has none, which saves looking for them."""
+    return hot_keys(df, key) if links >= HOT_KEY_ROWS else []
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.select(F.stack(F.lit(2), "low", "high", "high", "low").alias("node", "neighbour"))
 
