@@ -10,7 +10,6 @@ from appgauge.operators.distributions import assign_bins, count_bins, histogram
 from appgauge.operators.experiments.bootstrap import bootstrap_interval
 from appgauge.operators.experiments.significance import (
     SIGNIFICANCE_LEVEL,
-    bucket_mann_whitney,
     mann_whitney,
     smoothed_ttest,
     welch_ttest,
@@ -35,7 +34,7 @@ def decision_table(
         "smoothed_welch": (smoothed_ttest(units, arms), "t"),
         "mann_whitney": (mann_whitney(units, "ctr", arms), "u"),
         "bucket_welch": (welch_ttest(buckets, "bucket_ctr", arms), "t"),
-        "bucket_mann_whitney": (bucket_mann_whitney(buckets, arms), "u"),
+        "bucket_mann_whitney": (mann_whitney(buckets, "bucket_ctr", arms), "u"),
     }
     rows = [
         result.select(

@@ -6,7 +6,7 @@ Whatever is undefined, such as a t statistic for constant data, is null.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from appgauge.functions.numeric import ratio, sample_variance, total
@@ -77,7 +77,11 @@ def mann_whitney(df: DataFrame, value: str, arms: Arms, by: Sequence[str] = ())
     The p-value is the normal approximation with tie and continuity correction. Ties are counted
     into one row per distinct value, and ranks come from a distributed running count.
     """
-    ties = _tie_counts(df, value, arms, by)
+    ties = (
+        df.where(F.col(value).isNotNull() & arms.covers())
+        .groupBy(*by, value)
+        .agg(*(F.count_if(rows).alias(arm) for arm, rows in arms.sides().items()))
+    )
     ranked = accumulate(ties, [value], by, treated_upto=running_sum("treatment"))
     return _rank_test(ranked.groupBy(*by).agg(*_rank_sums()))
 
@@ -85,18 +89,10 @@ def mann_whitney(df: DataFrame, value: str, arms: Arms, by: Sequence[str] = ())
 def bucket_tests(units: DataFrame, arms: Arms, buckets: int = BUCKETS) -> DataFrame:
     """Welch's test on the hash buckets' rates, followed by ``u`` and ``u_p_value`` from ranks."""
     rates = materialize(bucket_ctr(units, buckets))
-    ranks = bucket_mann_whitney(rates, arms).select("u", F.col("p_value").alias("u_p_value"))
+    ranks = mann_whitney(rates, "bucket_ctr", arms).select("u", F.col("p_value").alias("u_p_value"))
     return attach_summary(welch_ttest(rates, "bucket_ctr", arms), ranks)
 
 
-def bucket_mann_whitney(rates: DataFrame, arms: Arms) -> DataFrame:
-    """``mann_whitney`` on the output of ``bucket_ctr``, whose fixed size suits a plain window."""
-    in_order = Window.orderBy("bucket_ctr")
-    ties = _tie_counts(rates, "bucket_ctr", arms, ())
-    ranked = ties.withColumn("treated_upto", F.sum("treatment").over(in_order))
-    return _rank_test(ranked.agg(*_rank_sums()))
-
-
 def delta_method_test(units: DataFrame, arms: Arms) -> DataFrame:
     """Test the change in pooled CTR, with a standard error that treats users as independent."""
     outcomes = materialize(outcome_counts(units))
@@ -134,14 +130,6 @@ def with_q_values(tests: DataFrame) -> DataFrame:
     return tests.join(adjusted, "p_value", "left").select(*tests.columns, "q_value")
 
 
-def _tie_counts(df: DataFrame, value: str, arms: Arms, by: Sequence[str]) -> DataFrame:
-    return (
-        df.where(F.col(value).isNotNull() & arms.covers())
-        .groupBy(*by, value)
-        .agg(*(F.count_if(rows).alias(arm) for arm, rows in arms.sides().items()))
-    )
-
-
 def _rank_sums() -> list[Column]:
     # Doubles, because the cube of a large tie overflows a 64-bit integer.
     tied = (F.col("control") + F.col("treatment")).cast("double")

@@ -37,10 +37,10 @@ class Period:
 
 
 class Arms(NamedTuple):
-    """The two values of ``exp_group`` to compare. Columns let them differ from row to row."""
+    """The two values of ``exp_group`` to compare."""
 
-    control: int | Column
-    treatment: int | Column
+    control: int
+    treatment: int
 
     def is_control(self) -> Column:
         return F.col("exp_group") == self.control

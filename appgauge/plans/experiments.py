@@ -132,7 +132,7 @@ def bucket_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucket_mann_whitney(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank test on the buckets' click-through rates."""
-    return significance.bucket_mann_whitney(bucket_ctr(spark, data_dir), AB_ARMS)
+    return significance.mann_whitney(bucket_ctr(spark, data_dir), "bucket_ctr", AB_ARMS)
 
 
 def bucket_tests(spark: SparkSession, data_dir: str) -> DataFrame:

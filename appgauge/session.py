@@ -31,6 +31,10 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings for the length of a block, and then leave the session as it was."""

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -64,12 +63,10 @@ def read_stored(spark: SparkSession, path: str, schema: StructType, folders: str
 
     With a ``folders`` pattern, the files of other partitions are not even listed.
     """
-    try:
+    found = _existing_paths(spark, f"{path}/{folders}")
+    if found:
         reader = spark.read.schema(schema).option("basePath", path)
-        return reader.parquet(f"{path}/{folders}").select(*schema.names)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+        return reader.parquet(*found).select(*schema.names)
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
     return spark.range(0).select(*nulls).limit(0)
 
@@ -80,3 +77,10 @@ def partition_values(df: DataFrame, column: str = "event_date") -> list:
     A filter on such a literal list prunes partitions when the query is planned.
     """
     return sorted(row[0] for row in df.select(column).distinct().collect())
+
+
+def _existing_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """What matches a glob pattern, on whichever file system Spark would read it from."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return [match.getPath().toString() for match in file_system.globStatus(path) or []]

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from appgauge.session import session_settings
+from appgauge.session import is_single_machine, session_settings
 from appgauge.sources.schemas import TEXT, Table, struct_of
 from appgauge.sources.sinks import append_to_log, read_stored
 from appgauge.sources.tables import Sources, checked_schema, conform
 
-# State without a watermark outgrows executor memory, so it is kept on disk unless told otherwise.
-_STATE_SETTINGS = {
+# State without a watermark outgrows executor memory, so it is kept on disk.
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -87,11 +87,19 @@ class StreamJob:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
         # A query copies the session's settings as it starts.
-        state = {key: spark.conf.get(key, default) for key, default in _STATE_SETTINGS.items()}
-        with session_settings(spark, state):
+        with session_settings(spark, _state_settings(spark)):
             return writer.trigger(**trigger).start()
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """The defaults for streaming state. Whatever the session sets itself takes precedence."""
+    defaults = dict(_STATE_ON_DISK)
+    if is_single_machine(spark):
+        # State partitions are never coalesced, and Spark's 200 stores would swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: spark.conf.get(key, default) for key, default in defaults.items()}
+
+
 def read_stream(
     spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
