@@ -1,6 +1,7 @@
 """Calendar arithmetic on zoneless event times. None of it depends on the session's time zone."""
 
-from datetime import datetime
+from collections.abc import Iterable
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,6 +55,16 @@ def minutes_interval(minutes: Column | int) -> Column:
     return F.make_dt_interval(mins=F.lit(minutes))
 
 
+def day_literal(day: date) -> Column:
+    """A date literal. ``lit`` fails on years before 1000, which a reset phone clock can report."""
+    return F.lit(day.isoformat()).cast("date")
+
+
+def on_days(days: Iterable[date]) -> Column:
+    """A filter on ``event_date`` that prunes partitions when the query is planned."""
+    return F.col("event_date").isin([day_literal(day) for day in days])
+
+
 def clock_time(moment: datetime) -> Column:
     """A zoneless timestamp literal; ``lit`` would interpret the value in the machine's zone."""
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")

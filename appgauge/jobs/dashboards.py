@@ -23,7 +23,7 @@ def refresh_feed_intraday(sources: Sources, output: str, minutes: int = 15) -> D
 
 def refresh_service_overlap(sources: Sources, output: str) -> DataFrame:
     """Rebuild the joint dashboard: daily users of the feed, the messenger and both."""
-    overlap = dashboards.service_overlap(sources.feed(), sources.messages())
+    overlap = dashboards.service_overlap(*sources.events())
     return publish(overlap, output, "service_overlap")
 
 
@@ -44,7 +44,7 @@ def refresh_audience_review(
 
 def refresh_validation(sources: Sources, output: str) -> DataFrame:
     """Check both event tables day by day and store the findings."""
-    findings = quality.validate_events(sources.feed(), sources.messages())
+    findings = quality.validate_events(*sources.events())
     return publish(findings, output, "event_validation")
 
 
@@ -60,11 +60,11 @@ def refresh_service_sketches(
     sources: Sources, output: str, period: Period | None = None
 ) -> DataFrame:
     """Store daily sketches per service, then estimate the weekly overlap from all stored ones."""
-    daily = sketches.daily_service_sketches(sources.feed(), sources.messages())
+    daily = sketches.daily_service_sketches(*sources.events())
     stored = _store(daily, f"{output}/service_sketches", period)
     return sketches.service_overlap_from_sketches(stored)
 
 
 def _store(daily: DataFrame, path: str, period: Period | None) -> DataFrame:
-    replace_partitions(daily.where(period.covers()) if period else daily, path)
+    replace_partitions(daily.where(period.covers()) if period else daily, path, summary=True)
     return read_stored(daily.sparkSession, path, daily.schema)

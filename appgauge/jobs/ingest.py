@@ -16,6 +16,7 @@ from appgauge.operators.joins import join_null_safe, union_all
 from appgauge.sources import exports, schemas
 from appgauge.sources.sinks import (
     append_rows,
+    partition_folders,
     partition_values,
     publish,
     read_stored,
@@ -67,8 +68,8 @@ def merge_feed_export(sources: Sources, target: str, quarantine: str, delivery:
     offered = _valid_events(lines, schemas.FEED_EVENT)
     stored = read_stored(spark, target, STORED_FEED_SCHEMA)
 
-    same_days = stored.where(F.col("event_date").isin(partition_values(offered)))
-    present = same_days.select(*fields).distinct()
+    same_days = partition_folders(partition_values(offered))
+    present = read_stored(spark, target, STORED_FEED_SCHEMA, same_days).select(*fields).distinct()
     absent = materialize(join_null_safe(offered.distinct(), present, fields, "left_anti"))
     counts = materialize(
         union_all(
@@ -77,7 +78,7 @@ def merge_feed_export(sources: Sources, target: str, quarantine: str, delivery:
             _rows_per_day(offered, "valid_lines"),
         )
     )
-    append_rows(absent.withColumn("loaded_at", now_utc()), target)
+    append_rows(absent.withColumn("loaded_at", now_utc()).hint("rebalance", "event_date"), target)
 
     merged = read_stored(spark, target, STORED_FEED_SCHEMA)
     return materialize(

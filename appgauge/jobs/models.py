@@ -18,7 +18,7 @@ from appgauge.workspace import materialize_as_table
 
 def score_churn(sources: Sources, output: str, week_end: date) -> DataFrame:
     """Predict which of the week's feed users will be gone the next week."""
-    predictions = churn.predict_churn(sources.feed(), sources.messages(), week_end)
+    predictions = churn.predict_churn(*sources.events(), week_end)
     scored = publish(predictions, output, "churn_predictions")
     publish(prediction_quality(scored, "gone", "gone_probability"), output, "churn_quality")
     return scored
@@ -35,7 +35,7 @@ def score_treatment_response(
     sources: Sources, output: str, period: Period, arms: Arms, seed: int
 ) -> DataFrame:
     """Predict whom a treatment helps or hurts, and say whether held-out users bear that out."""
-    predictions = uplift.predict_response(sources.feed(), sources.messages(), period, arms, seed)
+    predictions = uplift.predict_response(*sources.events(), period, arms, seed)
     scored = publish(predictions, output, "response_predictions")
     check = publish(uplift.response_check(scored, arms), output, "response_quality")
     confirmed = [row.response for row in check.where("confirmed").collect()]
@@ -64,7 +64,7 @@ def recommend_posts(sources: Sources, output: str, as_of: date, places: int = 10
 
 def segment_users(sources: Sources, output: str, seed: int, segments: int = 5) -> DataFrame:
     """Group users by how they use the app, and describe each segment."""
-    clustered = clusters.behaviour_clusters(sources.feed(), sources.messages(), seed, segments)
+    clustered = clusters.behaviour_clusters(*sources.events(), seed, segments)
     stored = publish(clustered, output, "user_segments")
     publish(clusters.segment_centres(stored), output, "segment_centres")
     return stored

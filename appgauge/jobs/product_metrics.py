@@ -6,7 +6,13 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from appgauge.functions.dates import clock_time, minutes_interval, start_of_day
+from appgauge.functions.dates import (
+    clock_time,
+    day_literal,
+    minutes_interval,
+    on_days,
+    start_of_day,
+)
 from appgauge.operators.activity import app_events
 from appgauge.operators.product_metrics import METRICS_SCHEMA, changed_slices, product_metrics
 from appgauge.operators.quality import successful_runs
@@ -39,7 +45,7 @@ def read_metrics(spark: SparkSession, target: str, days: list[date] | None = Non
 def write_metrics(metrics: DataFrame, target: str, append: bool = False) -> None:
     """Store metric rows, replacing their days. Appending is only safe for days not yet stored."""
     write = append_rows if append else replace_partitions
-    write(metrics.to(METRICS_SCHEMA), target)
+    write(metrics.to(METRICS_SCHEMA), target, summary=True)
 
 
 def load_day(
@@ -47,13 +53,13 @@ def load_day(
 ) -> DataFrame:
     """Load the day before the run date into the metrics table, and return it as stored."""
     days = [run_date - timedelta(1)]
-    restate_partitions(_metrics(sources, _on(days), semantics), target, days)
+    restate_partitions(_metrics(sources.events(), on_days(days), semantics), target, days)
     return read_metrics(sources.spark, target, days)
 
 
 def rebuild(sources: Sources, target: str, semantics: Semantics = Semantics.LEGACY) -> DataFrame:
-    """Recompute every day of the metrics table in one pass."""
-    write_metrics(product_metrics(sources.feed(), sources.messages(), semantics), target)
+    """Recompute the metrics of every day that has events, in one pass."""
+    write_metrics(product_metrics(*sources.events(), semantics), target)
     return read_metrics(sources.spark, target)
 
 
@@ -73,18 +79,19 @@ def backfill(
     spark = sources.spark
     wanted = period.covers() if period else F.lit(True)
     finished = partition_values(read_stored(spark, progress, _PROGRESS_SCHEMA))
-    events = app_events(sources.feed(), sources.messages())
-    for days in batched(partition_values(events.where(wanted & ~_on(finished))), days_per_step):
-        write_metrics(_metrics(sources, _on(list(days)), semantics), target)
-        append_to_log(spark, progress, event_date=F.explode(F.lit(list(days))))
+    events = sources.events()
+    pending = partition_values(app_events(*events).where(wanted & ~on_days(finished)))
+    for days in batched(pending, days_per_step):
+        write_metrics(_metrics(events, on_days(days), semantics), target)
+        append_to_log(spark, progress, event_date=F.explode(F.array(*map(day_literal, days))))
     return read_metrics(spark, target).where(wanted)
 
 
 def catch_up(sources: Sources, target: str, semantics: Semantics = Semantics.LEGACY) -> DataFrame:
     """Load the days for which the run log shows no successful load, and return those days."""
     runs = successful_runs(sources.job_runs()).where(F.col("job") == JOB_NAME)
-    missing = ~_on(partition_values(runs))
-    write_metrics(_metrics(sources, missing, semantics), target)
+    missing = ~on_days(partition_values(runs))
+    write_metrics(_metrics(sources.events(), missing, semantics), target)
     return read_metrics(sources.spark, target).where(missing)
 
 
@@ -92,7 +99,7 @@ def load_as_of_each_morning(
     sources: Sources, target: str, semantics: Semantics = Semantics.LEGACY
 ) -> None:
     """Build the table as the morning loads saw it, without the events that came after them."""
-    write_metrics(_metrics(sources, ~_missed_its_load(), semantics), target)
+    write_metrics(_metrics(sources.events(), ~_missed_its_load(), semantics), target)
 
 
 def merge_late_events(
@@ -106,24 +113,22 @@ def merge_late_events(
     A late event can move a user to another slice, so such a day is recomputed whole. It is only
     rewritten if a row really differs. ``arrived_since`` skips what an earlier merge has handled.
     """
-    late = app_events(sources.feed(), sources.messages()).where(_missed_its_load())
+    events = sources.events()
+    late = app_events(*events).where(_missed_its_load())
     if arrived_since is not None:
         late = late.where(F.col("loaded_at") >= clock_time(arrived_since))
     days = partition_values(late)
-    restated = materialize(_metrics(sources, _on(days), semantics))
+    restated = materialize(_metrics(events, on_days(days), semantics))
     changes = materialize(changed_slices(read_metrics(sources.spark, target, days), restated))
-    write_metrics(restated.where(_on(partition_values(changes))), target)
+    write_metrics(restated.where(on_days(partition_values(changes))), target)
     return changes
 
 
-def _on(days: list[date]) -> Column:
-    return F.col("event_date").isin(days)
-
-
 def _missed_its_load() -> Column:
     load_time = start_of_day("event_date") + minutes_interval((24 + LOAD_HOUR) * 60)
     return F.col("loaded_at") >= load_time
 
 
-def _metrics(sources: Sources, rows: Column, semantics: Semantics) -> DataFrame:
-    return product_metrics(sources.feed().where(rows), sources.messages().where(rows), semantics)
+def _metrics(events: tuple[DataFrame, DataFrame], rows: Column, semantics: Semantics) -> DataFrame:
+    feed, messages = events
+    return product_metrics(feed.where(rows), messages.where(rows), semantics)

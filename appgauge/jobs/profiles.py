@@ -53,7 +53,7 @@ def upsert_profiles(sources: Sources, store: str, loaded_before: datetime) -> Da
 
 def build_profiles(sources: Sources, store: str, batches: int = 3) -> DataFrame:
     """Apply the whole history in equal spans of arrival time; a restart skips the finished ones."""
-    events = app_events(sources.feed(), sources.messages())
+    events = app_events(*sources.events())
     first, last = events.agg(F.min("loaded_at"), F.max("loaded_at")).first()
     if first is None:
         return upsert_profiles(sources, store, datetime.min)

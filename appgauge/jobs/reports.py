@@ -26,9 +26,7 @@ def publish_app_report(
     sources: Sources, output: str, report_date: date, semantics: Semantics = Semantics.LEGACY
 ) -> DataFrame:
     """Write the whole-app report: yesterday's figures, their change and their seven-day series."""
-    trend = materialize(
-        reports.app_trend(sources.feed(), sources.messages(), report_date, semantics)
-    )
+    trend = materialize(reports.app_trend(*sources.events(), report_date, semantics))
     report = reports.app_report(trend, report_date, semantics)
     return _deliver(report, trend, f"{output}/app_report_{semantics}/{report_date}")
 

@@ -116,4 +116,5 @@ def _height_and_update() -> list[Column]:
         return F.coalesce(expected, F.lit(0.5))
 
     in_first, in_second = F.exp(first - log_likelihood), F.exp(second - log_likelihood)
-    return [mean(log_likelihood), mean(in_first), rate(in_first), rate(in_second)]
+    height = F.least(mean(log_likelihood), F.lit(0.0))
+    return [height, mean(in_first), rate(in_first), rate(in_second)]

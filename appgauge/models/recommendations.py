@@ -55,7 +55,7 @@ def recommend_popular_posts(likes: DataFrame, as_of: date, places: int = 10) ->
 
 
 def hit_rate(lists: DataFrame, likes: DataFrame, as_of: date) -> DataFrame:
-    """Listed ``users`` with new likes from ``as_of`` on, and ``hits``: those listed one of them."""
+    """Listed ``users`` with new likes from ``as_of`` on, and the ``hits``, whose list has one."""
     held_out = likes.where(F.col("event_date") >= as_of).select("user_id", "post_id")
     return (
         lists.join(held_out.select("user_id").distinct(), "user_id", "left_semi")
@@ -78,12 +78,14 @@ def _post_topics(likes: DataFrame) -> DataFrame:
         # Integer coordinates keep the means independent of the order of the rows.
         return placed.groupBy(*key).agg(*(F.expr(f"sum({a}) div count(*)").alias(a) for a in _AXES))
 
-    placed = pairs.withColumns(
-        {axis: F.shiftright(seeded_hash(n, "post_id"), 40) for n, axis in enumerate(_AXES)}
-    )
-    for key in (["user_id", "post_id"] * _WALKS)[:-1]:
-        placed = join_lookup(pairs, mean_position(placed, key), key, hot=hot[key])
-    posts = materialize_as_table(mean_position(placed, "post_id"))
+    def move(positions: DataFrame, origin: str, destination: str) -> DataFrame:
+        return mean_position(join_lookup(pairs, positions, origin, hot=hot[origin]), destination)
+
+    start = {axis: F.shiftright(seeded_hash(n, "post_id"), 40) for n, axis in enumerate(_AXES)}
+    posts = move(mean_position(pairs.withColumns(start), "user_id"), "user_id", "post_id")
+    for _ in range(_WALKS - 1):
+        posts = move(move(posts, "post_id", "user_id"), "user_id", "post_id")
+    posts = materialize_as_table(posts)
 
     centre = mean_position(posts).first()
     bits = ((F.col(axis) > centre[axis]).cast("int") * 2**n for n, axis in enumerate(_AXES))

@@ -92,15 +92,9 @@ def _draw_positions(seed: int, side: int, offset: int, population: int, size: in
 def _stream_length(population: int, size: int) -> int:
     """Enough draws to hold ``size`` different numbers, except with a chance below 1e-30.
 
-    While the sample is incomplete, a draw repeats an earlier one with a chance under
-    ``size / population``; Chernoff's bound limits how many such repeats there can be.
+    The repeats before each new number are geometric, and this is Chernoff's bound on their sum.
     """
-    repeat = size / population
-    length = math.ceil(size / (1 - repeat)) + 1
-    while True:
-        wasted = (length - size) / length
-        divergence = wasted * math.log(wasted / repeat)
-        divergence += (1 - wasted) * math.log((1 - wasted) / (1 - repeat))
-        if length * divergence > 30 * math.log(10):
-            return length
-        length += 1
+    base = 1.5
+    repeat_chances = (drawn / population for drawn in range(size))
+    log_moment = sum(math.log((1 - chance) / (1 - base * chance)) for chance in repeat_chances)
+    return size + math.ceil((log_moment - math.log(1e-30)) / math.log(base))

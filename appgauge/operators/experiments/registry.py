@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from appgauge.functions.actions import pooled_ctr
+from appgauge.functions.dates import day_literal
 from appgauge.functions.numeric import ratio
 from appgauge.functions.probability import chi_square_tail
 from appgauge.operators.experiments.significance import (
@@ -37,9 +38,9 @@ def covered_events(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     )
     first, last = arms.agg(F.min("start_date"), F.max("end_date")).first()
     day = F.col("event_date")
-    events = feed.where(day.between(first, last)).select(day, *UNIT, "action", "time")
+    in_any = F.lit(False) if first is None else day.between(day_literal(first), day_literal(last))
     return (
-        join_small_table(events, arms, ["exp_group"])
+        join_small_table(feed.where(in_any).select(day, *UNIT, "action"), arms, ["exp_group"])
         .where(day.between(F.col("start_date"), F.col("end_date")))
         .select("experiment_id", "treated", "user_id", "action")
     )

@@ -21,12 +21,13 @@ def messenger_components(messages: DataFrame) -> DataFrame:
 
     Uses randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into the node
     with the least hash among itself and its neighbours. The graph shrinks by a constant factor per
-    pass, so even a long chain takes a logarithmic number of passes.
+    hash, so even a long chain takes a logarithmic number of passes.
     """
     links, size = _store_links(between_users(messages), "user_id", "receiver_id")
     full_size, passes = size, []
     while size or not passes:
-        merged = materialize_as_table(_merge_targets(links, seed=len(passes)))
+        # Using each hash twice lets a hub take its least neighbour's name and then absorb the rest.
+        merged = materialize_as_table(_merge_targets(links, seed=len(passes) // 2))
         passes.append((merged, size))
         hubs = _hubs(_both_ways(links), "node", size)
         for end in ("low", "high"):
@@ -77,7 +78,8 @@ def influence_rank(
     # Over all users, a pass adds at most this share of what the pass before added. So what is still
     # to come is estimated as a geometric series in the last gain.
     decay = damping**_STEPS_PER_PASS
-    ranks = arrivals
+    # Closed circles settle slowest, so the walk starts at their level.
+    ranks = arrivals.withColumn("visits", F.lit(1 / (1 - damping)))
     for _ in range(max_passes):
         walked = ranks
         for _ in range(_STEPS_PER_PASS - 1):
@@ -86,7 +88,7 @@ def influence_rank(
         ranks = materialize_as_table(
             union_all(inflows(walked), start).groupBy("user_id").agg(*sums("visits", "start"))
         )
-        still_to_come = (F.col("visits") - F.col("start")) * (decay / (1 - decay))
+        still_to_come = F.abs(F.col("visits") - F.col("start")) * (decay / (1 - decay))
         if ranks.where(still_to_come > tolerance * F.col("visits")).isEmpty():
             whole = attach_summary(ranks, ranks.agg(F.sum("visits").alias("all_visits")))
             return whole.select("user_id", (F.col("visits") / F.col("all_visits")).alias("score"))

@@ -47,7 +47,9 @@ def join_small_table(
     """
     if small.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
         return facts.join(F.broadcast(small), list(keys), how)
-    return _salted_join(facts, small, keys, F.lit(True), how)
+    # Facts may be identical copies of one event, which only their input partition tells apart.
+    spread_by = F.hash(*facts.columns, F.spark_partition_id())
+    return _salted_join(facts, small, keys, how, F.lit(True), spread_by)
 
 
 def attach_summary(df: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -82,14 +84,19 @@ def join_lookup(
     hot = hot_keys(facts, key) if hot is None else hot
     if not hot:
         return facts.join(lookup, key, how)
-    return _salted_join(facts, lookup, [key], F.col(key).isin(list(hot)), how)
+    return _salted_join(facts, lookup, [key], how, F.col(key).isin(*hot), F.hash(*facts.columns))
 
 
 def _salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], is_hot: Column, how: str
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    is_hot: Column,
+    spread_by: Column,
 ) -> DataFrame:
-    """Spread the facts of hot keys by a hash of the whole row, and copy their lookup rows."""
-    salt = F.when(is_hot, F.pmod(F.hash(*facts.columns), _SALTS)).otherwise(0)
+    """Spread the facts of hot keys over salts, and copy their lookup rows to every salt."""
+    salt = F.when(is_hot, F.pmod(spread_by, _SALTS)).otherwise(0)
     copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
     return (
         facts.withColumn("_salt", salt)

@@ -22,12 +22,15 @@ _TOP_ROW_PIECES = 256
 
 
 class Accumulator(NamedTuple):
-    """An aggregate over a sorted group, and how to merge its results from two ranges."""
+    """An aggregate over a sorted group, and how to merge its results from two ranges.
+
+    It covers the rows up to ``reach`` rows after the current one, or else the whole group.
+    """
 
     column: str
     aggregate: Callable[[str], Column]
     merge: Callable[[Column, Column], Column]
-    whole_group: bool = False
+    reach: int | None = 0
 
 
 def _add(own: Column, carried: Column) -> Column:
@@ -44,9 +47,14 @@ def running_min(column: str) -> Accumulator:
     return Accumulator(column, F.min, F.least)
 
 
+def preceding_min(column: str) -> Accumulator:
+    """The least value before the current row."""
+    return Accumulator(column, F.min, F.least, reach=-1)
+
+
 def group_sum(column: str) -> Accumulator:
     """The sum over the row's whole group."""
-    return Accumulator(column, F.sum, lambda own, overall: F.coalesce(overall, own), True)
+    return Accumulator(column, F.sum, lambda own, overall: F.coalesce(overall, own), reach=None)
 
 
 def accumulate(
@@ -66,11 +74,12 @@ def accumulate(
         df.repartitionByRange(*by, *order_by).withColumn(_RANGE, F.spark_partition_id())
     )
     own_range = Window.partitionBy(_RANGE, *by)
-    rows_so_far = own_range.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    results = {
-        name: output.aggregate(output.column).over(own_range if output.whole_group else rows_so_far)
-        for name, output in outputs.items()
-    }
+    results = {}
+    for name, output in outputs.items():
+        rows = own_range
+        if output.reach is not None:
+            rows = own_range.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, output.reach)
+        results[name] = output.aggregate(output.column).over(rows)
 
     # Adaptive execution leaves a small input in one range, which has nothing to take over.
     ranges = ranged.rdd.getNumPartitions()
@@ -93,7 +102,7 @@ def _carried_totals(
     group = Window.partitionBy(*by)
     earlier = group.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        output.aggregate(name).over(group if output.whole_group else earlier).alias(name)
+        output.aggregate(name).over(group if output.reach is None else earlier).alias(name)
         for name, output in outputs.items()
     )
     return (

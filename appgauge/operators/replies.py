@@ -1,15 +1,14 @@
 """How often and how fast messages are answered."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from appgauge.functions.dates import slot_start
 from appgauge.functions.numeric import ratio, sums, total
 from appgauge.operators.distributions import quantiles
+from appgauge.operators.ordering import accumulate, preceding_min
 from appgauge.workspace import materialize_as_table
 
 _PAIR = ("low_id", "high_id")
-_SLOT_MINUTES = 10
 
 
 def between_users(messages: DataFrame) -> DataFrame:
@@ -18,52 +17,35 @@ def between_users(messages: DataFrame) -> DataFrame:
 
 
 def reply_waits(messages: DataFrame) -> DataFrame:
-    """Seconds until the next message in the other direction, per conversation, side and moment.
+    """The ``messages`` of each conversation, side and moment, and their ``wait`` for a reply.
 
-    This is an as-of join of each conversation with itself. A conversation is searched one time
-    slot at a time, and a second window over just the slots' first messages reaches across them, so
-    no task holds a busy conversation whole and no message is paired with more than its reply.
+    Reading a conversation backwards in time, a side's next message is the least of its times seen
+    so far. As a distributed running minimum, this as-of join pairs no messages with each other and
+    holds no busy conversation in one task.
     """
-    moments = materialize_as_table(
+    from_low = F.col("user_id") < F.col("receiver_id")
+    moments = (
         between_users(messages)
         .groupBy(
             F.least("user_id", "receiver_id").alias("low_id"),
             F.greatest("user_id", "receiver_id").alias("high_id"),
-            (F.col("user_id") < F.col("receiver_id")).alias("from_low"),
-            slot_start(_SLOT_MINUTES).alias("slot"),
             "event_date",
             "time",
         )
-        .agg(F.count("*").alias("messages"))
+        .agg(F.count_if(from_low).alias("low"), F.count_if(~from_low).alias("high"))
+        .withColumn("low_time", F.when(F.col("low") > 0, F.col("time")))
+        .withColumn("high_time", F.when(F.col("high") > 0, F.col("time")))
     )
-    from_low = F.col("from_low")
-    sent_by = {"low": F.when(from_low, F.col("time")), "high": F.when(~from_low, F.col("time"))}
-
-    # Both windows run backwards in time, so that "later" is a running minimum.
-    conversation = Window.partitionBy(*_PAIR).orderBy(F.desc("slot"))
-    later_slots = conversation.rowsBetween(Window.unboundedPreceding, -1)
-    after_slot = (
-        moments.groupBy(*_PAIR, "slot")
-        .agg(*(F.min(time).alias(side) for side, time in sent_by.items()))
-        .withColumns({side: F.min(side).over(later_slots) for side in sent_by})
-    )
-    later_in_slot = (
-        Window.partitionBy(*_PAIR, "slot")
-        .orderBy(_microseconds(F.col("time"), F.col("slot")))
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
-    next_from = {
-        side: F.coalesce(F.min(time).over(later_in_slot), side) for side, time in sent_by.items()
-    }
-    reply_time = F.when(from_low, next_from["high"]).otherwise(next_from["low"])
-    return moments.join(after_slot, [*_PAIR, "slot"]).select(
-        *_PAIR,
-        "from_low",
-        "event_date",
-        "time",
-        "messages",
-        (_microseconds(F.col("time"), reply_time) / 1e6).alias("wait"),
+    with_next = accumulate(
+        moments,
+        [F.desc("time")],
+        _PAIR,
+        next_low=preceding_min("low_time"),
+        next_high=preceding_min("high_time"),
     )
+    sides = F.stack(F.lit(2), "low", _seconds_to("next_high"), "high", _seconds_to("next_low"))
+    waits = with_next.select(*_PAIR, "event_date", "time", sides.alias("messages", "wait"))
+    return waits.where(F.col("messages") > 0)
 
 
 def reply_rates(messages: DataFrame, within_hours: int = 24) -> DataFrame:
@@ -83,6 +65,5 @@ def reply_rates(messages: DataFrame, within_hours: int = 24) -> DataFrame:
     )
 
 
-def _microseconds(start: Column, end: Column) -> Column:
-    """The signed time from ``start`` to ``end``, untouched by the session zone's clock changes."""
-    return ((end - start).cast("decimal(20,6)") * 1_000_000).cast("bigint")
+def _seconds_to(later: str) -> Column:
+    return (F.col(later) - F.col("time")).cast("decimal(18,6)").cast("double")

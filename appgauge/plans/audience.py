@@ -14,8 +14,7 @@ def retention_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_by_service_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly retention of users who began with the feed, the messenger or both."""
-    sources = Sources(spark, data_dir)
-    return retention.retention_by_service_use(sources.feed(), sources.messages())
+    return retention.retention_by_service_use(*Sources(spark, data_dir).events())
 
 
 def campaign_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +35,7 @@ def weekly_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole app's daily, weekly and monthly audience on every day."""
-    sources = Sources(spark, data_dir)
-    return audience.rolling_active_users(sources.feed(), sources.messages())
+    return audience.rolling_active_users(*Sources(spark, data_dir).events())
 
 
 def audience_drop(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,8 +37,7 @@ def hourly_feed_yesterday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_service_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's users of the feed only, the messenger only and both."""
-    sources = Sources(spark, data_dir)
-    by_week = (events.select("*", week_start()) for events in (sources.feed(), sources.messages()))
+    by_week = (events.select("*", week_start()) for events in Sources(spark, data_dir).events())
     return dashboards.service_overlap(*by_week, "week_start")
 
 
@@ -74,5 +73,4 @@ def approx_service_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts and posts that are active enough to distort totals."""
-    sources = Sources(spark, data_dir)
-    return sketches.heavy_hitters(sources.feed(), sources.messages())
+    return sketches.heavy_hitters(*Sources(spark, data_dir).events())

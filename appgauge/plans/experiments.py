@@ -170,8 +170,7 @@ def pre_period_adjusted_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guardrail_metric_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the treatment also changed viewing, visiting or messaging."""
-    sources = Sources(spark, data_dir)
-    return effects.guardrail_tests(sources.feed(), sources.messages(), AB_PERIOD, AB_ARMS)
+    return effects.guardrail_tests(*Sources(spark, data_dir).events(), AB_PERIOD, AB_ARMS)
 
 
 def segment_effects(spark: SparkSession, data_dir: str) -> DataFrame:

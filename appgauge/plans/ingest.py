@@ -64,7 +64,7 @@ def event_table_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each successful daily run missed because it arrived too late."""
     sources = Sources(spark, data_dir)
-    return quality.late_event_audit(sources.feed(), sources.messages(), sources.job_runs())
+    return quality.late_event_audit(*sources.events(), sources.job_runs())
 
 
 def likes_by_messenger_use(spark: SparkSession, data_dir: str) -> DataFrame:

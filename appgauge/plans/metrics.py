@@ -48,8 +48,7 @@ def appended_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's metrics as one lazy plan, without storing them."""
-    sources = Sources(spark, data_dir)
-    return metrics.product_metrics(sources.feed(), sources.messages())
+    return metrics.product_metrics(*Sources(spark, data_dir).events())
 
 
 def user_feed_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,14 +71,12 @@ def messages_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def app_dau_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed users who have ever sent a message, on each of the past seven days."""
-    sources = Sources(spark, data_dir)
-    return reports.app_dau_trend(sources.feed(), sources.messages(), RUN_DATE)
+    return reports.app_dau_trend(*Sources(spark, data_dir).events(), RUN_DATE)
 
 
 def app_dau_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yesterday's feed users who have ever sent a message, against the day before."""
-    sources = Sources(spark, data_dir)
-    trend = reports.app_dau_trend(sources.feed(), sources.messages(), RUN_DATE, days=2)
+    trend = reports.app_dau_trend(*Sources(spark, data_dir).events(), RUN_DATE, days=2)
     return reports.day_over_day(trend, RUN_DATE, reports.AUDIENCE_CHANGES)
 
 
@@ -97,14 +95,12 @@ def messages_day_over_day_corrected(spark: SparkSession, data_dir: str) -> DataF
 
 def app_dau_trend_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users of either service on each of the past seven days."""
-    sources = Sources(spark, data_dir)
-    return reports.app_dau_trend(sources.feed(), sources.messages(), RUN_DATE, Semantics.CORRECTED)
+    return reports.app_dau_trend(*Sources(spark, data_dir).events(), RUN_DATE, Semantics.CORRECTED)
 
 
 def app_dau_day_over_day_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yesterday's users of either service against the day before."""
-    sources = Sources(spark, data_dir)
-    feed, messages = sources.feed(), sources.messages()
+    feed, messages = Sources(spark, data_dir).events()
     trend = reports.app_dau_trend(feed, messages, RUN_DATE, Semantics.CORRECTED, days=2)
     return reports.day_over_day(trend, RUN_DATE, reports.AUDIENCE_CHANGES)
 
@@ -126,9 +122,8 @@ def app_report_series_corrected(spark: SparkSession, data_dir: str) -> DataFrame
 
 def app_day_over_day_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every whole-app figure and its day-over-day change, for all days and in both readings."""
-    sources = Sources(spark, data_dir)
-    return reports.day_over_day_history(sources.feed(), sources.messages())
+    return reports.day_over_day_history(*Sources(spark, data_dir).events())
 
 
 def _app_trend(sources: Sources, semantics: Semantics) -> DataFrame:
-    return reports.app_trend(sources.feed(), sources.messages(), RUN_DATE, semantics)
+    return reports.app_trend(*sources.events(), RUN_DATE, semantics)

@@ -1,4 +1,4 @@
-"""Parquet writers that a job can repeat without duplicating rows."""
+"""Parquet writers that a job can repeat without duplicating rows, and readers of their tables."""
 
 from collections.abc import Sequence
 
@@ -11,30 +11,33 @@ from appgauge.workspace import materialize
 BY_DAY = ("event_date",)
 
 
-def _partitioned(df: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    # Rebalancing gives a small partition one file and still spreads a large one over many tasks.
-    return df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-
+def replace_partitions(
+    df: DataFrame, path: str, partition_by: Sequence[str] = BY_DAY, summary: bool = False
+) -> None:
+    """Replace the partitions that ``df`` has rows for and keep all the others.
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str] = BY_DAY) -> None:
-    """Replace the partitions that ``df`` has rows for and keep all the others."""
-    writer = _partitioned(df, partition_by).option("partitionOverwriteMode", "dynamic")
+    Rows are written by the tasks that hold them, without a shuffle. With ``summary=True``, for a
+    table of totals whose partitions stay small, each partition is gathered into one file instead.
+    """
+    writer = _partitioned(df, partition_by, summary).option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").parquet(path)
 
 
 def restate_partitions(
     df: DataFrame, path: str, values: Sequence, column: str = "event_date"
 ) -> None:
-    """Make the listed partitions hold exactly the rows of a small ``df``, even if that is none."""
+    """Make the listed partitions of a summary table hold just the rows of ``df``, if any."""
     rows = materialize(df)
-    replace_partitions(rows, path, [column])
+    replace_partitions(rows, path, [column], summary=True)
     for emptied in set(values).difference(partition_values(rows, column)):
         publish(rows.drop(column).limit(0), path, f"{column}={emptied}")
 
 
-def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = BY_DAY) -> None:
+def append_rows(
+    df: DataFrame, path: str, partition_by: Sequence[str] = BY_DAY, summary: bool = False
+) -> None:
     """Add rows to a partitioned table. The caller sees to it that they are new."""
-    _partitioned(df, partition_by).mode("append").parquet(path)
+    _partitioned(df, partition_by, summary).mode("append").parquet(path)
 
 
 def append_to_log(spark: SparkSession, path: str, **values: Column) -> None:
@@ -53,17 +56,12 @@ def publish(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def partition_folders(values: Sequence, column: str = "event_date") -> str:
-    """A pattern for ``read_stored`` that matches the partitions with the given values."""
-    return f"{column}={{{','.join(map(str, values))}}}"
-
-
 def read_stored(spark: SparkSession, path: str, schema: StructType, folders: str = "") -> DataFrame:
     """Read one of the library's own tables, which is empty until it is first written.
 
     With a ``folders`` pattern, the files of other partitions are not even listed.
     """
-    found = _existing_paths(spark, f"{path}/{folders}")
+    found = existing_paths(spark, f"{path}/{folders}")
     if found:
         reader = spark.read.schema(schema).option("basePath", path)
         return reader.parquet(*found).select(*schema.names)
@@ -71,16 +69,25 @@ def read_stored(spark: SparkSession, path: str, schema: StructType, folders: str
     return spark.range(0).select(*nulls).limit(0)
 
 
-def partition_values(df: DataFrame, column: str = "event_date") -> list:
-    """The sorted values of a partition column, such as the days that ``df`` touches.
+def partition_folders(values: Sequence, column: str = "event_date") -> str:
+    """A pattern for ``read_stored`` that matches the partitions with the given values."""
+    return f"{column}={{{','.join(map(str, values))}}}"
 
-    A filter on such a literal list prunes partitions when the query is planned.
-    """
+
+def partition_values(df: DataFrame, column: str = "event_date") -> list:
+    """The sorted values of a partition column, such as the days that ``df`` touches."""
     return sorted(row[0] for row in df.select(column).distinct().collect())
 
 
-def _existing_paths(spark: SparkSession, pattern: str) -> list[str]:
+def existing_paths(spark: SparkSession, pattern: str) -> list[str]:
     """What matches a glob pattern, on whichever file system Spark would read it from."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     return [match.getPath().toString() for match in file_system.globStatus(path) or []]
+
+
+def _partitioned(df: DataFrame, partition_by: Sequence[str], summary: bool) -> DataFrameWriter:
+    if summary:
+        # Opening files is all the work here, so it is shared out although the rows are few.
+        df = df.repartition(df.sparkSession.sparkContext.defaultParallelism, *partition_by)
+    return df.write.partitionBy(*partition_by)

@@ -73,6 +73,10 @@ class Sources:
     def messages(self) -> DataFrame:
         return self.read(schemas.MESSAGES)
 
+    def events(self) -> tuple[DataFrame, DataFrame]:
+        """The feed and the messages, in the order in which operators take them."""
+        return self.feed(), self.messages()
+
     def feed_export(self) -> DataFrame:
         return self.read(schemas.FEED_EXPORT)
 

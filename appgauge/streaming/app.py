@@ -42,7 +42,8 @@ def product_metrics(feed: DataFrame, messages: DataFrame, job: StreamJob) -> Liv
         entries = feed_tallies(events.where(in_feed)), message_tallies(events.where(~in_feed))
         tallies = ledger.add(app_events(*entries), batch_id)
         sent = merge_message_tallies(tallies.where(~in_feed))
-        replace_partitions(metrics_from_tallies(tallies.where(in_feed), sent), job.table)
+        metrics = metrics_from_tallies(tallies.where(in_feed), sent)
+        replace_partitions(metrics, job.table, summary=True)
 
     columns = [*USER_DAY, *ATTRIBUTES, "in_feed", "action", "receiver_id"]
     query = job.for_each_batch(app_events(feed, messages).select(*columns), "append", restate)
@@ -63,14 +64,14 @@ def app_dau(feed: DataFrame, messages: DataFrame, job: StreamJob) -> LiveTable:
         either.select("event_date", F.col("user_id").alias("dau_either")),
     )
     day, *readings = _DAU_SCHEMA.names
-    gains = Ledger(feed.sparkSession, f"{job.folder}/gains", day)
+    gains = Ledger(feed.sparkSession, f"{job.folder}/gains", day, summary=True)
 
     def upsert(users: DataFrame, batch_id: int) -> None:
         entries = users.groupBy(F.col("event_date").alias(day)).agg(
             *(F.count(name).alias(name) for name in readings)
         )
         totals = gains.add(entries, batch_id).groupBy(day).agg(*sums(*readings))
-        replace_partitions(totals, job.table, [day])
+        replace_partitions(totals, job.table, [day], summary=True)
 
     query = job.for_each_batch(newcomers, "append", upsert)
     return LiveTable(feed.sparkSession, job.table, _DAU_SCHEMA, (query,))

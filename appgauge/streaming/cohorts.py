@@ -34,10 +34,12 @@ def new_users(feed: DataFrame, job: StreamJob) -> LiveTable:
         # A first touch only ever moves back in time, so older cohorts need not be searched.
         earliest = known.agg(F.min("cohort_date")).first()[0]
         if earliest is not None:
-            searched = (F.col("cohort_date") >= earliest) & (F.col("batch_id") < batch_id)
-            entries = entries.unionByName(_exits(moves.read(_MOVES_SCHEMA).where(searched), known))
+            searched = [day for day in moves.days() if day >= earliest]
+            earlier = moves.read(_MOVES_SCHEMA, searched).where(F.col("batch_id") < batch_id)
+            entries = entries.unionByName(_exits(earlier, known))
 
-        days = moves.record(entries, batch_id)
+        moves.record(entries, batch_id)
+        days = moves.days(batch_id)
         cohorts = moves.read(_MOVES_SCHEMA, days).groupBy(*_COHORT)
         sizes = cohorts.agg(F.sum("change").alias("new_users"))
         restate_partitions(sizes.where(F.col("new_users") > 0), job.table, days, "cohort_date")

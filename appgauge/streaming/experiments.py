@@ -36,7 +36,7 @@ def experiment_monitor(feed: DataFrame, experiments: DataFrame, job: StreamJob)
 
     def upsert(rows: DataFrame, batch_id: int) -> None:
         outcomes = _net_users(moves.add(_net_users(_moves(rows)), batch_id))
-        replace_partitions(_arm_statistics(outcomes), job.table, ["experiment_id"])
+        replace_partitions(_arm_statistics(outcomes), job.table, ["experiment_id"], summary=True)
 
     query = job.for_each_batch(with_running_totals(events, totals), "update", upsert)
     return LiveTable(feed.sparkSession, job.table, _MONITOR_SCHEMA, (query,))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from appgauge.functions.actions import action_counts, ctr
-from appgauge.functions.dates import day_of, minutes_interval, slot_start
+from appgauge.functions.dates import day_of, minutes_interval, on_days, slot_start
 from appgauge.functions.numeric import round_half_even
 from appgauge.operators.joins import union_all
 from appgauge.operators.quality import like_evidence, unmatched_likes
@@ -28,7 +28,7 @@ def daily_kpis(feed: DataFrame, job: StreamJob) -> LiveTable:
     )
 
     def upsert(changed_days: DataFrame, batch_id: int) -> None:
-        replace_partitions(changed_days, job.table, ["observation_date"])
+        replace_partitions(changed_days, job.table, ["observation_date"], summary=True)
 
     query = job.for_each_batch(days, "update", upsert)
     return LiveTable(feed.sparkSession, job.table, days.schema, (query,))
@@ -58,7 +58,7 @@ def intraday(
         .withColumn("ctr", ctr())
         .select("slot_start", *figures)
     )
-    versions = Ledger(feed.sparkSession, f"{job.folder}/slot_versions")
+    versions = Ledger(feed.sparkSession, f"{job.folder}/slot_versions", summary=True)
 
     def upsert(changed_slots: DataFrame, batch_id: int) -> None:
         latest = (
@@ -66,7 +66,7 @@ def intraday(
             .groupBy("event_date", "slot_start")
             .agg(*(F.max_by(name, "batch_id").alias(name) for name in figures))
         )
-        replace_partitions(latest, job.table)
+        replace_partitions(latest, job.table, summary=True)
 
     queries = job.for_each_batch(slots, "update", upsert), job.append_by_day(late, "late_events")
     return LiveTable(feed.sparkSession, job.table, slots.schema, queries)
@@ -81,11 +81,12 @@ def unexplained_likes(feed: DataFrame, job: StreamJob) -> LiveTable:
 
     def restate(events: DataFrame, batch_id: int) -> None:
         entries = like_evidence(events)
-        touched = evidence.record(entries, batch_id)
+        evidence.record(entries, batch_id)
+        touched = evidence.days(batch_id)
         affected = sorted({day + timedelta(shift) for day in touched for shift in (0, 1)})
         needed = sorted({day - timedelta(shift) for day in affected for shift in (0, 1)})
         counts = unmatched_likes(evidence.read(entries.schema, needed))
-        replace_partitions(counts.where(F.col("event_date").isin(affected)), job.table)
+        replace_partitions(counts.where(on_days(affected)), job.table, summary=True)
 
     query = job.for_each_batch(
         feed.select("event_date", "user_id", "post_id", "action", "time"), "append", restate

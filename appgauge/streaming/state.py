@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,8 @@ from pyspark.sql.types import StructField, StructType
 from appgauge.operators.joins import union_all
 from appgauge.sources.schemas import BIGINT
 from appgauge.sources.sinks import (
+    existing_paths,
     partition_folders,
-    partition_values,
     read_stored,
     replace_partitions,
 )
@@ -55,20 +56,32 @@ class Ledger:
     spark: SparkSession
     path: str
     column: str = "event_date"
+    summary: bool = False
 
-    def record(self, entries: DataFrame, batch_id: int) -> list:
-        """Store a micro-batch's entries and return the partitions that they fall in."""
+    def add(self, entries: DataFrame, batch_id: int) -> DataFrame:
+        """Store a micro-batch's entries and return all entries of the partitions they fall in."""
+        self.record(entries, batch_id)
+        return self.read(entries.schema, self._partitions(batch_id))
+
+    def record(self, entries: DataFrame, batch_id: int) -> None:
+        """Store a micro-batch's entries."""
         labelled = entries.withColumn("batch_id", F.lit(batch_id))
-        replace_partitions(labelled, self.path, [self.column, "batch_id"])
-        written = read_stored(self.spark, self.path, entries.schema, f"*/batch_id={batch_id}")
-        return partition_values(written, self.column)
+        if not self.summary:
+            # This gives a quiet partition one file and still splits a busy one over many tasks.
+            labelled = labelled.hint("rebalance", self.column)
+        replace_partitions(labelled, self.path, [self.column, "batch_id"], self.summary)
 
-    def read(self, schema: StructType, only: Sequence | None = None) -> DataFrame:
-        """The entries of the given partitions, or of all, each with its ``batch_id``."""
+    def days(self, batch_id: int | None = None) -> list[date]:
+        """The days in which a micro-batch, or any, has entries, for a ledger kept by day."""
+        return [date.fromisoformat(day) for day in self._partitions(batch_id)]
+
+    def read(self, schema: StructType, partitions: Sequence) -> DataFrame:
+        """The entries of the given partitions, each with its ``batch_id``."""
         stored = StructType([*schema, StructField("batch_id", BIGINT)])
-        folders = "" if only is None else partition_folders(only, self.column)
+        folders = partition_folders(partitions, self.column)
         return read_stored(self.spark, self.path, stored, folders)
 
-    def add(self, entries: DataFrame, batch_id: int) -> DataFrame:
-        """Store a micro-batch's entries and return all entries of the partitions they fall in."""
-        return self.read(entries.schema, self.record(entries, batch_id))
+    def _partitions(self, batch_id: int | None) -> list[str]:
+        batch = "" if batch_id is None else f"/batch_id={batch_id}"
+        folders = existing_paths(self.spark, f"{self.path}/{self.column}=*{batch}")
+        return [folder.removesuffix(batch).rpartition("=")[2] for folder in folders]

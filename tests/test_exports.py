@@ -164,7 +164,7 @@ def test_headers_are_neither_stored_nor_quarantined(spark, sources_of, tmp_path)
 def test_merge_adds_absent_events_once_and_rewrites_nothing(sources_of, tmp_path):
     target, quarantine = f"{tmp_path}/events", f"{tmp_path}/quarantine"
     known, new = feed_row(1, "2024-06-24 08:00", os=None), feed_row(1, "2024-06-24 08:00", os="")
-    offered = [known, new, new, feed_row(3, "2024-07-01")]
+    offered = [known, new, new, feed_row(3, "2024-07-01"), feed_row(4, "0001-01-01")]
     sources = sources_of(
         feed=[known, known, feed_row(2, "2024-06-01")],
         feed_export=export_lines([*map(as_json, offered), "{"]),
@@ -178,6 +178,6 @@ def test_merge_adds_absent_events_once_and_rewrites_nothing(sources_of, tmp_path
     def counts(merge):
         return [row[1:] for row in sorted(rows_of(merge))]
 
-    assert counts(first) == [(1, 0, 0, 1), (2, 1, 2, 3), (0, 1, 0, 1)]
-    assert counts(second) == [(1, 0, 0, 1), (3, 0, 3, 3), (1, 0, 1, 1)]
+    assert counts(first) == [(0, 1, 0, 1), (1, 0, 0, 1), (2, 1, 2, 3), (0, 1, 0, 1)]
+    assert counts(second) == [(1, 0, 1, 1), (1, 0, 0, 1), (3, 0, 3, 3), (1, 0, 1, 1)]
     assert files < set(Path(target).glob("*/*.parquet"))

@@ -7,7 +7,8 @@ import pytest
 
 from appgauge import Sources
 from appgauge.operators import graph, joins, replies
-from tests.support.compare import assert_same_rows, rows_of
+from appgauge.plans.messenger_sql import REPLY_RATES
+from tests.support.compare import assert_matches_sql, assert_same_rows, connect, rows_of
 from tests.support.tables import message_row
 
 
@@ -39,6 +40,11 @@ def test_a_reply_is_strictly_later_and_within_a_day(sources_of):
     )
 
 
+def test_replies_are_found_across_partitions(spark, awkward_dir, spread_out):
+    rates = replies.reply_rates(Sources(spark, awkward_dir).messages())
+    assert_matches_sql(rates, connect(awkward_dir), REPLY_RATES)
+
+
 def test_components_of_a_long_chain_a_star_and_scattered_pairs(sources_of, salt_small_hubs):
     draw = random.Random(2)
     chain = [(n, n + 1) if n % 3 else (n + 1, n) for n in range(1000, 2500)]

@@ -136,3 +136,9 @@ def test_salting_spreads_a_hot_key_and_changes_no_row(spark, frame, how):
     ):
         assert_same_rows(rows_of(salted), rows_of(plain))
         assert "Broadcast" not in plan_of(salted) and largest_share(salted) < 0.4
+
+
+def test_identical_events_are_spread_when_a_table_is_too_large_to_broadcast(spark):
+    copies = spark.range(4000, numPartitions=40).select((F.col("id") * 0).alias("id"))
+    joined = joins.join_small_table(copies, spark.range(2), ["id"], max_broadcast_rows=1)
+    assert joined.count() == 4000 and largest_share(joined) < 0.4

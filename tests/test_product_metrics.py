@@ -92,6 +92,12 @@ def test_backfill_resumes_after_a_stop(four_users, target, tmp_path, monkeypatch
     assert files_of(target, DAY) != unfinished
 
 
+def test_backfill_copes_with_a_reset_phone_clock(sources_of, target, tmp_path):
+    sources = sources_of(feed=[feed_row(1, "0001-01-01"), feed_row(1, "1970-01-01")])
+    for _ in range(2):
+        assert jobs.backfill(sources, target, f"{tmp_path}/progress").count() == 6
+
+
 def test_backfill_keeps_to_its_range(spark, four_users, target, tmp_path):
     jobs.backfill(four_users, target, f"{tmp_path}/progress", Period(DAY_BEFORE, DAY))
     assert {row[0] for row in rows_of(jobs.read_metrics(spark, target))} == {DAY_BEFORE, DAY}
