@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from appgauge.functions.numeric import ratio, sample_variance
+from appgauge.functions.numeric import ratio, total
 from appgauge.operators.joins import attach_summary, join_null_safe
 from appgauge.operators.ordering import accumulate, group_sum, running_sum
 from appgauge.workspace import materialize
@@ -29,39 +29,33 @@ def quantiles(
     Level ``p`` is interpolated linearly at position ``p * (n - 1)`` of the sorted values.
     ``weight`` names a column that says how many times a row counts.
     """
-    copies = F.count("*") if weight is None else F.sum(weight)
-    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(copies.alias("_copies"))
-    ranked = accumulate(counts, [value], by, _upto=running_sum("_copies"), _n=group_sum("_copies"))
-
-    def value_at(position: Column) -> Column:
-        return F.min(F.when(F.col("_upto") > position, F.col(value).cast("double")))
-
-    def interpolated(level: float) -> Column:
-        position = (F.col("_n") - 1) * float(level)
-        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-        return below + (above - below) * F.max(position - F.floor(position))
-
+    ranked = _ranked_values(df.where(F.col(value).isNotNull()), value, by, weight)
     return ranked.groupBy(*by).agg(
-        F.coalesce(F.max("_n"), F.lit(0)).alias("n"),
-        *(interpolated(level).alias(name) for name, level in levels.items()),
+        total("_copies").alias("n"),
+        *(_quantile(value, level).alias(name) for name, level in levels.items()),
     )
 
 
 def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample deviation, extremes and quartiles per group and ``metric``."""
     keys = [*by, "metric"]
-    doubles = materialize(df.select(*by, *(F.col(name).cast("double") for name in columns)))
+    doubles = df.select(*by, *(F.col(name).cast("double") for name in columns))
     values = doubles.unpivot(list(by), list(columns), "metric", "value")
-    moments = values.groupBy(*keys).agg(
-        F.count("value").alias("n"),
-        F.avg("value").alias("mean"),
-        F.sqrt(sample_variance("value")).alias("std"),
-        F.min("value").alias("minimum"),
-        F.max("value").alias("maximum"),
-    )
-    quartiles = quantiles(values, "value", QUARTILES, keys).drop("n")
-    return join_null_safe(moments, quartiles, keys, "left").select(
-        *keys, "n", "mean", "std", "minimum", *QUARTILES, "maximum"
+
+    n, mean = total("_copies"), ratio("_sum", "_n")
+    scatter = F.sum(F.col("_copies") * (F.col("value") - mean) ** 2)
+    std = F.when(F.min("value") < F.max("value"), F.sqrt(ratio(scatter, n - 1))).when(n > 1, 0.0)
+    return (
+        _ranked_values(values, "value", keys)
+        .groupBy(*keys)
+        .agg(
+            n.alias("n"),
+            F.max(mean).alias("mean"),
+            std.alias("std"),
+            F.min("value").alias("minimum"),
+            *(_quantile("value", level).alias(name) for name, level in QUARTILES.items()),
+            F.max("value").alias("maximum"),
+        )
     )
 
 
@@ -126,6 +120,31 @@ def count_bins(binned: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _ranked_values(
+    df: DataFrame, value: str, by: Sequence[str], weight: str | None = None
+) -> DataFrame:
+    """Distinct values with their copies, the running count, and their group's count and sum."""
+    copies = F.count(value) if weight is None else F.sum(weight)
+    counts = (
+        df.groupBy(*by, value)
+        .agg(copies.alias("_copies"))
+        .withColumn("_mass", F.col("_copies") * F.col(value).cast("double"))
+    )
+    totals = {"_n": group_sum("_copies"), "_sum": group_sum("_mass")}
+    return accumulate(counts, [value], by, _upto=running_sum("_copies"), **totals)
+
+
+def _quantile(value: str, level: float) -> Column:
+    """An aggregate over ``_ranked_values``."""
+
+    def value_at(index: Column) -> Column:
+        return F.min(F.when(F.col("_upto") > index, F.col(value).cast("double")))
+
+    position = (F.col("_n") - 1) * float(level)
+    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
+    return below + (above - below) * F.max(position - F.floor(position))
+
+
 def _bin_layout(
     counts: DataFrame, value: str, bins: int | None, panels: Sequence[str]
 ) -> DataFrame:

@@ -7,15 +7,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from appgauge.functions.hashing import seeded_hash
-from appgauge.functions.numeric import ratio, round_half_even
+from appgauge.functions.numeric import ratio, round_half_even, total
 from appgauge.operators.experiments.significance import SIGNIFICANCE_LEVEL, welch_ttest
 from appgauge.operators.joins import MAX_BROADCAST_ROWS
-from appgauge.operators.ordering import number_rows
+from appgauge.operators.ordering import accumulate, running_sum
 from appgauge.parameters import Arms
+from appgauge.workspace import materialize
 
 TESTS = 10_000
 SAMPLE_SIZE = 500
 
+_MIN_BLOCKS = 20_000
+
 
 @dataclass(frozen=True)
 class SubsampleTests:
@@ -32,30 +35,30 @@ def subsample_tests(
 ) -> SubsampleTests:
     """Run Welch's test on ``tests`` pairs of samples, each drawn without replacement.
 
-    A sample takes at most half of the smaller arm. The units are numbered once and the samples are
-    drawn as lists of numbers, so their cost does not grow with the arms.
+    A sample takes at most half of the smaller arm. It is drawn as positions in the arm's sorted
+    rates, and a position's rate is looked up in the running counts of the distinct rates. So the
+    units are only ever counted, and the cost of the samples does not grow with the arms.
     """
-    rates = units.where(arms.covers() & F.col("ctr").isNotNull())
-    numbered = number_rows(rates.select("exp_group", "user_id", "ctr"), ["exp_group", "user_id"])
-    n_a, n_b = numbered.agg(*(F.count_if(rows) for rows in arms.sides().values())).first()
+    rates = (
+        units.where(arms.covers() & F.col("ctr").isNotNull())
+        .groupBy(arms.is_treatment().alias("treated"), "ctr")
+        .agg(F.count("*").alias("units"))
+    )
+    runs = materialize(accumulate(rates, ["treated", "ctr"], end=running_sum("units")))
+    treated = F.col("treated")
+    sizes = runs.agg(total("units", ~treated), total("units", treated), F.count("*"))
+    n_a, n_b, distinct = sizes.first()
     size = min(sample_size, n_a // 2, n_b // 2)
 
-    # The arm with the lower number holds the first positions.
-    offset_a = n_b if arms.control > arms.treatment else 0
-    offset_b = n_a if arms.treatment > arms.control else 0
-    samples = F.array(
-        _draw_positions(seed, 0, offset_a, n_a, size), _draw_positions(seed, 1, offset_b, n_b, size)
-    )
+    samples = F.array(_draw_positions(seed, 0, n_a, size), _draw_positions(seed, n_a, n_b, size))
     draws = (
         units.sparkSession.range(tests)
         .select(F.col("id").cast("int").alias("replicate"))
         .select("replicate", F.posexplode(samples).alias("exp_group", "positions"))
         .select("replicate", "exp_group", F.explode_outer("positions").alias("position"))
     )
-    lookup = numbered.select("position", "ctr")
-    if n_a + n_b <= MAX_BROADCAST_ROWS:
-        lookup = F.broadcast(lookup)
-    results = welch_ttest(draws.join(lookup, "position", "left"), "ctr", Arms(0, 1), ["replicate"])
+    drawn = _with_rates(draws, runs, positions=n_a + n_b, run_count=distinct)
+    results = welch_ttest(drawn, "ctr", Arms(0, 1), ["replicate"])
     pvalues = results.select(
         "replicate",
         F.lit(size).alias("sample_size"),
@@ -77,14 +80,29 @@ def false_positive_rate(pvalues: DataFrame, level: float = SIGNIFICANCE_LEVEL) -
     ).withColumn("split_ok", F.col("false_positive_pct") <= round(level * 100, 2))
 
 
-def _draw_positions(seed: int, side: int, offset: int, population: int, size: int) -> Column:
+def _with_rates(draws: DataFrame, runs: DataFrame, positions: int, run_count: int) -> DataFrame:
+    """Give each draw the rate of the run of equal rates that holds its position.
+
+    Positions are cut into at least as many blocks as there are runs, and a run is listed under each
+    block that it touches. That makes this an equi-join in which a draw meets about two runs.
+    """
+    width = max(1, positions // max(run_count, _MIN_BLOCKS))
+    start, position = F.col("end") - F.col("units"), F.col("position")
+    blocks = F.sequence(F.floor(start / width), F.floor((F.col("end") - 1) / width))
+    lookup = runs.select("ctr", start.alias("start"), "end", F.explode(blocks).alias("block"))
+    if run_count + positions // width <= MAX_BROADCAST_ROWS:
+        lookup = F.broadcast(lookup)
+    in_run = (position >= F.col("start")) & (position < F.col("end"))
+    return draws.join(lookup, (F.floor(position / width) == F.col("block")) & in_run, "left")
+
+
+def _draw_positions(seed: int, first: int, population: int, size: int) -> Column:
     """The first ``size`` different numbers of a random stream over one arm's positions."""
     if size == 0:
         return F.array().cast("array<bigint>")
     stream = F.transform(
         F.sequence(F.lit(1), F.lit(_stream_length(population, size))),
-        lambda turn: F.pmod(seeded_hash(seed, F.lit(side), "replicate", turn), population)
-        + (offset + 1),
+        lambda turn: first + F.pmod(seeded_hash(seed, F.lit(first), "replicate", turn), population),
     )
     return F.slice(F.array_distinct(stream), 1, size)
 

@@ -17,6 +17,8 @@ SEGMENTS = ("os", "source", "gender", "country")
 SMOOTHING_VIEWS = 5
 BUCKETS = 50
 
+_OUTCOME_TASKS = 256
+
 
 def experiment_events(feed: DataFrame, period: Period, arms: Arms) -> DataFrame:
     return feed.where(period.covers() & arms.covers())
@@ -84,5 +86,8 @@ def outcome_counts(units: DataFrame) -> DataFrame:
     """How many ``units`` of each arm share a number of likes and views.
 
     These rows hold all that resampling and model fitting need, and grow far slower than the units.
+    Each then costs thousands of operations, so they are spread out more than their size suggests.
     """
-    return units.groupBy("exp_group", "likes", "views").agg(F.count("*").alias("units"))
+    tasks = min(units.sparkSession.sparkContext.defaultParallelism, _OUTCOME_TASKS)
+    counts = units.groupBy("exp_group", "likes", "views").agg(F.count("*").alias("units"))
+    return counts.repartition(tasks, "likes", "views")

@@ -73,6 +73,18 @@ def test_subsamples_are_uniform_and_without_replacement(spark, arms):
         assert members.mean(axis=0) == pytest.approx(4 / len(bits[arm]), abs=0.03)
 
 
+def test_samples_do_not_depend_on_how_positions_are_blocked(spark, monkeypatch):
+    table = simulate([0.2] * 900, [0.3] * 700)
+    table[["likes", "views"]] //= 12
+
+    def pvalues():
+        return rows_of(aa_test.subsample_tests(as_units(spark, table), ARMS, 1, tests=40).pvalues)
+
+    one_position_per_block = pvalues()
+    monkeypatch.setattr(aa_test, "_MIN_BLOCKS", 1)
+    assert_same_rows(pvalues(), one_position_per_block)
+
+
 def test_the_aa_check_tells_a_sound_split_from_a_broken_one(spark):
     def false_positives(rate):
         units = as_units(spark, simulate([0.2] * 20_000, [rate] * 20_000))
