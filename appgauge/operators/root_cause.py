@@ -17,7 +17,7 @@ from appgauge.operators.joins import attach_summary
 from appgauge.parameters import Period
 from appgauge.workspace import materialize
 
-# The chance of naming any cause on a day on which nothing happened.
+# The chance of calling any segment significant on a day on which all users moved together.
 _FALSE_ALARM_RATE = 0.05
 
 
@@ -64,7 +64,8 @@ def audience_drop_root_cause(
         total("today").alias("dau"),
         lost.alias("lost_users"),
     )
-    return attach_summary(explained, cells.agg(lost.alias("whole_drop"))).select(
+    shares = attach_summary(explained, cells.agg(lost.alias("whole_drop")))
+    return shares.orderBy("cause.cause_rank").select(
         "cause.cause_rank",
         "cause.segment",
         "baseline_dau",

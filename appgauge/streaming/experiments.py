@@ -29,6 +29,8 @@ def experiment_monitor(feed: DataFrame, experiments: DataFrame, job: StreamJob)
     Spark's state holds each user's totals. A micro-batch moves the users it touches from their old
     pair of likes and views to their new one. The statistics come from the whole-number counts of
     those pairs, so no rounding error builds up and no arm's users are ever reread.
+
+    ``experiments`` is read when the job starts, so register an experiment before its first event.
     """
     events = covered_events(feed, experiments)
     totals = events.groupBy(*_ARM, "user_id").agg(F.count("*").alias("events"), *action_counts())

@@ -50,7 +50,8 @@ class Ledger:
     """What each micro-batch contributed, in Parquet partitions by ``column`` and ``batch_id``.
 
     A repeated micro-batch replaces its own entries, and a result is restated from the entries of
-    just the partitions that changed. Days that get no more events cost nothing.
+    just the partitions that changed. Days that get no more events cost nothing. Set ``summary``
+    if a batch adds only a few rows to a partition.
     """
 
     spark: SparkSession

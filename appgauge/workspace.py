@@ -34,7 +34,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and checkpoint it, so that several readers see the same rows."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    # A checkpoint keeps its source's column ids, and Spark can then fail to join the two.
+    return df.toDF(*df.columns).checkpoint()
 
 
 def materialize_as_table(df: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from appgauge import Period, Sources, workspace
 from appgauge.jobs.ingest import store_feed_by_day
 from appgauge.plans.ingest import ACTION_BY_MESSENGER_USE
+from appgauge.session import session_settings
 from appgauge.sources import schemas
 from appgauge.sources.sinks import (
     partition_folders,
@@ -100,6 +101,14 @@ def test_publishing_replaces_its_own_table_only(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_checkpoint_can_be_joined_with_its_own_source(spark, sources, adaptive):
+    feed = sources.feed()
+    with session_settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
+        days = workspace.materialize(feed.groupBy("event_date").count())
+        assert feed.select("event_date").join(F.broadcast(days), "event_date").count() == 2
+
+
 def test_work_goes_to_the_folder_that_the_session_names(spark):
     assert workspace.new_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 

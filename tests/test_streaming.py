@@ -12,7 +12,7 @@ from appgauge.jobs.streams import Stream, run_stream
 from appgauge.plans import metrics_sql, reports_sql, streams_sql
 from appgauge.sources import schemas
 from appgauge.streaming import feed as feed_streams
-from appgauge.streaming.runner import StreamJob, replay
+from appgauge.streaming.runner import StreamJob, read_stream, replay
 from tests.support.compare import assert_matches_sql, connect, rows_of
 from tests.support.parallel import run_cases
 from tests.support.tables import awkward_tables, feed_row, message_row, write_table
@@ -129,6 +129,23 @@ def test_a_slice_that_no_user_keeps_is_removed(deliver):
     assert rows_of(by_os.select("dimension_value", "views")) == [("iOS", 2)]
 
 
+def test_a_job_with_an_interval_picks_up_files_while_it_runs(spark, tmp_path):
+    inbox, job = tmp_path / "inbox", StreamJob(f"{tmp_path}/job", interval="100 milliseconds")
+    write_table(inbox / "0.parquet", schemas.FEED, [feed_row(1, "2024-01-01")])
+    write_table(tmp_path / "1.parquet", schemas.FEED, [feed_row(2, "2024-01-01", "like")])
+    live = feed_streams.daily_kpis(read_stream(spark, str(inbox), schemas.FEED), job)
+    try:
+        live.queries[0].processAllAvailable()
+        assert rows_of(live.read()) == [(FIRST, 1, 0, 1, 0.0)]
+        (inbox / "1.parquet").hardlink_to(tmp_path / "1.parquet")
+        # The first call can be answered by a look at the folder that began before the file came.
+        for _ in range(2):
+            live.queries[0].processAllAvailable()
+        assert rows_of(live.read()) == [(FIRST, 2, 1, 1, 1.0)]
+    finally:
+        live.stop()
+
+
 def test_history_is_replayed_in_several_batches_and_only_once(spark, awkward_dir, tmp_path):
     sources, job = Sources(spark, awkward_dir), StreamJob(f"{tmp_path}/job")
     for _ in range(2):
