@@ -42,10 +42,10 @@ def refresh_audience_review(
     return publish(root_cause.audience_drop_root_cause(feed, drop_date), output, "drop_causes")
 
 
-def refresh_validation(sources: Sources, output: str) -> DataFrame:
-    """Check both event tables day by day and store the findings."""
-    findings = quality.validate_events(*sources.events())
-    return publish(findings, output, "event_validation")
+def refresh_validation(sources: Sources, output: str, period: Period | None = None) -> DataFrame:
+    """Check both event tables day by day, by default for all days, and store the findings."""
+    events = (_within(period, table) for table in sources.events())
+    return publish(quality.validate_events(*events), output, "event_validation")
 
 
 def refresh_audience_sketches(
@@ -65,6 +65,10 @@ def refresh_service_sketches(
     return sketches.service_overlap_from_sketches(stored)
 
 
+def _within(period: Period | None, df: DataFrame) -> DataFrame:
+    return df.where(period.covers()) if period else df
+
+
 def _store(daily: DataFrame, path: str, period: Period | None) -> DataFrame:
-    replace_partitions(daily.where(period.covers()) if period else daily, path, summary=True)
+    replace_partitions(_within(period, daily), path, summary=True)
     return read_stored(daily.sparkSession, path, daily.schema)

@@ -6,7 +6,7 @@ go to the greatest value of each attribute in the user's rows of that service an
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from appgauge.functions.actions import action_counts
@@ -27,29 +27,9 @@ METRICS_SCHEMA = struct_of(
 )
 
 
-def feed_tallies(feed: DataFrame) -> DataFrame:
-    """Feed events counted per day, user and ``os``. Tallies of several batches can be stacked.
-
-    Grouping by ``os`` keeps this pass a hash aggregate; ``max`` of a text would sort every event.
-    """
-    return feed.groupBy(*USER_DAY, "os").agg(*action_counts(), *maxima("gender", "age"))
-
-
-def message_tallies(messages: DataFrame) -> DataFrame:
-    """Messages counted per day, sender and receiver."""
-    return merge_message_tallies(messages.withColumn("messages", F.lit(1)))
-
-
-def merge_message_tallies(tallies: DataFrame) -> DataFrame:
-    """Reduce the stacked tallies of several batches to one row per day, sender and receiver."""
-    return tallies.groupBy("user_id", "receiver_id", "event_date").agg(
-        *sums("messages"), *maxima(*ATTRIBUTES)
-    )
-
-
 def user_feed_daily(feed: DataFrame) -> DataFrame:
     """Likes, views and attributes per day and feed user."""
-    return _feed_records(feed_tallies(feed))
+    return _feed_records(_feed_tallies(feed))
 
 
 def user_messages_daily(messages: DataFrame, semantics: Semantics = Semantics.LEGACY) -> DataFrame:
@@ -57,7 +37,7 @@ def user_messages_daily(messages: DataFrame, semantics: Semantics = Semantics.LE
 
     The legacy table lists senders only; the corrected one also lists users who merely received.
     """
-    return _message_records(message_tallies(messages), semantics).drop("sent_rows")
+    return _message_records(_message_tallies(messages), semantics).drop("sent_rows")
 
 
 def user_activity_daily(feed_daily: DataFrame, messages_daily: DataFrame) -> DataFrame:
@@ -85,18 +65,21 @@ def product_metrics(
     feed: DataFrame, messages: DataFrame, semantics: Semantics = Semantics.LEGACY
 ) -> DataFrame:
     """The metrics table for every day in the events. A day depends on its own events only."""
-    return metrics_from_tallies(feed_tallies(feed), message_tallies(messages), semantics)
+    return _metrics(_feed_tallies(feed), _message_tallies(messages), semantics)
 
 
-def metrics_from_tallies(
-    feed: DataFrame, messages: DataFrame, semantics: Semantics = Semantics.LEGACY
-) -> DataFrame:
-    """The metrics table from the output of ``feed_tallies`` and ``message_tallies``."""
-    feed_records, message_records = _feed_records(feed), _message_records(messages, semantics)
-    if Semantics(semantics) is Semantics.CORRECTED:
-        return metric_slices(_with_receiver_attributes(feed_records, message_records))
-    # Slices are plain sums, so the two services' records need not be matched up first.
-    return metric_slices(union_all(feed_records, message_records))
+def app_tallies(events: DataFrame) -> DataFrame:
+    """All that the metrics need of ``app_events``. Several batches' tallies can be stacked."""
+    return events.groupBy(*USER_DAY, "in_feed", "receiver_id", "os").agg(
+        *action_counts(), F.count("*").alias("messages"), *maxima("gender", "age")
+    )
+
+
+def metrics_from_tallies(tallies: DataFrame, semantics: Semantics = Semantics.LEGACY) -> DataFrame:
+    """The metrics table of the events behind some ``app_tallies``."""
+    in_feed = F.col("in_feed")
+    messages = _message_tallies(tallies.where(~in_feed), F.sum("messages"))
+    return _metrics(tallies.where(in_feed), messages, semantics)
 
 
 def changed_slices(stored: DataFrame, restated: DataFrame) -> DataFrame:
@@ -115,6 +98,28 @@ def changed_slices(stored: DataFrame, restated: DataFrame) -> DataFrame:
     )
 
 
+def _metrics(
+    feed_tallies: DataFrame, message_tallies: DataFrame, semantics: Semantics
+) -> DataFrame:
+    records = _feed_records(feed_tallies), _message_records(message_tallies, semantics)
+    if Semantics(semantics) is Semantics.CORRECTED:
+        return metric_slices(_with_receiver_attributes(*records))
+    # Slices are plain sums, so the two services' records need not be matched up first.
+    return metric_slices(union_all(*records))
+
+
+def _feed_tallies(feed: DataFrame) -> DataFrame:
+    """Grouping by ``os`` keeps this pass a hash aggregate; its ``max`` would sort every event."""
+    return feed.groupBy(*USER_DAY, "os").agg(*action_counts(), *maxima("gender", "age"))
+
+
+def _message_tallies(messages: DataFrame, count: Column | None = None) -> DataFrame:
+    """One row per day, sender and receiver. By default each input row counts as one message."""
+    return messages.groupBy("user_id", "receiver_id", "event_date").agg(
+        (F.count("*") if count is None else count).alias("messages"), *maxima(*ATTRIBUTES)
+    )
+
+
 def _feed_records(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy(*USER_DAY).agg(*sums("likes", "views"), *maxima(*ATTRIBUTES))
 

@@ -262,7 +262,7 @@ def arrival_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.groupBy("event_date", "loaded_on").agg(F.count("*").alias("events"))
 
 
-def messages_since_midnight(spark: SparkSession, data_dir: str) -> DataFrame:
+def messages_by_day_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per day, keyed by a midnight timestamp for tools that chart on a time axis."""
     days = message_events(spark, data_dir).groupBy(start_of_day().alias("day_start"))
     return days.agg(F.count("*").alias("messages"))

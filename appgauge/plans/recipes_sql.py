@@ -142,7 +142,7 @@ SELECT *, {percent_change("dau", "earlier_dau")} AS change_pct FROM ({_beside_ea
 ARRIVAL_DAYS = f"""
 SELECT event_date, loaded_at::DATE AS loaded_on, count(*) AS events FROM {FEED} GROUP BY ALL"""
 
-MESSAGES_SINCE_MIDNIGHT = """
+MESSAGES_BY_DAY_START = """
 SELECT time::DATE::TIMESTAMP AS day_start, count(*) AS messages FROM message_actions GROUP BY ALL"""
 
 LABELLED_DAU = f"SELECT strftime(observation_date, '%d/%m/%Y') AS day, dau FROM ({FEED_DAILY_KPIS})"

@@ -9,9 +9,7 @@ from appgauge.operators.joins import union_all
 from appgauge.operators.product_metrics import (
     ATTRIBUTES,
     METRICS_SCHEMA,
-    feed_tallies,
-    merge_message_tallies,
-    message_tallies,
+    app_tallies,
     metrics_from_tallies,
 )
 from appgauge.sources.schemas import BIGINT, DATE, MESSAGE_EVENT, struct_of
@@ -36,13 +34,9 @@ def product_metrics(feed: DataFrame, messages: DataFrame, job: StreamJob) -> Liv
     its per-user tallies. Replacing the day also drops the slices that nobody is left in.
     """
     ledger = Ledger(feed.sparkSession, f"{job.folder}/tallies")
-    in_feed = F.col("in_feed")
 
     def restate(events: DataFrame, batch_id: int) -> None:
-        entries = feed_tallies(events.where(in_feed)), message_tallies(events.where(~in_feed))
-        tallies = ledger.add(app_events(*entries), batch_id)
-        sent = merge_message_tallies(tallies.where(~in_feed))
-        metrics = metrics_from_tallies(tallies.where(in_feed), sent)
+        metrics = metrics_from_tallies(ledger.add(app_tallies(events), batch_id))
         replace_partitions(metrics, job.table, summary=True)
 
     columns = [*USER_DAY, *ATTRIBUTES, "in_feed", "action", "receiver_id"]

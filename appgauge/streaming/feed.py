@@ -20,8 +20,10 @@ _UNMATCHED_SCHEMA = struct_of(event_date=DATE, likes=BIGINT, unmatched_likes=BIG
 
 def daily_kpis(feed: DataFrame, job: StreamJob) -> LiveTable:
     """Keep each day's exact audience, likes, views and click-through rate current."""
+    # A stream cannot count distinct values, so each user enters a day's count once, at first sight.
+    visitors = first_sightings(feed.select("event_date", "user_id"))
     days = (
-        _visitors_and_actions(feed, "event_date")
+        union_all(visitors, feed.select("event_date", "action"))
         .groupBy(F.col("event_date").alias("observation_date"))
         .agg(F.count("user_id").alias("dau"), *action_counts())
         .withColumn("ctr", round_half_even(ctr(), 3))
@@ -44,16 +46,17 @@ def intraday(
     """
     closes = F.col("slot_start") + minutes_interval(minutes + grace_minutes)
     slotted = feed.withColumn("slot_start", slot_start(minutes))
-    late = slotted.where(F.col("loaded_at") >= closes)
-    in_time = _visitors_and_actions(slotted.where(F.col("loaded_at") < closes), "slot_start")
+    late = F.col("loaded_at") >= closes
+    visitors = first_sightings(slotted.where(~late).select("slot_start", "user_id"))
+    counted_action = F.when(~late, F.col("action")).alias("action")
     figures = ["active_users", "likes", "views", "ctr", "late_rows"]
     slots = (
-        union_all(in_time, late.select("slot_start", "loaded_at"))
+        union_all(visitors, slotted.select("slot_start", counted_action, late.alias("late")))
         .groupBy("slot_start")
         .agg(
             F.count("user_id").alias("active_users"),
             *action_counts(),
-            F.count("loaded_at").alias("late_rows"),
+            F.count_if("late").alias("late_rows"),
         )
         .withColumn("ctr", ctr())
         .select("slot_start", *figures)
@@ -68,7 +71,10 @@ def intraday(
         )
         replace_partitions(latest, job.table, summary=True)
 
-    queries = job.for_each_batch(slots, "update", upsert), job.append_by_day(late, "late_events")
+    queries = (
+        job.for_each_batch(slots, "update", upsert),
+        job.append_by_day(slotted.where(late), "late_events"),
+    )
     return LiveTable(feed.sparkSession, job.table, slots.schema, queries)
 
 
@@ -92,8 +98,3 @@ def unexplained_likes(feed: DataFrame, job: StreamJob) -> LiveTable:
         feed.select("event_date", "user_id", "post_id", "action", "time"), "append", restate
     )
     return LiveTable(feed.sparkSession, job.table, _UNMATCHED_SCHEMA, (query,))
-
-
-def _visitors_and_actions(feed: DataFrame, period: str) -> DataFrame:
-    """Each user once per period, and every action. A stream cannot count distinct values itself."""
-    return union_all(first_sightings(feed.select(period, "user_id")), feed.select(period, "action"))

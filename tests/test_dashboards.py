@@ -2,6 +2,7 @@ from datetime import date, datetime
 
 import pytest
 
+from appgauge import Period
 from appgauge.jobs import dashboards as jobs
 from appgauge.operators import dashboards, quality, sessions
 from tests.support.compare import assert_same_rows, rows_of
@@ -24,6 +25,12 @@ def test_a_refresh_replaces_the_table(spark, four_users, sources_of, tmp_path, r
     assert spark.read.parquet(str(table)).count() == rows
 
 
+def test_validation_can_be_limited_to_some_days(four_users, tmp_path):
+    findings = jobs.refresh_validation(four_users, str(tmp_path), Period.ending(date(2024, 1, 2)))
+    counts = dict(findings.select("table_name", "row_count").collect())
+    assert counts == {"feed_actions": 5, "message_actions": 4}
+
+
 def test_a_week_that_spans_two_months_counts_its_user_once(sources_of):
     feed = sources_of(feed=[feed_row(1, "2024-01-31"), feed_row(1, "2024-02-01", post_id=None)])
     overview = dashboards.feed_overview(feed.feed(), ("week", "month"))

@@ -161,7 +161,7 @@ STATEMENTS = {
     recipes.run_report_dates: recipes_sql.RUN_REPORT_DATES,
     recipes.dau_a_week_earlier: recipes_sql.DAU_A_WEEK_EARLIER,
     recipes.arrival_days: recipes_sql.ARRIVAL_DAYS,
-    recipes.messages_since_midnight: recipes_sql.MESSAGES_SINCE_MIDNIGHT,
+    recipes.messages_by_day_start: recipes_sql.MESSAGES_BY_DAY_START,
     recipes.labelled_dau: recipes_sql.LABELLED_DAU,
     recipes.daily_user_ctr: recipes_sql.DAILY_USER_CTR,
     recipes.rounded_post_ctr: recipes_sql.ROUNDED_POST_CTR,

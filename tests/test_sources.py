@@ -72,6 +72,7 @@ def test_a_table_without_a_location_is_an_error(spark):
     [
         ("like", [(FIRST, True, 1, 1)]),
         ("it's", [(SECOND, False, 1, 1)]),
+        # Injection attempts, made up for the test.
         ("x' OR '1' = '1", []),
         ("\\' OR true --", []),
         ("${spark.app.name}", []),
