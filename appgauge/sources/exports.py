@@ -35,7 +35,7 @@ def parse_feed_export(lines: DataFrame) -> DataFrame:
 
     A line must be exactly one JSON object, and each known field must have the right JSON type:
     ``"27"`` and ``27.0`` are not integers. Unknown fields are ignored, and of a repeated name the
-    last value counts.
+    last value counts. Spark's parser refuses over 1,000 levels of nesting or digits in a number.
     """
     # Read as text, "27" and 27 look alike, so every string, names included, first gets a mark.
     # from_json also ignores whatever follows the first value. So the body is parsed as a list item

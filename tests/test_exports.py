@@ -25,6 +25,7 @@ JSON_REASONS = {
     f'{{"age":{{"a":1,"a":2}},{CORE},"age":3}}': None,
     f'{{{CORE},"post_id":-9223372036854775808,"corrupt":"x","AGE":"x"}}': None,
     '{"user\\u005fid":1,"time":"2024\\u002d02-29 23:59:59","os":""}': None,
+    f'{{{CORE},"_age":"x","os":{json.dumps(chr(34) * 20_000)}}}': None,
     None: "empty line",
     "": "empty line",
     " ": NOT_AN_OBJECT,
@@ -45,6 +46,7 @@ JSON_REASONS = {
     f'{{{CORE},"x":"a\tb"}}': NOT_AN_OBJECT,
     f'{{{CORE},"age":027}}': NOT_AN_OBJECT,
     f'{{{CORE},"age":27.0}}': "age does not fit its type",
+    f'{{{CORE},"age":1e0}}': "age does not fit its type",
     f'{{{CORE},"age":1e1}}': "age does not fit its type",
     f'{{{CORE},"age":"27"}}': "age does not fit its type",
     f'{{{CORE},"age":2147483648}}': "age does not fit its type",
