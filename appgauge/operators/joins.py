@@ -12,7 +12,7 @@ from appgauge.operators.frequency import frequent_values
 MAX_BROADCAST_ROWS = 100_000
 HOT_KEY_ROWS = 200_000
 
-_SALTS = 128
+_MIN_SALTS = 128
 _MAX_HOT_KEYS = 1_000
 
 
@@ -96,8 +96,9 @@ def _salted_join(
     spread_by: Column,
 ) -> DataFrame:
     """Spread the facts of hot keys over salts, and copy their lookup rows to every salt."""
-    salt = F.when(is_hot, F.pmod(spread_by, _SALTS)).otherwise(0)
-    copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
+    salts = max(_MIN_SALTS, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    salt = F.when(is_hot, F.pmod(spread_by, salts)).otherwise(0)
+    copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
         facts.withColumn("_salt", salt)
         .join(lookup.withColumn("_salt", copies), [*keys, "_salt"], how)

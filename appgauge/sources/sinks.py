@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from appgauge.files import existing_paths
 from appgauge.workspace import materialize
 
 BY_DAY = ("event_date",)
@@ -79,13 +80,6 @@ def partition_values(df: DataFrame, column: str = "event_date") -> list:
     return sorted(row[0] for row in df.select(column).distinct().collect())
 
 
-def existing_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """What matches a glob pattern, on whichever file system Spark would read it from."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return [match.getPath().toString() for match in file_system.globStatus(path) or []]
-
-
 def _partitioned(df: DataFrame, partition_by: Sequence[str], summary: bool) -> DataFrameWriter:
     if summary:
         # Opening files is all the work here, so it is shared out although the rows are few.

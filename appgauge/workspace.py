@@ -2,13 +2,18 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from appgauge.files import resolve
 from appgauge.session import is_single_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Where this process has put each of its intermediate tables. Nothing else is ever removed.
+_own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
@@ -43,8 +48,21 @@ def materialize_as_table(df: DataFrame) -> DataFrame:
 
     A checkpoint inherits its plan's size estimate, which compounds with every join of a loop. A
     table is measured afresh and lets readers prune columns, so it suits loops and large results.
+    It lasts until it is passed to ``release``, or else until the application ends.
     """
     spark = df.sparkSession
-    path = new_folder(spark, "table")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = new_folder(spark, "table")
+    df.write.parquet(folder)
+    file_system, path = resolve(spark, folder)
+    file_system.deleteOnExit(path)
+    table = spark.read.schema(df.schema).parquet(folder)
+    _own_tables[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove results of ``materialize_as_table`` whose last reader is done. Others are ignored."""
+    for table in tables:
+        if folder := _own_tables.pop(table, None):
+            file_system, path = resolve(table.sparkSession, folder)
+            file_system.delete(path, True)
