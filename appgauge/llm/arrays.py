@@ -61,6 +61,12 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return cuts(pc.binary_length(texts).to_numpy(), limit)
 
 
+def is_blank(texts: pa.Array) -> np.ndarray:
+    """Which texts are empty or all white space."""
+    blank = pc.or_(pc.utf8_is_space(texts), pc.equal(pc.binary_length(texts), 0))
+    return blank.to_numpy(zero_copy_only=False)
+
+
 def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The characters of all texts as numbers, and each text's length."""
     codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)

@@ -10,13 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appgauge.llm.byte_bpe import BpeVocabulary, decode_tokens, encode_documents
+from appgauge.llm.decontamination import flag_contaminated
 from appgauge.llm.exact_dedup import exact_duplicates, sha256
+from appgauge.llm.language_id import fit_language_identifier, identify_languages
+from appgauge.llm.line_dedup import remove_repeated_lines
+from appgauge.llm.quality import fit_quality_classifier, score_quality
 from appgauge.llm.simhash import simhash_groups
 from appgauge.llm.substring_dedup import remove_repeated_passages
 from appgauge.llm.token_counts import UnigramVocabulary, count_tokens
+from appgauge.llm.toxicity import ClassifierChain, fit_chain, score_toxicity
 
 BPE_FILE = "byte_bpe_multi_50k.tiktoken"
 PIECE_FILE = "piece_bpe_32k.model"
+REJECTED_CATEGORIES = ("toxic",)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -27,6 +33,27 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def moderation_chain(spark: SparkSession, data_dir: str) -> ClassifierChain:
+    """The chain over the two kinds of unwanted text that ``labels`` marks: junk, then toxic."""
+    labels = read_table(spark, data_dir, "labels").withColumn("junk", F.col("quality") == 0)
+    return fit_chain(read_table(spark, data_dir), labels, ["junk", "toxic"])
+
+
+def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark's passages as completion tasks: the first half asks for the second."""
+    words = F.regexp_extract_all("text", F.lit(r"\S+"), 0).alias("words")
+    half = F.ceil(F.array_size("words") / 2).cast("int")
+    return (
+        read_table(spark, data_dir, "benchmark")
+        .select("item_id", words)
+        .select(
+            "item_id",
+            F.concat_ws(" ", F.slice("words", 1, half)).alias("question"),
+            F.concat_ws(" ", F.slice("words", half + 1, half)).alias("answer"),
+        )
+    )
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated 20-word passages, and a digest of the rest."""
     cut = remove_repeated_passages(read_table(spark, data_dir))
@@ -59,3 +86,34 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the least id in its group of near duplicates."""
     groups = simhash_groups(read_table(spark, data_dir))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that repeat, or nearly repeat, an earlier line."""
+    return remove_repeated_lines(read_table(spark, data_dir))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's posterior quality. Its source is the host, and its language the path."""
+    docs = read_table(spark, data_dir)
+    classifier = fit_quality_classifier(docs, read_table(spark, data_dir, "labels"))
+    return score_quality(docs, classifier, host="source", path="lang")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A third of them is held out of the training."""
+    docs = read_table(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    predicted = identify_languages(docs, fit_language_identifier(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, which ones, and how fully."""
+    return flag_contaminated(read_table(spark, data_dir), benchmark_items(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is toxic, with its probability in each category of the chain."""
+    chain = moderation_chain(spark, data_dir)
+    return score_toxicity(read_table(spark, data_dir), chain, REJECTED_CATEGORIES)

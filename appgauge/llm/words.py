@@ -1,6 +1,7 @@
 """Two readings of "word", for many texts at once: as written, and normalised for matching."""
 
 import unicodedata
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,8 +15,6 @@ from appgauge.llm.arrays import code_points, mix, odd_keys, offsets_of, owners,
 LOWER, UPPER, DIGIT, IDEOGRAPH, SPACE, NEWLINE, STOP, SYMBOL = range(8)
 CHARACTER_KINDS = 8
 
-_STEM_CHARACTERS = 5
-
 
 def written_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All runs of characters other than ASCII white space, and how many each text has."""
@@ -38,7 +37,7 @@ class NormalWords:
     """Hashes of the lower-cased runs of letters and digits of some texts, in reading order."""
 
     hashes: np.ndarray
-    stems: np.ndarray
+    stems: list[np.ndarray]
     counts: np.ndarray
     character_kinds: np.ndarray
     text_lengths: np.ndarray
@@ -53,7 +52,7 @@ class NormalWords:
         return np.bincount(cells, minlength=size).reshape(-1, CHARACTER_KINDS)
 
 
-def normal_words(texts: list[str]) -> NormalWords:
+def normal_words(texts: list[str], stem_lengths: Sequence[int] = ()) -> NormalWords:
     """Words without regard to case, punctuation or spacing. A stem is a word's first letters."""
     # The sharp s is the one common letter whose capital is two letters.
     codes, text_lengths = code_points([text.replace("ß", "ss") + "\n" for text in texts])
@@ -72,7 +71,7 @@ def normal_words(texts: list[str]) -> NormalWords:
     first = offsets_of(lengths)[:-1]
     return NormalWords(
         hashes=mix(totals[first + lengths] - totals[first]),
-        stems=mix(totals[first + np.minimum(lengths, _STEM_CHARACTERS)] - totals[first], seed=1),
+        stems=[mix(totals[first + lengths.clip(max=n)] - totals[first], n) for n in stem_lengths],
         counts=np.diff(np.searchsorted(starts, offsets_of(text_lengths))),
         character_kinds=kinds,
         text_lengths=text_lengths,
