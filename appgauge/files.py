@@ -1,6 +1,6 @@
 """Paths on whichever file system Spark would read them from."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def existing_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -9,6 +9,12 @@ def existing_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in file_system.globStatus(path) or []]
 
 
+def listed_files(spark: SparkSession, location: str, *more: Column) -> DataFrame:
+    """The ``path`` and ``length`` of a table's data files, which are not opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(location)
+    return files.select("path", "length", *more)
+
+
 def resolve(spark: SparkSession, location: str) -> tuple:
     """Hadoop's ``FileSystem`` and ``Path`` for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

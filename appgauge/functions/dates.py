@@ -70,9 +70,14 @@ def clock_time(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def on_utc_clock(instant: Column | str) -> Column:
+    """A time with a zone as a zoneless one; a cast would use the session's zone."""
+    return F.timestamp_add("microsecond", F.unix_micros(instant), clock_time(datetime(1970, 1, 1)))
+
+
 def now_utc() -> Column:
     """The query's start on the clock that event times use."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.localtimestamp())
+    return on_utc_clock(F.current_timestamp())
 
 
 def format_day(day: Column | str) -> Column:

@@ -1,12 +1,19 @@
 """Refreshing the tables that dashboards and monitors read. Each replaces its own tables only."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
+from appgauge.functions.dates import day_of
 from appgauge.operators import audience, dashboards, quality, retention, root_cause, sketches
 from appgauge.parameters import Period
-from appgauge.sources.sinks import publish, read_stored, replace_partitions
+from appgauge.sources.sinks import (
+    partition_values,
+    publish,
+    read_stored,
+    replace_partitions,
+    restate_partitions,
+)
 from appgauge.sources.tables import Sources
 
 
@@ -15,10 +22,18 @@ def refresh_feed_overview(sources: Sources, output: str) -> DataFrame:
     return publish(dashboards.feed_overview(sources.feed()), output, "feed_overview")
 
 
-def refresh_feed_intraday(sources: Sources, output: str, minutes: int = 15) -> DataFrame:
-    """Rebuild the operational feed dashboard: each time slot beside a day and a week earlier."""
-    slots = dashboards.feed_intraday(sources.feed(), minutes)
-    return publish(dashboards.with_earlier_audience(slots), output, "feed_intraday")
+def refresh_feed_intraday(
+    sources: Sources, output: str, minutes: int = 15, period: Period | None = None
+) -> DataFrame:
+    """Rebuild the operational feed dashboard: each time slot beside a day and a week earlier.
+
+    With a ``period`` it shows just those days, and reads only them and the week before.
+    """
+    needed = period and Period(period.start - timedelta(7), period.end)
+    slots = dashboards.feed_intraday(_within(needed, sources.feed()), minutes)
+    compared = dashboards.with_earlier_audience(slots)
+    shown = compared.where(day_of("slot_start") >= period.start) if period else compared
+    return publish(shown, output, "feed_intraday")
 
 
 def refresh_service_overlap(sources: Sources, output: str) -> DataFrame:
@@ -43,9 +58,15 @@ def refresh_audience_review(
 
 
 def refresh_validation(sources: Sources, output: str, period: Period | None = None) -> DataFrame:
-    """Check both event tables day by day, by default for all days, and store the findings."""
-    events = (_within(period, table) for table in sources.events())
-    return publish(quality.validate_events(*events), output, "event_validation")
+    """Check both event tables day by day, by default for all days, and store the findings.
+
+    Returns the findings of the checked days. Those of other days stay in the stored table.
+    """
+    findings = quality.validate_events(*(_within(period, table) for table in sources.events()))
+    spark, path = sources.spark, f"{output}/event_validation"
+    days = period.days() if period else partition_values(read_stored(spark, path, findings.schema))
+    restate_partitions(findings, path, days)
+    return _within(period, read_stored(spark, path, findings.schema))
 
 
 def refresh_audience_sketches(
@@ -70,5 +91,8 @@ def _within(period: Period | None, df: DataFrame) -> DataFrame:
 
 
 def _store(daily: DataFrame, path: str, period: Period | None) -> DataFrame:
-    replace_partitions(_within(period, daily), path, summary=True)
+    if period:
+        restate_partitions(daily.where(period.covers()), path, period.days())
+    else:
+        replace_partitions(daily, path, summary=True)
     return read_stored(daily.sparkSession, path, daily.schema)

@@ -5,51 +5,81 @@ while other deliveries' rows of the same days stay.
 """
 
 import re
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from appgauge.functions.dates import day_of, now_utc
+from appgauge.concurrency import run_together
+from appgauge.functions.dates import clock_time, day_of, now_utc
 from appgauge.functions.numeric import total
+from appgauge.operators.activity import app_events, arrival_cuts
 from appgauge.operators.joins import join_null_safe, union_all
+from appgauge.operators.quality import daily_inventory
 from appgauge.sources import exports, schemas
-from appgauge.sources.sinks import (
-    append_rows,
-    partition_folders,
-    partition_values,
-    publish,
-    read_stored,
-    replace_partitions,
-)
+from appgauge.sources.arrivals import Arrivals, arrived_between
+from appgauge.sources.event_store import EventStore
+from appgauge.sources.schemas import TIME, struct_of
+from appgauge.sources.sinks import append_to_log, partition_values, read_stored, restate_partitions
 from appgauge.sources.tables import Sources
-from appgauge.workspace import materialize, materialize_as_table
+from appgauge.workspace import materialize, materialize_as_table, release
 
-STORED_FEED_SCHEMA = StructType([*schemas.FEED.schema, schemas.EVENT_DATE])
+_BATCH_LOG = struct_of(loaded_before=TIME)
 
 
 def store_feed_by_day(sources: Sources, target: str) -> None:
     """Copy the feed events into a table partitioned by day, which daily jobs can prune."""
-    replace_partitions(sources.feed(), target)
+    EventStore(sources.spark, target, sources.declared(schemas.FEED)).replace_days(sources.feed())
 
 
 def store_messages_by_day(sources: Sources, target: str) -> None:
     """Copy the messages into a table partitioned by day, which daily jobs can prune."""
-    replace_partitions(sources.messages(), target)
+    store = EventStore(sources.spark, target, sources.declared(schemas.MESSAGES))
+    store.replace_days(sources.messages())
+
+
+def load_event_store(
+    sources: Sources, target: str, batches: int = 3, loaded_before: datetime | None = None
+) -> DataFrame:
+    """Add new arrivals to both tables in ``target``, merge small files, and count every day.
+
+    Other jobs can use ``target`` as their data folder. The arrivals up to ``loaded_before`` form
+    one batch; by default, all there are form ``batches`` equal spans. Loading must have finished up
+    to a batch's end. Sources without arrival times are a single batch.
+    """
+    tables = [sources.declared(table) for table in (schemas.FEED, schemas.MESSAGES)]
+    stores = [EventStore(sources.spark, f"{target}/{t.name}.parquet", t) for t in tables]
+    if not sources.arrival_times:
+        cuts = [datetime.max]
+    elif loaded_before is None:
+        cuts = arrival_cuts(app_events(*sources.events()), batches)
+    else:
+        cuts = [loaded_before]
+
+    def load(store: EventStore) -> DataFrame:
+        _apply_batches(sources, store, cuts)
+        store.compact()
+        return materialize(daily_inventory(store.read(), store.table))
+
+    return union_all(*run_together(sources.spark, *(partial(load, store) for store in stores)))
 
 
 def load_feed_export(sources: Sources, target: str, quarantine: str, delivery: str) -> DataFrame:
     """Load feed events from JSON lines, and return every line's outcome."""
+    store = EventStore(sources.spark, target, schemas.FEED)
     lines = _screen(exports.parse_feed_export(sources.feed_export()), quarantine, delivery)
-    _store_delivery(lines, schemas.FEED_EVENT, target, delivery)
+    store.deliver(_arriving_now(_valid_events(lines, schemas.FEED_EVENT)), delivery)
     is_valid = F.col("reason").isNull().alias("is_valid")
     return lines.select("line_id", is_valid, *schemas.FEED_EVENT.names)
 
 
 def load_message_export(sources: Sources, target: str, quarantine: str, delivery: str) -> DataFrame:
     """Load messages from tab-separated lines, and return every line's outcome."""
+    store = EventStore(sources.spark, target, schemas.MESSAGES)
     lines = _screen(exports.parse_message_export(sources.message_export()), quarantine, delivery)
-    _store_delivery(lines, schemas.MESSAGE_EVENT, target, delivery)
+    store.deliver(_arriving_now(_valid_events(lines, schemas.MESSAGE_EVENT)), delivery)
     reason = F.col("reason")
     status = F.when(reason.isNull(), "valid").when(reason == exports.HEADER, "header")
     return lines.select(
@@ -63,26 +93,25 @@ def merge_feed_export(sources: Sources, target: str, quarantine: str, delivery:
     Only the export's own days are compared, and stored files are never rewritten. A merge that was
     interrupted can simply be run again: whatever it had added is no longer absent.
     """
-    spark, fields = sources.spark, ["event_date", *schemas.FEED_EVENT.names]
+    store = EventStore(sources.spark, target, schemas.FEED)
+    fields = ["event_date", *schemas.FEED_EVENT.names]
     lines = _screen(exports.parse_feed_export(sources.feed_export()), quarantine, delivery)
     offered = _valid_events(lines, schemas.FEED_EVENT)
-    stored = read_stored(spark, target, STORED_FEED_SCHEMA)
 
-    same_days = partition_folders(partition_values(offered))
-    present = read_stored(spark, target, STORED_FEED_SCHEMA, same_days).select(*fields).distinct()
+    present = store.read(partition_values(offered)).select(*fields).distinct()
     absent = materialize(join_null_safe(offered.distinct(), present, fields, "left_anti"))
     counts = materialize(
         union_all(
-            _rows_per_day(stored, "rows_before"),
+            _rows_per_day(store.read(), "rows_before"),
             _rows_per_day(absent, "rows_inserted"),
             _rows_per_day(offered, "valid_lines"),
         )
     )
-    append_rows(absent.withColumn("loaded_at", now_utc()).hint("rebalance", "event_date"), target)
+    store.append(_arriving_now(absent))
+    release(lines)
 
-    merged = read_stored(spark, target, STORED_FEED_SCHEMA)
     return materialize(
-        union_all(counts, _rows_per_day(merged, "rows_after"))
+        union_all(counts, _rows_per_day(store.read(), "rows_after"))
         .groupBy("event_date")
         .agg(
             total("rows_before").alias("rows_before"),
@@ -93,6 +122,24 @@ def merge_feed_export(sources: Sources, target: str, quarantine: str, delivery:
     )
 
 
+def _apply_batches(sources: Sources, store: EventStore, cuts: list[datetime]) -> None:
+    """Add the arrivals up to each cut that the store's log has not reached.
+
+    A batch is named after its start, so a restart replaces whatever an interrupted one had written.
+    """
+    log, table = f"{store.path}/_log/batches", store.table
+    arrivals = Arrivals(sources, f"{store.path}/_log/finished_files")
+    start = read_stored(store.spark, log, _BATCH_LOG).agg(F.max("loaded_before")).first()[0]
+    for cut in (cut for cut in cuts if start is None or cut > start):
+        unread = arrivals.unfinished(table)
+        batch = unread.where(arrived_between(start, cut)) if sources.arrival_times else unread
+        store.deliver(batch.drop("file"), f"arrivals since {start or 'the beginning'}")
+        append_to_log(store.spark, log, loaded_before=clock_time(cut))
+        if sources.arrival_times:
+            arrivals.finish_before(unread, cut)
+        start = cut
+
+
 def _screen(parsed: DataFrame, quarantine: str, delivery: str) -> DataFrame:
     """Parse the lines once and quarantine the invalid ones. Header lines are not flaws."""
     if not re.fullmatch(r"[A-Za-z0-9_.-]+", delivery):
@@ -100,7 +147,8 @@ def _screen(parsed: DataFrame, quarantine: str, delivery: str) -> DataFrame:
     invalid = F.col("reason") != exports.HEADER
     lines = materialize_as_table(parsed.withColumn("body", F.when(invalid, F.col("body"))))
     rejects = lines.where(invalid).select("line_id", "file_name", "body", "reason")
-    publish(rejects, quarantine, f"delivery={delivery}")
+    labelled = rejects.withColumn("delivery", F.lit(delivery))
+    restate_partitions(labelled, quarantine, [delivery], "delivery", summary=False)
     return lines
 
 
@@ -108,10 +156,8 @@ def _valid_events(lines: DataFrame, event: StructType) -> DataFrame:
     return lines.where(F.col("reason").isNull()).select(*event.names, day_of().alias("event_date"))
 
 
-def _store_delivery(lines: DataFrame, event: StructType, target: str, delivery: str) -> None:
-    arrival = {"loaded_at": now_utc(), "delivery": F.lit(delivery)}
-    events = _valid_events(lines, event).withColumns(arrival)
-    replace_partitions(events, target, ["event_date", "delivery"])
+def _arriving_now(events: DataFrame) -> DataFrame:
+    return events.withColumn("loaded_at", now_utc())
 
 
 def _rows_per_day(events: DataFrame, name: str) -> DataFrame:

@@ -17,6 +17,7 @@ from appgauge.operators.activity import app_events
 from appgauge.operators.product_metrics import METRICS_SCHEMA, changed_slices, product_metrics
 from appgauge.operators.quality import successful_runs
 from appgauge.parameters import Period, Semantics
+from appgauge.sources.arrivals import Arrivals
 from appgauge.sources.schemas import DATE, struct_of
 from appgauge.sources.sinks import (
     append_rows,
@@ -111,16 +112,21 @@ def merge_late_events(
     """Restate the days that got events after their morning load, and return the changed rows.
 
     A late event can move a user to another slice, so such a day is recomputed whole. It is only
-    rewritten if a row really differs. ``arrived_since`` skips what an earlier merge has handled.
+    rewritten if a row really differs. Late events are looked for in the files that no earlier merge
+    into ``target`` has dealt with; ``arrived_since`` leaves older arrivals for another time.
     """
-    events = sources.events()
-    late = app_events(*events).where(_missed_its_load())
-    if arrived_since is not None:
-        late = late.where(F.col("loaded_at") >= clock_time(arrived_since))
-    days = partition_values(late)
-    restated = materialize(_metrics(events, on_days(days), semantics))
+    arrivals, late = Arrivals(sources, f"{target}/_log/merged_files"), _missed_its_load()
+    wanted = F.col("loaded_at") >= clock_time(arrived_since or datetime.min)
+    found = materialize(
+        app_events(*arrivals.events())
+        .groupBy("file", F.when(late & wanted, F.col("event_date")).alias("event_date"))
+        .agg(F.count_if(late & ~wanted).alias("left"))
+    )
+    days = partition_values(found.dropna(subset="event_date"))
+    restated = materialize(_metrics(sources.events(), on_days(days), semantics))
     changes = materialize(changed_slices(read_metrics(sources.spark, target, days), restated))
     write_metrics(restated.where(on_days(partition_values(changes))), target)
+    arrivals.finish(found.groupBy("file").agg(F.sum("left").alias("left")).where("left = 0"))
     return changes
 
 

@@ -1,22 +1,26 @@
 """Keeping the lifetime user profiles current, one batch of arrivals at a time.
 
-A store has two copies of the table and a log of applied batches. A batch reads the current copy,
-overwrites the other one, and only then enters the log, which makes that copy current. A stop at any
-point thus leaves the last logged state whole, and no event is ever counted twice.
+A batch stores the profiles of just its own events, which merge with the earlier ones on reading.
+Every few batches, it stores them merged instead. Either goes into a folder that the current table
+does not use, and only then enters the log, which makes it current. A stop at any point thus leaves
+the last logged state whole, and no event is ever counted twice.
 """
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appgauge.functions.dates import clock_time
-from appgauge.operators.activity import app_events
+from appgauge.operators.activity import app_events, arrival_cuts
 from appgauge.operators.profiles import merge_profile_states, profile_state, user_profiles
+from appgauge.sources.arrivals import Arrivals, arrived_between
 from appgauge.sources.schemas import INT, TIME, struct_of
-from appgauge.sources.sinks import append_to_log, publish, read_stored
+from appgauge.sources.sinks import append_to_log, publish, read_published, read_stored
 from appgauge.sources.tables import Sources
 
+BATCHES_PER_SNAPSHOT = 8
+
 _LOG_SCHEMA = struct_of(batch=INT, loaded_before=TIME)
 
 
@@ -32,40 +36,35 @@ def upsert_profiles(sources: Sources, store: str, loaded_before: datetime) -> Da
     already reached changes nothing.
     """
     spark = sources.spark
-    last = _last_batch(spark, store)
-    arrived = F.col("loaded_at") < clock_time(loaded_before)
-    if last is not None:
-        arrived &= F.col("loaded_at") >= clock_time(last.loaded_before)
-    state = profile_state(sources.feed().where(arrived), sources.messages().where(arrived))
-
-    if last is not None:
-        current = spark.read.schema(state.schema).parquet(f"{store}/{_copy_name(last.batch)}")
-        if loaded_before <= last.loaded_before:
-            return user_profiles(current)
-        state = merge_profile_states(current, state)
-
-    batch = 0 if last is None else last.batch + 1
-    stored = publish(state, store, _copy_name(batch))
+    last = applied_batches(spark, store).orderBy(F.desc("batch")).first()
+    if last is not None and loaded_before <= last.loaded_before:
+        return user_profiles(merge_profile_states(*_parts(spark, store, last.batch)))
+
+    batch, start = (0, None) if last is None else (last.batch + 1, last.loaded_before)
+    arrivals = Arrivals(sources, f"{store}/finished_files")
+    unread = arrivals.events()
+    state = profile_state(*(rows.where(arrived_between(start, loaded_before)) for rows in unread))
+    if batch and batch % BATCHES_PER_SNAPSHOT == 0:
+        state = merge_profile_states(*_parts(spark, store, batch - 1), state)
+
+    publish(state, store, _part_name(batch))
     log = f"{store}/applied_batches"
     append_to_log(spark, log, batch=F.lit(batch), loaded_before=clock_time(loaded_before))
-    return user_profiles(stored)
+    arrivals.finish_before(app_events(*unread), loaded_before)
+    return user_profiles(merge_profile_states(*_parts(spark, store, batch)))
 
 
 def build_profiles(sources: Sources, store: str, batches: int = 3) -> DataFrame:
     """Apply the whole history in equal spans of arrival time; a restart skips the finished ones."""
-    events = app_events(*sources.events())
-    first, last = events.agg(F.min("loaded_at"), F.max("loaded_at")).first()
-    if first is None:
-        return upsert_profiles(sources, store, datetime.min)
-    span = last - first + timedelta(microseconds=1)
-    for batch in range(1, batches):
-        upsert_profiles(sources, store, first + span * batch // batches)
-    return upsert_profiles(sources, store, first + span)
+    cuts = arrival_cuts(app_events(*sources.events()), batches) or [datetime.min]
+    return [upsert_profiles(sources, store, cut) for cut in cuts][-1]
 
 
-def _last_batch(spark: SparkSession, store: str) -> Row | None:
-    return applied_batches(spark, store).orderBy(F.desc("batch")).first()
+def _parts(spark: SparkSession, store: str, batch: int) -> list[DataFrame]:
+    """The last snapshot up to ``batch``, and the batches since."""
+    numbers = range(batch - batch % BATCHES_PER_SNAPSHOT, batch + 1)
+    return [read_published(spark, store, _part_name(number)) for number in numbers]
 
 
-def _copy_name(batch: int) -> str:
-    return "profiles_odd" if batch % 2 else "profiles_even"
+def _part_name(batch: int) -> str:
+    return f"profiles_{batch % (BATCHES_PER_SNAPSHOT + 1)}"

@@ -5,6 +5,7 @@ shuffle. An account that holds a third of the events therefore costs one row per
 """
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,6 +63,15 @@ def distinct_users() -> Column:
     return total("users", F.col("changed_user").isNull()) + F.count_distinct("changed_user")
 
 
+def arrival_cuts(events: DataFrame, batches: int) -> list[datetime]:
+    """The exclusive ends of equal spans of ``loaded_at`` that hold all the events, if any."""
+    first, last = events.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    if first is None:
+        return []
+    span = last - first + timedelta(microseconds=1)
+    return [first + span * batch // batches for batch in range(1, batches + 1)]
+
+
 def calendar(df: DataFrame, day: str = "event_date", step: int = 1, skip: int = 0) -> DataFrame:
     """Every ``step``-th day from ``skip`` days after the first day of ``df`` to its last."""
     bounds = df.agg(F.date_add(F.min(day), skip).alias("first"), F.max(day).alias("last"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from appgauge.functions.actions import action_counts, touch
 from appgauge.functions.numeric import sums
 from appgauge.operators.activity import USER_DAY, app_events
+from appgauge.operators.joins import union_all
 
 _COUNTS = ("likes", "views", "messages_sent")
 
@@ -32,10 +33,10 @@ def profile_state(feed: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def merge_profile_states(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The state that the events behind both inputs would have given together."""
+def merge_profile_states(*states: DataFrame) -> DataFrame:
+    """The state that the events behind all inputs would have given together."""
     return (
-        stored.unionByName(arrived)
+        union_all(*states)
         .groupBy("user_id")
         .agg(
             F.min("first_seen").alias("first_seen"),

@@ -31,6 +31,9 @@ class Period:
         """The last ``days`` finished days, as seen on ``day``."""
         return cls.ending(day - timedelta(1), days)
 
+    def days(self) -> list[date]:
+        return [self.start + timedelta(n) for n in range((self.end - self.start).days + 1)]
+
     def covers(self, day: str = "event_date") -> Column:
         """A filter on the day column, which prunes partitions of a table stored by day."""
         return F.col(day).between(self.start, self.end)

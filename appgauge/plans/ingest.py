@@ -56,6 +56,11 @@ def feed_export_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.merge_feed_export(sources, target, quarantine, _DELIVERY)
 
 
+def event_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both event logs batch by batch into compact tables by day, and count each day."""
+    return ingest.load_event_store(Sources(spark, data_dir), new_folder(spark, "events"))
+
+
 def event_table_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each day's flaws in both event tables."""
     return refresh_validation(Sources(spark, data_dir), new_folder(spark, "validation"))

@@ -135,3 +135,12 @@ FROM (SELECT *, {IS_SENDER} AS is_sender FROM {FEED} WHERE action = 'like') GROU
 MESSAGES_BY_PLATFORM = f"""
 SELECT event_date, os, count(*) AS messages, count(DISTINCT user_id) AS senders
 FROM {MESSAGES} WHERE {PAST_WEEK} GROUP BY ALL"""
+
+DAILY_INVENTORY = " UNION ALL ".join(
+    f"""
+SELECT '{table}' AS table_name, time::DATE AS event_date, count(*) AS row_count,
+  count(DISTINCT event) AS distinct_rows, count(DISTINCT user_id) AS users,
+  min(time) AS first_time, max(time) AS last_time
+FROM {table} event GROUP BY ALL"""
+    for table in ("feed_actions", "message_actions")
+)

@@ -5,8 +5,11 @@ Both readers return ``line_id``, ``file_name``, ``body``, ``reason`` and the eve
 Spark's own JSON and CSV sources coerce or skip what does not fit, which would hide a broken export.
 """
 
+import json
+import re
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
@@ -22,6 +25,9 @@ _TIME_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2
 _NULL_FIELD = "\\N"
 
 _JSON_STRING_PATTERN = r'"((?:[^"\\]++|\\.)*+"?)'
+_JSON_TOKEN_PATTERN = rf'{_JSON_STRING_PATTERN}|[][{{}}]|[^][{{}}"]+'
+# The most levels of nesting, or digits in a number, that Spark's JSON parser accepts.
+_PARSER_LIMIT = 1_000
 _STRING_MARK = "_"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -35,20 +41,17 @@ def parse_feed_export(lines: DataFrame) -> DataFrame:
 
     A line must be exactly one JSON object, and each known field must have the right JSON type:
     ``"27"`` and ``27.0`` are not integers. Unknown fields are ignored, and of a repeated name the
-    last value counts. Spark's parser refuses over 1,000 levels of nesting or digits in a number.
+    last value counts. A long line that Spark's parser refuses is tried again without its bulk.
     """
-    # Read as text, "27" and 27 look alike, so every string, names included, first gets a mark.
-    # from_json also ignores whatever follows the first value. So the body is parsed as a list item
-    # that must be followed directly by an end marker, whose unmarked name it cannot spell itself.
-    marked = F.regexp_replace("body", _JSON_STRING_PATTERN, f'"{_STRING_MARK}$1')
-    envelope = F.concat(F.lit('{"items":['), marked, F.lit(',{"last":true}]}'))
-    fields = ", ".join(f"{_STRING_MARK}{name} string" for name in FEED_EVENT.names)
-    layout = f"items array<struct<{fields}, last boolean>>, corrupt string"
-    parsed = lines.withColumn("json", F.from_json(envelope, layout, _STRICT_JSON))
-
+    is_long = F.coalesce(F.length("body") > _PARSER_LIMIT, F.lit(False))
     event, marker = F.get("json.items", 0), F.get("json.items", 1)
     well_formed = F.col("json.corrupt").isNull() & event.isNotNull() & marker["last"]
 
+    refused = F.when(well_formed, None).otherwise(F.col("body"))
+    second_try = F.when(well_formed, F.col("json")).otherwise(_parsed(_without_bulk(refused)))
+    parsed = lines.withColumn("json", _parsed(F.col("body")))
+    parsed = parsed.where(~is_long).union(parsed.where(is_long).withColumn("json", second_try))
+
     given, texts = {}, {}
     for field in FEED_EVENT:
         value = event[_STRING_MARK + field.name]
@@ -77,6 +80,44 @@ def parse_message_export(lines: DataFrame) -> DataFrame:
     return _typed_events(parsed, MESSAGE_EVENT, shape_flaw, given, texts)
 
 
+def _parsed(body: Column) -> Column:
+    # Read as text, "27" and 27 look alike, so every string, names included, first gets a mark.
+    # from_json also ignores whatever follows the first value. So the body is parsed as a list item
+    # that must be followed directly by an end marker, whose unmarked name it cannot spell itself.
+    marked = F.regexp_replace(body, _JSON_STRING_PATTERN, f'"{_STRING_MARK}$1')
+    envelope = F.concat(F.lit('{"items":['), marked, F.lit(',{"last":true}]}'))
+    fields = ", ".join(f"{_STRING_MARK}{name} string" for name in FEED_EVENT.names)
+    layout = f"items array<struct<{fields}, last boolean>>, corrupt string"
+    return F.from_json(envelope, layout, _STRICT_JSON)
+
+
+def _without_bulk(body: Column) -> Column:
+    """The line with nested values emptied and long numbers cut; null if a nested value is broken.
+
+    Neither fits a known field before or after, so the line is judged as it would be in full.
+    """
+
+    def shorten(line: str) -> str | None:
+        levels: list[list[str]] = [[]]
+        for token in (match[0] for match in re.finditer(_JSON_TOKEN_PATTERN, line)):
+            if token in "[{":
+                levels.append([])
+            is_string = token.startswith('"')
+            levels[-1].append(token if is_string else re.sub("([0-9]{30})[0-9]+", r"\1", token))
+            if token in "]}" and len(levels) > 2:
+                try:
+                    json.loads("".join(levels.pop()), parse_constant=int)
+                except ValueError:
+                    return None
+                levels[-1].append("[]")
+        return "".join(token for level in levels for token in level)
+
+    def shorten_all(lines: pa.Array) -> pa.Array:
+        return pa.array([line and shorten(line) for line in lines.to_pylist()], pa.string())
+
+    return F.arrow_udf(shorten_all, TEXT)(body)
+
+
 def _from_text(text: Column, kind: DataType) -> Column:
     """The value that ``text`` spells, or null if it does not fit the type."""
     if kind == TEXT:

@@ -79,6 +79,7 @@ _EXPORT_LINE = struct_of(line_id=BIGINT, file_name=TEXT, body=TEXT)
 
 FEED = Table("feed_actions", StructType([*FEED_EVENT, LOADED_AT]))
 MESSAGES = Table("message_actions", StructType([*MESSAGE_EVENT, LOADED_AT]))
+RETEST = Table("retest_actions", FEED_EVENT)
 FEED_EXPORT = Table("feed_export", _EXPORT_LINE)
 MESSAGE_EXPORT = Table("message_export", _EXPORT_LINE)
 EXPERIMENTS = Table(

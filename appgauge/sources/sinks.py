@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from appgauge.files import existing_paths
-from appgauge.workspace import materialize
 
 BY_DAY = ("event_date",)
 
@@ -25,13 +24,19 @@ def replace_partitions(
 
 
 def restate_partitions(
-    df: DataFrame, path: str, values: Sequence, column: str = "event_date"
+    df: DataFrame, path: str, values: Sequence, column: str = "event_date", summary: bool = True
 ) -> None:
-    """Make the listed partitions of a summary table hold just the rows of ``df``, if any."""
-    rows = materialize(df)
-    replace_partitions(rows, path, [column], summary=True)
-    for emptied in set(values).difference(partition_values(rows, column)):
-        publish(rows.drop(column).limit(0), path, f"{column}={emptied}")
+    """Make the listed partitions hold just the rows of ``df``, if any.
+
+    Spark writes the new files beside the table and swaps them in once all are complete, so a failed
+    job leaves the partitions as they were.
+    """
+    spark, pattern = df.sparkSession, f"{path}/{partition_folders(values, column)}/*.parquet"
+    before = set(existing_paths(spark, pattern))
+    replace_partitions(df, path, [column], summary)
+    written = {file.split("/")[-2] for file in existing_paths(spark, pattern) if file not in before}
+    for emptied in {f"{column}={value}" for value in values} - written:
+        df.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{emptied}")
 
 
 def append_rows(
@@ -50,11 +55,17 @@ def append_to_log(spark: SparkSession, path: str, **values: Column) -> None:
 def publish(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write or refresh the table ``name`` in ``folder``, and return it as stored.
 
-    The folder's other contents are left alone.
+    The table is a single partition, ``edition=current``, so that a failed refresh keeps the last
+    good one. The folder's other contents are left alone.
     """
-    path = f"{folder}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    path, edition = f"{folder}/{name}", df.withColumn("edition", F.lit("current"))
+    restate_partitions(edition, path, ["current"], "edition", summary=False)
+    return df.sparkSession.read.schema(df.schema).parquet(f"{path}/edition=current")
+
+
+def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table that ``publish`` has written."""
+    return spark.read.parquet(f"{folder}/{name}/edition=current")
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType, folders: str = "") -> DataFrame:

@@ -7,39 +7,76 @@ days. If a table is partitioned by that column, a daily job therefore opens one
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
-from appgauge.functions.dates import day_of
+from appgauge.files import resolve
+from appgauge.functions.dates import day_of, on_utc_clock
 from appgauge.sources import schemas
-from appgauge.sources.schemas import EVENT_DATE, Table
+from appgauge.sources.schemas import EVENT_DATE, LOADED_AT, Table
+
+# Spark reads a column that a file lacks as null, unless the column has a default. These defaults
+# are values that no real row holds, so they tell a missing column from an empty one.
+_ABSENT = {
+    schemas.BIGINT: "-9223372036854770123L",
+    schemas.INT: "-2147480123",
+    schemas.TEXT: "'(this file lacks the column)'",
+    schemas.DATE: "DATE'9999-01-23'",
+    schemas.TIME: "TIMESTAMP_NTZ'9999-01-23 01:23:45.678901'",
+}
 
 
 def _stores_day(schema: StructType) -> bool:
     return EVENT_DATE.name in schema.names and schema[EVENT_DATE.name].dataType == schemas.DATE
 
 
-def conform(df: DataFrame, table: Table) -> DataFrame:
-    """Hold a batch or streaming frame from any source, such as JDBC, to a declared table."""
+def conform(df: DataFrame, table: Table, *more: Column) -> DataFrame:
+    """Hold a batch or streaming frame from any source, such as JDBC, to a declared table.
+
+    Times with a zone are put on the UTC clock, whatever the session's zone is.
+    """
     table.check(df.schema)
-    columns = [F.col(column.name).cast(column.dataType) for column in table.schema]
-    if table.holds_events:
-        day = F.col(EVENT_DATE.name) if _stores_day(df.schema) else day_of("time")
-        columns.append(day.alias(EVENT_DATE.name))
-    return df.select(*columns)
+    zoned = [name for name in table.schema.names if df.schema[name].dataType == TimestampType()]
+    if zoned:
+        df = df.withColumns({name: on_utc_clock(name) for name in zoned})
+    day = F.col(EVENT_DATE.name) if _stores_day(df.schema) else day_of("time")
+    days = [day.alias(EVENT_DATE.name)] if table.holds_events else []
+    return df.select(*table.schema.names, *days, *more)
 
 
 def checked_schema(spark: SparkSession, path: str, table: Table) -> StructType:
-    """The declared schema to read ``path`` with, after checking it against the stored one."""
+    """The declared schema to read ``path`` with, after checking it against one of its files."""
     stored = spark.read.parquet(path).schema
     table.check(stored)
-    return StructType([*table.schema, EVENT_DATE]) if _stores_day(stored) else table.schema
+    columns = [
+        StructField(name, kind, metadata={"EXISTS_DEFAULT": _ABSENT[kind]})
+        for name, kind in ((column.name, column.dataType) for column in table.schema)
+    ]
+    return StructType([*columns, EVENT_DATE] if _stores_day(stored) else columns)
+
+
+def conform_files(files: DataFrame, table: Table, *more: Column) -> DataFrame:
+    """``conform`` for several files read with ``checked_schema``, any of which may lack a column.
+
+    The scan itself fails on such a file, so only the days and columns that a job uses are read.
+    """
+
+    def present(column: StructField) -> Column:
+        problem = F.lit(f"{table.name}: {column.name} is missing from one of the files")
+        absent = F.col(column.name) == F.expr(_ABSENT[column.dataType])
+        return F.when(absent, F.raise_error(problem)).otherwise(F.col(column.name))
+
+    guarded = files.withColumns({column.name: present(column) for column in table.schema})
+    return conform(guarded, table, *more)
 
 
 def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read a declared table. Times stored with a zone are read on the UTC clock."""
-    return conform(spark.read.schema(checked_schema(spark, path, table)).parquet(path), table)
+    schema, (file_system, location) = checked_schema(spark, path, table), resolve(spark, path)
+    if file_system.isFile(location):
+        return conform(spark.read.schema(table.schema).parquet(path), table)
+    return conform_files(spark.read.schema(schema).parquet(path), table)
 
 
 @dataclass(frozen=True)
@@ -47,13 +84,15 @@ class Sources:
     """Where a job finds its input tables.
 
     A table is looked up by its name in ``paths``, then as ``<folder>/<name>.parquet``, and
-    otherwise as ``<database>.<name>`` in the session's catalog.
+    otherwise as ``<database>.<name>`` in the session's catalog. With ``arrival_times=False`` the
+    event tables need no ``loaded_at``, which is enough for every job but those about arrivals.
     """
 
     spark: SparkSession
     folder: str | None = None
     database: str | None = None
     paths: Mapping[str, str] = field(default_factory=dict)
+    arrival_times: bool = True
 
     def path(self, table: Table) -> str:
         if table.name in self.paths:
@@ -62,8 +101,17 @@ class Sources:
             raise ValueError(f"no location is given for {table.name}")
         return f"{self.folder}/{table.name}.parquet"
 
+    def in_catalog(self, table: Table) -> bool:
+        return bool(self.database) and self.folder is None and table.name not in self.paths
+
+    def declared(self, table: Table) -> Table:
+        """The table with the columns that these sources have to supply."""
+        columns = [column for column in table.schema if self.arrival_times or column != LOADED_AT]
+        return Table(table.name, StructType(columns))
+
     def read(self, table: Table) -> DataFrame:
-        if self.database and self.folder is None and table.name not in self.paths:
+        table = self.declared(table)
+        if self.in_catalog(table):
             return conform(self.spark.table(f"{self.database}.{table.name}"), table)
         return read_parquet(self.spark, self.path(table), table)
 
@@ -77,6 +125,9 @@ class Sources:
         """The feed and the messages, in the order in which operators take them."""
         return self.feed(), self.messages()
 
+    def retest(self) -> DataFrame:
+        return self.read(schemas.RETEST)
+
     def feed_export(self) -> DataFrame:
         return self.read(schemas.FEED_EXPORT)
 

@@ -5,6 +5,7 @@ import pytest
 from appgauge import Period
 from appgauge.jobs import dashboards as jobs
 from appgauge.operators import dashboards, quality, sessions
+from appgauge.plans import recipes
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import feed_row, message_row
 
@@ -70,3 +71,23 @@ def test_validation_counts_each_kind_of_flaw(sources_of):
     assert_same_rows(
         rows_of(findings), [("feed_actions", 3, 1, 2, 2, 0), ("message_actions", 2, 0, 1, 1, 1)]
     )
+
+
+def test_validating_one_day_keeps_the_findings_of_the_others(spark, four_users, tmp_path):
+    everything = rows_of(jobs.refresh_validation(four_users, str(tmp_path)))
+    one_day = jobs.refresh_validation(four_users, str(tmp_path), Period.ending(date(2024, 1, 2)))
+    assert one_day.count() == 2 < len(everything)
+    stored = spark.read.parquet(f"{tmp_path}/event_validation").select(one_day.columns)
+    assert_same_rows(rows_of(stored), everything)
+
+
+def test_the_operational_dashboard_of_a_period_still_looks_a_week_back(sources_of, tmp_path):
+    sources = sources_of(feed=[feed_row(1, f"2024-01-{day:02} 10:00") for day in (1, 7, 8, 9)])
+    period = Period.ending(date(2024, 1, 8))
+    (slot,) = jobs.refresh_feed_intraday(sources, str(tmp_path), period=period).collect()
+    assert (slot.slot_start.day, slot.users_day_before, slot.users_week_before) == (8, 1, 1)
+
+
+def test_events_without_a_post_are_no_post(spark, sources_of):
+    sources = sources_of(feed=[feed_row(1, "2024-01-01", post_id=post) for post in (7, None)])
+    assert rows_of(recipes.post_ctr(spark, sources.folder)) == [(7, 0, 1, 0.0)]

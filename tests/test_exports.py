@@ -26,6 +26,13 @@ JSON_REASONS = {
     f'{{{CORE},"post_id":-9223372036854775808,"corrupt":"x","AGE":"x"}}': None,
     '{"user\\u005fid":1,"time":"2024\\u002d02-29 23:59:59","os":""}': None,
     f'{{{CORE},"_age":"x","os":{json.dumps(chr(34) * 20_000)}}}': None,
+    f'{{{CORE},"x":-{"7" * 1100}.5e3}}': None,
+    f'{{"x":{'[{"a":' * 3000}1{"}]" * 3000},{CORE}}}': None,
+    f'{{{CORE},"x":0{"7" * 1100}}}': NOT_AN_OBJECT,
+    f'{{{CORE},"x":{"[" * 1100}1,{"]" * 1100}}}': NOT_AN_OBJECT,
+    f'{{{CORE},"x":{"[" * 1100}{"]" * 1099}}}': NOT_AN_OBJECT,
+    f'{{{CORE},"age":{"7" * 1100}}}': "age does not fit its type",
+    f'{{{CORE},"os":{"[" * 1100}{"]" * 1100}}}': "os does not fit its type",
     None: "empty line",
     "": "empty line",
     " ": NOT_AN_OBJECT,

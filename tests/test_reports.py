@@ -4,6 +4,7 @@ import pytest
 
 from appgauge import Semantics
 from appgauge.jobs.reports import publish_app_report, publish_feed_report
+from appgauge.sources.sinks import read_published
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.example import DAY, DAY_BEFORE, RUN_DATE
 
@@ -22,7 +23,7 @@ def test_feed_report_is_written_once_with_its_series(spark, four_users, tmp_path
     assert [path.read_text() for path in folder.glob("text/*.txt")] == [message + "\n"]
     series = {"dau": (2, 3), "likes": (1, 1), "views": (2, 4), "ctr": (0.5, 0.25)}
     assert_same_rows(
-        rows_of(spark.read.parquet(f"{folder}/series")),
+        rows_of(read_published(spark, folder, "series")),
         [
             (day, metric, float(value))
             for metric, values in series.items()

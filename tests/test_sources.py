@@ -4,7 +4,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from appgauge import Period, Sources, workspace
+from appgauge import Period, Sources, cli, workspace
+from appgauge.files import existing_paths
 from appgauge.jobs.ingest import store_feed_by_day
 from appgauge.plans.ingest import ACTION_BY_MESSENGER_USE
 from appgauge.session import session_settings
@@ -17,7 +18,7 @@ from appgauge.sources.sinks import (
     restate_partitions,
 )
 from appgauge.sources.sql import run_sql
-from appgauge.sources.tables import read_parquet
+from appgauge.sources.tables import conform, read_parquet
 from tests.support.compare import rows_of
 from tests.support.spark import plan_of
 from tests.support.tables import feed_row, message_row
@@ -119,3 +120,46 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_failed_refresh_keeps_the_last_good_table(spark, tmp_path):
+    publish(spark.range(5), str(tmp_path), "numbers")
+    with pytest.raises(Exception, match="made-up failure"):
+        failing = spark.range(3).where("assert_true(id < 2, 'made-up failure') IS NULL")
+        publish(failing, str(tmp_path), "numbers")
+    assert spark.read.parquet(f"{tmp_path}/numbers").count() == 5
+    assert publish(spark.range(0), str(tmp_path), "numbers").isEmpty()
+
+
+@pytest.mark.parametrize("column", ["action", "time", "age", "post_id"])
+def test_one_file_without_a_column_fails_the_jobs_that_read_it(spark, sources, tmp_path, column):
+    store_feed_by_day(sources, path := f"{tmp_path}/feed")
+    second_day = sources.feed().where(Period.ending(SECOND).covers()).drop(column, "event_date")
+    second_day.write.mode("append").parquet(f"{path}/event_date={SECOND}")
+    feed = read_parquet(spark, path, schemas.FEED)
+    assert len(feed.where(Period.ending(FIRST).covers()).collect()) == 1
+    with pytest.raises(Exception, match=f"{column} is missing from one of the files"):
+        feed.where(F.col(column).isNotNull()).count()
+
+
+@pytest.mark.parametrize("zone", ["America/Los_Angeles", "Asia/Tokyo"])
+def test_zoned_times_fall_on_their_utc_day_in_any_session(spark, sources, zone):
+    zoned = sources.feed().drop("event_date").withColumn("time", F.col("time").cast("timestamp"))
+    with session_settings(spark, {"spark.sql.session.timeZone": zone}):
+        assert rows_of(conform(zoned, schemas.FEED)) == rows_of(sources.feed())
+
+
+def test_events_without_arrival_times_are_accepted_on_request(spark, sources, tmp_path, capsys):
+    sources.feed().drop("loaded_at").write.parquet(f"{tmp_path}/feed_actions.parquet")
+    command = f"feed-report --data {tmp_path} --output {tmp_path}/out --report-date 2024-01-02"
+    with pytest.raises(schemas.SchemaError, match="loaded_at is missing"):
+        cli.main(command.split())
+    cli.main([*command.split(), "--without-arrival-times"])
+    assert "News feed report" in capsys.readouterr().out
+
+
+def test_only_the_librarys_own_tables_are_ever_released(spark, sources):
+    table, feed = workspace.materialize_as_table(spark.range(3)), sources.feed()
+    files = table.inputFiles()
+    workspace.release(table, table, feed)
+    assert not existing_paths(spark, files[0]) and feed.count() == 2
