@@ -44,7 +44,7 @@ def run_stream(
     """Keep a table current from arriving files: at an interval, or else once over what is there."""
     start, tables = _JOBS[Stream(name)]
     inputs = [
-        read_stream(sources.spark, sources.path(table), table, files_per_batch)
+        read_stream(sources.spark, sources.path(table), sources.declared(table), files_per_batch)
         if table.holds_events
         else sources.read(table)
         for table in tables

@@ -6,7 +6,7 @@ go to the greatest value of each attribute in the user's rows of that service an
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from appgauge.functions.actions import action_counts
@@ -52,12 +52,14 @@ def user_activity_daily(feed_daily: DataFrame, messages_daily: DataFrame) -> Dat
     )
 
 
-def metric_slices(activity: DataFrame, dimensions: Sequence[str] = ATTRIBUTES) -> DataFrame:
+def metric_slices(
+    activity: DataFrame, dimensions: Sequence[str] = ATTRIBUTES, measures: Sequence[str] = MEASURES
+) -> DataFrame:
     """Sum the measures per day and value of each dimension, all in one aggregate."""
     return (
-        activity.select("event_date", each_segment(dimensions), *MEASURES)
+        activity.select("event_date", each_segment(dimensions), *measures)
         .groupBy(*SLICE_KEY)
-        .agg(*(total(measure).alias(measure) for measure in MEASURES))
+        .agg(*(total(measure).alias(measure) for measure in measures))
     )
 
 
@@ -65,21 +67,11 @@ def product_metrics(
     feed: DataFrame, messages: DataFrame, semantics: Semantics = Semantics.LEGACY
 ) -> DataFrame:
     """The metrics table for every day in the events. A day depends on its own events only."""
-    return _metrics(_feed_tallies(feed), _message_tallies(messages), semantics)
-
-
-def app_tallies(events: DataFrame) -> DataFrame:
-    """All that the metrics need of ``app_events``. Several batches' tallies can be stacked."""
-    return events.groupBy(*USER_DAY, "in_feed", "receiver_id", "os").agg(
-        *action_counts(), F.count("*").alias("messages"), *maxima("gender", "age")
-    )
-
-
-def metrics_from_tallies(tallies: DataFrame, semantics: Semantics = Semantics.LEGACY) -> DataFrame:
-    """The metrics table of the events behind some ``app_tallies``."""
-    in_feed = F.col("in_feed")
-    messages = _message_tallies(tallies.where(~in_feed), F.sum("messages"))
-    return _metrics(tallies.where(in_feed), messages, semantics)
+    records = user_feed_daily(feed), _message_records(_message_tallies(messages), semantics)
+    if Semantics(semantics) is Semantics.CORRECTED:
+        return metric_slices(_with_receiver_attributes(*records))
+    # Slices are plain sums, so the two services' records need not be matched up first.
+    return metric_slices(union_all(*records))
 
 
 def changed_slices(stored: DataFrame, restated: DataFrame) -> DataFrame:
@@ -98,25 +90,19 @@ def changed_slices(stored: DataFrame, restated: DataFrame) -> DataFrame:
     )
 
 
-def _metrics(
-    feed_tallies: DataFrame, message_tallies: DataFrame, semantics: Semantics
-) -> DataFrame:
-    records = _feed_records(feed_tallies), _message_records(message_tallies, semantics)
-    if Semantics(semantics) is Semantics.CORRECTED:
-        return metric_slices(_with_receiver_attributes(*records))
-    # Slices are plain sums, so the two services' records need not be matched up first.
-    return metric_slices(union_all(*records))
-
-
 def _feed_tallies(feed: DataFrame) -> DataFrame:
     """Grouping by ``os`` keeps this pass a hash aggregate; its ``max`` would sort every event."""
     return feed.groupBy(*USER_DAY, "os").agg(*action_counts(), *maxima("gender", "age"))
 
 
-def _message_tallies(messages: DataFrame, count: Column | None = None) -> DataFrame:
-    """One row per day, sender and receiver. By default each input row counts as one message."""
-    return messages.groupBy("user_id", "receiver_id", "event_date").agg(
-        (F.count("*") if count is None else count).alias("messages"), *maxima(*ATTRIBUTES)
+def _message_tallies(messages: DataFrame) -> DataFrame:
+    """One row per day, sender and receiver. As for the feed, the scan only groups by ``os``."""
+    pair = ("user_id", "receiver_id", "event_date")
+    return (
+        messages.groupBy(*pair, "os")
+        .agg(F.count("*").alias("messages"), *maxima("gender", "age"))
+        .groupBy(*pair)
+        .agg(*sums("messages"), *maxima(*ATTRIBUTES))
     )
 
 

@@ -4,15 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from appgauge.functions.actions import is_like, is_view
-from appgauge.functions.dates import day_of, minutes_interval, slot_start
+from appgauge.functions.dates import day_of
 from appgauge.functions.numeric import maxima, sums, total
 from appgauge.operators.activity import USER_DAY, app_events
-from appgauge.operators.joins import join_small_table, union_all
+from appgauge.operators.joins import join_small_table
 from appgauge.sources import schemas
 from appgauge.sources.schemas import Table
 
-_MATCH_MINUTES = 60
-
 
 def validate_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Per table and day: repeated, incomplete and uncounted rows; users with mixed attributes."""
@@ -21,6 +19,23 @@ def validate_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def daily_inventory(events: DataFrame, table: Table) -> DataFrame:
+    """Per day of a table: its rows, distinct rows and users, and its first and last time."""
+    return (
+        events.groupBy("event_date", *table.schema.names)
+        .count()
+        .groupBy("event_date")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.count("*").alias("distinct_rows"),
+            F.count_distinct("user_id").alias("users"),
+            F.min("time").alias("first_time"),
+            F.max("time").alias("last_time"),
+        )
+        .select(F.lit(table.name).alias("table_name"), "*")
+    )
+
+
 def successful_runs(job_runs: DataFrame) -> DataFrame:
     """The runs that succeeded, each with the ``event_date`` it worked on: the day before."""
     return job_runs.where(F.col("status") == "success").select(
@@ -50,48 +65,6 @@ def late_event_audit(feed: DataFrame, messages: DataFrame, job_runs: DataFrame)
     return runs.drop("started_at").join(findings, "run_id", "left").fillna(0)
 
 
-def like_evidence(feed: DataFrame) -> DataFrame:
-    """What ``unmatched_likes`` needs of the events. The evidence of several batches can be stacked.
-
-    Per user, post and clock hour, views shrink to their first and last time, while likes are
-    counted per ``liked_at``.
-    """
-    return (
-        feed.where(is_like() | (is_view() & F.col("post_id").isNotNull()))
-        .groupBy(
-            *USER_DAY,
-            "post_id",
-            slot_start(_MATCH_MINUTES).alias("hour"),
-            F.when(is_like(), F.col("time")).alias("liked_at"),
-        )
-        .agg(F.count("*").alias("rows"), F.min("time").alias("first"), F.max("time").alias("last"))
-    )
-
-
-def unmatched_likes(evidence: DataFrame) -> DataFrame:
-    """Per day, all likes and those without a view of the post by the user in the hour before.
-
-    An hour's views span less than an hour, so if that span overlaps the hour before a like, one of
-    its ends lies inside. A like therefore only meets the spans of its own and the previous clock
-    hour, never all of the pair's views.
-    """
-    liked_at, one_hour = F.col("liked_at"), minutes_interval(_MATCH_MINUTES)
-    likes = evidence.where(liked_at.isNotNull()).drop("first", "last")
-    views = evidence.where(liked_at.isNull()).select("user_id", "post_id", "hour", "first", "last")
-    views = views.toDF("viewer_id", "viewed_id", "view_hour", "first", "last")
-
-    same_pair = (F.col("user_id") == F.col("viewer_id")) & (F.col("post_id") == F.col("viewed_id"))
-    explains = same_pair & (F.col("first") <= liked_at) & (F.col("last") >= liked_at - one_hour)
-    unmatched = likes
-    for hour in (F.col("hour"), F.col("hour") - one_hour):
-        unmatched = unmatched.join(views, explains & (F.col("view_hour") == hour), "left_anti")
-    return (
-        union_all(likes, unmatched.withColumnRenamed("rows", "unmatched"))
-        .groupBy("event_date")
-        .agg(total("rows").alias("likes"), total("unmatched").alias("unmatched_likes"))
-    )
-
-
 def _daily_flaws(events: DataFrame, table: Table, counted: Column) -> DataFrame:
     content = [name for name in table.schema.names if name != schemas.LOADED_AT.name]
     incomplete = F.greatest(*(F.col(name).isNull() for name in content))

@@ -1,22 +1,31 @@
 """Live tables that involve the messenger."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from appgauge.functions.numeric import sums
+from appgauge.functions.actions import is_like, is_view
+from appgauge.functions.numeric import total
 from appgauge.operators.activity import USER_DAY, app_events
 from appgauge.operators.joins import union_all
 from appgauge.operators.product_metrics import (
     ATTRIBUTES,
+    MEASURES,
     METRICS_SCHEMA,
-    app_tallies,
-    metrics_from_tallies,
+    SLICE_KEY,
+    metric_slices,
 )
 from appgauge.sources.schemas import BIGINT, DATE, MESSAGE_EVENT, struct_of
 from appgauge.sources.sinks import replace_partitions
 from appgauge.streaming.runner import LiveTable, StreamJob
-from appgauge.streaming.state import Ledger, first_sightings
+from appgauge.streaming.state import (
+    Summary,
+    before_and_after,
+    first_sightings,
+    stamped,
+    with_running_totals,
+)
 
+_TALLIES = ("views", "likes", "sent_rows", "messages_sent", "users_sent", "senders")
 _DAU_SCHEMA = struct_of(observation_date=DATE, dau_ever_sent=BIGINT, dau_either=BIGINT)
 
 
@@ -30,42 +39,106 @@ def distinct_messages(messages: DataFrame, job: StreamJob) -> LiveTable:
 def product_metrics(feed: DataFrame, messages: DataFrame, job: StreamJob) -> LiveTable:
     """Keep the metrics table current from both streams.
 
-    One event can move all of a user's day to another slice, so each touched day is restated from
-    its per-user tallies. Replacing the day also drops the slices that nobody is left in.
+    One event can move all of a user's day to another slice. So state is kept per user and day, and
+    a micro-batch takes the days that it touches out of their old slices and into their new ones.
     """
-    ledger = Ledger(feed.sparkSession, f"{job.folder}/tallies")
+    tallies = _user_tallies(feed, messages)
+    seen = F.when(F.col("in_feed").isNotNull(), F.struct("batch_time", "in_feed", *ATTRIBUTES))
+    totals = stamped(
+        stamped(tallies)
+        .groupBy(*USER_DAY)
+        .agg(F.collect_set(seen).alias("seen"), *(total(name).alias(name) for name in _TALLIES))
+    )
+    slices = Summary(f"{job.folder}/slices", SLICE_KEY)
 
-    def restate(events: DataFrame, batch_id: int) -> None:
-        metrics = metrics_from_tallies(ledger.add(app_tallies(events), batch_id))
-        replace_partitions(metrics, job.table, summary=True)
+    def upsert(rows: DataFrame, batch_id: int) -> None:
+        changes = metric_slices(_signed_records(rows), measures=[*MEASURES, "records"])
+        replace_partitions(slices.add(changes, batch_id).drop("records"), job.table, summary=True)
 
-    columns = [*USER_DAY, *ATTRIBUTES, "in_feed", "action", "receiver_id"]
-    query = job.for_each_batch(app_events(feed, messages).select(*columns), "append", restate)
+    own = tallies.select(*USER_DAY, *_TALLIES)
+    query = job.for_each_batch(with_running_totals(own, totals), "update", upsert)
     return LiveTable(feed.sparkSession, job.table, METRICS_SCHEMA, (query,))
 
 
 def app_dau(feed: DataFrame, messages: DataFrame, job: StreamJob) -> LiveTable:
     """Keep the whole app's daily audience current, in the legacy and the corrected reading.
 
-    Joining first sightings emits a feed user's day exactly once, as soon as both the visit and any
-    message of theirs have arrived. A first message thereby raises the user's earlier days too.
+    Both come from one list per user of the days on which they used each service. A first message
+    thereby raises the user's earlier days too.
     """
-    senders = first_sightings(messages.select("user_id"))
-    ever_sent = first_sightings(feed.select(*USER_DAY)).join(senders, "user_id")
-    either = first_sightings(app_events(feed, messages).select(*USER_DAY))
-    newcomers = union_all(
-        ever_sent.select("event_date", F.col("user_id").alias("dau_ever_sent")),
-        either.select("event_date", F.col("user_id").alias("dau_either")),
+    users = (
+        first_sightings(app_events(feed, messages).select(*USER_DAY, "in_feed"))
+        .transform(stamped)
+        .groupBy("user_id")
+        .agg(F.collect_list(F.struct("batch_time", "event_date", "in_feed")).alias("visits"))
     )
-    day, *readings = _DAU_SCHEMA.names
-    gains = Ledger(feed.sparkSession, f"{job.folder}/gains", day, summary=True)
+    days = Summary(f"{job.folder}/days", ["observation_date"])
 
-    def upsert(users: DataFrame, batch_id: int) -> None:
-        entries = users.groupBy(F.col("event_date").alias(day)).agg(
-            *(F.count(name).alias(name) for name in readings)
-        )
-        totals = gains.add(entries, batch_id).groupBy(day).agg(*sums(*readings))
-        replace_partitions(totals, job.table, [day], summary=True)
+    def upsert(touched: DataFrame, batch_id: int) -> None:
+        totals = days.add(_audience_changes(touched), batch_id)
+        replace_partitions(totals, job.table, days.keys, summary=True)
 
-    query = job.for_each_batch(newcomers, "append", upsert)
+    query = job.for_each_batch(stamped(users), "update", upsert)
     return LiveTable(feed.sparkSession, job.table, _DAU_SCHEMA, (query,))
+
+
+def _user_tallies(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """What each event adds to its user's day, and each new pair of correspondents to both days."""
+    addressed = F.col("receiver_id").isNotNull()
+    counted = [is_view(), is_like(), ~F.col("in_feed"), addressed]
+    events = app_events(feed, messages).select(
+        *USER_DAY,
+        *ATTRIBUTES,
+        "in_feed",
+        *(rows.cast("int").alias(name) for name, rows in zip(_TALLIES, counted)),
+    )
+    pairs = first_sightings(messages.where(addressed).select(*USER_DAY, "receiver_id"))
+    ends = "stack(2, user_id, 1, 0, receiver_id, 0, 1) AS (user_id, users_sent, senders)"
+    return union_all(events, pairs.selectExpr("event_date", ends))
+
+
+def _signed_records(rows: DataFrame) -> DataFrame:
+    """Each touched user's records per service: the new ones, and the old ones negated."""
+    is_total, sign, in_feed = F.col("is_total"), F.col("sign"), F.col("in_feed")
+    users = rows.groupBy(*USER_DAY).agg(
+        F.flatten(F.collect_list("seen")).alias("seen"),
+        F.max("batch_time").alias("batch_time"),
+        *(total(name, is_total).alias(name) for name in _TALLIES),
+        *(total(name, ~is_total).alias(f"new_{name}") for name in _TALLIES),
+    )
+
+    def tally(name: str) -> Column:
+        return F.col(name) - F.when(sign < 0, F.col(f"new_{name}")).otherwise(0)
+
+    received = F.when(~in_feed & (tally("senders") > 0), tally("sent_rows"))
+    measures = {
+        "records": F.lit(1),
+        **{name: F.when(in_feed, tally(name)) for name in ("views", "likes")},
+        **{name: F.when(~in_feed, tally(name)) for name in ("messages_sent", "users_sent")},
+        **dict.fromkeys(["messages_received", "users_received"], received),
+    }
+    return (
+        before_and_after(users, "seen")
+        .withColumn("in_feed", F.explode(F.array_distinct("seen.in_feed")))
+        .withColumn("seen", F.filter("seen", lambda fact: fact["in_feed"] == in_feed))
+        .select(
+            "event_date",
+            *(F.array_max(f"seen.{name}").alias(name) for name in ATTRIBUTES),
+            *((sign * value).alias(name) for name, value in measures.items()),
+        )
+    )
+
+
+def _audience_changes(users: DataFrame) -> DataFrame:
+    feed_days = F.filter("visits", lambda visit: visit["in_feed"])["event_date"]
+    readings = {
+        "dau_ever_sent": F.when(F.array_contains("visits.in_feed", False), feed_days),
+        "dau_either": F.array_distinct("visits.event_date"),
+    }
+    reading, sign = F.col("reading"), F.col("sign")
+    changes = (F.when(reading == number, sign).alias(name) for number, name in enumerate(readings))
+    return (
+        before_and_after(users, "visits")
+        .select("sign", F.posexplode(F.array(*readings.values())).alias("reading", "days"))
+        .select(F.explode("days").alias("observation_date"), *changes)
+    )

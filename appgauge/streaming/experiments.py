@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from appgauge.functions.actions import action_counts, ctr, is_like, is_view
-from appgauge.functions.numeric import ratio, sums
+from appgauge.functions.numeric import ratio
 from appgauge.operators.experiments.registry import covered_events
 from appgauge.sources.schemas import BIGINT, DOUBLE, TEXT, struct_of
 from appgauge.sources.sinks import replace_partitions
 from appgauge.streaming.runner import LiveTable, StreamJob
-from appgauge.streaming.state import Ledger, with_running_totals
+from appgauge.streaming.state import Summary, with_running_totals
 
 _ARM = ("experiment_id", "treated")
 _MONITOR_SCHEMA = struct_of(
@@ -34,11 +34,11 @@ def experiment_monitor(feed: DataFrame, experiments: DataFrame, job: StreamJob)
     """
     events = covered_events(feed, experiments)
     totals = events.groupBy(*_ARM, "user_id").agg(F.count("*").alias("events"), *action_counts())
-    moves = Ledger(feed.sparkSession, f"{job.folder}/moves", "experiment_id")
+    outcomes = Summary(f"{job.folder}/outcomes", [*_ARM, "likes", "views"])
 
     def upsert(rows: DataFrame, batch_id: int) -> None:
-        outcomes = _net_users(moves.add(_net_users(_moves(rows)), batch_id))
-        replace_partitions(_arm_statistics(outcomes), job.table, ["experiment_id"], summary=True)
+        arms = _arm_statistics(outcomes.add(_moves(rows), batch_id))
+        replace_partitions(arms, job.table, ["experiment_id"], summary=True)
 
     query = job.for_each_batch(with_running_totals(events, totals), "update", upsert)
     return LiveTable(feed.sparkSession, job.table, _MONITOR_SCHEMA, (query,))
@@ -60,10 +60,6 @@ def _moves(rows: DataFrame) -> DataFrame:
     )
 
 
-def _net_users(moves: DataFrame) -> DataFrame:
-    return moves.groupBy(*_ARM, "likes", "views").agg(*sums("users")).where(F.col("users") != 0)
-
-
 def _arm_statistics(outcomes: DataFrame) -> DataFrame:
     users, rate = F.col("users"), F.col("ctr")
     viewers, rates = F.sum(F.when(rate.isNotNull(), users)), F.sum(users * rate)

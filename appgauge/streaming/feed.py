@@ -1,20 +1,24 @@
 """Live figures of the news feed."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from appgauge.functions.actions import action_counts, ctr
-from appgauge.functions.dates import day_of, minutes_interval, on_days, slot_start
+from appgauge.functions.actions import action_counts, ctr, is_like, is_view
+from appgauge.functions.dates import day_of, minutes_interval, slot_start
 from appgauge.functions.numeric import round_half_even
 from appgauge.operators.joins import union_all
-from appgauge.operators.quality import like_evidence, unmatched_likes
 from appgauge.sources.schemas import BIGINT, DATE, struct_of
 from appgauge.sources.sinks import replace_partitions
 from appgauge.streaming.runner import LiveTable, StreamJob
-from appgauge.streaming.state import Ledger, first_sightings
-
+from appgauge.streaming.state import (
+    Summary,
+    before_and_after,
+    combine_nearby,
+    first_sightings,
+    stamped,
+)
+
+_MATCH_MINUTES = 60
 _UNMATCHED_SCHEMA = struct_of(event_date=DATE, likes=BIGINT, unmatched_likes=BIGINT)
 
 
@@ -61,15 +65,11 @@ def intraday(
         .withColumn("ctr", ctr())
         .select("slot_start", *figures)
     )
-    versions = Ledger(feed.sparkSession, f"{job.folder}/slot_versions", summary=True)
+    current = Summary(f"{job.folder}/slots", ["event_date", "slot_start"])
 
     def upsert(changed_slots: DataFrame, batch_id: int) -> None:
-        latest = (
-            versions.add(changed_slots.withColumn("event_date", day_of("slot_start")), batch_id)
-            .groupBy("event_date", "slot_start")
-            .agg(*(F.max_by(name, "batch_id").alias(name) for name in figures))
-        )
-        replace_partitions(latest, job.table, summary=True)
+        dated = changed_slots.withColumn("event_date", day_of("slot_start"))
+        replace_partitions(current.replace(dated, batch_id), job.table, summary=True)
 
     queries = (
         job.for_each_batch(slots, "update", upsert),
@@ -81,20 +81,56 @@ def intraday(
 def unexplained_likes(feed: DataFrame, job: StreamJob) -> LiveTable:
     """Keep each day's count of likes without a preceding view current.
 
-    A view may arrive after its like, and one just before midnight explains likes of the next day.
+    A like is explained by a view of the same post by the same user in the hour up to it. That view
+    may arrive later, or belong to the day before. State is kept per user, post and clock hour, and
+    a micro-batch judges the likes of just the hours that it touches.
     """
-    evidence = Ledger(feed.sparkSession, f"{job.folder}/evidence")
-
-    def restate(events: DataFrame, batch_id: int) -> None:
-        entries = like_evidence(events)
-        evidence.record(entries, batch_id)
-        touched = evidence.days(batch_id)
-        affected = sorted({day + timedelta(shift) for day in touched for shift in (0, 1)})
-        needed = sorted({day - timedelta(shift) for day in affected for shift in (0, 1)})
-        counts = unmatched_likes(evidence.read(entries.schema, needed))
-        replace_partitions(counts.where(on_days(affected)), job.table, summary=True)
-
-    query = job.for_each_batch(
-        feed.select("event_date", "user_id", "post_id", "action", "time"), "append", restate
+    hour, next_hour = F.col("hour"), F.col("hour") + minutes_interval(_MATCH_MINUTES)
+    facts = feed.where(is_like() | (is_view() & F.col("post_id").isNotNull())).select(
+        "user_id",
+        "post_id",
+        slot_start(_MATCH_MINUTES).alias("hour"),
+        F.when(is_like(), F.col("time")).alias("liked_at"),
+        is_like().cast(BIGINT).alias("likes"),
+        *(F.when(is_view(), F.col("time")).alias(end) for end in ("first_view", "last_view")),
     )
+    merges = {"likes": "sum", "first_view": "min", "last_view": "max"}
+    hours = (
+        combine_nearby(facts, ["user_id", "post_id", "hour", "liked_at"], **merges)
+        .withColumn("later", F.when(F.col("likes") == 0, next_hour))
+        .withColumn("hour", F.explode(F.array_compact(F.array(hour, "later"))))
+        .transform(stamped)
+        .groupBy("user_id", "post_id", "hour")
+        .agg(F.collect_list(F.struct("batch_time", "liked_at", *merges)).alias("facts"))
+    )
+    days = Summary(f"{job.folder}/days", ["event_date"])
+
+    def upsert(touched: DataFrame, batch_id: int) -> None:
+        replace_partitions(days.add(_like_changes(touched), batch_id), job.table, summary=True)
+
+    query = job.for_each_batch(stamped(hours), "update", upsert)
     return LiveTable(feed.sparkSession, job.table, _UNMATCHED_SCHEMA, (query,))
+
+
+def _like_changes(hours: DataFrame) -> DataFrame:
+    """The signed likes of the touched hours, and those of them that no view explains.
+
+    Of a like's own hour only the first view matters, and of the hour before only the last.
+    """
+    hour, liked_at = F.col("hour"), F.col("liked_at")
+    own = F.array_min(F.filter("facts.first_view", lambda view: view >= hour))
+    earlier = F.array_max(F.filter("facts.last_view", lambda view: view < hour))
+    hour_before = liked_at - minutes_interval(_MATCH_MINUTES)
+    explained = (F.col("own") <= liked_at) | (F.col("earlier") >= hour_before)
+    likes = F.col("sign") * F.col("likes")
+    return (
+        before_and_after(hours.where(F.array_max("facts.likes") > 0), "facts")
+        .select("sign", own.alias("own"), earlier.alias("earlier"), "facts")
+        .select("sign", "own", "earlier", F.inline("facts"))
+        .where(F.col("likes") > 0)
+        .select(
+            day_of(liked_at).alias("event_date"),
+            likes.alias("likes"),
+            F.when(explained, 0).otherwise(likes).alias("unmatched_likes"),
+        )
+    )

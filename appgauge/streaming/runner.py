@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from appgauge.session import is_single_machine, session_settings
 from appgauge.sources.schemas import TEXT, Table, struct_of
 from appgauge.sources.sinks import append_to_log, read_stored
-from appgauge.sources.tables import Sources, checked_schema, conform
+from appgauge.sources.tables import Sources, checked_schema, conform_files
 
 # State without a watermark outgrows executor memory, so it is kept on disk.
 _STATE_ON_DISK = {
@@ -107,7 +107,7 @@ def read_stream(
     reader = spark.readStream.schema(checked_schema(spark, path, table))
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return conform(reader.parquet(path), table)
+    return conform_files(reader.parquet(path), table)
 
 
 def replay(sources: Sources, table: Table, staging: str, batches: int = 3) -> DataFrame:
@@ -116,6 +116,7 @@ def replay(sources: Sources, table: Table, staging: str, batches: int = 3) -> Da
     A table with enough files is streamed in place. Any other is first copied, unchanged and without
     a shuffle, into smaller files under ``staging``; a restart finds and reuses that copy.
     """
+    table = sources.declared(table)
     spark, path, events = sources.spark, sources.path(table), sources.read(table)
     if len(events.inputFiles()) < max(batches, 2):
         path, receipt = f"{staging}/{table.name}", f"{staging}/{table.name}_receipt"

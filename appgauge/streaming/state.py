@@ -1,37 +1,67 @@
-"""The three kinds of memory that the streaming jobs are built from."""
+"""The kinds of memory that the streaming jobs are built from."""
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from appgauge.files import existing_paths
+from appgauge.functions.numeric import total
 from appgauge.operators.joins import union_all
-from appgauge.sources.schemas import BIGINT
+from appgauge.sources.schemas import BIGINT, INT, struct_of
 from appgauge.sources.sinks import (
-    existing_paths,
     partition_folders,
+    partition_values,
     read_stored,
     replace_partitions,
 )
+from appgauge.workspace import materialize
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the micro-batch in which it first appears.
+def combine_nearby(stream: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
+    """Group each Arrow batch by ``keys``, taking the ``sum``, ``min`` or ``max`` of other columns.
 
-    Streaming deduplication sends all copies of a row to one task. Dropping the copies within each
-    Arrow batch first keeps a very busy account from flooding that task.
+    Keyed state sends all rows of a key to one task. This keeps a busy account from flooding it.
     """
+    schema = stream.select(*keys, *aggregates).schema
+    outputs = [*keys, *(f"{name}_{function}" for name, function in aggregates.items())]
 
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
+            groups = pa.table(batch).group_by(keys, use_threads=False)
+            combined = groups.aggregate(list(aggregates.items())).select(outputs)
+            yield from combined.rename_columns(schema.names).to_batches()
+
+    return stream.select(*schema.names).mapInArrow(combine, schema.toNullable())
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the micro-batch in which it first appears."""
+    return combine_nearby(stream, stream.columns).dropDuplicates()
+
+
+def stamped(stream: DataFrame) -> DataFrame:
+    """Add the ``batch_time`` that tells micro-batches apart. A repeated batch keeps its own."""
+    return stream.withColumn("batch_time", F.current_timestamp())
 
-    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates()
+
+def before_and_after(touched: DataFrame, *lists: str) -> DataFrame:
+    """Each touched key with ``sign`` 1, and with ``sign`` -1 as it was before this micro-batch.
+
+    ``touched`` is ``stamped``, and has ``lists`` of stamped facts. Whatever is computed from the
+    two rows, times their signs, adds up to the change that the batch made.
+    """
+    sign, now = F.col("sign"), F.col("batch_time")
+
+    def known(facts: str) -> Column:
+        return F.filter(facts, lambda fact: (sign > 0) | (fact["batch_time"] != now))
+
+    signed = touched.withColumn("sign", F.explode(F.lit([1, -1])))
+    return signed.withColumns({facts: known(facts) for facts in lists})
 
 
 def with_running_totals(stream: DataFrame, totals: DataFrame) -> DataFrame:
@@ -45,44 +75,79 @@ def with_running_totals(stream: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class Summary:
+    """A small table by ``keys`` that micro-batches change, partitioned by the first of them.
+
+    A partition has two slots. A batch reads the newer one of earlier batches and overwrites the
+    other, so it can be repeated after a stop at any point, and the folders never multiply.
+    """
+
+    path: str
+    keys: Sequence[str]
+
+    def add(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Add signed counts, and return the non-zero totals of the partitions they fall in."""
+        counts = [name for name in changes.columns if name not in self.keys]
+        sums = [total(name).alias(name) for name in counts]
+        non_zero = F.exists(F.array(*counts), lambda count: count != 0)
+        return self._fold(changes.groupBy(*self.keys).agg(*sums), batch_id, sums, non_zero)
+
+    def replace(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Replace the rows with the same keys, and return the partitions they fall in."""
+        values = [name for name in rows.columns if name not in self.keys]
+        newest = [F.max_by(name, F.isnull("batch_id")).alias(name) for name in values]
+        return self._fold(rows, batch_id, newest, F.lit(True))
+
+    def _fold(
+        self, new: DataFrame, batch_id: int, merges: list[Column], alive: Column
+    ) -> DataFrame:
+        new, partition = materialize(new), self.keys[0]
+        folders = partition_folders(partition_values(new, partition), partition)
+        schema = StructType([*new.schema, *struct_of(batch_id=BIGINT, slot=INT)])
+
+        def stored() -> DataFrame:
+            return read_stored(new.sparkSession, self.path, schema, folders)
+
+        # A row that has just died is written once more, so that no slot is left without rows.
+        latest = F.max(F.struct("batch_id", "slot")).over(Window.partitionBy(partition))
+        merged = (
+            union_all(stored().where(F.col("batch_id") < batch_id), new)
+            .withColumn("latest", latest)
+            .where(F.isnull("batch_id") | (F.col("batch_id") == F.col("latest.batch_id")) & alive)
+            .groupBy(*self.keys, F.coalesce(1 - F.col("latest.slot"), F.lit(0)).alias("slot"))
+            .agg(*merges)
+            .withColumn("batch_id", F.lit(batch_id).cast(BIGINT))
+        )
+        replace_partitions(merged, self.path, [partition, "slot"], summary=True)
+        return stored().where((F.col("batch_id") == batch_id) & alive).select(*new.columns)
+
+
 @dataclass(frozen=True)
 class Ledger:
     """What each micro-batch contributed, in Parquet partitions by ``column`` and ``batch_id``.
 
     A repeated micro-batch replaces its own entries, and a result is restated from the entries of
-    just the partitions that changed. Days that get no more events cost nothing. Set ``summary``
-    if a batch adds only a few rows to a partition.
+    just the partitions that changed. Days that get no more events cost nothing.
     """
 
     spark: SparkSession
     path: str
-    column: str = "event_date"
-    summary: bool = False
-
-    def add(self, entries: DataFrame, batch_id: int) -> DataFrame:
-        """Store a micro-batch's entries and return all entries of the partitions they fall in."""
-        self.record(entries, batch_id)
-        return self.read(entries.schema, self._partitions(batch_id))
+    column: str
 
     def record(self, entries: DataFrame, batch_id: int) -> None:
         """Store a micro-batch's entries."""
-        labelled = entries.withColumn("batch_id", F.lit(batch_id))
-        if not self.summary:
-            # This gives a quiet partition one file and still splits a busy one over many tasks.
-            labelled = labelled.hint("rebalance", self.column)
-        replace_partitions(labelled, self.path, [self.column, "batch_id"], self.summary)
+        # This gives a quiet partition one file and still splits a busy one over many tasks.
+        labelled = entries.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", self.column)
+        replace_partitions(labelled, self.path, [self.column, "batch_id"])
 
     def days(self, batch_id: int | None = None) -> list[date]:
-        """The days in which a micro-batch, or any, has entries, for a ledger kept by day."""
-        return [date.fromisoformat(day) for day in self._partitions(batch_id)]
-
-    def read(self, schema: StructType, partitions: Sequence) -> DataFrame:
-        """The entries of the given partitions, each with its ``batch_id``."""
-        stored = StructType([*schema, StructField("batch_id", BIGINT)])
-        folders = partition_folders(partitions, self.column)
-        return read_stored(self.spark, self.path, stored, folders)
-
-    def _partitions(self, batch_id: int | None) -> list[str]:
+        """The days in which a micro-batch, or any, has entries."""
         batch = "" if batch_id is None else f"/batch_id={batch_id}"
         folders = existing_paths(self.spark, f"{self.path}/{self.column}=*{batch}")
-        return [folder.removesuffix(batch).rpartition("=")[2] for folder in folders]
+        return [date.fromisoformat(path.removesuffix(batch).rpartition("=")[2]) for path in folders]
+
+    def read(self, schema: StructType, days: Sequence[date]) -> DataFrame:
+        """The entries of the given days, each with its ``batch_id``."""
+        stored = StructType([*schema, StructField("batch_id", BIGINT)])
+        return read_stored(self.spark, self.path, stored, partition_folders(days, self.column))

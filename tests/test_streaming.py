@@ -5,6 +5,7 @@ from datetime import date
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from appgauge import Sources
@@ -13,6 +14,7 @@ from appgauge.plans import metrics_sql, reports_sql, streams_sql
 from appgauge.sources import schemas
 from appgauge.streaming import feed as feed_streams
 from appgauge.streaming.runner import StreamJob, read_stream, replay
+from appgauge.streaming.state import Summary
 from tests.support.compare import assert_matches_sql, connect, rows_of
 from tests.support.parallel import run_cases
 from tests.support.tables import awkward_tables, feed_row, message_row, write_table
@@ -154,3 +156,27 @@ def test_history_is_replayed_in_several_batches_and_only_once(spark, awkward_dir
     assert len(list(tmp_path.glob("job/checkpoints/table/commits/[0-9]"))) == 3
     assert_matches_sql(table, connect(awkward_dir), reports_sql.FEED_DAILY_KPIS)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_summary_survives_repeated_batches_in_two_folders(spark, tmp_path):
+    totals = Summary(str(tmp_path), ["day", "kind"])
+    steps = [(0, 2, 2), (0, 2, 2), (1, -2, 0), (3, 5, 5), (4, 1, 6), (4, 1, 6)]
+    for batch, change, expected in steps:
+        found = totals.add(spark.sql(f"SELECT 1 AS day, 'a' AS kind, {change}L AS n"), batch)
+        assert rows_of(found) == [(1, "a", expected)] * bool(expected)
+    assert len(list(tmp_path.glob("day=*/*/*.parquet"))) == 2
+
+
+@pytest.mark.parametrize("name", [Stream.UNMATCHED_LIKES, Stream.PRODUCT_METRICS, Stream.APP_DAU])
+def test_a_late_event_costs_a_few_rows_however_busy_its_day(deliver, tmp_path, monkeypatch, name):
+    deliver(name, [feed_row(user, "2024-01-01", "like") for user in range(500)])
+    add, changed = Summary.add, []
+
+    def counting(summary, changes, batch_id):
+        changed.append(changes.count())
+        return add(summary, changes, batch_id)
+
+    monkeypatch.setattr(Summary, "add", counting)
+    deliver(name, [feed_row(1, "2024-01-01"), feed_row(500, "2024-01-01")])
+    stored = sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("job/**/*.parquet"))
+    assert 0 < sum(changed) < 10 and stored < 10
