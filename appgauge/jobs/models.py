@@ -1,7 +1,6 @@
 """Training runs. Each writes its predictions together with a check of them on held-out data."""
 
-from collections.abc import Callable
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,10 +9,11 @@ from pyspark.sql import functions as F
 from appgauge.concurrency import run_together
 from appgauge.models import churn, clusters, likes, recommendations, uplift
 from appgauge.models.logistic import prediction_quality
+from appgauge.operators.joins import union_all
 from appgauge.parameters import Arms, Period
 from appgauge.sources.sinks import publish
 from appgauge.sources.tables import Sources
-from appgauge.workspace import materialize_as_table
+from appgauge.workspace import materialize_as_table, scratch_scope
 
 
 def score_churn(sources: Sources, output: str, week_end: date) -> DataFrame:
@@ -24,6 +24,7 @@ def score_churn(sources: Sources, output: str, week_end: date) -> DataFrame:
     return scored
 
 
+@scratch_scope()
 def score_likes(sources: Sources, output: str, held_out_from: date) -> DataFrame:
     """Predict which of the posts viewed from a day on are liked."""
     scored = publish(likes.predict_likes(sources.feed(), held_out_from), output, "like_predictions")
@@ -34,32 +35,42 @@ def score_likes(sources: Sources, output: str, held_out_from: date) -> DataFrame
 def score_treatment_response(
     sources: Sources, output: str, period: Period, arms: Arms, seed: int
 ) -> DataFrame:
-    """Predict whom a treatment helps or hurts, and say whether held-out users bear that out."""
-    predictions = uplift.predict_response(*sources.events(), period, arms, seed)
-    scored = publish(predictions, output, "response_predictions")
-    check = publish(uplift.response_check(scored, arms), output, "response_quality")
-    confirmed = [row.response for row in check.where("confirmed").collect()]
-    return scored.withColumn("confirmed", F.col("response").isin(confirmed))
+    """Predict whom a treatment helps or hurts; a label that held-out users refute is withheld."""
+    return _checked(uplift.predict_response(*sources.events(), period, arms, seed), output, arms)
 
 
+def score_retest_response(
+    sources: Sources, output: str, period: Period, arms: Arms, seed: int
+) -> DataFrame:
+    """Predict whom the ranking of the separately logged second trial helps or hurts."""
+    predictions = uplift.predict_response(*sources.events(), period, arms, seed, sources.retest())
+    return _checked(predictions, output, arms)
+
+
+@scratch_scope()
 def recommend_posts(sources: Sources, output: str, as_of: date, places: int = 10) -> DataFrame:
-    """Recommend posts from the likes before a day, and compare the hits with a popularity list."""
+    """Recommend posts from the likes before a day, and compare the hits with two simpler lists.
+
+    The settings are fitted on the day before, whose hits are stored as ``recommendation_tuning``.
+    """
     liked = materialize_as_table(recommendations.distinct_likes(sources.feed()))
+    settings, tuning = recommendations.fit_settings(liked, as_of - timedelta(1), places)
+    recommenders = {
+        "similar_posts": partial(recommendations.recommend_similar_posts, settings=settings),
+        "fresh_posts": partial(recommendations.recommend_popular_posts, decay=settings.decay),
+        "popular_posts": recommendations.recommend_popular_posts,
+    }
 
-    def store(recommend: Callable[[DataFrame, date, int], DataFrame], name: str) -> DataFrame:
-        return publish(recommend(liked, as_of, places), output, name)
+    def store(name: str) -> DataFrame:
+        return publish(recommenders[name](liked, as_of, places), output, name)
 
     def hits(lists: DataFrame, name: str) -> DataFrame:
         return recommendations.hit_rate(lists, liked, as_of).select(F.lit(name).alias("list"), "*")
 
-    similar, popular = run_together(
-        sources.spark,
-        partial(store, recommendations.recommend_similar_posts, "similar_posts"),
-        partial(store, recommendations.recommend_popular_posts, "popular_posts"),
-    )
-    quality = hits(similar, "similar_posts").union(hits(popular, "popular_posts"))
-    publish(quality, output, "recommendation_quality")
-    return similar
+    stored = run_together(sources.spark, *(partial(store, name) for name in recommenders))
+    publish(union_all(*map(hits, stored, recommenders)), output, "recommendation_quality")
+    publish(tuning, output, "recommendation_tuning")
+    return stored[0]
 
 
 def segment_users(sources: Sources, output: str, seed: int, segments: int = 5) -> DataFrame:
@@ -68,3 +79,12 @@ def segment_users(sources: Sources, output: str, seed: int, segments: int = 5) -
     stored = publish(clustered, output, "user_segments")
     publish(clusters.segment_centres(stored), output, "segment_centres")
     return stored
+
+
+def _checked(predictions: DataFrame, output: str, arms: Arms) -> DataFrame:
+    check = publish(uplift.response_check(predictions, arms), output, "response_quality")
+    borne_out = [row.response for row in check.where("confirmed").collect()]
+    confirmed = F.col("response").isin(borne_out)
+    response = F.when(confirmed, F.col("response")).otherwise("undetermined")
+    labelled = predictions.withColumns({"response": response, "confirmed": confirmed})
+    return publish(labelled, output, "response_predictions")

@@ -8,11 +8,8 @@ from pyspark.sql import functions as F
 from appgauge.functions.numeric import total
 from appgauge.models.logistic import fit_logistic
 from appgauge.operators.activity import app_usage
-from appgauge.parameters import Period
 from appgauge.workspace import materialize
 
-HISTORY_DAYS = 28
-
 
 def predict_churn(
     feed: DataFrame, messages: DataFrame, week_end: date, training_weeks: int = 4
@@ -33,8 +30,8 @@ def predict_churn(
 def _weekly_snapshots(
     feed: DataFrame, messages: DataFrame, week_end: date, training_weeks: int
 ) -> DataFrame:
-    """Each week's feed users, with their behaviour until its end and what happened next."""
-    span = Period.ending(week_end + timedelta(7), HISTORY_DAYS + 7 * (training_weeks + 1)).covers()
+    """Each week's feed users, with all their behaviour until its end and what happened next."""
+    span = F.col("event_date") <= week_end + timedelta(7)
     days_ago = F.col("days_ago")
     past, this_week = days_ago >= 0, days_ago.between(0, 6)
     in_feed = F.col("feed_rows") > 0
@@ -56,7 +53,7 @@ def _weekly_snapshots(
         app_usage(feed.where(span), messages.where(span))
         .withColumn("weeks_ago", F.explode(F.sequence(F.lit(0), F.lit(training_weeks))))
         .withColumn("days_ago", F.datediff(F.lit(week_end), "event_date") - 7 * F.col("weeks_ago"))
-        .where(days_ago.between(-7, HISTORY_DAYS - 1))
+        .where(days_ago >= -7)
         .groupBy("weeks_ago", "user_id")
         .agg(
             (F.count_if(~past & in_feed) == 0).alias("gone"),

@@ -53,16 +53,17 @@ def ctr_mixture_fit(
 
     Expectation-maximisation climbs from many starts at once. Each pass also tries longer steps, in
     the direction of the update and of the last two moves, which cuts across flat ridges. The fit
-    ends when no start can raise the best log-likelihood by a relative ``tolerance``.
+    ends when no start can raise the best log-likelihood by a relative ``tolerance``, and fails if
+    that takes more than ``max_passes``.
     """
     outcomes = likelihood.viewed_outcomes(units, arms)
     totals, update = likelihood.arm_totals(outcomes), _height_and_update()
     climbs = {row.exp_group: _starts(row.prior_ctr) for row in totals.collect()}
 
-    active = climbs
-    for _ in range(max_passes):
-        if not any(active.values()):
-            break
+    active, passes = climbs, 0
+    while any(active.values()):
+        if (passes := passes + 1) > max_passes:
+            raise RuntimeError(f"the mixture did not settle within {max_passes} passes")
         candidates = {
             arm: [_logs(point) for climb in active[arm] for point in climb.proposals]
             for arm in active

@@ -1,12 +1,16 @@
 """Posts similar to those that a user liked.
 
 Posts are grouped into topics by who likes them. A post's score for a user is its recent popularity
-times the user's leaning towards its topic. Within a topic all users therefore rank posts alike, and
-each user's exact best posts can be read off the top of the topics' lists, without scoring every
-user against every post or pairing up the posts that a user liked.
+times a power of the user's leaning towards its topic. Within a topic all users therefore rank posts
+alike, and each user's exact best posts can be read off the top of the topics' lists, without
+scoring every user against every post or pairing up the posts that a user liked. How fast popularity
+fades and how much the leaning counts are fitted on an earlier day.
 """
 
+import math
+from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +20,14 @@ from appgauge.functions.hashing import seeded_hash
 from appgauge.functions.numeric import ratio, total
 from appgauge.operators.joins import attach_summary, hot_keys, join_lookup
 from appgauge.operators.ordering import number_rows, top_rows
-from appgauge.workspace import materialize_as_table
+from appgauge.workspace import materialize, materialize_as_table
 
-_AXES = ("x", "y", "z")
-_TOPICS = 2 ** len(_AXES)
+DECAYS = (1.0, 2.0, 3.0, 5.0, 8.0)
+# At the least weight, a user's leaning only orders posts that are about equally popular.
+TOPIC_WEIGHTS = (0.001, 0.1, 0.3, 1.0)
+
+# Each axis doubles the topics. There is one per power of ten of posts, within these bounds.
+_MIN_AXES, _MAX_AXES = 3, 6
 _WALKS = 2
 
 # A user's leanings start out as this many likes spread like everybody's.
@@ -29,6 +37,13 @@ _NEUTRAL_LIKES = 10
 _HEAD_PLACES = 1_000
 
 
+class Settings(NamedTuple):
+    """A like counts ``age in days ** -decay``, and a leaning ``leaning ** topic_weight``."""
+
+    decay: float = 3.0
+    topic_weight: float = 1.0
+
+
 def distinct_likes(feed: DataFrame) -> DataFrame:
     """One row per user and liked post, with the ``event_date`` of the earliest such like."""
     return (
@@ -38,71 +53,125 @@ def distinct_likes(feed: DataFrame) -> DataFrame:
     )
 
 
-def recommend_similar_posts(likes: DataFrame, as_of: date, places: int = 10) -> DataFrame:
+def fit_settings(likes: DataFrame, day: date, places: int = 10) -> tuple[Settings, DataFrame]:
+    """The settings that would have done best on ``day``, and its hits at each ``topic_weight``.
+
+    The decay is the one whose top posts got most of that day's likes. Weight 0, the list by
+    freshness alone, is reported for comparison. Likes after the day play no part.
+    """
+    likes = likes.where(F.col("event_date") <= day)
+    known, new = likes.where(F.col("event_date") < day), F.col("event_date") == day
+    posts = (
+        likes.groupBy("post_id", "event_date")
+        .count()
+        .withColumn("decay", F.explode(F.lit(list(DECAYS))))
+        .groupBy("decay", "post_id")
+        .agg(
+            F.sum(F.when(~new, F.col("count") * _freshness(day, F.col("decay")))).alias("before"),
+            total("count", new).alias("new"),
+        )
+        .dropna()
+    )
+    top = top_rows(posts, places, [F.desc("before"), "post_id"], ["decay"])
+    earned = top.groupBy("decay").agg(F.sum("new").alias("new"))
+    best = earned.orderBy(F.desc("new"), "decay").first()
+    decay = best.decay if best else Settings().decay
+
+    lists = _best_posts(known, day, places, decay, (0.0, *TOPIC_WEIGHTS), likes.where(new))
+    tuning = materialize(hit_rate(lists, likes, day, ["topic_weight"]))
+    best = tuning.where("topic_weight > 0").orderBy(F.desc("hits"), "topic_weight").first()
+    settings = Settings(decay, best.topic_weight) if best else Settings(decay)
+    return settings, tuning.select(F.lit(day).alias("day"), F.lit(decay).alias("decay"), "*")
+
+
+def recommend_similar_posts(
+    likes: DataFrame, as_of: date, places: int = 10, settings: Settings = Settings()
+) -> DataFrame:
     """For every user with a like before ``as_of``, the best posts that they have not liked yet."""
     known = likes.where(F.col("event_date") < as_of)
-    # A like fades with the cube of its age. Decimals add up to the same sum in any order.
-    freshness = F.pow(F.datediff(F.lit(as_of), "event_date"), -3).cast("decimal(18,15)")
-    popularity = known.groupBy("post_id").agg(F.sum(freshness).cast("double").alias("popularity"))
-    return _best_posts(known, _post_topics(known).join(popularity, "post_id"), _TOPICS, places)
+    lists = _best_posts(known, as_of, places, settings.decay, [settings.topic_weight])
+    return lists.drop("topic_weight")
 
 
-def recommend_popular_posts(likes: DataFrame, as_of: date, places: int = 10) -> DataFrame:
-    """The baseline: the posts with the most likes that the user has not liked yet."""
-    known = likes.where(F.col("event_date") < as_of)
-    posts = known.groupBy("post_id").agg(F.count("*").cast("double").alias("popularity"))
-    return _best_posts(known, posts.withColumn("topic", F.lit(0)), 1, places)
+def recommend_popular_posts(
+    likes: DataFrame, as_of: date, places: int = 10, decay: float = 0.0
+) -> DataFrame:
+    """The baselines: the posts with the most likes, or most recent ones, that the user lacks."""
+    return recommend_similar_posts(likes, as_of, places, Settings(decay, topic_weight=0.0))
 
 
-def hit_rate(lists: DataFrame, likes: DataFrame, as_of: date) -> DataFrame:
+def hit_rate(lists: DataFrame, likes: DataFrame, as_of: date, by: Sequence[str] = ()) -> DataFrame:
     """Listed ``users`` with new likes from ``as_of`` on, and the ``hits``, whose list has one."""
     held_out = likes.where(F.col("event_date") >= as_of).select("user_id", "post_id")
     return (
         lists.join(held_out.select("user_id").distinct(), "user_id", "left_semi")
         .join(held_out.withColumn("hit", F.col("user_id")), ["user_id", "post_id"], "left")
+        .groupBy(*by)
         .agg(F.count_distinct("user_id").alias("users"), F.count_distinct("hit").alias("hits"))
         .withColumn("hit_rate", ratio("hits", "users"))
     )
 
 
-def _post_topics(likes: DataFrame) -> DataFrame:
+def _freshness(as_of: date, decay: Column | float) -> Column:
+    """What a like counts. Decimals add up to the same sum in any order."""
+    return F.pow(F.datediff(F.lit(as_of), "event_date"), -decay).cast("decimal(18,15)")
+
+
+def _post_topics(likes: DataFrame, axis_count: int) -> DataFrame:
     """Cluster posts by power iteration (Lin and Cohen, 2010) on the graph of likes.
 
     Posts start at random points and repeatedly move to the mean of their likers' posts, which pulls
     posts with a shared audience together. A topic is one orthant around the overall mean.
     """
     hot = {key: hot_keys(likes, key) for key in ("user_id", "post_id")}
-    pairs = likes.select("user_id", "post_id")
+    pairs, axes = likes.select("user_id", "post_id"), [f"axis_{n}" for n in range(axis_count)]
 
     def mean_position(placed: DataFrame, *key: str) -> DataFrame:
         # Integer coordinates keep the means independent of the order of the rows.
-        return placed.groupBy(*key).agg(*(F.expr(f"sum({a}) div count(*)").alias(a) for a in _AXES))
+        return placed.groupBy(*key).agg(*(F.expr(f"sum({a}) div count(*)").alias(a) for a in axes))
 
     def move(positions: DataFrame, origin: str, destination: str) -> DataFrame:
         return mean_position(join_lookup(pairs, positions, origin, hot=hot[origin]), destination)
 
-    start = {axis: F.shiftright(seeded_hash(n, "post_id"), 40) for n, axis in enumerate(_AXES)}
+    start = {axis: F.shiftright(seeded_hash(n, "post_id"), 40) for n, axis in enumerate(axes)}
     posts = move(mean_position(pairs.withColumns(start), "user_id"), "user_id", "post_id")
     for _ in range(_WALKS - 1):
         posts = move(move(posts, "post_id", "user_id"), "user_id", "post_id")
-    posts = materialize_as_table(posts)
+    posts = materialize(posts)
 
     centre = mean_position(posts).first()
-    bits = ((F.col(axis) > centre[axis]).cast("int") * 2**n for n, axis in enumerate(_AXES))
+    bits = ((F.col(axis) > centre[axis]).cast("int") * 2**n for n, axis in enumerate(axes))
     return posts.select("post_id", sum(bits).alias("topic"))
 
 
-def _best_posts(likes: DataFrame, posts: DataFrame, topics: int, places: int) -> DataFrame:
-    """Each user's top ``places`` unliked posts by ``popularity`` times leaning.
+def _best_posts(
+    likes: DataFrame,
+    as_of: date,
+    places: int,
+    decay: float,
+    topic_weights: Sequence[float],
+    users: DataFrame | None = None,
+) -> DataFrame:
+    """Per ``topic_weight``, the top ``places`` unliked posts of ``users``, by default of all.
 
     Someone with ``n`` likes in a topic finds their best unliked posts of it among its first
     ``places + n``, so those are all the candidates there can be.
     """
+    popularity = F.sum(_freshness(as_of, decay)).cast("double").alias("popularity")
+    posts, topics = likes.groupBy("post_id").agg(popularity), 1
+    if any(topic_weights):
+        axes = min(max(int(math.log10(posts.count() + 1)), _MIN_AXES), _MAX_AXES)
+        posts, topics = _post_topics(likes, axes).join(posts, "post_id"), 2**axes
+    else:
+        posts = posts.withColumn("topic", F.lit(0))
+
     entry = (F.col("position") * topics + F.col("topic")).alias("entry")
     ranked = materialize_as_table(
         number_rows(posts, [F.desc("popularity"), "post_id"], ["topic"]).select("*", entry)
     )
-    leanings = materialize_as_table(_leanings(likes, ranked, topics, places))
+    leanings = _leanings(likes, ranked, topics, places)
+    if users is not None:
+        leanings = leanings.join(users, "user_id", "left_semi")
 
     def entries(rows: DataFrame, first: Column, last: Column) -> DataFrame:
         positions = F.explode(F.sequence(first, F.least("depth", last)))
@@ -125,11 +194,12 @@ def _best_posts(likes: DataFrame, posts: DataFrame, topics: int, places: int) ->
 
     candidates = (
         head.unionByName(tail)
-        .select("user_id", "post_id", (F.col("popularity") * F.col("leaning")).alias("score"))
         .join(likes, ["user_id", "post_id"], "left_anti")
+        .withColumn("topic_weight", F.explode(F.lit(list(topic_weights))))
+        .withColumn("score", F.col("popularity") * F.pow("leaning", "topic_weight"))
     )
-    best = top_rows(candidates, places, [F.desc("score"), "post_id"], ["user_id"])
-    return best.select("user_id", "place", "post_id", "score")
+    best = top_rows(candidates, places, [F.desc("score"), "post_id"], ["user_id", "topic_weight"])
+    return best.select("topic_weight", "user_id", "place", "post_id", "score")
 
 
 def _leanings(likes: DataFrame, posts: DataFrame, topics: int, places: int) -> DataFrame:

@@ -1,5 +1,7 @@
 """Which users a treatment helps and which it hurts."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,18 +26,20 @@ def predict_response(
     period: Period,
     arms: Arms,
     seed: int,
-    history_days: int = 28,
+    trial: DataFrame | None = None,
 ) -> DataFrame:
     """Each unit's predicted rate under either arm, the ``uplift`` between them and its sign.
 
-    One model per arm learns the rate from attributes and from behaviour before the experiment.
+    One model per arm learns the rate from attributes and from all behaviour before the experiment.
     Users are cut into two random halves and each half is scored by the other half's models, so
-    ``response_check`` can judge the predictions on outcomes that they never saw.
+    ``response_check`` can judge the predictions on outcomes that they never saw. ``trial`` holds
+    the experiment's own events, if they were logged apart from ``feed``.
     """
     features = _features()
     half = (seeded_hash(seed, "user_id") < 0).alias("half")
+    events = experiment_events(feed if trial is None else trial, period, arms)
     units = materialize(
-        _units_with_history(feed, messages, period, arms, history_days).select(
+        _units_with_history(events, feed, messages, period.start).select(
             *UNIT, "views", ctr(), half, *(value.alias(name) for name, value in features.items())
         )
     )
@@ -77,15 +81,14 @@ def response_check(predictions: DataFrame, arms: Arms) -> DataFrame:
 
 
 def _units_with_history(
-    feed: DataFrame, messages: DataFrame, period: Period, arms: Arms, history_days: int
+    events: DataFrame, feed: DataFrame, messages: DataFrame, start: date
 ) -> DataFrame:
-    before = Period.before(period.start, history_days).covers()
+    before = F.col("event_date") < start
     history = app_usage(feed.where(before), messages.where(before), ["user_id"]).select(
         "user_id", F.struct("likes", "views", "messages_sent").alias("earlier")
     )
     return (
-        experiment_events(feed, period, arms)
-        .groupBy(*UNIT)
+        events.groupBy(*UNIT)
         .agg(
             *action_counts(),
             *maxima("gender", "age"),

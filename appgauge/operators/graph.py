@@ -11,7 +11,7 @@ from appgauge.functions.hashing import seeded_hash
 from appgauge.functions.numeric import sums
 from appgauge.operators.joins import HOT_KEY_ROWS, attach_summary, hot_keys, join_lookup, union_all
 from appgauge.operators.replies import between_users
-from appgauge.workspace import materialize_as_table
+from appgauge.workspace import materialize_as_table, release
 
 _STEPS_PER_PASS = 6
 
@@ -30,18 +30,21 @@ def messenger_components(messages: DataFrame) -> DataFrame:
         merged = materialize_as_table(_merge_targets(links, seed=len(passes) // 2))
         passes.append((merged, size))
         hubs = _hubs(_both_ways(links), "node", size)
+        spent = links
         for end in ("low", "high"):
             links = join_lookup(links, merged.toDF(end, f"new_{end}"), end, hot=hubs)
         links, size = _store_links(links, "new_low", "new_high")
+        release(spent)
 
     # Follow the merges from the last, smallest graph back to the users.
-    roots, _ = passes.pop()
-    for merged, size in reversed(passes):
+    roots, _ = passes[-1]
+    for merged, size in reversed(passes[:-1]):
         onward, hubs = roots.toDF("target", "root"), _hubs(merged, "target", size)
         followed = join_lookup(merged, onward, "target", "left", hubs)
         roots = followed.select("node", F.coalesce("root", "target"))
 
     members = materialize_as_table(roots.toDF("user_id", "root"))
+    release(links, *(merged for merged, _ in passes))
     components = members.groupBy("root").agg(
         F.min("user_id").alias("component_id"), F.count("*").alias("component_size")
     )
@@ -70,6 +73,7 @@ def influence_rank(
         .distinct()
         .withColumn("visits", F.lit(1.0))
     )
+    release(pairs)
 
     def inflows(visits: DataFrame) -> DataFrame:
         passed_on = join_lookup(edges, visits.select("user_id", "visits"), "user_id", hot=hubs)
@@ -81,15 +85,17 @@ def influence_rank(
     # Closed circles settle slowest, so the walk starts at their level.
     ranks = arrivals.withColumn("visits", F.lit(1 / (1 - damping)))
     for _ in range(max_passes):
-        walked = ranks
+        walked = spent = ranks
         for _ in range(_STEPS_PER_PASS - 1):
             walked = inflows(walked).groupBy("user_id").agg(*sums("visits"))
         start = ranks.select("user_id", F.col("visits").alias("start"))
         ranks = materialize_as_table(
             union_all(inflows(walked), start).groupBy("user_id").agg(*sums("visits", "start"))
         )
+        release(spent)
         still_to_come = F.abs(F.col("visits") - F.col("start")) * (decay / (1 - decay))
         if ranks.where(still_to_come > tolerance * F.col("visits")).isEmpty():
+            release(edges, arrivals)
             whole = attach_summary(ranks, ranks.agg(F.sum("visits").alias("all_visits")))
             return whole.select("user_id", (F.col("visits") / F.col("all_visits")).alias("score"))
     raise RuntimeError(f"influence scores did not settle within {max_passes} passes")

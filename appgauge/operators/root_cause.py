@@ -6,19 +6,32 @@ from datetime import date
 from functools import reduce
 from itertools import combinations
 from operator import and_
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from appgauge.functions.numeric import ratio, sums, total
 from appgauge.operators.activity import USER_DAY
 from appgauge.operators.audience import SEGMENT_DIMENSIONS
-from appgauge.operators.joins import attach_summary
+from appgauge.operators.joins import attach_summary, union_all
 from appgauge.parameters import Period
 from appgauge.workspace import materialize
 
 # The chance of calling any segment significant on a day on which all users moved together.
 _FALSE_ALARM_RATE = 0.05
+# A segment that could be chance is still named if it holds this much of the day's drop.
+_MATERIAL_SHARE = 0.1
+
+
+class _Segment(NamedTuple):
+    """Allowed values by attribute. Sizes are the users on the day and the user-days before it."""
+
+    values: dict[str, list]
+    size: tuple[int, int]
+    whole: tuple[int, int]
+    evidence: float
+    log_choices: float
 
 
 def audience_drop_root_cause(
@@ -26,34 +39,30 @@ def audience_drop_root_cause(
     day: date,
     dimensions: Sequence[str] = SEGMENT_DIMENSIONS,
     baseline_days: int = 7,
-    max_conditions: int = 3,
-    max_causes: int = 8,
 ) -> DataFrame:
     """The segments whose audience fell out of line on ``day``, and one row for everyone else.
 
-    Every conjunction of up to ``max_conditions`` attribute values is scored by Kulldorff's
-    likelihood ratio: how much better the day is explained if that segment shrank by its own factor
-    than if all users moved together. A weekend or a campaign thus does not pass for a cause. The
-    best segment is set aside and the search repeats until the drop is accounted for and no
-    ``significant`` segment is left.
+    Every conjunction of attribute values is scored by Kulldorff's likelihood ratio: how much better
+    the day is explained if that segment shrank by its own factor than if all users moved together.
+    A weekend or a campaign thus does not pass for a cause. The best segment is widened to the other
+    values of one attribute that fell with it, and set aside. The search repeats until the best
+    segment is neither ``significant`` nor a tenth of a drop that is still unexplained.
 
     A user counts once a day, under the attributes of most of their events, and belongs to the first
     cause that matches. ``lost_users`` therefore sums to the day's whole loss over the rows.
     """
     cells = materialize(_audience_cells(feed, day, dimensions, baseline_days))
     causes: list[tuple[Column, Column]] = []
-    unexplained = cells
-    while len(causes) < max_causes:
-        best = _most_depressed_segment(unexplained, dimensions, max_conditions)
-        if best is None:
+    unexplained, whole_drop = cells, None
+    while found := _most_depressed_segment(unexplained, dimensions):
+        lost, left = (before - today * baseline_days for today, before in (found.size, found.whole))
+        whole_drop = left if whole_drop is None else whole_drop
+        significant = found.evidence > found.log_choices - math.log(_FALSE_ALARM_RATE)
+        if not significant and (left <= 0 or lost < _MATERIAL_SHARE * whole_drop):
             break
-        significant = best.evidence > math.log(best.candidates / _FALSE_ALARM_RATE)
-        if not significant and best.all_before <= best.all_today * baseline_days:
-            break
-        conditions = {name: best[name] for name in dimensions if best.uses[name]}
-        matches = reduce(and_, (F.col(name).eqNullSafe(v) for name, v in conditions.items()))
-        segment = " and ".join(_condition_text(name, v) for name, v in conditions.items())
-        causes.append((matches, _label(len(causes) + 1, segment, best.evidence, significant)))
+        matches = reduce(and_, (_is_one_of(name, values) for name, values in found.values.items()))
+        segment = " and ".join(_condition_text(*condition) for condition in found.values.items())
+        causes.append((matches, _label(len(causes) + 1, segment, found.evidence, significant)))
         unexplained = unexplained.where(~matches)
 
     rest = _label(len(causes) + 1, "everyone else", None, False)
@@ -93,39 +102,60 @@ def _audience_cells(
     )
 
 
-def _most_depressed_segment(
-    cells: DataFrame, dimensions: Sequence[str], max_conditions: int
-) -> Row | None:
-    """The best-scoring conjunction; of equally good ones, that with the fewest conditions."""
-    subsets = [
-        list(subset)
-        for size in range(1, max_conditions + 1)
-        for subset in combinations(dimensions, size)
-    ]
-    segments = cells.groupingSets(subsets, *dimensions).agg(
-        *sums("today", "before"),
-        F.struct(*((F.grouping(name) == 0).alias(name) for name in dimensions)).alias("uses"),
-        F.bit_count(F.grouping_id()).alias("brevity"),
+def _most_depressed_segment(cells: DataFrame, dimensions: Sequence[str]) -> _Segment | None:
+    """The best-scoring conjunction, the shortest of equally good ones, with its best widening."""
+    sizes = range(1, len(dimensions) + 1)
+    subsets = [list(subset) for size in sizes for subset in combinations(dimensions, size)]
+    segments = materialize(
+        cells.groupingSets(subsets, *dimensions).agg(
+            *sums("today", "before"),
+            F.struct(*((F.grouping(name) == 0).alias(name) for name in dimensions)).alias("uses"),
+            F.bit_count(F.grouping_id()).alias("brevity"),
+        )
     )
-    totals = cells.agg(total("today").alias("all_today"), total("before").alias("all_before"))
+    whole = tuple(cells.agg(total("today"), total("before")).first())
     today, before = F.col("today"), F.col("before")
-    all_today, all_before = F.col("all_today"), F.col("all_before")
-    evidence = (
+    shrank = ratio(today, today + before) < ratio(F.lit(whole[0]), F.lit(sum(whole)))
+    evidence = _evidence(today, before, whole)
+    ranking = F.struct(evidence, "brevity", "uses", *dimensions, today, before)
+    best, candidates = segments.agg(F.max(F.when(shrank, ranking)), F.count("*")).first()
+    if best is None:
+        return None
+
+    values = {name: [best[name]] for name in dimensions if best.uses[name]}
+    same_kind = reduce(and_, (F.col("uses")[name] == best.uses[name] for name in dimensions))
+
+    def widened(name: str) -> DataFrame:
+        """A sibling joins if it clearly differs from everyone, but not from the best segment."""
+        others = (_is_one_of(other, values[other]) for other in values if other != name)
+        siblings = segments.where(reduce(and_, others, same_kind))
+        siblings = attach_summary(siblings, siblings.agg(F.log(F.count("*")).alias("price")))
+        unlike_best = _evidence(today, before, (today + best.today, before + best.before))
+        fell = shrank & (evidence > F.col("price") + 1) & (unlike_best <= F.col("price") + 1)
+        members = siblings.where(fell | _is_one_of(name, values[name]))
+        return members.agg(
+            F.lit(name).alias("attribute"),
+            F.sort_array(F.collect_list(F.struct(*dimensions))).alias("members"),
+            F.struct(total("today"), total("before")).alias("size"),
+            _evidence(total("today"), total("before"), whole).alias("evidence"),
+            ((F.count("*") - 1) * F.max("price")).alias("price"),
+        )
+
+    options = union_all(*map(widened, values)).collect()
+    chosen = max(options, key=lambda option: (option.evidence - option.price, option.attribute))
+    values[chosen.attribute] = [member[chosen.attribute] for member in chosen.members]
+    log_choices = math.log(candidates) + chosen.price
+    return _Segment(values, tuple(chosen.size), whole, chosen.evidence, log_choices)
+
+
+def _evidence(today: Column, before: Column, whole: tuple) -> Column:
+    """The log-likelihood ratio for a part of ``whole`` having a share of its own."""
+    all_today, all_before = (F.lit(count).cast("bigint") for count in whole)
+    return (
         _split_log_likelihood(today, before)
         + _split_log_likelihood(all_today - today, all_before - before)
         - _split_log_likelihood(all_today, all_before)
     )
-    shrank = ratio(today, today + before) < ratio(all_today, all_today + all_before)
-    ranking = F.struct(
-        evidence.alias("evidence"), "brevity", "uses", *dimensions, "all_today", "all_before"
-    )
-    return (
-        attach_summary(segments, totals)
-        .agg(F.max(F.when(shrank, ranking)).alias("best"), F.count("*").alias("candidates"))
-        .where(F.col("best").isNotNull())
-        .select("best.*", "candidates")
-        .first()
-    )
 
 
 def _split_log_likelihood(today: Column, before: Column) -> Column:
@@ -137,8 +167,16 @@ def _split_log_likelihood(today: Column, before: Column) -> Column:
     return term(today) + term(before)
 
 
-def _condition_text(name: str, value: object) -> str:
-    return f"{name} is null" if value is None else f"{name} = {value!r}"
+def _is_one_of(name: str, values: list) -> Column:
+    listed = F.col(name).isin([value for value in values if value is not None])
+    return F.when(F.isnull(name), None in values).otherwise(listed)
+
+
+def _condition_text(name: str, values: list) -> str:
+    texts = ["null" if value is None else repr(value) for value in values]
+    if len(values) > 1:
+        return f"{name} in ({', '.join(texts)})"
+    return f"{name} {'is' if values == [None] else '='} {texts[0]}"
 
 
 def _label(rank: int, segment: str, evidence: float | None, significant: bool) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from appgauge.jobs import models as jobs
 from appgauge.models import mixture, smoothing
 from appgauge.plans.experiments import user_ctr
-from appgauge.plans.settings import AB_ARMS, AB_PERIOD, HELD_OUT_WEEK, RUN_DATE, SEED
+from appgauge.plans.settings import AB_ARMS, AB_PERIOD, HELD_OUT_WEEK, RETEST_PERIOD, RUN_DATE, SEED
 from appgauge.sources.tables import Sources
 from appgauge.workspace import new_folder
 
@@ -28,6 +28,12 @@ def treatment_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.score_treatment_response(sources, output, AB_PERIOD, AB_ARMS, SEED)
 
 
+def retest_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which users the revised ranking of the second trial helps and which it hurts."""
+    sources, output = Sources(spark, data_dir), new_folder(spark, "models")
+    return jobs.score_retest_response(sources, output, RETEST_PERIOD, AB_ARMS, SEED)
+
+
 def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which feed users of the week before the held-out week will be gone in it."""
     week_end = HELD_OUT_WEEK.start - timedelta(1)

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Where this process has put each of its intermediate tables. Nothing else is ever removed.
 _own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_current_scope: ContextVar[list[DataFrame]] = ContextVar("scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,7 +52,7 @@ def materialize_as_table(df: DataFrame) -> DataFrame:
 
     A checkpoint inherits its plan's size estimate, which compounds with every join of a loop. A
     table is measured afresh and lets readers prune columns, so it suits loops and large results.
-    It lasts until it is passed to ``release``, or else until the application ends.
+    It lasts until ``release`` or the end of its ``scratch_scope``, or else of the application.
     """
     spark = df.sparkSession
     folder = new_folder(spark, "table")
@@ -57,6 +61,7 @@ def materialize_as_table(df: DataFrame) -> DataFrame:
     file_system.deleteOnExit(path)
     table = spark.read.schema(df.schema).parquet(folder)
     _own_tables[table] = folder
+    _current_scope.get([]).append(table)
     return table
 
 
@@ -66,3 +71,14 @@ def release(*tables: DataFrame) -> None:
         if folder := _own_tables.pop(table, None):
             file_system, path = resolve(table.sparkSession, folder)
             file_system.delete(path, True)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[list[DataFrame]]:
+    """Release the tables made within a block or job, except those it takes off the given list."""
+    token = _current_scope.set(tables := [])
+    try:
+        yield tables
+    finally:
+        _current_scope.reset(token)
+        release(*tables)

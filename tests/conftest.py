@@ -1,4 +1,5 @@
 import os
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -40,7 +41,9 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+    tables = awkward_tables()
+    retest = [row | {"time": row["time"] + timedelta(31)} for row in tables["feed"]]
+    return write_tables(tmp_path_factory.mktemp("awkward"), **tables, retest=retest)
 
 
 @pytest.fixture(scope="session")

@@ -15,6 +15,7 @@ from appgauge.sources import schemas
 TABLES = {
     "feed": schemas.FEED,
     "messages": schemas.MESSAGES,
+    "retest": schemas.RETEST,
     "feed_export": schemas.FEED_EXPORT,
     "message_export": schemas.MESSAGE_EXPORT,
     "experiments": schemas.EXPERIMENTS,

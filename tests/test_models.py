@@ -1,6 +1,7 @@
 import math
 import random
 from datetime import date, timedelta
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -11,6 +12,7 @@ from appgauge import Arms, Period, Sources
 from appgauge.jobs import models as jobs
 from appgauge.models import churn, clusters, likes, mixture, recommendations, smoothing, uplift
 from appgauge.plans.experiments import user_ctr
+from appgauge.sources.sinks import read_published
 from tests.support.compare import assert_matches_sql, assert_same_rows, connect, rows_of
 from tests.support.tables import feed_row
 
@@ -236,5 +238,61 @@ def test_recommendations_beat_popularity_without_seeing_the_last_day(spark, samp
     assert hits["similar_posts"] > hits["popular_posts"] > 0
 
     known = recommendations.distinct_likes(sample.feed().where(F.col("event_date") < LAST_DAY))
-    blind = recommendations.recommend_similar_posts(known, LAST_DAY)
+    settings, _ = recommendations.fit_settings(known, LAST_DAY - timedelta(1))
+    blind = recommendations.recommend_similar_posts(known, LAST_DAY, settings=settings)
     assert sorted(rows_of(blind)) == sorted(rows_of(lists))
+
+
+def test_recommendations_are_tuned_against_freshness_alone(spark, sources_of, two_camps, tmp_path):
+    liked = rows_of(two_camps)
+    feed = [feed_row(user, str(day), "like", post_id=post) for user, post, day in liked]
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    tables = set(shared.glob("table-*"))
+    jobs.recommend_posts(sources_of(feed=feed), str(tmp_path), LAST_DAY, places=2)
+    assert set(shared.glob("table-*")) == tables
+
+    settings, tuning = recommendations.fit_settings(two_camps, LAST_DAY - timedelta(1), places=2)
+    hits = dict(tuning.select("topic_weight", "hits").collect())
+    assert hits[settings.topic_weight] == max(hits.values()) > hits[0]
+    stored = read_published(spark, tmp_path, "recommendation_tuning")
+    assert_same_rows(rows_of(stored), rows_of(tuning))
+    quality = read_published(spark, tmp_path, "recommendation_quality").collect()
+    assert {row.list for row in quality} == {"similar_posts", "fresh_posts", "popular_posts"}
+
+
+def test_a_mixture_that_has_not_settled_is_an_error(spark):
+    units = as_units(spark, [(1, 30), (2, 25), (12, 30), (9, 20)])
+    with pytest.raises(RuntimeError, match="did not settle"):
+        mixture.ctr_mixture_fit(units, ARMS, max_passes=1)
+
+
+def test_a_user_who_is_back_after_months_is_not_new(sources_of):
+    sources = sources_of(feed=[feed_row(1, "2024-01-01"), feed_row(1, "2024-06-23")])
+    (user,) = churn._weekly_snapshots(*sources.events(), WEEK_END, training_weeks=4).collect()
+    assert not user.is_new and user.known_for == pytest.approx(math.log1p(174))
+
+
+def trial_with_old_habits(treated_rates):
+    """Half of the users liked much five months before the trial, which decides their response."""
+    draw, feed = random.Random(5), []
+    for user in range(600):
+        arm, keen = 1 + user % 2, user % 4 < 2
+        habits = ["view"] * 5 + ["like"] * 5 * keen
+        feed += [feed_row(user, "2024-01-01", action) for action in habits]
+        liked = draw.binomialvariate(20, 0.2 if arm == 1 else treated_rates[keen])
+        actions = ["view"] * 20 + ["like"] * liked
+        feed += [feed_row(user, "2024-06-01", action, exp_group=arm) for action in actions]
+    return feed, Period.ending(date(2024, 6, 1))
+
+
+def test_behaviour_from_long_ago_predicts_the_response_in_a_separate_trial(sources_of, tmp_path):
+    feed, day = trial_with_old_habits([0.1, 0.3])
+    sources = sources_of(feed=[row for row in feed if row["time"].month == 1], retest=feed)
+    for row in jobs.score_retest_response(sources, str(tmp_path), day, ARMS, seed=1).collect():
+        assert row.response == ("helped" if row.user_id % 4 < 2 else "hurt")
+
+
+def test_without_an_effect_nobody_is_labelled(sources_of, tmp_path):
+    feed, day = trial_with_old_habits([0.2, 0.2])
+    scored = jobs.score_treatment_response(sources_of(feed=feed), str(tmp_path), day, ARMS, seed=1)
+    assert {row.response for row in scored.collect()} == {"undetermined"}

@@ -1,5 +1,6 @@
 import random
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 
@@ -40,7 +41,7 @@ def test_two_planted_outages_are_found_on_a_day_when_others_grew(sources_of):
 
 def test_no_segment_is_significant_when_everyone_falls_alike(sources_of):
     feed = sources_of(feed=week_of_visits(lambda user: False, 0.3)).feed()
-    causes = audience_drop_root_cause(feed, DAY, max_causes=2).collect()
+    causes = audience_drop_root_cause(feed, DAY).collect()
     assert not any(row.significant for row in causes)
 
 
@@ -48,3 +49,27 @@ def test_a_good_day_has_no_causes(sources_of):
     feed = sources_of(feed=week_of_visits(lambda user: False, 0.6)).feed()
     causes = audience_drop_root_cause(feed, DAY).collect()
     assert [row.segment for row in causes] == ["everyone else"]
+
+
+def daily_visits(users, is_cut_off):
+    return [
+        feed_row(user, datetime(2024, 1, day), **attributes)
+        for user, attributes in enumerate(users)
+        for day in range(1, 9 - is_cut_off(attributes))
+    ]
+
+
+def test_twelve_outages_of_one_kind_are_one_cause(sources_of):
+    users = [{"country": f"land {user % 24:02}"} for user in range(2400)]
+    feed = sources_of(feed=daily_visits(users, lambda user: user["country"] < "land 12")).feed()
+    cause, rest = audience_drop_root_cause(feed, DAY).orderBy("cause_rank").collect()
+    assert cause.segment == f"country in {tuple(f'land {n:02}' for n in range(12))}"
+    assert (cause.share_of_drop, cause.significant, rest.lost_users) == (1, True, 0)
+
+
+def test_an_outage_that_takes_four_attributes_to_describe(sources_of):
+    values = {"country": "AB", "os": "XY", "gender": [0, 1], "age": [20, 30]}
+    users = [dict(zip(values, combination)) for combination in product(*values.values())] * 120
+    feed = sources_of(feed=daily_visits(users, lambda user: user == users[0])).feed()
+    cause, _ = audience_drop_root_cause(feed, DAY).orderBy("cause_rank").collect()
+    assert cause.segment == "country = 'A' and os = 'X' and gender = 0 and age = 20"
