@@ -45,14 +45,17 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "aa-test": experiments.check_split,
     "ab-test": experiments.analyse_ab_test,
     "bootstrap": experiments.bootstrap_effect,
+    "method-power": experiments.compare_methods,
     "store-feed": ingest.store_feed_by_day,
     "store-messages": ingest.store_messages_by_day,
+    "load-event-store": ingest.load_event_store,
     "load-feed-export": ingest.load_feed_export,
     "load-message-export": ingest.load_message_export,
     "merge-feed-export": ingest.merge_feed_export,
     "score-churn": models.score_churn,
     "score-likes": models.score_likes,
     "score-response": models.score_treatment_response,
+    "score-retest-response": models.score_retest_response,
     "recommend-posts": models.recommend_posts,
     "segment-users": models.segment_users,
     "stream": streams.run_stream,
@@ -70,12 +73,17 @@ def arms(text: str) -> Arms:
     return Arms(int(control), int(treatment))
 
 
+def integers(text: str) -> list[int]:
+    return [int(number) for number in text.split(",")]
+
+
 # How each type of parameter is read, and how the help spells it. Other types parse themselves.
 _FORMATS = {
     date: (date.fromisoformat, "YYYY-MM-DD"),
     datetime: (datetime.fromisoformat, "YYYY-MM-DDTHH:MM"),
     Period: (period, "FIRST_DAY..LAST_DAY"),
     Arms: (arms, "CONTROL,TREATMENT"),
+    Sequence: (integers, "N,N,..."),
     Mapping: (json.loads, "JSON"),
 }
 
@@ -101,6 +109,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         folder=options.pop("data"),
         database=options.pop("database"),
         paths=dict(options.pop("table")),
+        arrival_times=not options.pop("without_arrival_times"),
     )
     result = COMMANDS[command](sources, **options)
     if result is not None:
@@ -119,6 +128,9 @@ def _add_source_options(command: argparse.ArgumentParser) -> None:
         metavar=("NAME", "PATH"),
         help="the location of a single table",
     )
+    group.add_argument(
+        "--without-arrival-times", action="store_true", help="accept events that have no loaded_at"
+    )
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -1,6 +1,6 @@
 """Whole experiment analyses, from raw events to a folder of tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,12 +8,21 @@ from pyspark.sql import functions as F
 
 from appgauge.concurrency import run_together
 from appgauge.operators.distributions import describe, histogram
-from appgauge.operators.experiments import aa_test, bootstrap, decision
-from appgauge.operators.experiments.units import UNIT, regroup_ctr, user_ctr, user_ctr_by_segment
+from appgauge.operators.experiments import aa_test, bootstrap, decision, power
+from appgauge.operators.experiments.significance import SIGNIFICANCE_LEVEL
+from appgauge.operators.experiments.units import (
+    BUCKETS,
+    SMOOTHING_VIEWS,
+    UNIT,
+    ctr_by,
+    regroup_ctr,
+    user_ctr,
+    user_ctr_by_segment,
+)
 from appgauge.parameters import Arms, Period
 from appgauge.sources.sinks import publish
 from appgauge.sources.tables import Sources
-from appgauge.workspace import materialize
+from appgauge.workspace import materialize, scratch_scope
 
 PREVIEW_ROWS = 10
 P_VALUE_BINS = 50
@@ -27,12 +36,13 @@ def check_split(
     seed: int,
     tests: int = aa_test.TESTS,
     sample_size: int = aa_test.SAMPLE_SIZE,
+    level: float = SIGNIFICANCE_LEVEL,
 ) -> DataFrame:
     """Judge the user split from an A/A test; write the p-values' histogram and the verdict."""
     units = user_ctr(sources.feed(), period, arms)
     run = aa_test.subsample_tests(units, arms, seed, tests, sample_size)
     pvalues = materialize(run.pvalues)
-    verdict = aa_test.false_positive_rate(pvalues).select(
+    verdict = aa_test.false_positive_rate(pvalues, level).select(
         F.lit(run.n_a).cast("bigint").alias("n_a"),
         F.lit(run.n_b).cast("bigint").alias("n_b"),
         F.lit(run.sample_size).alias("sample_size"),
@@ -48,24 +58,38 @@ def check_split(
 
 
 def analyse_ab_test(
-    sources: Sources, output: str, period: Period, arms: Arms, seed: int
+    sources: Sources,
+    output: str,
+    period: Period,
+    arms: Arms,
+    seed: int,
+    alpha: float = SMOOTHING_VIEWS,
+    replicates: int = bootstrap.REPLICATES,
+    buckets: int = BUCKETS,
+    key_bits: int = 64,
+    level: float = SIGNIFICANCE_LEVEL,
 ) -> DataFrame:
     """Analyse an A/B test; write a preview, statistics, histograms and the decision table.
 
-    The events are read once. Everything else works on the per-user rows.
+    The events are read once. Everything else works on the per-user rows. ``alpha`` is the number of
+    views that smoothing adds, and ``key_bits`` the width at which ids are hashed into ``buckets``.
     """
     segment_units = materialize(user_ctr_by_segment(sources.feed(), period, arms))
     units = materialize(regroup_ctr(segment_units, UNIT))
-    draws = materialize(bootstrap.poisson_bootstrap(units, arms, seed))
+    draws, rates = run_together(
+        sources.spark,
+        lambda: materialize(bootstrap.poisson_bootstrap(units, arms, seed, replicates)),
+        lambda: decision.compared_rates(units, arms, alpha, buckets, key_bits),
+    )
     treated = segment_units.where(arms.is_treatment())
     tables = _publish_all(
         sources,
         output,
         unit_preview=lambda: units.orderBy(*UNIT).limit(PREVIEW_ROWS),
         arm_statistics=lambda: describe(units, ["likes", "views", "ctr"], ["exp_group"]),
-        rate_histograms=lambda: decision.rate_histograms(units, draws, arms),
+        rate_histograms=lambda: decision.rate_histograms(rates, draws, arms),
         segment_histograms=lambda: decision.segment_histograms(treated),
-        decisions=lambda: decision.decision_table(units, draws, arms),
+        decisions=lambda: decision.decision_table(rates, draws, arms, level),
     )
     return tables["decisions"]
 
@@ -77,6 +101,7 @@ def bootstrap_effect(
     arms: Arms,
     seed: int,
     replicates: int = bootstrap.REPLICATES,
+    level: float = SIGNIFICANCE_LEVEL,
 ) -> DataFrame:
     """Write the bootstrap interval for the change in pooled CTR, and the differences' histogram."""
     units = materialize(user_ctr(sources.feed(), period, arms))
@@ -85,11 +110,30 @@ def bootstrap_effect(
         sources,
         output,
         difference_histogram=lambda: histogram(draws, "difference"),
-        bootstrap_summary=lambda: bootstrap.bootstrap_summary(units, draws, arms),
+        bootstrap_summary=lambda: bootstrap.bootstrap_summary(units, draws, arms, level),
     )
     return tables["bootstrap_summary"]
 
 
+@scratch_scope()
+def compare_methods(
+    sources: Sources,
+    output: str,
+    period: Period,
+    seed: int,
+    losses: Sequence[int] = power.LOSSES,
+    trials: int = power.TRIALS,
+    alpha: float = SMOOTHING_VIEWS,
+    buckets: int = BUCKETS,
+    key_bits: int = 64,
+    level: float = SIGNIFICANCE_LEVEL,
+) -> DataFrame:
+    """Write how often each A/B test rejects when a random half loses a percentage of its likes."""
+    users = ctr_by(sources.feed().where(period.covers()), ["user_id"])
+    rates = power.method_power(users, seed, losses, trials, alpha, buckets, key_bits, level)
+    return publish(rates, output, "method_power")
+
+
 def _publish_all(
     sources: Sources, output: str, **tables: Callable[[], DataFrame]
 ) -> dict[str, DataFrame]:

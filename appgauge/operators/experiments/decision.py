@@ -1,8 +1,9 @@
 """The A/B decision table and the distributions that help to read it."""
 
 from collections.abc import Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from appgauge.functions.text import each_segment
@@ -11,65 +12,84 @@ from appgauge.operators.experiments.bootstrap import bootstrap_interval
 from appgauge.operators.experiments.significance import (
     SIGNIFICANCE_LEVEL,
     mann_whitney,
-    smoothed_ttest,
     welch_ttest,
 )
-from appgauge.operators.experiments.units import SEGMENTS, bucket_ctr, smoothed_ctr
+from appgauge.operators.experiments.units import (
+    BUCKETS,
+    SEGMENTS,
+    SMOOTHING_VIEWS,
+    bucket_ctr,
+    smoothed_ctr,
+)
 from appgauge.operators.joins import union_all
 from appgauge.parameters import Arms
+from appgauge.workspace import materialize
+
+# What each test is called, by the kind of rate that it compares.
+WELCH_METHODS = {"raw": "welch", "smoothed": "smoothed_welch", "bucket": "bucket_welch"}
+RANK_METHODS = {"raw": "mann_whitney", "bucket": "bucket_mann_whitney"}
+
+
+def compared_rates(
+    units: DataFrame,
+    arms: Arms,
+    alpha: float = SMOOTHING_VIEWS,
+    buckets: int = BUCKETS,
+    key_bits: int = 64,
+) -> DataFrame:
+    """The ``value`` of each unit's raw and smoothed ``rate`` and of each bucket's."""
+    per_user = F.stack(F.lit(2), F.lit("raw"), "ctr", F.lit("smoothed"), "smoothed_ctr")
+    users = smoothed_ctr(units, arms, alpha).select("exp_group", per_user.alias("rate", "value"))
+    pooled = bucket_ctr(units, buckets, key_bits).select("exp_group", F.lit("bucket"), "bucket_ctr")
+    return materialize(users.union(pooled))
 
 
 def decision_table(
-    units: DataFrame, draws: DataFrame, arms: Arms, level: float = SIGNIFICANCE_LEVEL
+    rates: DataFrame, draws: DataFrame, arms: Arms, level: float = SIGNIFICANCE_LEVEL
 ) -> DataFrame:
     """Six comparisons of click-through rate, and whether each rejects "no difference".
 
     They can disagree: a treatment that helps some users and hurts others moves the ranks but
-    hardly the mean. ``units`` is read several times, so materialize it first; ``draws`` comes from
-    ``poisson_bootstrap``.
+    hardly the mean. The inputs come from ``compared_rates`` and ``poisson_bootstrap``.
     """
-    buckets = bucket_ctr(units)
-    tests = {
-        "welch": (welch_ttest(units, "ctr", arms), "t"),
-        "smoothed_welch": (smoothed_ttest(units, arms), "t"),
-        "mann_whitney": (mann_whitney(units, "ctr", arms), "u"),
-        "bucket_welch": (welch_ttest(buckets, "bucket_ctr", arms), "t"),
-        "bucket_mann_whitney": (mann_whitney(buckets, "bucket_ctr", arms), "u"),
-    }
-    rows = [
-        result.select(
-            F.lit(method).alias("method"),
-            F.col(statistic).alias("statistic"),
-            "p_value",
-            (F.col("p_value") <= level).alias("rejected"),
-        )
-        for method, (result, statistic) in tests.items()
-    ]
+
+    def per_method(results: DataFrame, statistic: str, methods: dict[str, str]) -> DataFrame:
+        def figure(name: str, rate: str) -> Column:
+            return F.max(F.when(F.col("rate") == rate, F.col(name)))
+
+        rows = [
+            F.struct(
+                F.lit(method).alias("method"),
+                figure(statistic, rate).alias("statistic"),
+                figure("p_value", rate).alias("p_value"),
+            )
+            for rate, method in methods.items()
+        ]
+        return results.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+    ranked = rates.where(F.col("rate").isin(*RANK_METHODS))
+    tests = union_all(
+        per_method(welch_ttest(rates, "value", arms, ["rate"]), "t", WELCH_METHODS),
+        per_method(mann_whitney(ranked, "value", arms, ["rate"]), "u", RANK_METHODS),
+    )
     interval = bootstrap_interval(draws, level).withColumn("method", F.lit("bootstrap"))
-    return union_all(*rows, interval).select(
+    return union_all(tests.withColumn("rejected", F.col("p_value") <= level), interval).select(
         "method", "statistic", "p_value", "ci_low", "ci_high", "rejected"
     )
 
 
-def rate_histograms(units: DataFrame, draws: DataFrame, arms: Arms) -> DataFrame:
+def rate_histograms(rates: DataFrame, draws: DataFrame, arms: Arms) -> DataFrame:
     """Per ``rate`` and arm, the histograms of raw, smoothed, bucket and bootstrap rates.
 
     Each kind of rate has its own bins. The bootstrap difference belongs to neither arm.
     """
-    arm = F.col("exp_group")
     series = [
-        ("raw", units, "ctr", arm),
-        ("smoothed", smoothed_ctr(units, arms), "smoothed_ctr", arm),
-        ("bucket", bucket_ctr(units), "bucket_ctr", arm),
-        ("bootstrap", draws, "control_ctr", F.lit(arms.control)),
-        ("bootstrap", draws, "treatment_ctr", F.lit(arms.treatment)),
-        ("bootstrap_difference", draws, "difference", F.lit(None)),
-    ]
-    values = [
-        df.select(F.lit(rate).alias("rate"), group.alias("exp_group"), F.col(name).alias("value"))
-        for rate, df, name, group in series
+        (F.lit(arms.control), F.lit("bootstrap"), "control_ctr"),
+        (F.lit(arms.treatment), F.lit("bootstrap"), "treatment_ctr"),
+        (F.lit(None), F.lit("bootstrap_difference"), "difference"),
     ]
-    return histogram(union_all(*values), "value", ["exp_group"], panels=["rate"])
+    drawn = draws.select(F.stack(F.lit(len(series)), *chain(*series)))
+    return histogram(rates.union(drawn), "value", ["exp_group"], panels=["rate"])
 
 
 def segment_histograms(segment_units: DataFrame, segments: Sequence[str] = SEGMENTS) -> DataFrame:

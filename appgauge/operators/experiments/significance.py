@@ -82,13 +82,20 @@ def mann_whitney(df: DataFrame, value: str, arms: Arms, by: Sequence[str] = ())
         .groupBy(*by, value)
         .agg(*(F.count_if(rows).alias(arm) for arm, rows in arms.sides().items()))
     )
+    return mann_whitney_from_ties(ties, value, by)
+
+
+def mann_whitney_from_ties(ties: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """The rank test on one row per distinct value, with ``control`` and ``treatment`` counts."""
     ranked = accumulate(ties, [value], by, treated_upto=running_sum("treatment"))
     return _rank_test(ranked.groupBy(*by).agg(*_rank_sums()))
 
 
-def bucket_tests(units: DataFrame, arms: Arms, buckets: int = BUCKETS) -> DataFrame:
+def bucket_tests(
+    units: DataFrame, arms: Arms, buckets: int = BUCKETS, key_bits: int = 64
+) -> DataFrame:
     """Welch's test on the hash buckets' rates, followed by ``u`` and ``u_p_value`` from ranks."""
-    rates = materialize(bucket_ctr(units, buckets))
+    rates = materialize(bucket_ctr(units, buckets, key_bits))
     ranks = mann_whitney(rates, "bucket_ctr", arms).select("u", F.col("p_value").alias("u_p_value"))
     return attach_summary(welch_ttest(rates, "bucket_ctr", arms), ranks)
 

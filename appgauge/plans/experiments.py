@@ -71,7 +71,13 @@ def ab_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The A/B decision table alone."""
     rates = materialize(user_ctr(spark, data_dir))
     draws = bootstrap.poisson_bootstrap(rates, AB_ARMS, SEED)
-    return decision.decision_table(rates, draws, AB_ARMS)
+    return decision.decision_table(decision.compared_rates(rates, AB_ARMS), draws, AB_ARMS)
+
+
+def ab_method_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each test raises a false alarm, and detects a known loss, on the A/A week."""
+    output = new_folder(spark, "power")
+    return jobs.compare_methods(Sources(spark, data_dir), output, AA_PERIOD, SEED)
 
 
 def user_ctr(spark: SparkSession, data_dir: str) -> DataFrame:

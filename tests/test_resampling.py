@@ -7,8 +7,8 @@ import pytest
 from appgauge import Arms, Sources
 from appgauge.functions.actions import ctr
 from appgauge.jobs import experiments as jobs
-from appgauge.operators.experiments import aa_test, bootstrap, decision
-from appgauge.plans import experiments_sql
+from appgauge.operators.experiments import aa_test, bootstrap, decision, significance
+from appgauge.plans import experiments, experiments_sql
 from appgauge.plans.settings import AA_ARMS, AA_PERIOD, AB_ARMS, AB_PERIOD
 from tests.support.compare import assert_matches_sql, assert_same_rows, connect, rows_of
 
@@ -116,14 +116,15 @@ def test_results_depend_on_the_seed_but_not_on_the_layout(spark, spread_out, mon
 
 def test_a_treatment_that_splits_users_moves_ranks_but_not_means(spark):
     units = as_units(spark, simulate([0.2] * 4000, [0.13] * 2600 + [0.33] * 1400))
-    table = decision.decision_table(units, bootstrap.poisson_bootstrap(units, ARMS, 1), ARMS)
+    draws = bootstrap.poisson_bootstrap(units, ARMS, 1)
+    table = decision.decision_table(decision.compared_rates(units, ARMS), draws, ARMS)
     assert [row.method for row in table.collect() if row.rejected] == ["mann_whitney"]
 
 
 def test_every_method_finds_a_real_drop(spark):
     units = as_units(spark, simulate([0.2] * 3000, [0.19] * 3000))
     draws = bootstrap.poisson_bootstrap(units, ARMS, 1)
-    table = decision.decision_table(units, draws, ARMS)
+    table = decision.decision_table(decision.compared_rates(units, ARMS), draws, ARMS)
     assert [row.rejected for row in table.collect()] == [True] * 6
     summary = bootstrap.bootstrap_summary(units, draws, ARMS).first()
     assert summary.ci_low < -0.01 < summary.ci_high < 0 and summary.share_below_zero == 1
@@ -174,3 +175,52 @@ def test_the_aa_and_bootstrap_jobs_write_their_histograms(spark, awkward_dir, tm
     assert verdict.sample_size == min(verdict.n_a, verdict.n_b) // 2
     assert (len(p_values), p_values.units.sum()) == (50, 600)
     assert spark.read.parquet(f"{tmp_path}/difference_histogram").toPandas().units.sum() == 300
+
+
+def test_the_method_settings_reach_the_decision_table(spark, sample_dir, tmp_path):
+    settings = {"alpha": 40, "replicates": 50, "buckets": 7, "key_bits": 32, "level": 0.999}
+    sources, units = Sources(spark, sample_dir), experiments.user_ctr(spark, sample_dir)
+    table = jobs.analyse_ab_test(sources, str(tmp_path), AB_PERIOD, AB_ARMS, 1, **settings)
+    found = {row.method: row for row in table.collect()}
+
+    by_bucket = significance.bucket_tests(units, AB_ARMS, 7, key_bits=32).first()
+    draws = bootstrap.poisson_bootstrap(units, AB_ARMS, 1, 50).toPandas()
+    smoothed = significance.smoothed_ttest(units, AB_ARMS, 40).first()
+    assert by_bucket.t != pytest.approx(significance.bucket_tests(units, AB_ARMS, 7).first().t)
+    assert found["bucket_welch"].statistic == pytest.approx(by_bucket.t)
+    assert found["smoothed_welch"].statistic == pytest.approx(smoothed.t)
+    assert found["bootstrap"].ci_low == pytest.approx(draws.difference.quantile(0.4995))
+    assert found["welch"].rejected and found["welch"].p_value > 0.05
+
+
+def units_by_sql(data_dir, first_day, arms):
+    """A week's units, with the dates and arms spelt out independently of the plans' settings."""
+    return connect(data_dir).sql(f"""
+        SELECT exp_group, user_id, count(*) FILTER (action = 'like') AS likes,
+          count(*) FILTER (action = 'view') AS views, likes / nullif(views, 0) AS ctr
+        FROM feed_actions
+        WHERE time::DATE - DATE '{first_day}' BETWEEN 0 AND 6 AND exp_group IN {arms}
+        GROUP BY exp_group, user_id""").to_arrow_table()
+
+
+def test_the_random_aa_plans_use_the_aa_week_and_arms(spark, sample_dir):
+    units, arms = spark.createDataFrame(units_by_sql(sample_dir, "2024-05-24", (2, 3))), Arms(2, 3)
+    pvalues = aa_test.subsample_tests(units, arms, 42).pvalues
+    expected = {
+        experiments.aa_pvalues: pvalues,
+        experiments.aa_false_positive_rate: aa_test.false_positive_rate(pvalues),
+        experiments.sample_users_per_arm: units.where("views > 0"),
+        experiments.aa_bootstrap_difference: (
+            bootstrap.poisson_bootstrap(units, arms, 42).select("replicate", "difference")
+        ),
+    }
+    for plan, result in expected.items():
+        assert_same_rows(rows_of(plan(spark, sample_dir)), rows_of(result))
+
+
+def test_the_random_ab_plans_use_the_ab_week_and_arms(spark, sample_dir):
+    units = spark.createDataFrame(units_by_sql(sample_dir, "2024-05-31", (1, 2)))
+    draws = bootstrap.poisson_bootstrap(units, Arms(1, 2), 42)
+    table = decision.decision_table(decision.compared_rates(units, Arms(1, 2)), draws, Arms(1, 2))
+    assert_same_rows(rows_of(experiments.poisson_bootstrap(spark, sample_dir)), rows_of(draws))
+    assert_same_rows(rows_of(experiments.ab_summary(spark, sample_dir)), rows_of(table))
