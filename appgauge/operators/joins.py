@@ -55,10 +55,12 @@ def join_small_table(
 def attach_summary(df: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give every row the columns of its group's summary row.
 
-    Without ``by`` the summary has a single row, which is attached as a scalar subquery.
+    Null is a group like any other. Without ``by`` the summary has a single row, which is attached
+    as a scalar subquery.
     """
     if by:
-        return join_small_table(df, summary, by, "left")
+        facts, groups = (rows.withColumn("_group", F.struct(*by)) for rows in (df, summary))
+        return join_small_table(facts, groups.drop(*by), ["_group"], "left").drop("_group")
     row = summary.select(F.struct(*summary.columns)).scalar()
     return df.withColumn("_summary", row).select(*df.columns, "_summary.*")
 

@@ -7,7 +7,7 @@ the figures, the text and the chart series are all read off it, so the events ar
 from collections.abc import Mapping
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from appgauge.functions.actions import action_counts, ctr
@@ -103,11 +103,38 @@ def app_trend(
     semantics: Semantics = Semantics.LEGACY,
     days: int = TREND_DAYS,
 ) -> DataFrame:
-    """The five metrics of the whole-app report per day; null where a metric has no events."""
-    content = feed_content_trend(feed, report_date, days)
-    sent = messages_trend(messages, report_date, semantics, days)
-    audience = app_dau_trend(feed, messages, report_date, semantics, days)
-    return content.join(sent, "observation_date", "full").join(audience, "observation_date", "full")
+    """The five metrics of the whole-app report per day; null where a metric has no events.
+
+    Each table is scanned once, into one row per day and user or post.
+    """
+    in_period = Period.before(report_date, days).covers()
+    legacy = Semantics(semantics) is Semantics.LEGACY
+    in_feed, sent, is_user = F.col("feed_rows") > 0, F.col("message_rows"), F.col("is_user")
+    entities = F.stack(F.lit(2), F.lit(True), "user_id", F.lit(False), "post_id")
+    senders = (messages if legacy else messages.where(in_period)).select(
+        F.when(in_period, F.col("event_date")).alias("event_date"),
+        F.lit(True).alias("is_user"),
+        F.col("user_id").alias("entity_id"),
+        "receiver_id",
+    )
+    visits = feed.where(in_period).select("*", entities.alias("is_user", "entity_id"))
+    usage = app_usage(visits, senders, ["event_date", "is_user", "entity_id"])
+    ever_sent = F.max(sent).over(Window.partitionBy("is_user", "entity_id")) > 0
+    content = {
+        "likes": total("likes", is_user),
+        "views": total("views", is_user),
+        "unique_posts": F.count(F.when(~is_user, F.col("entity_id"))),
+    }
+    return (
+        usage.withColumn("counted", in_feed & ever_sent if legacy else is_user)
+        .where(F.col("event_date").isNotNull())
+        .groupBy(_observation_date())
+        .agg(
+            *(F.when(F.bool_or(in_feed), figure).alias(name) for name, figure in content.items()),
+            F.nullifzero(F.count_if(sent > 0) if legacy else F.sum(sent)).alias("messages_sent"),
+            F.nullifzero(F.count_if("counted")).alias("dau"),
+        )
+    )
 
 
 def day_over_day(trend: DataFrame, report_date: date, changes: Mapping[str, str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from appgauge.operators import audience, retention, root_cause
+from appgauge.operators import audience, funnel, retention, root_cause
 from appgauge.plans.settings import AUDIENCE_DROP_DATE, CAMPAIGN_DATE
 from appgauge.sources.tables import Sources
 
@@ -51,3 +51,8 @@ def audience_drop_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def audience_drop_root_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few combinations of attributes that account for the sudden drop."""
     return root_cause.audience_drop_root_cause(Sources(spark, data_dir).feed(), AUDIENCE_DROP_DATE)
+
+
+def new_user_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each week's new users of each channel get in their first seven days."""
+    return funnel.new_user_funnel(*Sources(spark, data_dir).events())

@@ -120,3 +120,25 @@ FROM {_losses(days_between(f"{FIRST_DAY} + 7", LAST_DAY))}
 WHERE baseline_dau > 0
 QUALIFY 1 = row_number() OVER (
   PARTITION BY day, dimension ORDER BY lost_users DESC, dimension_value NULLS LAST)"""
+
+NEW_USER_FUNNEL = """
+WITH starts AS (
+  SELECT user_id, time AS start, time + INTERVAL 7 DAY AS deadline, source FROM feed_actions
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY time, source NULLS LAST) = 1),
+viewers AS (
+  SELECT *, (SELECT min(time) FROM feed_actions e WHERE e.user_id = u.user_id
+    AND action = 'view' AND time < deadline) AS viewed_at FROM starts u),
+likers AS (
+  SELECT *, (SELECT min(time) FROM feed_actions e WHERE e.user_id = u.user_id
+    AND action = 'like' AND time >= viewed_at AND time < deadline) AS liked_at FROM viewers u),
+writers AS (
+  SELECT *, (SELECT min(time) FROM message_actions e WHERE e.user_id = u.user_id
+    AND receiver_id != e.user_id AND time >= liked_at AND time < deadline) AS wrote_at
+  FROM likers u),
+returners AS (
+  SELECT *, (SELECT min(time) FROM feed_actions e WHERE e.user_id = u.user_id
+    AND time::DATE > wrote_at::DATE AND time < deadline) AS returned_at FROM writers u)
+SELECT date_trunc('week', start)::DATE AS cohort_week, source, count(*) AS users,
+  count(viewed_at) AS viewed, count(liked_at) AS liked, count(wrote_at) AS messaged,
+  count(returned_at) AS returned, count(returned_at) / count(*) AS conversion
+FROM returners GROUP BY ALL"""

@@ -21,7 +21,7 @@ from appgauge.workspace import materialize
 
 def post_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's lifetime likes, views and the rate derived from them."""
-    return ctr_by(feed_events(spark, data_dir), ["post_id"])
+    return ctr_by(feed_events(spark, data_dir).where(F.col("post_id").isNotNull()), ["post_id"])
 
 
 def country_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ SELECT observation_date, dau, observation_date - {days} AS earlier_date,
 FROM days d"""
 
 
-POST_CTR = f"SELECT post_id, {COUNTS_AND_CTR} FROM feed_actions GROUP BY ALL"
+POST_CTR = f"""
+SELECT post_id, {COUNTS_AND_CTR} FROM feed_actions WHERE post_id IS NOT NULL GROUP BY ALL"""
 DAILY_USER_CTR = f"SELECT event_date, user_id, {COUNTS_AND_CTR} FROM {FEED} GROUP BY ALL"
 
 LABELLED_COUNTRY_TOTALS = _slice_totals("country")

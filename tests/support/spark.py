@@ -1,6 +1,10 @@
 """Looking at plans, and running them as a cluster would."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 # Tiny inputs then stay spread over many partitions and meet in shuffle joins, as large ones do.
 AS_ON_A_CLUSTER = {
@@ -12,3 +16,21 @@ AS_ON_A_CLUSTER = {
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text; after ``collect`` it is the one that adaptive execution chose."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable(df: DataFrame) -> DataFrame:
+    """Neither a product of tables nor row-at-a-time Python."""
+    plan = plan_of(df.select("*"))
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan
+    return df
+
+
+@contextmanager
+def every_step_checked() -> Iterator[None]:
+    """Also inspect whatever is checkpointed or written, which the final plan no longer shows."""
+    checkpoint, write = DataFrame.checkpoint, DataFrame.write.fget
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "checkpoint", lambda df: checkpoint(assert_scalable(df)))
+        patch.setattr(DataFrame, "write", property(lambda df: write(assert_scalable(df))))
+        yield

@@ -142,3 +142,9 @@ def test_identical_events_are_spread_when_a_table_is_too_large_to_broadcast(spar
     copies = spark.range(4000, numPartitions=40).select((F.col("id") * 0).alias("id"))
     joined = joins.join_small_table(copies, spark.range(2), ["id"], max_broadcast_rows=1)
     assert joined.count() == 4000 and largest_share(joined) < 0.4
+
+
+def test_a_null_panel_has_a_histogram_too(spark):
+    values = spark.range(90).selectExpr("nullif(id % 3, 0) AS panel", "id AS value")
+    counted = histogram(values, "value", panels=["panel"]).groupBy("panel").agg(F.sum("units"))
+    assert dict(rows_of(counted)) == {None: 30, 1: 30, 2: 30}

@@ -26,7 +26,7 @@ from appgauge.plans import (
 )
 from tests.support.compare import assert_matches_sql, connect
 from tests.support.parallel import run_cases
-from tests.support.spark import plan_of
+from tests.support.spark import assert_scalable, every_step_checked
 
 STATEMENTS = {
     metrics.daily_load: metrics_sql.YESTERDAYS_METRICS,
@@ -81,6 +81,7 @@ STATEMENTS = {
     audience.rolling_active_users: audience_sql.ROLLING_ACTIVE_USERS,
     audience.audience_drop: audience_sql.AUDIENCE_DROP,
     audience.audience_drop_scan: audience_sql.AUDIENCE_DROP_SCAN,
+    audience.new_user_funnel: audience_sql.NEW_USER_FUNNEL,
     messenger.reply_rates: messenger_sql.REPLY_RATES,
     messenger.components: messenger_sql.COMPONENTS,
     ingest.feed_events: ingest_sql.FEED_EVENTS,
@@ -88,6 +89,7 @@ STATEMENTS = {
     ingest.feed_export_load: ingest_sql.FEED_EXPORT_OUTCOMES,
     ingest.message_export_load: ingest_sql.MESSAGE_EXPORT_OUTCOMES,
     ingest.feed_export_merge: ingest_sql.FEED_EXPORT_MERGE_COUNTS,
+    ingest.event_store_load: ingest_sql.DAILY_INVENTORY,
     ingest.event_table_validation: ingest_sql.EVENT_TABLE_FLAWS,
     ingest.late_event_audit: ingest_sql.LATE_EVENT_AUDIT,
     ingest.likes_by_messenger_use: ingest_sql.LIKES_BY_MESSENGER_USE,
@@ -183,9 +185,7 @@ CASES = [
 
 def check(spark, plan, data_dir):
     result = plan(spark, data_dir)
-    physical = plan_of(result)
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in physical
+    assert_scalable(result)
     assert_matches_sql(result, connect(data_dir), STATEMENTS[plan])
 
 
@@ -194,7 +194,8 @@ def checks(request, spark):
     def prepare(plan, tables):
         return partial(check, spark.newSession(), plan, request.getfixturevalue(tables))
 
-    return run_cases(request, prepare)
+    with every_step_checked():
+        return run_cases(request, prepare)
 
 
 def case_name(value):

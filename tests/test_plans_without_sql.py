@@ -9,8 +9,13 @@ import pytest
 
 from appgauge.plans import audience, dashboards, experiments, messenger, models, recipes
 from tests.support.parallel import run_cases
+from tests.support.spark import assert_scalable, every_step_checked
 
 DECISIONS = "method statistic p_value ci_low ci_high rejected"
+RESPONSES = (
+    "exp_group user_id views ctr predicted_control_ctr predicted_treatment_ctr uplift response"
+    " confirmed"
+)
 
 # Each plan's columns, and the number of rows that it has even without any events.
 SHAPES = {
@@ -31,6 +36,7 @@ SHAPES = {
     experiments.approx_ctr_quartiles: ("week_start exp_group n p25 p50 p75", 0),
     experiments.ab_test_analysis: (DECISIONS, 6),
     experiments.ab_summary: (DECISIONS, 6),
+    experiments.ab_method_power: ("loss_pct method users trials rejection_rate", 20),
     experiments.poisson_bootstrap: ("replicate control_ctr treatment_ctr difference", 2_000),
     experiments.aa_bootstrap_difference: ("replicate difference", 2_000),
     experiments.bootstrap_summary: (
@@ -38,11 +44,8 @@ SHAPES = {
     ),
     models.ctr_mixture_fit: ("exp_group units low_share low_ctr high_ctr log_likelihood", 0),
     models.smoothing_prior_fit: ("exp_group units prior_ctr alpha log_likelihood", 0),
-    models.treatment_response: (
-        "exp_group user_id views ctr predicted_control_ctr predicted_treatment_ctr uplift response"
-        " confirmed",
-        0,
-    ),
+    models.treatment_response: (RESPONSES, 0),
+    models.retest_response: (RESPONSES, 0),
     models.churn_prediction: ("user_id gone gone_probability", 0),
     models.like_prediction: ("user_id post_id liked like_probability", 0),
     models.similar_post_recommendations: ("user_id place post_id score", 0),
@@ -55,13 +58,14 @@ def check(spark, awkward_dir, empty_dir, plan):
     columns, rows_without_events = SHAPES[plan]
     awkward, empty = plan(spark, awkward_dir), plan(spark, empty_dir)
     assert awkward.columns == columns.split() and awkward.dtypes == empty.dtypes
-    assert awkward.collect()
+    assert assert_scalable(awkward).collect()
     assert len(empty.collect()) == rows_without_events
 
 
 @pytest.fixture(scope="module")
 def checks(request, spark, awkward_dir, empty_dir):
-    return run_cases(request, lambda plan: partial(check, spark, awkward_dir, empty_dir, plan))
+    with every_step_checked():
+        return run_cases(request, lambda plan: partial(check, spark, awkward_dir, empty_dir, plan))
 
 
 @pytest.mark.parametrize("plan", SHAPES)

@@ -72,3 +72,13 @@ def test_events_are_combined_before_their_first_shuffle(executed, plan):
     steps = re.findall(r"Exchange|Aggregate|FileScan", executed(plan))
     above_scans = {above for above, step in zip(steps, steps[1:]) if step == "FileScan"}
     assert "Aggregate" in above_scans and "Exchange" not in above_scans
+
+
+def test_the_app_report_scans_each_table_once_and_joins_nothing(executed):
+    plan = executed(reports.app_report)
+    assert len(columns_read(plan)) == 2 and "Join" not in plan
+
+
+def test_no_events_are_sorted_for_the_metrics_table(executed):
+    steps = re.findall(r"Sort |Aggregate|FileScan", executed(metrics.product_metrics))
+    assert ("Sort ", "FileScan") not in zip(steps, steps[1:])
