@@ -61,6 +61,18 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return cuts(pc.binary_length(texts).to_numpy(), limit)
 
 
+def in_larger_batches(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches of little over ``rows``."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (size := size + len(batch)) >= rows:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if size:
+        yield pa.concat_batches(held)
+
+
 def is_blank(texts: pa.Array) -> np.ndarray:
     """Which texts are empty or all white space."""
     blank = pc.or_(pc.utf8_is_space(texts), pc.equal(pc.binary_length(texts), 0))
@@ -91,9 +103,43 @@ def odd_keys(count: int, seed: int = 0) -> np.ndarray:
 def window_hashes(
     values: np.ndarray, width: int, starts: np.ndarray | None = None, seed: int = 0
 ) -> np.ndarray:
-    """A 64-bit hash of the ``width`` unsigned values from each of ``starts``, by default all."""
+    """A hash of the ``width`` unsigned values from each of ``starts``, as wide as the values."""
     size = max(0, len(values) - width + 1) if starts is None else len(starts)
-    hashes = np.zeros(size, np.uint64)
-    for step, key in enumerate(odd_keys(width, seed)):
+    hashes = np.zeros(size, values.dtype)
+    for step, key in enumerate(odd_keys(width, seed).astype(values.dtype)):
         hashes += key * (values[step : step + size] if starts is None else values[step:][starts])
     return hashes
+
+
+class Parts:
+    """The words or lines of some documents, laid end to end. Masks pick some of them."""
+
+    def __init__(self, values: pa.Array, counts: np.ndarray):
+        self.values, self.counts = values, counts.astype(np.int64)
+        self.document = owners(counts)
+        self.position = ranges(0, counts).astype(np.int32)
+        self.remaining = self.counts[self.document] - self.position
+
+    def listed(self, positions: pa.ListArray) -> np.ndarray:
+        """Which parts are at the positions that are listed for their document."""
+        lengths = pc.list_value_length(positions).fill_null(0).to_numpy()
+        firsts = np.repeat(offsets_of(self.counts)[:-1], lengths)
+        listed = np.zeros(len(self.values), bool)
+        listed[firsts + positions.flatten().to_numpy()] = True
+        return listed
+
+    def run_ends(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which parts begin, and which end, a run of chosen ones within a document."""
+        opens = chosen & ((self.position == 0) | ~np.roll(chosen, 1))
+        return opens, chosen & ((self.remaining == 1) | ~np.roll(chosen, -1))
+
+    def count(self, chosen: np.ndarray) -> np.ndarray:
+        return np.bincount(self.document[chosen], minlength=len(self.counts))
+
+    def per_document(self, chosen: np.ndarray, values: pa.Array) -> pa.ListArray:
+        """Group ``values``, one for each chosen part, by document."""
+        return pa.ListArray.from_arrays(offsets_of(self.count(chosen)), values)
+
+    def joined(self, chosen: np.ndarray, separator: str) -> pa.Array:
+        """Each document's chosen parts as one text."""
+        return pc.binary_join(self.per_document(chosen, self.values.filter(chosen)), separator)

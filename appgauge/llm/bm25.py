@@ -58,7 +58,10 @@ class Bm25Index:
     def search(
         self, queries: np.ndarray, terms: np.ndarray, threshold: float
     ) -> Iterator[tuple[int, int, float]]:
-        """Every ``(query, entry, score)`` from ``threshold`` up. ``queries[i]`` has ``terms[i]``."""
+        """Every ``(query, entry, score)`` that reaches ``threshold``.
+
+        The query with the number ``queries[i]`` holds the term with the code ``terms[i]``.
+        """
         pairs = distinct(queries << 32 | terms)
         queries, terms = pairs >> 32, pairs & 0xFFFFFFFF
         sizes = np.bincount(queries)
@@ -77,7 +80,8 @@ class Bm25Index:
         common = rows >= 0
         present = np.zeros((size, len(self._dense_maxima)), np.float32)
         present[queries[common], rows[common]] = 1
-        return present @ self._dense_maxima + self._sum_maxima(queries[~common], terms[~common], size)
+        from_rare = self._sum_maxima(queries[~common], terms[~common], size)
+        return present @ self._dense_maxima + from_rare
 
     def _sum_maxima(self, queries: np.ndarray, terms: np.ndarray, size: int) -> np.ndarray:
         counts = self._term_offsets[terms + 1] - self._term_offsets[terms]
@@ -87,7 +91,7 @@ class Bm25Index:
         return sums.reshape(size, self._blocks)
 
     def _cursors(self, terms: np.ndarray, block: int) -> list[tuple[int, float, int, int]]:
-        """``(entry, block maximum, position, end)`` for each term that has postings in the block."""
+        """``(entry, block maximum, position, end)`` for each term with postings in the block."""
         keys = terms * self._blocks + block
         segments = self._segment_keys.searchsorted(keys)
         segments = segments[self._segment_keys.take(segments, mode="clip") == keys]

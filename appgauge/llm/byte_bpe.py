@@ -13,30 +13,32 @@ pair in the joined sequence lies within the left encoding, the window's or the r
 
 import base64
 import heapq
-from array import array
-from collections.abc import Callable
+import sys
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from appgauge.llm.arrays import offsets_of
+from appgauge.llm.arrays import SLICE_BYTES, cuts, offsets_of
 from appgauge.llm.documents import text_function, text_of
 
 # The pre-tokens of GPT-2 style vocabularies: contractions, words, numbers, symbols and spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _LEAF_BYTES = 4
-_LEAF_TOKENS = 1024
-_MEMO_ENTRIES = 1 << 18
-_MEMO_KEY_BYTES = 64
+_LEAF_TOKENS = 2048
+_MEMO_BYTES = 48 << 20
+_ENTRY_BYTES = 150
 
-Tokens = tuple[bytes, ...]
+# A sequence of ids is held as the string with those code points, which is quick to slice and hash.
+Tokens = str
 
 
 @dataclass(frozen=True)
@@ -49,6 +51,8 @@ class BpeVocabulary:
     def __post_init__(self):
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
+        if max(self.ranks.values()) > sys.maxunicode:
+            raise ValueError(f"ranks above {sys.maxunicode} are not supported")
         if regex.compile(self.pattern).groups:
             raise ValueError("the split pattern must not have capturing groups")
 
@@ -58,6 +62,11 @@ class BpeVocabulary:
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
         return cls({base64.b64decode(line[0]): int(line[1]) for line in lines if line}, pattern)
 
+    def tokens(self) -> list[bytes | None]:
+        """The tokens by id, with None for an id that is not in use."""
+        by_rank = {rank: token for token, rank in self.ranks.items()}
+        return [by_rank.get(rank) for rank in range(max(by_rank) + 1)]
+
 
 def encode_documents(
     docs: DataFrame, vocabulary: BpeVocabulary, id_column: str = "doc_id", text_column: str = "text"
@@ -74,16 +83,20 @@ def encode_documents(
 
 def decode_tokens(token_ids: Column | str, vocabulary: BpeVocabulary) -> Column:
     """The bytes that an array of ids stands for. Null gives null; an unknown id is an error."""
-    tokens = {rank: token for token, rank in vocabulary.ranks.items()}
+    tokens = pa.array(vocabulary.tokens(), pa.binary())
 
-    def concatenate(ids: np.ndarray) -> bytes:
-        if len(ids) <= _LEAF_TOKENS:
-            return b"".join(map(tokens.__getitem__, ids.tolist()))
-        return concatenate(ids[: len(ids) // 2]) + concatenate(ids[len(ids) // 2 :])
+    def concatenate(ids: pa.Array) -> bytes:
+        if len(ids) > _LEAF_TOKENS:
+            return concatenate(ids[: len(ids) // 2]) + concatenate(ids[len(ids) // 2 :])
+        if (leaf := tokens.take(ids)).null_count:
+            raise ValueError("a token id is null or not in the vocabulary")
+        return leaf.buffers()[2].to_pybytes()[: leaf.total_values_length]
 
-    def decode(rows: pa.Array) -> pa.Array:
-        decoded = [concatenate(row.values.to_numpy()) if row.is_valid else None for row in rows]
-        return pa.array(decoded, pa.binary())
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for rows in batches:
+            for part in cuts(pc.list_value_length(rows).fill_null(0).to_numpy(), SLICE_BYTES):
+                decoded = [concatenate(row.values) if row.is_valid else None for row in rows[part]]
+                yield pa.array(decoded, pa.binary())
 
     return F.arrow_udf(decode, "binary")(token_ids)
 
@@ -92,20 +105,20 @@ class TreeEncoder:
     """Encodes texts within one task, remembering a bounded number of partial results."""
 
     def __init__(self, vocabulary: BpeVocabulary):
-        self._ranks = vocabulary.ranks
+        self._ranks, self._tokens = vocabulary.ranks, vocabulary.tokens()
         self._pattern = regex.compile(vocabulary.pattern)
 
     def encode_all(self, texts: pa.Array) -> pa.ListArray:
-        packed_ids = self._pre_tokens.__getitem__
+        encode = self._pre_tokens.__getitem__
         split = partial(self._pattern.findall, concurrent=False)
-        rows = [b"".join(map(packed_ids, split(text))) for text in texts.to_pylist()]
-        ids = np.frombuffer(b"".join(rows), np.int32)
-        return pa.ListArray.from_arrays(offsets_of([len(row) for row in rows]) // ids.itemsize, ids)
+        rows = ["".join(map(encode, split(text))) for text in texts.to_pylist()]
+        ids = np.frombuffer("".join(rows).encode("utf-32-le", "surrogatepass"), np.int32)
+        return pa.ListArray.from_arrays(offsets_of([len(row) for row in rows]), ids)
 
     def reduce(self, data: bytes) -> Tokens:
         """The tokens of a byte string, from those of its halves."""
         if len(data) <= _LEAF_BYTES:
-            return self._windows[data]
+            return self._merge(data)
         half = len(data) // 2
         return self.join(self._halves[data[:half]], self._halves[data[half:]])
 
@@ -113,17 +126,16 @@ class TreeEncoder:
         """The encoding of the concatenation of two encoded strings."""
         back = ahead = 1
         while True:
-            window = self._windows[b"".join(left[-back:] + right[:ahead])]
-            if back < len(left) and window[0] != left[-back]:
-                back *= 2
-            elif ahead < len(right) and window[-1] != right[ahead - 1]:
-                ahead *= 2
-            else:
+            window = self._windows[left[-back:] + right[:ahead]]
+            left_moved = back < len(left) and window[0] != left[-back]
+            right_moved = ahead < len(right) and window[-1] != right[ahead - 1]
+            if not (left_moved or right_moved):
                 return left[:-back] + window + right[ahead:]
+            back, ahead = back << left_moved, ahead << right_moved
 
     @cached_property
     def _pre_tokens(self) -> "_Memo":
-        return _Memo(self._packed_ids)
+        return _Memo(self._encode_pre_token)
 
     @cached_property
     def _halves(self) -> "_Memo":
@@ -131,13 +143,12 @@ class TreeEncoder:
 
     @cached_property
     def _windows(self) -> "_Memo":
-        return _Memo(self._merge)
+        return _Memo(lambda ids: self._merge(b"".join([self._tokens[ord(i)] for i in ids])))
 
-    def _packed_ids(self, pre_token: str) -> bytes:
+    def _encode_pre_token(self, pre_token: str) -> Tokens:
         """A pre-token that is in the vocabulary is that token, whether or not merges reach it."""
         data = pre_token.encode()
-        tokens = (data,) if data in self._ranks else self.reduce(data)
-        return array("i", [self._ranks[token] for token in tokens]).tobytes()
+        return chr(self._ranks[data]) if data in self._ranks else self.reduce(data)
 
     def _merge(self, data: bytes) -> Tokens:
         """Plain BPE: merge the neighbours of least rank, leftmost first, while any can merge."""
@@ -155,19 +166,21 @@ class TreeEncoder:
                 heapq.heappush(queue, (rank, start[first], first, last))
             if last < size and (rank := rank_of(data[first : end[last]])) is not None:
                 heapq.heappush(queue, (rank, first, last, end[last]))
-        return tuple([data[i : end[i]] for i in range(size) if end[i]])
+        return "".join([chr(rank_of(data[i : end[i]])) for i in range(size) if end[i]])
 
 
 class _Memo(dict):
-    """Results of a function for short arguments. It starts afresh when it is full."""
+    """The results of a function. It starts afresh when it has grown to about ``_MEMO_BYTES``."""
+
+    __slots__ = ("_compute", "_room")
 
     def __init__(self, compute: Callable):
-        self._compute = compute
+        self._compute, self._room = compute, _MEMO_BYTES
 
     def __missing__(self, key):
-        value = self._compute(key)
-        if len(key) <= _MEMO_KEY_BYTES:
-            if len(self) >= _MEMO_ENTRIES:
-                self.clear()
-            self[key] = value
+        if self._room < 0:
+            self.clear()
+            self._room = _MEMO_BYTES
+        self._room -= _ENTRY_BYTES + 2 * len(key)
+        value = self[key] = self._compute(key)
         return value

@@ -50,9 +50,9 @@ class ByteCnn:
         """Train on windows from anywhere in the texts. Some are cut short, as texts' ends are."""
         settings, random = self.settings, np.random.default_rng(self.settings.seed)
         data, starts, lengths = _laid_out(texts)
-        chances = 1 / np.bincount(classes)[classes]
+        chances = 1 / np.bincount(classes)[classes] / len(set(classes))
         means, squares = dict.fromkeys(self.weights, 0.0), dict.fromkeys(self.weights, 0.0)
-        draws = random.choice(len(texts), (settings.steps, settings.batch), p=chances / chances.sum())
+        draws = random.choice(len(texts), (settings.steps, settings.batch), p=chances)
         for step, drawn in enumerate(draws, start=1):
             wanted = random.integers(settings.window // 4, 2 * settings.window, len(drawn))
             sizes = np.minimum(np.minimum(wanted, settings.window), lengths[drawn])
@@ -108,7 +108,8 @@ class ByteCnn:
         return np.where(places < sizes, data.take(firsts + places, mode="clip"), np.intp(_PADDING))
 
     def _patch_bytes(self, windows: np.ndarray) -> np.ndarray:
-        return np.stack([windows[k : k + self.settings.window] for k in range(self._reach)], axis=-1)
+        shifted = [windows[step : step + self.settings.window] for step in range(self._reach)]
+        return np.stack(shifted, axis=-1)
 
     def _convolve(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The embedded patches, and the responses by position, window and filter."""

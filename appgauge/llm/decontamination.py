@@ -44,7 +44,7 @@ class MatchRules:
     dealt into several indexes at random, and the corpus is read once for each.
     """
 
-    min_score: float = 0.6
+    min_score: float = 0.4
     min_overlap: float = 0.6
     min_words: int = 10
     run_words: int = 5

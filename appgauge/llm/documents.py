@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from appgauge.llm.arrays import SLICE_BYTES, text_slices
+from appgauge.operators.joins import join_null_safe
 from appgauge.session import session_settings
 from appgauge.workspace import materialize_as_table
 
 # A document is known by its id and a checksum of its text, which tells apart rows that share an id.
 DOCUMENT = ("id", "checksum")
 
+MAX_HOT_KEYS = 1_000
+
+_LEAST_CROWD = 1_000
+_SAMPLED_CROWD = 50
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -26,13 +31,13 @@ def text_of(column: str) -> Column:
 def identified(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Just ``id``, ``checksum`` and ``text``, so that no other column's name can interfere."""
     corpus = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
-    return corpus.select("id", F.hash("text").alias("checksum"), "text")
+    return corpus.select("id", F.xxhash64("text").alias("checksum"), "text")
 
 
 def keep_once(docs: DataFrame, chosen: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """One row of ``docs``, with all its columns, for each ``DOCUMENT`` in ``chosen``."""
     copies = Window.partitionBy("document").orderBy("other_columns")
-    others = F.to_json(F.struct(*(docs[name] for name in docs.columns if name != text_column)))
+    others = F.to_json(F.struct("*").dropFields(text_column))
     rows = _packed(docs, id_column, text_column, F.xxhash64(others).alias("other_columns"))
     once = rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") == 1)
     return once.join(_documents(chosen), "document", "left_semi").select("row.*")
@@ -79,6 +84,33 @@ def expand_documents(
     return corpus.mapInArrow(run, schema)
 
 
+def with_positions(corpus: DataFrame, places: DataFrame, name: str, how: str = "left") -> DataFrame:
+    """Give each document the list of its ``position`` values in ``places``, which is stored.
+
+    Positions are those of words or lines, so the document's own length bounds its list.
+    """
+    lists = places.repartition(*DOCUMENT).groupBy(*DOCUMENT).agg(F.collect_list("position"))
+    return join_null_safe(corpus, store(lists.toDF(*DOCUMENT, name)), DOCUMENT, how)
+
+
+def shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def crowded_keys(table: DataFrame, key: str) -> list:
+    """The values of ``key`` with about as many rows as a whole shuffle partition, or more.
+
+    A join salts these. They only steer how work is spread, so a sample of a stored table will do.
+    """
+    rows = table.count()
+    crowd = max(_LEAST_CROWD, rows // shuffle_partitions(table))
+    if rows <= crowd:
+        return []
+    sample = table.select(key).dropna().sample(2 * _SAMPLED_CROWD / crowd, seed=0)
+    crowds = sample.groupBy(key).count().where(F.col("count") >= _SAMPLED_CROWD)
+    return [row[0] for row in crowds.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+
+
 def store(df: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder, and free the shuffle files that led to it."""
     with session_settings(df.sparkSession, _DROP_SHUFFLE_FILES):
@@ -86,7 +118,8 @@ def store(df: DataFrame) -> DataFrame:
 
 
 def _packed(docs: DataFrame, id_column: str, text_column: str, *more: Column) -> DataFrame:
-    key = F.struct(F.col(id_column).alias("id"), F.hash(text_of(text_column)).alias("checksum"))
+    checksum = F.xxhash64(text_of(text_column))
+    key = F.struct(F.col(id_column).alias("id"), checksum.alias("checksum"))
     return docs.select(key.alias("document"), F.struct("*").alias("row"), *more)
 
 

@@ -11,11 +11,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from appgauge.llm.documents import DOCUMENT, identified, keep_once, store
+from appgauge.llm.documents import DOCUMENT, MAX_HOT_KEYS, identified, keep_once, store
 from appgauge.operators.joins import HOT_KEY_ROWS, join_lookup
 
-_MAX_HOT_GROUPS = 1_000
-
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else. Pure ASCII can take the much faster ``lower``."""
@@ -78,7 +76,7 @@ def _grouped(
         groups = store(winners.select(key.alias("group"), "keep_id", "group_size"))
 
     largest = groups.where(F.col("group_size") >= HOT_KEY_ROWS).orderBy(F.desc("group_size"))
-    hot = [row.group for row in largest.take(_MAX_HOT_GROUPS)]
+    hot = [row.group for row in largest.take(MAX_HOT_KEYS)]
     members = rows.select(*DOCUMENT, "digest", key.alias("group"))
     return join_lookup(members, groups, "group", "left", hot).withColumn(
         "kept", F.col("id").eqNullSafe(F.col("keep_id"))

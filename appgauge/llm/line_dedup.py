@@ -13,20 +13,33 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from appgauge.llm.documents import DOCUMENT, identified, store, text_function
+from xxhash import xxh3_128_digest
+
+from appgauge.llm.arrays import Parts, in_larger_batches, run_starts
+from appgauge.llm.documents import (
+    DOCUMENT,
+    crowded_keys,
+    expand_documents,
+    identified,
+    shuffle_partitions,
+    store,
+    with_positions,
+)
 from appgauge.llm.minhash import LineSimilarity
-from appgauge.llm.union_find import component_roots, crowded_keys
-from appgauge.operators.joins import join_lookup, join_null_safe
+from appgauge.llm.union_find import component_roots
+from appgauge.operators.joins import join_lookup
 from appgauge.workspace import release
 
 TILE_BYTES = 1 << 18
 
 _PLACE = (*DOCUMENT, "position")
-_WHITE_SPACE = " \t\r\x0b\x0c"
+_KEYS_AT_ONCE = 1 << 20
+_ENTRY = np.dtype([("bucket", "<i8"), ("line", "<i8"), ("shared", "?")])
 
 
 def remove_repeated_lines(
@@ -44,81 +57,118 @@ def remove_repeated_lines(
     and different texts under one id are ordered by checksum. A repeated row is no copy of itself.
     Other columns are ignored, and no rows give no rows. ``tile_bytes`` only sizes the work.
     """
-    corpus = identified(docs, id_column, text_column).withColumn("text", F.split("text", "\n"))
-    occurrences = (
-        corpus.select(*DOCUMENT, F.posexplode("text").alias("position", "text"))
-        .withColumn("text", _trimmed(F.col("text")))
-        .where(F.col("text") != "")
-    )
-    lines = store(_distinct_lines(occurrences, similarity))
-    roots = _components(lines, occurrences, similarity, tile_bytes)
-    firsts = (
-        lines.join(roots.toDF("line", "root"), "line", "left")
-        .groupBy(F.coalesce("root", "line"))
-        .agg(F.min("place").alias("first"))
-        .select("first.*")
-    )
-    kept = store(firsts.groupBy(*DOCUMENT).agg(F.collect_list("position").alias("firsts")))
+    corpus = identified(docs, id_column, text_column)
+    lines = store(_distinct_lines(corpus, similarity))
+    roots = _components(corpus, lines, similarity, tile_bytes)
+    placed = lines.join(roots.toDF("line", "root"), "line", "left")
+    firsts = placed.groupBy(F.coalesce("root", "line")).agg(F.min("place").alias("place"))
+    marked = with_positions(corpus, firsts.select("place.*"), "firsts")
     release(lines, roots)
+    cut = expand_documents(marked, _cut, "n_lines long, n_removed long, kept_text string")
+    return cut.drop("checksum").withColumnRenamed("id", id_column)
+
+
+class _Lines(Parts):
+    """The lines of a slice of documents, as written and as they are compared."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        split = pc.split_pattern(batch["text"].cast(pa.string()), "\n")
+        super().__init__(split.flatten(), split.value_lengths().to_numpy())
+        self.trimmed = pc.ascii_trim_whitespace(self.values)
+        self.blank = pc.binary_length(self.trimmed).to_numpy() == 0
+
+
+def _sign(batch: pa.RecordBatch, similarity: LineSimilarity) -> tuple[np.ndarray, list]:
+    lines = _Lines(batch)
+    coded = pc.dictionary_encode(lines.trimmed.filter(~lines.blank))
+    texts, which = coded.dictionary, coded.indices.to_numpy()
+    digests = np.frombuffer(b"".join(map(xxh3_128_digest, texts.to_pylist())), np.int64)
+    columns = [*digests.reshape(-1, 2)[which].T, similarity.band_keys(texts).take(which)]
+    return lines.document[~lines.blank], [lines.position[~lines.blank], *columns]
 
-    blanks = F.array_compact(F.transform("text", lambda line, at: F.when(_trimmed(line) == "", at)))
-    positions = F.sort_array(F.concat(F.coalesce("firsts", F.array()), blanks))
-    return (
-        join_null_safe(corpus, kept, DOCUMENT, "left")
-        .withColumn("kept", F.transform(positions, lambda at: F.get("text", at)))
-        .select(
-            F.col("id").alias(id_column),
-            F.size("text").cast("long").alias("n_lines"),
-            (F.size("text") - F.size("kept")).cast("long").alias("n_removed"),
-            F.concat_ws("\n", "kept").alias("kept_text"),
-        )
-    )
 
+def _fetch(batch: pa.RecordBatch) -> tuple[np.ndarray, list]:
+    lines = _Lines(batch)
+    wanted = lines.listed(batch["wanted"])
+    return lines.document[wanted], [lines.position[wanted], lines.trimmed.filter(wanted)]
 
-def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(_WHITE_SPACE))
 
+def _cut(batch: pa.RecordBatch) -> tuple[np.ndarray, list]:
+    lines = _Lines(batch)
+    stays = lines.blank | lines.listed(batch["firsts"])
+    columns = [lines.counts, lines.count(~stays), lines.joined(stays, "\n")]
+    return np.arange(len(batch)), columns
 
-def _distinct_lines(occurrences: DataFrame, similarity: LineSimilarity) -> DataFrame:
+
+def _distinct_lines(corpus: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """A number, the first ``place`` and the ``buckets`` of each line, known by a 128-bit hash."""
-    band_keys = text_function(similarity.band_keys, "array<long>", slice_bytes=1 << 17)
-    first = F.struct(F.struct(*_PLACE).alias("place"), "buckets")
+    columns = "position int, high long, low long, buckets array<long>"
     return (
-        occurrences.withColumn("buckets", band_keys("text"))
-        .groupBy(F.xxhash64("text"), F.xxhash64(F.lit(1), "text"))
-        .agg(F.min(first).alias("first"))
+        expand_documents(corpus, partial(_sign, similarity=similarity), columns)
+        .groupBy("high", "low")
+        .agg(F.min(F.struct(F.struct(*_PLACE).alias("place"), "buckets")).alias("first"))
         .select(F.monotonically_increasing_id().alias("line"), "first.*")
     )
 
 
+def _in_shared_buckets(lines: DataFrame, bands: int) -> DataFrame:
+    """Each ``bucket`` that holds several lines, once with each ``line``.
+
+    Nearly all band keys are unique, so they travel packed, in shards of bounded size. A bucket that
+    is shared within a batch sends just one line to its own shard and spreads the others.
+    """
+    shards = lines.count() * bands // _KEYS_AT_ONCE + shuffle_partitions(lines)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_larger_batches(batches, _KEYS_AT_ONCE // bands):
+            keys = pd.Index(batch["buckets"].flatten().to_numpy())
+            numbers = np.repeat(batch["line"].to_numpy(), bands)
+            entries = np.rec.fromarrays([keys, numbers, keys.duplicated(keep=False)], _ENTRY)
+            shard = (keys.to_numpy() + numbers * keys.duplicated()) % shards
+            order = np.argsort(shard)
+            starts = run_starts(shard[order])
+            packs = [pack.tobytes() for pack in np.split(entries.take(order), starts[1:])]
+            yield pa.record_batch({"shard": shard[order[starts]], "entries": packs})
+
+    def keep_shared(packs: pa.Table) -> pa.Table:
+        entries = np.frombuffer(b"".join(packs["entries"].to_pylist()), _ENTRY)
+        shared = entries["shared"] | pd.Index(entries["bucket"]).duplicated(keep=False)
+        return pa.table({name: entries[name][shared] for name in ("bucket", "line")})
+
+    packed = lines.select("line", "buckets").mapInArrow(deal, "shard long, entries binary")
+    return packed.groupBy("shard").applyInArrow(keep_shared, "bucket long, line long")
+
+
 def _components(
-    lines: DataFrame, occurrences: DataFrame, similarity: LineSimilarity, tile_bytes: int
+    corpus: DataFrame, lines: DataFrame, similarity: LineSimilarity, tile_bytes: int
 ) -> DataFrame:
     """The ``root`` of every line that is like another."""
-    bands = lines.select("line", F.explode("buckets").alias("bucket"))
-    buckets = store(
-        bands.groupBy("bucket")
-        .agg(F.min("line").alias("leader"), F.count("*").alias("size"))
-        .where(F.col("size") > 1)
+    shared = store(_in_shared_buckets(lines, similarity.bands))
+    buckets = shared.groupBy("bucket").agg(
+        F.min("line").alias("leader"), F.count("*").alias("size")
     )
-    hot_buckets = crowded_keys(bands, "bucket")
-    members = store(join_lookup(bands, buckets, "bucket", hot=hot_buckets))
+    hot_buckets = crowded_keys(shared, "bucket")
+    members = store(join_lookup(shared, buckets, "bucket", hot=hot_buckets))
+
     # Only candidates need their text again.
     wanted = lines.join(members, "line", "left_semi").select("line", "place")
-    placed = occurrences.select(F.struct(*_PLACE).alias("place"), "text")
-    texts = store(placed.join(wanted, "place").select("line", "text").distinct())
+    marked = with_positions(corpus, wanted.select("place.*"), "wanted", "inner")
+    fetched = expand_documents(marked, _fetch, "position int, text string")
+    placed = fetched.select(F.struct(*_PLACE).alias("place"), "text").dropDuplicates(["place"])
+    texts = store(placed.join(wanted, "place").select("line", "text"))
 
-    to_leaders = store(_links_to_leaders(members, texts, similarity))
-    settled = component_roots(to_leaders)
+    settled = component_roots(_links_to_leaders(members, texts, similarity))
     followers = members.where("line != leader AND size > 2").select("bucket", "line")
     tiles = _tiles(followers, settled, texts, hot_buckets, tile_bytes)
-    in_tiles = tiles.mapInArrow(partial(_verify_tiles, similarity=similarity), "one long, other long")
-    roots = component_roots(settled.union(in_tiles))
-    release(buckets, members, texts, to_leaders, settled)
+    verify = partial(_verify_tiles, similarity=similarity)
+    roots = component_roots(settled.union(tiles.mapInArrow(verify, "one long, other long")))
+    release(shared, members, texts, settled)
     return roots
 
 
-def _links_to_leaders(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _links_to_leaders(
+    members: DataFrame, texts: DataFrame, similarity: LineSimilarity
+) -> DataFrame:
     pairs = members.where("line != leader").select("line", "leader").distinct().join(texts, "line")
     leaders, hot = texts.toDF("leader", "leader_text"), crowded_keys(members, "leader")
     alike = F.arrow_udf(lambda ones, others: similarity.pairs_alike(ones, others), "boolean")

@@ -69,10 +69,11 @@ class LinearModel:
         known = ~np.isnan(targets)
         chosen, scale = _telling_terms(features, targets)
         rows, columns = _occurrences(features, features.vocabulary[chosen])
-        seen = features.measures[known] if known.any() else np.zeros((1, features.measures.shape[1]))
+        width = features.measures.shape[1]
+        seen = features.measures[known] if known.any() else np.zeros((1, width))
         centre, spread = seen.mean(axis=0), seen.std(axis=0) + 0.02
         dense = np.column_stack([_standard(features.measures, centre, spread), np.ones(len(known))])
-        sizes = [len(chosen), dense.shape[1] - 1, 1]
+        sizes = [len(chosen), width, 1]
         penalty = np.repeat([_TERM_PENALTY, _MEASURE_PENALTY, 0.01], sizes)
         signs = np.where(targets == 1, 1.0, -1.0)
 
@@ -81,9 +82,9 @@ class LinearModel:
             from_terms = np.bincount(rows, (for_terms * scale)[columns], len(known))
             margins = signs * (from_terms + dense @ for_dense)
             errors = -signs * sigmoid(-margins) * known
-            slopes = np.append(scale * np.bincount(columns, errors[rows], len(chosen)), errors @ dense)
+            term_slopes = scale * np.bincount(columns, errors[rows], len(chosen))
             loss = np.logaddexp(0, -margins) @ known + penalty @ weights**2 / 2
-            return loss, slopes + penalty * weights
+            return loss, np.append(term_slopes, errors @ dense) + penalty * weights
 
         weights = _minimise(loss_and_gradient, np.zeros(len(penalty)))
         for_terms, for_measures, (bias,) = np.split(weights, np.cumsum(sizes)[:-1])
@@ -132,7 +133,8 @@ def _telling_terms(features: TextFeatures, targets: np.ndarray) -> tuple[np.ndar
     size = len(features.vocabulary)
     classes = [targets == 0, targets == 1]
     texts = np.array([[members.sum()] for members in classes])
-    held = np.array([np.bincount(features.terms[c[features.rows]], minlength=size) for c in classes])
+    by_class = (features.terms[members[features.rows]] for members in classes)
+    held = np.array([np.bincount(terms, minlength=size) for terms in by_class])
     repeated = np.flatnonzero(held.sum(axis=0) > 2)
     held = held[:, repeated]
 

@@ -15,13 +15,14 @@ from appgauge.llm.arrays import (
     cuts,
     distinct,
     mix,
+    odd_keys,
     offsets_of,
     owners,
     window_hashes,
 )
 
-_EMPTY = np.uint64(2**64 - 1)
-_VALUE_BITS = 48
+_EMPTY = np.uint32(2**32 - 1)
+_LINES_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
@@ -40,10 +41,12 @@ class LineSimilarity:
 
     def band_keys(self, lines: pa.Array) -> pa.ListArray:
         """A hash of each band of each line's signature."""
-        signatures = self.signatures(lines.to_pylist()).reshape(-1, self.bands, self.rows)
-        keys = np.arange(self.bands, dtype=np.uint64)
-        for row in range(self.rows):
-            keys = mix(keys + signatures[:, :, row])
+        keys = np.tile(np.arange(self.bands, dtype=np.uint64), (len(lines), 1))
+        for start in range(0, len(lines), _LINES_AT_ONCE):
+            part = slice(start, start + _LINES_AT_ONCE)
+            signatures = self.signatures(lines[part].to_pylist())
+            for row in range(self.rows):
+                keys[part] = mix(keys[part] + signatures[:, row :: self.rows])
         offsets = np.arange(len(lines) + 1) * self.bands
         return pa.ListArray.from_arrays(offsets, keys.ravel().view(np.int64))
 
@@ -54,20 +57,21 @@ class LineSimilarity:
         hashed to one slot instead of all, and lines go round again while they have empty slots.
         """
         slots = self.bands * self.rows
-        shingles, counts = self._shingles(lines)
-        line, sketch = owners(counts), np.full((len(lines), slots), _EMPTY)
-        for turn in range(2 * slots):
-            hashes = mix(shingles, turn)
-            drawn = (hashes >> np.uint64(_VALUE_BITS)).view(np.int64) * slots >> 64 - _VALUE_BITS
-            slot = drawn if turn < slots else turn - slots
-            values = hashes & np.uint64(2**_VALUE_BITS - 1) | np.uint64(turn << _VALUE_BITS)
-            np.minimum.at(sketch.ravel(), line * slots + slot, values)
-            active = line[offsets_of(counts)[:-1]]
+        turn_bits = (2 * slots).bit_length()
+        shingles, counts = self._shingles(lines, np.uint32)
+        active, sketch = np.arange(len(lines)), np.full((len(lines), slots), _EMPTY)
+        for turn, keys in enumerate(odd_keys(6 * slots, seed=1).astype(np.uint32).reshape(-1, 3)):
+            hashes = shingles * keys[0]
+            hashes ^= hashes >> 15
+            slot = (hashes * keys[1] >> 16) * slots >> 16 if turn < slots else turn - slots
+            # A value from a later turn is greater, so it only ever fills an empty slot.
+            values = hashes * keys[2] >> turn_bits | turn << 32 - turn_bits
+            np.minimum.at(sketch.ravel(), np.repeat(active * slots, counts) + slot, values)
             unfinished = sketch[active].max(axis=1) == _EMPTY
             if not unfinished.any():
                 break
-            again = np.repeat(unfinished, counts)
-            shingles, line, counts = shingles[again], line[again], counts[unfinished]
+            shingles = shingles[np.repeat(unfinished, counts)]
+            active, counts = active[unfinished], counts[unfinished]
         return sketch
 
     def alike(self, lines: list[str], probes: np.ndarray, groups: np.ndarray) -> list[tuple]:
@@ -108,10 +112,10 @@ class LineSimilarity:
         shingles, counts = self._shingles(lines.to_pylist())
         return (distinct(shingles[start:end]) for start, end in pairwise(offsets_of(counts)))
 
-    def _shingles(self, lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Each line's shingles as 64-bit numbers, and how many it has. No line holds a newline."""
+    def _shingles(self, lines: list[str], kind: type = np.uint64) -> tuple[np.ndarray, np.ndarray]:
+        """Each line's shingles as numbers, and how many it has. No line holds a newline."""
         codes, lengths = code_points([line.ljust(self.shingle, "\n") for line in lines])
-        hashes = window_hashes(codes.astype(np.uint64), self.shingle)
+        hashes = window_hashes(codes.astype(kind, copy=False), self.shingle)
         within = np.ones(len(codes), bool)
         within[np.cumsum(lengths)[:, None] - np.arange(1, self.shingle)] = False
         return hashes[within[: len(hashes)]], lengths - self.shingle + 1

@@ -78,7 +78,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of equal texts, ignoring the case of A to Z, and which of them stays."""
+    """Each document's group of equal texts, ignoring the case of A to Z, and which one stays."""
     return exact_duplicates(read_table(spark, data_dir)).withColumnRenamed("digest", "text_sha256")
 
 

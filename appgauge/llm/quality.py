@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from appgauge.functions.numeric import as_column
 from appgauge.llm.arrays import is_blank
-from appgauge.llm.documents import store, text_function, text_of
+from appgauge.llm.documents import crowded_keys, store, text_function, text_of
 from appgauge.llm.linear import LinearModel, text_features
 from appgauge.llm.training import SampleBound, sample_by_labels
-from appgauge.llm.union_find import crowded_keys
 from appgauge.operators.joins import join_lookup
 
 # A prior weighs as much as this many documents, at least and at most.
@@ -83,9 +82,9 @@ def score_quality(
     no rows.
     """
     evidence = text_function(classifier.evidence, "double")(text_of(text_column))
-    scored = docs.select(id_column, as_column(host), as_column(path), evidence)
-    judged = site_posteriors(scored.toDF("id", "host", "path", "evidence"), classifier.base_log_odds)
-    return judged.select(
+    site = (as_column(part).cast("string") for part in (host, path))
+    scored = docs.select(id_column, *site, evidence).toDF("id", "host", "path", "evidence")
+    return site_posteriors(scored, classifier.base_log_odds).select(
         F.col("id").alias(id_column),
         (F.col("quality") >= threshold).alias("kept"),
         *("quality", "evidence", "host_quality", "path_quality"),
@@ -115,7 +114,9 @@ def site_posteriors(scored: DataFrame, base_log_odds: float = 0.0) -> DataFrame:
         posterior = (F.expr(good) + strength * prior) / (F.expr(size) + strength)
         return F.coalesce(F.when(F.col("host").isNotNull(), posterior), F.lit(corpus_share))
 
-    rest_of_host = shrunk("host_good - path_good", "host_size - path_size", corpus_share, host_strength)
+    rest_of_host = shrunk(
+        "host_good - path_good", "host_size - path_size", corpus_share, host_strength
+    )
     prior = shrunk("path_good - share", "path_size - 1", rest_of_host, path_strength)
     prior = F.least(F.greatest(prior, F.lit(1e-9)), F.lit(1 - 1e-9))
     quality = _sigmoid(F.col("evidence") + F.log(prior / (1 - prior)))

@@ -20,9 +20,16 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from appgauge.llm.arrays import offsets_of, ranges
-from appgauge.llm.documents import DOCUMENT, identified, keep_once, store, text_function
+from appgauge.llm.documents import (
+    DOCUMENT,
+    crowded_keys,
+    identified,
+    keep_once,
+    store,
+    text_function,
+)
 from appgauge.llm.gray_index import GrayIndex
-from appgauge.llm.union_find import component_roots, crowded_keys, find_roots
+from appgauge.llm.union_find import component_roots, find_roots
 from appgauge.llm.words import written_words
 from appgauge.operators.joins import join_lookup
 from appgauge.workspace import release

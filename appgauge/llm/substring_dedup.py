@@ -5,12 +5,13 @@ both by the same number of steps, fewer than the period. Anchors are the short w
 start at such positions. So any two equal windows hold an equal anchor at the same offset, and only
 the anchors, 4 in 13 positions by default, are hashed and counted over the whole corpus.
 
-1. Count the anchors. Around one that occurs once, it cannot be what aligns two windows.
-2. Extend each shared anchor to the full windows around it, and find each window's first occurrence.
-3. Cut the extended windows that are not a first occurrence.
+1. Count the anchors. One that occurs once cannot be what aligns two windows.
+2. Extend each shared anchor to the full windows around it. Adjacent ones form a stretch.
+3. Find the first of each set of equal stretches, and among those the first of each window.
+4. Cut the extended windows that are not a first occurrence.
 
-Both shuffles are aggregates that hand back what is *unique* or *first*. A passage shared by a third
-of the corpus therefore shrinks to one row per task, and nothing is ever joined on it.
+All three shuffles are aggregates that hand back what is *unique* or *first*. A passage shared by a
+third of the corpus therefore shrinks to one row per task, and nothing is ever joined on it.
 """
 
 from dataclasses import dataclass
@@ -22,10 +23,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from appgauge.llm.arrays import covered, offsets_of, owners, ranges, window_hashes
-from appgauge.llm.documents import DOCUMENT, expand_documents, identified, store
+from appgauge.llm.arrays import Parts, covered, offsets_of, ranges, window_hashes
+from appgauge.llm.documents import DOCUMENT, expand_documents, identified, store, with_positions
 from appgauge.llm.words import hash_strings, written_words
-from appgauge.operators.joins import join_null_safe
+from appgauge.workspace import release
 
 _MAX_PERIOD = 40
 
@@ -54,23 +55,25 @@ def remove_repeated_passages(
         raise ValueError(f"period must be between 1 and {min(window, _MAX_PERIOD)}, not {period}")
     scheme = _AnchorScheme(window, period, difference_cover(period))
     corpus = identified(docs, id_column, text_column)
-    place = [*DOCUMENT, "start"]
+    place = [*DOCUMENT, "position"]
 
     lone_anchors = (
-        expand_documents(corpus, scheme.anchors, "start int, anchor long")
+        expand_documents(corpus, scheme.anchors, "position int, anchor long")
         .groupBy("anchor")
         .agg(F.count("*").alias("occurrences"), *(F.min(name).alias(name) for name in place))
         .where(F.col("occurrences") == 1)
     )
-    corpus = _with_starts(corpus, lone_anchors, "lone_anchors")
+    corpus = with_positions(corpus, lone_anchors, "lone_anchors")
 
-    first_windows = (
-        expand_documents(corpus, scheme.extend, "start int, high long, low long")
-        .groupBy("high", "low")
-        .agg(F.min(F.struct(*place)).alias("first"))
-        .select("first.*")
-    )
-    corpus = _with_starts(corpus, first_windows, "first_windows")
+    def first_of(rows: DataFrame, *content: str) -> DataFrame:
+        firsts = rows.groupBy(*content).agg(F.min(F.struct(*place)).alias("first"))
+        return firsts.select("first.*", *content)
+
+    stretches = expand_documents(corpus, scheme.extend, "position int, text string")
+    stretches = store(first_of(stretches, "text"))
+    windows = expand_documents(stretches, scheme.windows, "position int, high long, low long")
+    corpus = with_positions(corpus, first_of(windows, "high", "low"), "first_windows")
+    release(stretches)
 
     spans = "array<struct<start: int, end: int>>"
     returns = f"n_words long, n_removed long, removed_spans {spans}, kept_text string"
@@ -84,35 +87,8 @@ def difference_cover(period: int) -> tuple[int, ...]:
     return next(c for c in candidates if len({(a - b) % period for a in c for b in c}) == period)
 
 
-def _with_starts(corpus: DataFrame, places: DataFrame, name: str) -> DataFrame:
-    """Give each document the list of its own ``places``, which its length bounds."""
-    starts = places.repartition(*DOCUMENT).groupBy(*DOCUMENT).agg(F.collect_list("start"))
-    return join_null_safe(corpus, store(starts.toDF(*DOCUMENT, name)), DOCUMENT, "left")
-
-
-class _Words:
-    """The words of a slice of documents, laid end to end."""
-
-    def __init__(self, batch: pa.RecordBatch):
-        self.batch = batch
-        self.words, self.counts = written_words(batch["text"])
-        self.document = owners(self.counts)
-        self.position = ranges(0, self.counts).astype(np.int32)
-        self.remaining = self.counts[self.document] - self.position
-
-    def listed(self, column: str) -> np.ndarray:
-        """Which words are at the positions that their document lists in ``column``."""
-        lists = self.batch[column]
-        lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-        firsts = np.repeat(offsets_of(self.counts)[:-1], lengths)
-        listed = np.zeros(len(self.words), bool)
-        listed[firsts + lists.flatten().to_numpy()] = True
-        return listed
-
-    def per_document(self, chosen: np.ndarray, values: pa.Array) -> pa.ListArray:
-        """Group ``values``, one for each chosen word, by document."""
-        counts = np.bincount(self.document[chosen], minlength=len(self.counts))
-        return pa.ListArray.from_arrays(offsets_of(counts), values)
+def _words(batch: pa.RecordBatch) -> Parts:
+    return Parts(*written_words(batch["text"].cast(pa.string())))
 
 
 @dataclass(frozen=True)
@@ -127,37 +103,44 @@ class _AnchorScheme:
         return self.window - self.period + 1
 
     def anchors(self, batch: pa.RecordBatch) -> tuple[np.ndarray, list]:
-        text = _Words(batch)
-        starts = np.flatnonzero(self._is_anchor(text))
-        hashes = window_hashes(hash_strings(text.words), self.anchor_words, starts)
-        return text.document[starts], [text.position[starts], hashes.view(np.int64)]
+        words = _words(batch)
+        starts = np.flatnonzero(self._is_anchor(words))
+        hashes = window_hashes(hash_strings(words.values), self.anchor_words, starts)
+        return words.document[starts], [words.position[starts], hashes.view(np.int64)]
 
     def extend(self, batch: pa.RecordBatch) -> tuple[np.ndarray, list]:
-        text = _Words(batch)
-        starts, words = np.flatnonzero(self._is_extension(text)), hash_strings(text.words)
-        halves = [window_hashes(words, self.window, starts, seed).view(np.int64) for seed in (1, 2)]
-        return text.document[starts], [text.position[starts], *halves]
+        words = _words(batch)
+        first, last = map(np.flatnonzero, words.run_ends(self._is_extension(words, batch)))
+        lengths = last - first + self.window
+        stretches = pa.ListArray.from_arrays(
+            offsets_of(lengths), words.values.take(ranges(first, lengths))
+        )
+        return words.document[first], [words.position[first], pc.binary_join(stretches, " ")]
+
+    def windows(self, stretches: pa.RecordBatch) -> tuple[np.ndarray, list]:
+        words = _words(stretches)
+        starts, hashes = np.flatnonzero(words.remaining >= self.window), hash_strings(words.values)
+        halves = (window_hashes(hashes, self.window, starts, seed) for seed in (1, 2))
+        stretch = words.document[starts]
+        positions = stretches["position"].to_numpy()[stretch] + words.position[starts]
+        return stretch, [positions, *(half.view(np.int64) for half in halves)]
 
     def cut(self, batch: pa.RecordBatch) -> tuple[np.ndarray, list]:
-        text = _Words(batch)
-        repeats = np.flatnonzero(self._is_extension(text) & ~text.listed("first_windows"))
-        removed = covered(repeats, self.window, len(text.words))
-        opens = removed & ((text.position == 0) | ~np.roll(removed, 1))
-        closes = removed & ((text.remaining == 1) | ~np.roll(removed, -1))
-        spans = pa.StructArray.from_arrays(
-            [text.position[opens], text.position[closes] + 1], ["start", "end"]
-        )
-        kept = text.per_document(~removed, text.words.filter(~removed).cast(pa.string()))
-        n_removed = np.bincount(text.document[removed], minlength=len(batch))
-        columns = [text.counts, n_removed, text.per_document(opens, spans), pc.binary_join(kept, " ")]
+        words = _words(batch)
+        repeats = self._is_extension(words, batch) & ~words.listed(batch["first_windows"])
+        removed = covered(np.flatnonzero(repeats), self.window, len(repeats))
+        opens, closes = words.run_ends(removed)
+        ends = [words.position[opens], words.position[closes] + 1]
+        spans = words.per_document(opens, pa.StructArray.from_arrays(ends, ["start", "end"]))
+        columns = [words.counts, words.count(removed), spans, words.joined(~removed, " ")]
         return np.arange(len(batch)), columns
 
-    def _is_anchor(self, text: _Words) -> np.ndarray:
+    def _is_anchor(self, words: Parts) -> np.ndarray:
         in_cover = np.isin(np.arange(self.period), self.cover)
-        return in_cover[text.position % self.period] & (text.remaining >= self.anchor_words)
+        return in_cover[words.position % self.period] & (words.remaining >= self.anchor_words)
 
-    def _is_extension(self, text: _Words) -> np.ndarray:
+    def _is_extension(self, words: Parts, batch: pa.RecordBatch) -> np.ndarray:
         """Where a whole window starts that has a shared anchor less than a period ahead."""
-        shared = np.flatnonzero(self._is_anchor(text) & ~text.listed("lone_anchors"))
-        near = covered(shared - self.period + 1, self.period, len(text.words))
-        return near & (text.remaining >= self.window)
+        shared = np.flatnonzero(self._is_anchor(words) & ~words.listed(batch["lone_anchors"]))
+        near = covered(shared - self.period + 1, self.period, len(words.values))
+        return near & (words.remaining >= self.window)

@@ -13,35 +13,38 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from appgauge.llm.arrays import mix
-from appgauge.llm.documents import store
-from appgauge.operators.joins import HOT_KEY_ROWS, hot_keys, join_lookup
+from appgauge.llm.arrays import in_larger_batches, mix
+from appgauge.llm.documents import crowded_keys, store
+from appgauge.operators.joins import join_lookup
 from appgauge.workspace import release
 
-_LINKS_AT_ONCE = 1 << 20
-_HOT_KEY_SAMPLE = 0.01
+LINKS_AT_ONCE = 1 << 19
 
 
-def component_roots(links: DataFrame) -> DataFrame:
+def component_roots(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
     """A stored table of each linked ``node`` and its ``root``, an arbitrary node of its component.
 
-    ``links`` has two non-null bigint columns. Links may repeat, in either direction.
+    ``links`` has two non-null bigint columns. Links may repeat, in either direction. No task holds
+    much over ``links_at_once``, and the passes end when no more than that remain between roots.
     """
-    forests = []
-    while True:
+    forests: list[DataFrame] = []
+
+    def unite(spread: DataFrame) -> DataFrame:
+        run = partial(_local_forests, seed=len(forests), links_at_once=links_at_once)
+        return store(spread.mapInArrow(run, "node long, root long"))
+
+    while not forests or links.count() > links_at_once:
         both_ways = F.stack(F.lit(2), *links.columns, *reversed(links.columns))
         # Rebalancing splits the links of a hub over several tasks.
-        spread = links.select(both_ways.alias("node", "neighbour")).hint("rebalance", "node")
-        unite = partial(_local_forests, seed=len(forests))
-        forests.append(store(spread.mapInArrow(unite, "node long, root long")))
-        if len(forests) > 1:
+        spread = links.select(both_ways.alias("node", "other")).hint("rebalance", "node")
+        forest = unite(spread.sortWithinPartitions("node"))
+        if forests:
             release(links)
-        links = store(_links_between_roots(forests[-1]))
-        if links.isEmpty():
-            break
+        forests.append(forest)
+        links = store(_links_between_roots(forest))
 
-    roots = store(_parents(forests[-1]))
-    for forest in reversed(forests[:-1]):
+    roots = unite(links.coalesce(1))
+    for forest in reversed(forests):
         later, hubs = roots, crowded_keys(forest, "root")
         followed = join_lookup(_parents(forest), later.toDF("root", "onward"), "root", "left", hubs)
         roots = store(followed.select("node", F.coalesce("onward", "root").alias("root")))
@@ -50,12 +53,6 @@ def component_roots(links: DataFrame) -> DataFrame:
     return roots
 
 
-def crowded_keys(table: DataFrame, key: str) -> list:
-    """The values of ``key`` that a join should salt. They only steer work, so a sample will do."""
-    sample = table.select(key).sample(_HOT_KEY_SAMPLE, seed=0)
-    return hot_keys(sample, key, int(HOT_KEY_ROWS * _HOT_KEY_SAMPLE))
-
-
 def find_roots(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """For nodes ``0 .. size - 1`` and the given links, the least node of each one's component."""
     parent = np.arange(size)
@@ -68,24 +65,15 @@ def find_roots(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return parent
 
 
-def _local_forests(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
-    for batch in batches:
-        held.append(np.stack([column.to_numpy() for column in batch.columns]))
-        size += len(batch)
-        if size >= _LINKS_AT_ONCE:
-            yield _forest(np.hstack(held), seed)
-            held, size = [], 0
-    if held:
-        yield _forest(np.hstack(held), seed)
-
-
-def _forest(ends: np.ndarray, seed: int) -> pa.RecordBatch:
-    shuffled = mix(ends.ravel().view(np.uint64), seed)
-    _, first, numbered = np.unique(shuffled, return_index=True, return_inverse=True)
-    nodes = ends.ravel()[first]
-    roots = find_roots(len(nodes), *numbered.reshape(2, -1))
-    return pa.record_batch([nodes, nodes[roots]], names=["node", "root"])
+def _local_forests(
+    batches: Iterator[pa.RecordBatch], seed: int, links_at_once: int
+) -> Iterator[pa.RecordBatch]:
+    for links in in_larger_batches(batches, links_at_once):
+        ends = np.concatenate([column.to_numpy() for column in links.columns])
+        shuffled = mix(ends.view(np.uint64), seed)
+        _, first, numbered = np.unique(shuffled, return_index=True, return_inverse=True)
+        nodes, roots = ends[first], find_roots(len(first), *numbered.reshape(2, -1))
+        yield pa.record_batch([nodes, nodes[roots]], names=["node", "root"])
 
 
 def _links_between_roots(forest: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from appgauge.llm.documents import store
 from appgauge.llm.exact_dedup import drop_exact_duplicates, sha256
 from appgauge.llm.simhash import drop_near_duplicates
 from appgauge.llm.toxicity import drop_toxic
-from appgauge.workspace import release
+from appgauge.workspace import release, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,6 +57,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each one's result is written as Parquet and read back."""
     docs = plans.read_table(spark, sf_dir)
     for _, stage in STAGES:
-        previous, docs = docs, store(stage(spark, docs, sf_dir))
+        with scratch_scope() as spent:
+            previous, docs = docs, store(stage(spark, docs, sf_dir))
+            spent.remove(docs)
         release(previous)
     return docs

@@ -63,7 +63,8 @@ def test_the_plan_flags_exactly_the_documents_that_hold_an_item(spark, sample_di
     def plain(text):
         return f" {' '.join(re.findall(r'[^\W_]+', text.casefold()))} "
 
-    items = [(i, plain(text)) for i, text in rows_of(plans.read_table(spark, sample_dir, "benchmark"))]
+    benchmark = rows_of(plans.read_table(spark, sample_dir, "benchmark"))
+    items = [(item, plain(text)) for item, text in benchmark]
     texts = {row.doc_id: plain(row.text) for row in plans.read_table(spark, sample_dir).collect()}
     held = {i: sorted(item for item, words in items if words in text) for i, text in texts.items()}
     leaks = plans.benchmark_leaks(spark, sample_dir).select("doc_id", "contaminated", "item_ids")
@@ -84,8 +85,9 @@ def test_leaks_are_found_anywhere_and_verified_by_their_wording(spark, rules):
         (f"ba be bi {ANSWER} {' '.join(words[:8])}", [], 0.0, 0.0),
     ]
     docs = documents(spark, [(i, case[0]) for i, case in enumerate(cases)])
-    leaks = flag_contaminated(docs, items_of(spark, ITEMS), rules).drop("contaminated", "bm25_score")
-    assert_same_rows(rows_of(leaks), [(i, *case[1:]) for i, case in enumerate(cases)])
+    leaks = flag_contaminated(docs, items_of(spark, ITEMS), rules)
+    found = rows_of(leaks.drop("contaminated", "bm25_score"))
+    assert_same_rows(found, [(i, *case[1:]) for i, case in enumerate(cases)])
 
 
 def test_awkward_rows_are_clean_and_dropping_keeps_them_whole(spark):

@@ -6,7 +6,15 @@ from tests.llm.corpora import awkward_rows, documents, with_clashing_columns
 from tests.support.compare import assert_matches_sql, assert_same_rows, connect, rows_of
 from tests.support.spark import plan_of
 
-CASES = [(1, "Abc É"), (2, "aBC É"), (3, "abc é"), (4, None), (5, ""), (6, "abc  é"), (None, "ABC É")]
+CASES = [
+    (1, "Abc É"),
+    (2, "aBC É"),
+    (None, "ABC É"),
+    (3, "abc é"),
+    (4, None),
+    (5, ""),
+    (6, "abc  é"),
+]
 GROUPS = [
     (1, 2, 3, False),
     (2, 2, 3, True),

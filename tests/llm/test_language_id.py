@@ -39,7 +39,8 @@ def test_held_out_documents_are_identified(spark, sample_dir):
 def test_held_out_labels_are_never_learnt(spark, labelled, tmp_path):
     marked = F.expr("if(crc32(string(doc_id)) % 3 = 1, 'leaked', 'xx')")
     labelled.withColumn("lang", marked).write.parquet(str(tmp_path / "documents.parquet"))
-    assert {row.lang_pred for row in plans.language_predictions(spark, tmp_path).collect()} == {"xx"}
+    predicted = plans.language_predictions(spark, tmp_path).collect()
+    assert {row.lang_pred for row in predicted} == {"xx"}
 
 
 def test_gradients_match_finite_differences():

@@ -34,7 +34,8 @@ def by_brute_force(rows, are_linked):
         for position, line in enumerate(text.split("\n")):
             first.setdefault(line, (doc_id, position))
     line_at = {place: line for line, place in first.items()}
-    winners = set(least_linked(list(line_at), lambda a, b: are_linked(line_at[a], line_at[b])).values())
+    least = least_linked(list(line_at), lambda a, b: are_linked(line_at[a], line_at[b]))
+    winners = set(least.values())
     for doc_id, text in rows:
         lines = text.split("\n")
         kept = [line for position, line in enumerate(lines) if (doc_id, position) in winners]

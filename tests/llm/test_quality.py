@@ -68,6 +68,6 @@ def test_empty_tables(spark):
 
 
 def test_urls_give_a_host_and_a_first_folder(spark):
-    urls = "VALUES ('https://WWW.Example.org/en/a/1?x=/y/'), ('http://example.org/1'), ('a b'), (NULL)"
-    sites = rows_of(spark.sql(urls).select(*site_of("col1")))
+    urls = F.lit(["https://WWW.Example.org/en/a/1?x=/y/", "http://example.org/1", "a b", None])
+    sites = rows_of(spark.range(1).select(F.explode(urls)).select(*site_of("col")))
     assert sites == [("example.org", "en"), ("example.org", ""), (None, None), (None, None)]

@@ -75,7 +75,7 @@ def test_no_link_is_lost_between_pages(spark, spread_out, max_distance, page_siz
 def test_union_find_joins_a_long_chain_and_a_hub_across_tasks(spark, spread_out):
     chain = spark.range(3000).selectExpr("id", "id + 1 AS other")
     hub = spark.range(10_000, 15_000).selectExpr("id", "-1L AS other")
-    sizes = component_roots(chain.union(hub)).groupBy("root").count()
+    sizes = component_roots(chain.union(hub), links_at_once=10).groupBy("root").count()
     assert sorted(row["count"] for row in sizes.collect()) == [3001, 5001]
 
 
@@ -88,7 +88,8 @@ def test_awkward_rows(spark):
 
 def test_dropping_leaves_one_whole_row_per_group(spark):
     long, other = prose(1, 3000), prose(2, 50)
-    rows = [(7, long), (3, f"{long} more"), (None, long.upper()), (5, other), (5, other), (None, "a")]
+    rows = [(7, long), (3, f"{long} more"), (None, long.upper())]
+    rows += [(5, other), (5, other), (None, "a")]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

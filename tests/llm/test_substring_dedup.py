@@ -34,7 +34,9 @@ def test_any_two_positions_reach_the_cover_together(period, size):
             assert any({(one + k) % period, (other + k) % period} <= set(cover) for k in residues)
 
 
-@pytest.mark.parametrize("window, period, alphabet", [(20, 13, "aaaaab"), (8, 7, "ab"), (5, 3, "abcd")])
+@pytest.mark.parametrize(
+    "window, period, alphabet", [(20, 13, "aaaaab"), (8, 7, "ab"), (5, 3, "abcd")]
+)
 def test_overlapping_repeats_match_brute_force(spark, spread_out, window, period, alphabet):
     draw = random.Random(window)
     rows = [(i, " ".join(draw.choices(alphabet, k=draw.randrange(70)))) for i in range(60)]

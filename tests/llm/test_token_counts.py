@@ -4,7 +4,12 @@ from functools import cache
 import pytest
 
 from appgauge.llm import plans
-from appgauge.llm.token_counts import UNKNOWN_PENALTY, ForwardScorer, UnigramVocabulary, count_tokens
+from appgauge.llm.token_counts import (
+    UNKNOWN_PENALTY,
+    ForwardScorer,
+    UnigramVocabulary,
+    count_tokens,
+)
 from tests.llm.corpora import awkward_rows, documents, with_clashing_columns
 from tests.support.compare import assert_same_rows, rows_of
 
