@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 19
+# So much text has per-character working arrays that still fit in a core's cache.
+SLICE_BYTES = 1 << 17
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN = 0x9E3779B97F4A7C15
@@ -61,6 +62,11 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return cuts(pc.binary_length(texts).to_numpy(), limit)
 
 
+def in_text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, in the ``text_slices`` of their column ``text``."""
+    return (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
+
+
 def in_larger_batches(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches of little over ``rows``."""
     held, size = [], 0
@@ -73,6 +79,12 @@ def in_larger_batches(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[
         yield pa.concat_batches(held)
 
 
+def unnested(lists: pa.ListArray) -> list[np.ndarray]:
+    """For all elements of some lists of structs: the number of the list, and then each field."""
+    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+    return [owners(lengths), *(field.to_numpy() for field in lists.flatten().flatten())]
+
+
 def is_blank(texts: pa.Array) -> np.ndarray:
     """Which texts are empty or all white space."""
     blank = pc.or_(pc.utf8_is_space(texts), pc.equal(pc.binary_length(texts), 0))
@@ -120,6 +132,10 @@ class Parts:
         self.position = ranges(0, counts).astype(np.int32)
         self.remaining = self.counts[self.document] - self.position
 
+    def index(self, document: np.ndarray, position: np.ndarray) -> np.ndarray:
+        """Where in ``values`` the parts at these positions of these documents are."""
+        return offsets_of(self.counts)[document] + position
+
     def listed(self, positions: pa.ListArray) -> np.ndarray:
         """Which parts are at the positions that are listed for their document."""
         lengths = pc.list_value_length(positions).fill_null(0).to_numpy()

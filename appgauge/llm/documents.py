@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from appgauge.llm.arrays import SLICE_BYTES, text_slices
+from appgauge.llm.arrays import SLICE_BYTES, in_text_slices, text_slices
 from appgauge.operators.joins import join_null_safe
 from appgauge.session import session_settings
 from appgauge.workspace import materialize_as_table
@@ -75,15 +75,33 @@ def expand_documents(
     schema = StructType([*corpus.select(*DOCUMENT).schema, *StructType.fromDDL(returns)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_slices(batch["text"]):
-                sources, columns = compute(batch[rows])
-                keys = batch[rows].select(DOCUMENT).take(sources).columns
-                yield pa.record_batch([*keys, *columns], names=schema.names)
+        for batch in in_text_slices(batches):
+            sources, columns = compute(batch)
+            keys = batch.select(DOCUMENT).take(sources).columns
+            yield pa.record_batch([*keys, *columns], names=schema.names)
 
     return corpus.mapInArrow(run, schema)
 
 
+def with_lists(
+    corpus: DataFrame,
+    marks: DataFrame,
+    name: str,
+    how: str = "left",
+    keys: Sequence[str] = DOCUMENT,
+) -> DataFrame:
+    """Give each document the list of its rows in ``marks``, as structs of their other columns.
+
+    Marks are distinct and stand for words or lines, so the document's own length bounds its list.
+    A hash join lets the texts stream past their partition's lists without being sorted. It also
+    keeps Spark from broadcasting lists that are many times larger in memory than they look on disk.
+    """
+    key, mark = F.struct(*keys), F.struct(*marks.drop(*keys).columns)
+    marks = marks.select(key.alias("key"), mark.alias("mark")).repartition("key")
+    lists = marks.groupBy("key").agg(F.collect_list("mark").alias(name))
+    return corpus.withColumn("key", key).join(lists.hint("shuffle_hash"), "key", how).drop("key")
+
+
 def with_positions(corpus: DataFrame, places: DataFrame, name: str, how: str = "left") -> DataFrame:
     """Give each document the list of its ``position`` values in ``places``, which is stored.
 

@@ -3,17 +3,19 @@
 A difference cover is a set of residues in which any two positions can be made to land by advancing
 both by the same number of steps, fewer than the period. Anchors are the short word sequences that
 start at such positions. So any two equal windows hold an equal anchor at the same offset, and only
-the anchors, 4 in 13 positions by default, are hashed and counted over the whole corpus.
+the anchors, 4 in 13 positions by default, are hashed and compared over the whole corpus.
 
-1. Count the anchors. One that occurs once cannot be what aligns two windows.
-2. Extend each shared anchor to the full windows around it. Adjacent ones form a stretch.
+1. Find the shared anchors. One that occurs once cannot be what aligns two windows.
+2. Extend each to the full windows around it. Up to 64 adjacent windows form a stretch.
 3. Find the first of each set of equal stretches, and among those the first of each window.
 4. Cut the extended windows that are not a first occurrence.
 
-All three shuffles are aggregates that hand back what is *unique* or *first*. A passage shared by a
-third of the corpus therefore shrinks to one row per task, and nothing is ever joined on it.
+Nothing is ever joined on an anchor, a stretch or a window. They are combined within each task
+before they are shuffled, so a passage in a third of the corpus burdens no task more than another.
+Sets of positions travel as 64-bit masks.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations, count
 
@@ -23,12 +25,24 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from appgauge.llm.arrays import Parts, covered, offsets_of, ranges, window_hashes
-from appgauge.llm.documents import DOCUMENT, expand_documents, identified, store, with_positions
+from appgauge.llm.arrays import (
+    Parts,
+    covered,
+    in_text_slices,
+    offsets_of,
+    ranges,
+    unnested,
+    window_hashes,
+)
+from appgauge.llm.documents import DOCUMENT, expand_documents, identified, store, with_lists
+from appgauge.llm.shared_keys import rows_with_shared_keys
 from appgauge.llm.words import hash_strings, written_words
 from appgauge.workspace import release
 
 _MAX_PERIOD = 40
+_MASK_BITS = 64
+# Few corpora have shorter words, counting the space. The estimate only sizes the work.
+_WORD_BYTES = 5
 
 
 def remove_repeated_passages(
@@ -55,29 +69,10 @@ def remove_repeated_passages(
         raise ValueError(f"period must be between 1 and {min(window, _MAX_PERIOD)}, not {period}")
     scheme = _AnchorScheme(window, period, difference_cover(period))
     corpus = identified(docs, id_column, text_column)
-    place = [*DOCUMENT, "position"]
-
-    lone_anchors = (
-        expand_documents(corpus, scheme.anchors, "position int, anchor long")
-        .groupBy("anchor")
-        .agg(F.count("*").alias("occurrences"), *(F.min(name).alias(name) for name in place))
-        .where(F.col("occurrences") == 1)
-    )
-    corpus = with_positions(corpus, lone_anchors, "lone_anchors")
-
-    def first_of(rows: DataFrame, *content: str) -> DataFrame:
-        firsts = rows.groupBy(*content).agg(F.min(F.struct(*place)).alias("first"))
-        return firsts.select("first.*", *content)
-
-    stretches = expand_documents(corpus, scheme.extend, "position int, text string")
-    stretches = store(first_of(stretches, "text"))
-    windows = expand_documents(stretches, scheme.windows, "position int, high long, low long")
-    corpus = with_positions(corpus, first_of(windows, "high", "low"), "first_windows")
-    release(stretches)
-
+    repeats = _repeated_windows(_stretches(corpus, scheme), scheme)
     spans = "array<struct<start: int, end: int>>"
     returns = f"n_words long, n_removed long, removed_spans {spans}, kept_text string"
-    cut = expand_documents(corpus, scheme.cut, returns)
+    cut = expand_documents(with_lists(corpus, repeats, "repeats"), scheme.cut, returns)
     return cut.drop("checksum").withColumnRenamed("id", id_column)
 
 
@@ -87,6 +82,69 @@ def difference_cover(period: int) -> tuple[int, ...]:
     return next(c for c in candidates if len({(a - b) % period for a in c for b in c}) == period)
 
 
+def _stretches(corpus: DataFrame, scheme: "_AnchorScheme") -> DataFrame:
+    """A stored table of the stretches: where each is, a mask of its ``windows``, and its text.
+
+    Anchors name their document by a hash. Should two collide, both merely extend more than needed.
+    """
+    corpus = corpus.withColumn("holder", F.xxhash64(*DOCUMENT))
+    words = (corpus.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _WORD_BYTES
+    shared = rows_with_shared_keys(
+        corpus.select("holder", "text").sortWithinPartitions("holder"),
+        scheme.anchors,
+        "anchor long, holder long, offset int",
+        words * len(scheme.cover) // scheme.period,
+    )
+    position = (F.col("block") * _MASK_BITS).alias("position")
+    masks = store(_masks(shared, "holder").select("holder", position, "mask"))
+    anchored = with_lists(corpus, masks, "shared_anchors", "inner", ["holder"])
+    stretches = expand_documents(anchored, scheme.extend, "position int, windows long, text string")
+    stretches = store(stretches)
+    release(masks)
+    return stretches
+
+
+def _repeated_windows(stretches: DataFrame, scheme: "_AnchorScheme") -> DataFrame:
+    """A stored ``mask`` of the windows in each stretch that also start earlier. Uses them up.
+
+    The distinct stretches are numbered in corpus order, so that one number orders any two windows.
+    """
+    place = F.struct(*DOCUMENT, "position").alias("place")
+    originals = stretches.groupBy("text").agg(F.min(place).alias("place")).orderBy("place")
+    originals = store(originals.withColumn("block", F.monotonically_increasing_id()))
+    first_windows = (
+        originals.select("block", "text")
+        .mapInArrow(scheme.windows, "high long, low long, offset long")
+        .groupBy("high", "low")
+        .agg(F.min("offset").alias("offset"))
+    )
+    firsts = _masks(first_windows).join(originals.select("block", "place"), "block")
+    repeats = store(
+        stretches.select(place, "windows")
+        .distinct()
+        .join(firsts, "place", "left")
+        .select("place.*", F.expr("windows & ~coalesce(mask, 0) AS mask"))
+        .where("mask != 0")
+    )
+    release(stretches, originals)
+    return repeats
+
+
+def _masks(rows: DataFrame, *keys: str) -> DataFrame:
+    """The ``offset`` values of each key, as a ``mask`` for each ``block`` of 64."""
+    block, bit = f"offset DIV {_MASK_BITS}", f"shiftleft(1L, int(offset % {_MASK_BITS}))"
+    return rows.groupBy(*keys, F.expr(block).alias("block")).agg(F.expr(f"bit_or({bit}) AS mask"))
+
+
+def _marked(words: Parts, masks: pa.ListArray) -> np.ndarray:
+    """The words that each document's list of ``(position, mask)`` stands for."""
+    document, position, mask = unnested(masks)
+    bits = np.unpackbits(mask.view(np.uint8), bitorder="little")
+    block, bit = np.divmod(np.flatnonzero(bits), _MASK_BITS)
+    document, position = document[block], position[block] + bit
+    return words.index(document, position)[position < words.counts[document]]
+
+
 def _words(batch: pa.RecordBatch) -> Parts:
     return Parts(*written_words(batch["text"].cast(pa.string())))
 
@@ -97,50 +155,50 @@ class _AnchorScheme:
     period: int
     cover: tuple[int, ...]
 
-    @property
-    def anchor_words(self) -> int:
-        """The longest anchor that still fits in a window at every offset below the period."""
-        return self.window - self.period + 1
-
-    def anchors(self, batch: pa.RecordBatch) -> tuple[np.ndarray, list]:
-        words = _words(batch)
-        starts = np.flatnonzero(self._is_anchor(words))
-        hashes = window_hashes(hash_strings(words.values), self.anchor_words, starts)
-        return words.document[starts], [words.position[starts], hashes.view(np.int64)]
+    def anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Anchors are as long as still fits in a window at every offset below the period."""
+        length = self.window - self.period + 1
+        in_cover = np.isin(np.arange(self.period), self.cover)
+        for batch in in_text_slices(batches):
+            words = _words(batch)
+            starts = in_cover[words.position % self.period] & (words.remaining >= length)
+            starts = np.flatnonzero(starts)
+            hashes = window_hashes(hash_strings(words.values), length, starts).view(np.int64)
+            holders = batch["holder"].take(words.document[starts])
+            columns = {"anchor": hashes, "holder": holders, "offset": words.position[starts]}
+            yield pa.record_batch(columns)
 
     def extend(self, batch: pa.RecordBatch) -> tuple[np.ndarray, list]:
+        """The stretches of whole windows that have a shared anchor less than a period ahead."""
         words = _words(batch)
-        first, last = map(np.flatnonzero, words.run_ends(self._is_extension(words, batch)))
-        lengths = last - first + self.window
-        stretches = pa.ListArray.from_arrays(
-            offsets_of(lengths), words.values.take(ranges(first, lengths))
-        )
-        return words.document[first], [words.position[first], pc.binary_join(stretches, " ")]
-
-    def windows(self, stretches: pa.RecordBatch) -> tuple[np.ndarray, list]:
-        words = _words(stretches)
-        starts, hashes = np.flatnonzero(words.remaining >= self.window), hash_strings(words.values)
-        halves = (window_hashes(hashes, self.window, starts, seed) for seed in (1, 2))
-        stretch = words.document[starts]
-        positions = stretches["position"].to_numpy()[stretch] + words.position[starts]
-        return stretch, [positions, *(half.view(np.int64) for half in halves)]
+        anchors = _marked(words, batch["shared_anchors"])
+        near = covered(anchors - self.period + 1, self.period, len(words.values))
+        first, last = map(np.flatnonzero, words.run_ends(near & (words.remaining >= self.window)))
+        pieces = (last - first) // _MASK_BITS + 1
+        first = np.repeat(first, pieces) + ranges(0, pieces) * _MASK_BITS
+        windows = np.minimum(np.repeat(last, pieces) - first + 1, _MASK_BITS)
+        masks = ~np.uint64(0) >> (_MASK_BITS - windows).astype(np.uint64)
+        lengths = windows + self.window - 1
+        spanned = words.values.take(ranges(first, lengths))
+        texts = pc.binary_join(pa.ListArray.from_arrays(offsets_of(lengths), spanned), " ")
+        return words.document[first], [words.position[first], masks.view(np.int64), texts]
+
+    def windows(self, stretches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_text_slices(stretches):
+            words = _words(batch)
+            starts = np.flatnonzero(words.remaining >= self.window)
+            hashes = hash_strings(words.values)
+            high, low = (window_hashes(hashes, self.window, starts, seed) for seed in (1, 2))
+            blocks = batch["block"].to_numpy()[words.document[starts]]
+            offsets = blocks * _MASK_BITS + words.position[starts]
+            columns = {"high": high.view(np.int64), "low": low.view(np.int64), "offset": offsets}
+            yield pa.record_batch(columns)
 
     def cut(self, batch: pa.RecordBatch) -> tuple[np.ndarray, list]:
         words = _words(batch)
-        repeats = self._is_extension(words, batch) & ~words.listed(batch["first_windows"])
-        removed = covered(np.flatnonzero(repeats), self.window, len(repeats))
+        removed = covered(_marked(words, batch["repeats"]), self.window, len(words.values))
         opens, closes = words.run_ends(removed)
         ends = [words.position[opens], words.position[closes] + 1]
         spans = words.per_document(opens, pa.StructArray.from_arrays(ends, ["start", "end"]))
         columns = [words.counts, words.count(removed), spans, words.joined(~removed, " ")]
         return np.arange(len(batch)), columns
-
-    def _is_anchor(self, words: Parts) -> np.ndarray:
-        in_cover = np.isin(np.arange(self.period), self.cover)
-        return in_cover[words.position % self.period] & (words.remaining >= self.anchor_words)
-
-    def _is_extension(self, words: Parts, batch: pa.RecordBatch) -> np.ndarray:
-        """Where a whole window starts that has a shared anchor less than a period ahead."""
-        shared = np.flatnonzero(self._is_anchor(words) & ~words.listed(batch["lone_anchors"]))
-        near = covered(shared - self.period + 1, self.period, len(words.values))
-        return near & (words.remaining >= self.window)
