@@ -136,14 +136,6 @@ class Parts:
         """Where in ``values`` the parts at these positions of these documents are."""
         return offsets_of(self.counts)[document] + position
 
-    def listed(self, positions: pa.ListArray) -> np.ndarray:
-        """Which parts are at the positions that are listed for their document."""
-        lengths = pc.list_value_length(positions).fill_null(0).to_numpy()
-        firsts = np.repeat(offsets_of(self.counts)[:-1], lengths)
-        listed = np.zeros(len(self.values), bool)
-        listed[firsts + positions.flatten().to_numpy()] = True
-        return listed
-
     def run_ends(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which parts begin, and which end, a run of chosen ones within a document."""
         opens = chosen & ((self.position == 0) | ~np.roll(chosen, 1))

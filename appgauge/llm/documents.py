@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from appgauge.llm.arrays import SLICE_BYTES, in_text_slices, text_slices
-from appgauge.operators.joins import join_null_safe
 from appgauge.session import session_settings
 from appgauge.workspace import materialize_as_table
 
@@ -102,15 +101,6 @@ def with_lists(
     return corpus.withColumn("key", key).join(lists.hint("shuffle_hash"), "key", how).drop("key")
 
 
-def with_positions(corpus: DataFrame, places: DataFrame, name: str, how: str = "left") -> DataFrame:
-    """Give each document the list of its ``position`` values in ``places``, which is stored.
-
-    Positions are those of words or lines, so the document's own length bounds its list.
-    """
-    lists = places.repartition(*DOCUMENT).groupBy(*DOCUMENT).agg(F.collect_list("position"))
-    return join_null_safe(corpus, store(lists.toDF(*DOCUMENT, name)), DOCUMENT, how)
-
-
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -13,24 +13,23 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from appgauge.llm.arrays import Parts, in_larger_batches, run_starts
+from appgauge.llm.arrays import Parts, unnested
 from appgauge.llm.documents import (
     DOCUMENT,
     crowded_keys,
     expand_documents,
     identified,
-    shuffle_partitions,
     store,
-    with_positions,
+    with_lists,
 )
 from appgauge.llm.minhash import LineSimilarity
+from appgauge.llm.shared_keys import rows_with_shared_keys
 from appgauge.llm.union_find import component_roots
 from appgauge.operators.joins import join_lookup
 from appgauge.workspace import release
@@ -38,8 +37,6 @@ from appgauge.workspace import release
 TILE_BYTES = 1 << 18
 
 _PLACE = (*DOCUMENT, "position")
-_KEYS_AT_ONCE = 1 << 20
-_ENTRY = np.dtype([("bucket", "<i8"), ("line", "<i8"), ("shared", "?")])
 
 
 def remove_repeated_lines(
@@ -62,7 +59,7 @@ def remove_repeated_lines(
     roots = _components(corpus, lines, similarity, tile_bytes)
     placed = lines.join(roots.toDF("line", "root"), "line", "left")
     firsts = placed.groupBy(F.coalesce("root", "line")).agg(F.min("place").alias("place"))
-    marked = with_positions(corpus, firsts.select("place.*"), "firsts")
+    marked = with_lists(corpus, store(firsts.select("place.*")), "firsts")
     release(lines, roots)
     cut = expand_documents(marked, _cut, "n_lines long, n_removed long, kept_text string")
     return cut.drop("checksum").withColumnRenamed("id", id_column)
@@ -89,13 +86,14 @@ def _sign(batch: pa.RecordBatch, similarity: LineSimilarity) -> tuple[np.ndarray
 
 def _fetch(batch: pa.RecordBatch) -> tuple[np.ndarray, list]:
     lines = _Lines(batch)
-    wanted = lines.listed(batch["wanted"])
-    return lines.document[wanted], [lines.position[wanted], lines.trimmed.filter(wanted)]
+    document, position, number = unnested(batch["wanted"])
+    return document, [number, lines.trimmed.take(lines.index(document, position))]
 
 
 def _cut(batch: pa.RecordBatch) -> tuple[np.ndarray, list]:
     lines = _Lines(batch)
-    stays = lines.blank | lines.listed(batch["firsts"])
+    stays = lines.blank.copy()
+    stays[lines.index(*unnested(batch["firsts"]))] = True
     columns = [lines.counts, lines.count(~stays), lines.joined(stays, "\n")]
     return np.arange(len(batch)), columns
 
@@ -111,39 +109,18 @@ def _distinct_lines(corpus: DataFrame, similarity: LineSimilarity) -> DataFrame:
     )
 
 
-def _in_shared_buckets(lines: DataFrame, bands: int) -> DataFrame:
-    """Each ``bucket`` that holds several lines, once with each ``line``.
-
-    Nearly all band keys are unique, so they travel packed, in shards of bounded size. A bucket that
-    is shared within a batch sends just one line to its own shard and spreads the others.
-    """
-    shards = lines.count() * bands // _KEYS_AT_ONCE + shuffle_partitions(lines)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_larger_batches(batches, _KEYS_AT_ONCE // bands):
-            keys = pd.Index(batch["buckets"].flatten().to_numpy())
-            numbers = np.repeat(batch["line"].to_numpy(), bands)
-            entries = np.rec.fromarrays([keys, numbers, keys.duplicated(keep=False)], _ENTRY)
-            shard = (keys.to_numpy() + numbers * keys.duplicated()) % shards
-            order = np.argsort(shard)
-            starts = run_starts(shard[order])
-            packs = [pack.tobytes() for pack in np.split(entries.take(order), starts[1:])]
-            yield pa.record_batch({"shard": shard[order[starts]], "entries": packs})
-
-    def keep_shared(packs: pa.Table) -> pa.Table:
-        entries = np.frombuffer(b"".join(packs["entries"].to_pylist()), _ENTRY)
-        shared = entries["shared"] | pd.Index(entries["bucket"]).duplicated(keep=False)
-        return pa.table({name: entries[name][shared] for name in ("bucket", "line")})
-
-    packed = lines.select("line", "buckets").mapInArrow(deal, "shard long, entries binary")
-    return packed.groupBy("shard").applyInArrow(keep_shared, "bucket long, line long")
+def _band_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        numbers = np.repeat(batch["line"].to_numpy(), batch["buckets"].value_lengths().to_numpy())
+        yield pa.record_batch({"bucket": batch["buckets"].flatten(), "line": numbers})
 
 
 def _components(
     corpus: DataFrame, lines: DataFrame, similarity: LineSimilarity, tile_bytes: int
 ) -> DataFrame:
     """The ``root`` of every line that is like another."""
-    shared = store(_in_shared_buckets(lines, similarity.bands))
+    banded, keys = lines.select("line", "buckets"), lines.count() * similarity.bands
+    shared = store(rows_with_shared_keys(banded, _band_entries, "bucket long, line long", keys))
     buckets = shared.groupBy("bucket").agg(
         F.min("line").alias("leader"), F.count("*").alias("size")
     )
@@ -151,11 +128,10 @@ def _components(
     members = store(join_lookup(shared, buckets, "bucket", hot=hot_buckets))
 
     # Only candidates need their text again.
-    wanted = lines.join(members, "line", "left_semi").select("line", "place")
-    marked = with_positions(corpus, wanted.select("place.*"), "wanted", "inner")
-    fetched = expand_documents(marked, _fetch, "position int, text string")
-    placed = fetched.select(F.struct(*_PLACE).alias("place"), "text").dropDuplicates(["place"])
-    texts = store(placed.join(wanted, "place").select("line", "text"))
+    wanted = lines.join(members, "line", "left_semi").select("place.*", "line")
+    marked = with_lists(corpus, wanted, "wanted", "inner")
+    fetched = expand_documents(marked, _fetch, "line long, text string")
+    texts = store(fetched.select("line", "text").distinct())
 
     settled = component_roots(_links_to_leaders(members, texts, similarity))
     followers = members.where("line != leader AND size > 2").select("bucket", "line")
