@@ -3,14 +3,16 @@
 Spark sorts the distinct fingerprints by Gray rank and cuts them into pages of bounded size. Pages
 are the index's top nodes, and tasks descend the levels below (``gray_index``).
 
-Fingerprints within ``k`` bits agree on one of any ``k + 1`` blocks of bits. The index is therefore
-built ``k + 1`` times, rotated to put each block first. A page then has to meet only itself and the
-pages that continue its last leading block, instead of the whole index, and no link is missed.
+Fingerprints within ``k`` bits agree on ``m`` of any ``k + m`` blocks of bits (Manku, Jain and Das
+Sarma, 2007). The index is therefore built once for each choice of ``m`` blocks, with those first.
+A page then has to meet only itself and the pages that continue its last leading bits, and no link
+is missed. ``m`` grows with the corpus, so that those pages stay few.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,38 @@ from appgauge.workspace import release
 HASH_SEED = 42
 PAGE_SIZE = 1 << 15
 
+_MAX_LEADING_BLOCKS = 4
+
+
+@dataclass(frozen=True)
+class BitBlocks:
+    """Fingerprints cut into ``max_distance + leading`` equal blocks, and a few bits left over."""
+
+    max_distance: int
+    leading: int = 1
+
+    def __post_init__(self):
+        if not 0 <= self.max_distance <= 64 - self.leading:
+            raise ValueError(f"64 bits cannot be searched at a distance of {self.max_distance}")
+
+    @classmethod
+    def for_pages(cls, pages: float, max_distance: int) -> "BitBlocks":
+        """The fewest blocks whose leading bits have about as many values as there are pages."""
+        blocks, most = cls(max_distance), min(_MAX_LEADING_BLOCKS, 64 - max_distance)
+        while 2**blocks.leading_bits < pages and blocks.leading < most:
+            blocks = cls(max_distance, blocks.leading + 1)
+        return blocks
+
+    @property
+    def leading_bits(self) -> int:
+        return 64 // (self.max_distance + self.leading) * self.leading
+
+    def layouts(self) -> list[tuple[int, ...]]:
+        """An order of the blocks for each choice of the leading ones."""
+        blocks = range(self.max_distance + self.leading)
+        choices = combinations(blocks, self.leading)
+        return [(*first, *(block for block in blocks if block not in first)) for first in choices]
+
 
 def simhash_groups(
     docs: DataFrame,
@@ -97,30 +131,26 @@ def fingerprints(texts: pa.Array, shingle_words: int = 4) -> pa.Array:
     return pa.array(result.view(np.int64))
 
 
-def hamming_links(values: DataFrame, max_distance: int, page_size: int = PAGE_SIZE) -> DataFrame:
+def hamming_links(values: DataFrame, blocks: BitBlocks, page_size: int = PAGE_SIZE) -> DataFrame:
     """Links that connect the same distinct ``fingerprint`` values as all close pairs would.
 
     Each task reduces the pairs it finds to a forest, so a dense cluster gives few rows.
     """
-    if not 0 <= max_distance < 64:
-        raise ValueError(f"max_distance must be between 0 and 63, not {max_distance}")
-    block_bits = 64 // (max_distance + 1)
-    pages = store(_pages(values, max_distance + 1, block_bits, page_size))
+    pages = store(_pages(values, blocks, page_size))
 
     def leading(code: str) -> Column:
-        return F.shiftrightunsigned(code, 64 - block_bits)
-
-    # Two pages can share a leading block only if it ends the one and begins the other.
-    earlier = pages.select("rotation", leading("last").alias("block"), F.struct("*").alias("a"))
-    later = pages.select("rotation", leading("first").alias("block"), F.struct("*").alias("b"))
-    apart = F.expr("bit_count((a.first ^ b.first) & a.shared & b.shared)")
-    neighbours = earlier.join(later, ["rotation", "block"]).where(
-        (_gray_rank(F.col("a.first")) < _gray_rank(F.col("b.first"))) & (apart <= max_distance)
+        return F.shiftrightunsigned(code, 64 - blocks.leading_bits).alias("leading")
+
+    # Two pages can share leading bits only if those end the one and begin the other.
+    earlier = pages.select("layout", leading("last"), F.struct("*").alias("a"))
+    later = pages.select("layout", leading("first"), F.struct("*").alias("b"))
+    in_order = _gray_rank(F.col("a.first")) < _gray_rank(F.col("b.first"))
+    close = F.expr("bit_count((a.first ^ b.first) & a.shared & b.shared)") <= blocks.max_distance
+    neighbours = earlier.join(later, ["layout", "leading"]).where(in_order & close)
+    searches = pages.select("layout", F.col("codes").alias("queries"), "codes").union(
+        neighbours.select("layout", "a.codes", "b.codes")
     )
-    searches = pages.select("rotation", F.col("codes").alias("queries"), "codes").union(
-        neighbours.select("rotation", "a.codes", "b.codes")
-    )
-    search = partial(_search, max_distance=max_distance, block_bits=block_bits)
+    search = partial(_search, blocks=blocks)
     return searches.hint("rebalance").mapInArrow(search, "one long, other long")
 
 
@@ -128,7 +158,8 @@ def _members(corpus: DataFrame, shingle_words: int, max_distance: int) -> DataFr
     """A stored table of every row's ``DOCUMENT``, ``fingerprint`` and component ``root``."""
     fingerprint = text_function(partial(fingerprints, shingle_words=shingle_words), "long")
     rows = store(corpus.select(*DOCUMENT, fingerprint("text").alias("fingerprint")))
-    roots = component_roots(hamming_links(rows.select("fingerprint").distinct(), max_distance))
+    blocks = BitBlocks.for_pages(rows.count() / PAGE_SIZE, max_distance)
+    roots = component_roots(hamming_links(rows.select("fingerprint").distinct(), blocks))
     copies = crowded_keys(rows, "fingerprint")
     linked = join_lookup(rows, roots.toDF("fingerprint", "root"), "fingerprint", "left", copies)
     members = store(linked.withColumn("root", F.coalesce("root", "fingerprint")))
@@ -145,48 +176,63 @@ def _gray_rank(code: Column) -> Column:
     )
 
 
-def _pages(values: DataFrame, blocks: int, block_bits: int, page_size: int) -> DataFrame:
-    """Runs of rotated fingerprints in Gray order, with the mask of the bits that they share."""
-    rotated = "shiftleft(fingerprint, rotation) | shiftrightunsigned(fingerprint, 64 - rotation)"
+def _rearranged(values: np.ndarray, order: Sequence[int]) -> np.ndarray:
+    """Unsigned fingerprints with their blocks, counted from the top, in the given order."""
+    width, spare = divmod(64, len(order))
+    result = values & (2**spare - 1)
+    for place, block in enumerate(order):
+        result |= values << block * width >> 64 - width << 64 - (place + 1) * width
+    return result
+
+
+def _pages(values: DataFrame, blocks: BitBlocks, page_size: int) -> DataFrame:
+    """Runs of rearranged fingerprints in Gray order, with the mask of the bits that they share."""
     ordered = (
-        values.withColumn("rotation", F.explode(F.lit([i * block_bits for i in range(blocks)])))
-        .select("rotation", F.expr(rotated).alias("code"))
+        values.mapInArrow(partial(_in_every_layout, blocks=blocks), "layout long, code long")
         .withColumn("rank", _gray_rank(F.col("code")))
-        .orderBy("rotation", "rank")
+        .orderBy("layout", "rank")
     )
-    columns = "rotation long, first long, last long, shared long, codes binary"
+    columns = "layout long, first long, last long, shared long, codes binary"
     return ordered.mapInArrow(partial(_cut_pages, page_size=page_size), columns)
 
 
+def _in_every_layout(
+    batches: Iterator[pa.RecordBatch], blocks: BitBlocks
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        values = batch["fingerprint"].to_numpy().view(np.uint64)
+        for layout, order in enumerate(blocks.layouts()):
+            codes = _rearranged(values, order).view(np.int64)
+            yield pa.record_batch({"layout": np.full(len(codes), layout), "code": codes})
+
+
 def _cut_pages(batches: Iterator[pa.RecordBatch], page_size: int) -> Iterator[pa.RecordBatch]:
     unfinished: dict[int, np.ndarray] = {}
     for batch in batches:
-        rotations, codes = batch["rotation"].to_numpy(), batch["code"].to_numpy()
-        for rotation in np.unique(rotations).tolist():
-            run = np.append(unfinished.get(rotation, codes[:0]), codes[rotations == rotation])
-            *full, unfinished[rotation] = np.split(run, range(page_size, len(run), page_size))
-            yield from (_page(rotation, page) for page in full)
-    yield from (_page(rotation, page) for rotation, page in unfinished.items())
+        layouts, codes = batch["layout"].to_numpy(), batch["code"].to_numpy()
+        for layout in np.unique(layouts).tolist():
+            run = np.append(unfinished.get(layout, codes[:0]), codes[layouts == layout])
+            *full, unfinished[layout] = np.split(run, range(page_size, len(run), page_size))
+            yield from (_page(layout, page) for page in full)
+    yield from (_page(layout, page) for layout, page in unfinished.items())
 
 
-def _page(rotation: int, codes: np.ndarray) -> pa.RecordBatch:
+def _page(layout: int, codes: np.ndarray) -> pa.RecordBatch:
     shared = np.bitwise_and.reduce(codes) | ~np.bitwise_or.reduce(codes)
-    row = {"rotation": rotation, "first": codes[0], "last": codes[-1], "shared": shared}
+    row = {"layout": layout, "first": codes[0], "last": codes[-1], "shared": shared}
     return pa.RecordBatch.from_pylist([row | {"codes": codes.tobytes()}])
 
 
-def _search(
-    batches: Iterator[pa.RecordBatch], max_distance: int, block_bits: int
-) -> Iterator[pa.RecordBatch]:
-    leading_block = 2**64 - 2 ** (64 - block_bits)
-    for rotation, *pair in (row for batch in batches for row in zip(*batch.columns)):
+def _search(batches: Iterator[pa.RecordBatch], blocks: BitBlocks) -> Iterator[pa.RecordBatch]:
+    leading = 2**64 - 2 ** (64 - blocks.leading_bits)
+    inverses = np.argsort(blocks.layouts()).tolist()
+    for layout, *pair in (row for batch in batches for row in zip(*batch.columns)):
         queries, codes = (np.frombuffer(page.as_py(), np.uint64) for page in pair)
         nodes, numbers = np.unique(np.append(queries, codes), return_inverse=True)
         roots = np.arange(len(nodes))
-        for query, found in GrayIndex(codes).search(queries, max_distance, leading_block):
+        for query, found in GrayIndex(codes).search(queries, blocks.max_distance, leading):
             ends = roots[numbers[query]], roots[numbers[len(queries) + found]]
             roots = find_roots(len(nodes), *ends)[roots]
-        turn = rotation.as_py()
-        nodes = (nodes >> np.uint64(turn) | nodes << np.uint64(-turn % 64)).view(np.int64)
+        nodes = _rearranged(nodes, inverses[layout.as_py()]).view(np.int64)
         linked = nodes != nodes[roots]
         yield pa.record_batch([nodes[linked], nodes[roots][linked]], names=["one", "other"])

@@ -7,7 +7,7 @@ from xxhash import xxh64_intdigest
 
 from appgauge.llm import plans
 from appgauge.llm.gray_index import GrayIndex
-from appgauge.llm.simhash import drop_near_duplicates, hamming_links, simhash_groups
+from appgauge.llm.simhash import BitBlocks, drop_near_duplicates, hamming_links, simhash_groups
 from appgauge.llm.union_find import component_roots
 from tests.llm.corpora import (
     awkward_rows,
@@ -63,11 +63,20 @@ def test_the_tree_finds_exactly_the_close_pairs(size):
     assert found == set(zip(*np.nonzero(close)))
 
 
-@pytest.mark.parametrize("max_distance, page_size", [(4, 2), (2, 50), (0, 50)])
-def test_no_link_is_lost_between_pages(spark, spread_out, max_distance, page_size):
+def test_more_pages_get_more_leading_bits():
+    chosen = [BitBlocks.for_pages(pages, 4) for pages in (0, 4096, 10**6, 10**7)]
+    sizes = [(blocks.leading_bits, len(blocks.layouts())) for blocks in chosen]
+    assert sizes == [(12, 5), (12, 5), (20, 15), (27, 35)]
+
+
+@pytest.mark.parametrize(
+    "max_distance, leading, page_size", [(4, 1, 2), (4, 2, 3), (4, 3, 50), (2, 1, 50), (0, 1, 50)]
+)
+def test_no_link_is_lost_between_pages(spark, spread_out, max_distance, leading, page_size):
     values = clustered_fingerprints(page_size, 12, 40)
     table = pa.table({"fingerprint": np.array(values, np.uint64).view(np.int64)})
-    roots = component_roots(hamming_links(spark.createDataFrame(table), max_distance, page_size))
+    blocks = BitBlocks(max_distance, leading)
+    roots = component_roots(hamming_links(spark.createDataFrame(table), blocks, page_size))
     least = least_linked(values, lambda a, b: (a ^ b).bit_count() <= max_distance)
     assert groups_of(dict(rows_of(roots))) == groups_of(least)
 
