@@ -22,7 +22,8 @@ _current_scope: ContextVar[list[DataFrame]] = ContextVar("scope")
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
 
-    Only a single-machine session may fall back on a temporary folder; a cluster has to name one.
+    A cluster has to name one. Only a single-machine session may fall back on a temporary folder,
+    which is removed when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -30,6 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_single_machine(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="appgauge-")
+        _remove_at_exit(spark, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -57,8 +59,7 @@ def materialize_as_table(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     folder = new_folder(spark, "table")
     df.write.parquet(folder)
-    file_system, path = resolve(spark, folder)
-    file_system.deleteOnExit(path)
+    _remove_at_exit(spark, folder)
     table = spark.read.schema(df.schema).parquet(folder)
     _own_tables[table] = folder
     _current_scope.get([]).append(table)
@@ -82,3 +83,8 @@ def scratch_scope() -> Iterator[list[DataFrame]]:
     finally:
         _current_scope.reset(token)
         release(*tables)
+
+
+def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    file_system, path = resolve(spark, own_folder)
+    file_system.deleteOnExit(path)
