@@ -105,13 +105,18 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def crowd_size(table: DataFrame, rows: int) -> int:
+    """How many of ``rows`` one key has to hold to fill a whole shuffle partition."""
+    return max(_LEAST_CROWD, rows // shuffle_partitions(table))
+
+
 def crowded_keys(table: DataFrame, key: str) -> list:
-    """The values of ``key`` with about as many rows as a whole shuffle partition, or more.
+    """The values of ``key`` with about ``crowd_size`` rows, or more.
 
     A join salts these. They only steer how work is spread, so a sample of a stored table will do.
     """
     rows = table.count()
-    crowd = max(_LEAST_CROWD, rows // shuffle_partitions(table))
+    crowd = crowd_size(table, rows)
     if rows <= crowd:
         return []
     sample = table.select(key).dropna().sample(2 * _SAMPLED_CROWD / crowd, seed=0)

@@ -11,8 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from appgauge.llm.documents import DOCUMENT, MAX_HOT_KEYS, identified, keep_once, store
-from appgauge.operators.joins import HOT_KEY_ROWS, join_lookup
+from appgauge.llm.documents import DOCUMENT, MAX_HOT_KEYS, crowd_size, identified, keep_once, store
+from appgauge.operators.joins import join_lookup
 
 
 def ascii_lower(text: Column) -> Column:
@@ -71,12 +71,14 @@ def _grouped(
     # the digest, and the texts need not be shuffled again. Otherwise they find it by the content.
     key = F.col("digest")
     groups = store(winners.select(key.alias("group"), "keep_id", "group_size"))
-    if not groups.groupBy("group").count().where(F.col("count") > 1).isEmpty():
+    collision = F.count("*") > F.count_distinct("group")
+    collides, documents = groups.agg(collision, F.sum("group_size")).first()
+    if collides:
         key = F.col("content")
         groups = store(winners.select(key.alias("group"), "keep_id", "group_size"))
 
-    largest = groups.where(F.col("group_size") >= HOT_KEY_ROWS).orderBy(F.desc("group_size"))
-    hot = [row.group for row in largest.take(MAX_HOT_KEYS)]
+    crowded = groups.where(F.col("group_size") >= crowd_size(groups, documents or 0))
+    hot = [row.group for row in crowded.orderBy(F.desc("group_size")).take(MAX_HOT_KEYS)]
     members = rows.select(*DOCUMENT, "digest", key.alias("group"))
     return join_lookup(members, groups, "group", "left", hot).withColumn(
         "kept", F.col("id").eqNullSafe(F.col("keep_id"))

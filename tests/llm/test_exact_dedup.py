@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from appgauge.llm import plans, plans_sql
@@ -42,13 +43,14 @@ def test_texts_with_one_digest_are_still_told_apart(spark):
     assert_same_rows(rows_of(groups.drop("digest")), GROUPS)
 
 
-def test_a_text_that_fills_a_third_of_the_corpus_is_salted(spark, spread_out):
+@pytest.mark.parametrize("copies", [2_000, 220_000])
+def test_a_text_that_fills_a_third_of_the_corpus_is_salted(spark, spread_out, copies):
     text = F.when(F.col("id") % 3 == 0, "same").otherwise(F.col("id").cast("string"))
-    docs = spark.range(660_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    docs = spark.range(3 * copies).select(F.col("id").alias("doc_id"), text.alias("text"))
     groups = exact_duplicates(docs)
     assert "_salt" in plan_of(groups)
     sizes = groups.groupBy("group_size").agg(F.count("*"), F.count_if("kept"))
-    assert_same_rows(rows_of(sizes), [(1, 440_000, 440_000), (220_000, 220_000, 1)])
+    assert_same_rows(rows_of(sizes), [(1, 2 * copies, 2 * copies), (copies, copies, 1)])
 
 
 def test_awkward_rows_match_the_sql(spark, tmp_path):
