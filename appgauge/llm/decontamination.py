@@ -36,9 +36,10 @@ class MatchRules:
     """What counts as a leak. Words are compared without case, punctuation or spacing.
 
     ``min_score`` is the share of an entry's own BM25 score that a passage has to reach. An overlap
-    is the share of words covered by runs of ``run_words`` that the document also has. The question
-    or the answer has to reach ``min_overlap``, with ``min_words`` covered in all, or the whole item
-    if it is shorter. An item of fewer than ``run_words`` words cannot be told from ordinary text.
+    is the share of words covered by runs of ``run_words`` that the document also has. The question,
+    the answer or the two together have to reach ``min_overlap``, with ``min_words`` covered in all,
+    or the whole item if it is shorter. Fewer than ``run_words`` words cannot be told from ordinary
+    text, so such a short answer, question or item never makes a leak by itself.
 
     Each task holds an index of about ``index_bytes`` of item text at most. A larger benchmark is
     dealt into several indexes at random, and the corpus is read once for each.
@@ -169,10 +170,12 @@ class _Matcher:
 
     def _verify(self, runs: "_Runs", item: int) -> list[float] | None:
         rules, parts = self._rules, self._parts[item]
-        repeated = [runs.cover(part, rules.run_words) for part in parts]
-        overlaps = [count / max(1, len(part)) for count, part in zip(repeated, parts)]
-        enough = sum(repeated) >= min(rules.min_words, sum(map(len, parts)))
-        return overlaps if enough and max(overlaps) >= rules.min_overlap else None
+        counts = np.array([(runs.cover(part, rules.run_words), len(part)) for part in parts])
+        repeated, lengths = np.vstack([counts, counts.sum(axis=0)]).T
+        overlaps = repeated / np.maximum(lengths, 1)
+        telling = (overlaps >= rules.min_overlap) & (lengths >= rules.run_words)
+        enough = repeated[-1] >= min(rules.min_words, lengths[-1])
+        return overlaps[:-1].tolist() if enough and telling.any() else None
 
 
 class _Runs:
