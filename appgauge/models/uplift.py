@@ -10,7 +10,11 @@ from appgauge.functions.hashing import seeded_hash
 from appgauge.functions.numeric import maxima
 from appgauge.models.logistic import LogisticModel, fit_logistic, log_age, log_odds
 from appgauge.operators.activity import app_usage
-from appgauge.operators.experiments.significance import SIGNIFICANCE_LEVEL, welch_ttest
+from appgauge.operators.experiments.significance import (
+    SIGNIFICANCE_LEVEL,
+    arm_moments,
+    welch_from_moments,
+)
 from appgauge.operators.experiments.units import UNIT, experiment_events
 from appgauge.parameters import Arms, Period
 from appgauge.workspace import materialize
@@ -67,9 +71,10 @@ def response_check(predictions: DataFrame, arms: Arms) -> DataFrame:
 
     A response is ``confirmed`` if that effect is significant and has the predicted sign.
     """
-    predicted = predictions.groupBy("response").agg(F.avg("uplift").alias("predicted_effect"))
-    observed = welch_ttest(predictions, "ctr", arms, ["response"]).select(
+    figures = [F.avg("uplift").alias("predicted_effect"), *arm_moments("ctr", arms)]
+    effects = welch_from_moments(predictions.groupBy("response").agg(*figures)).select(
         "response",
+        "predicted_effect",
         "n_control",
         "n_treatment",
         (F.col("mean_treatment") - F.col("mean_control")).alias("observed_effect"),
@@ -77,7 +82,7 @@ def response_check(predictions: DataFrame, arms: Arms) -> DataFrame:
     )
     agrees = F.col("predicted_effect") * F.col("observed_effect") > 0
     confirmed = (agrees & (F.col("p_value") <= SIGNIFICANCE_LEVEL)).eqNullSafe(True)
-    return predicted.join(observed, "response").withColumn("confirmed", confirmed)
+    return effects.withColumn("confirmed", confirmed)
 
 
 def _units_with_history(

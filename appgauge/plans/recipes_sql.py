@@ -75,8 +75,10 @@ SELECT *, sum(views) OVER ()::BIGINT AS all_views, views / nullif(all_views, 0)
 FROM (SELECT country, {VIEWS} AS views FROM feed_actions GROUP BY ALL)"""
 
 USERS_BESIDE_THEIR_ARM = f"""
-SELECT * FROM (SELECT exp_group, user_id, {COUNTS_AND_CTR} FROM feed_actions GROUP BY ALL)
-LEFT JOIN (SELECT exp_group, {CTR} AS arm_ctr FROM feed_actions GROUP BY ALL) USING (exp_group)"""
+SELECT * EXCLUDE (arm)
+FROM (SELECT exp_group, user_id, {COUNTS_AND_CTR} FROM feed_actions GROUP BY ALL)
+JOIN (SELECT exp_group AS arm, {CTR} AS arm_ctr FROM feed_actions GROUP BY ALL)
+    ON exp_group IS NOT DISTINCT FROM arm"""
 
 DAILY_ACTIONS = f"SELECT event_date, action, count(*) AS events FROM {FEED} GROUP BY ALL"
 LIFETIME_FEED_TOTALS = f"SELECT count(DISTINCT user_id) AS users, {COUNTS} FROM feed_actions"

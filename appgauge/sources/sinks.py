@@ -77,8 +77,8 @@ def read_stored(spark: SparkSession, path: str, schema: StructType, folders: str
     if found:
         reader = spark.read.schema(schema).option("basePath", path)
         return reader.parquet(*found).select(*schema.names)
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(0).select(*nulls).limit(0)
+    # The limit tells the optimizer that there are no rows, so that no task is run for them.
+    return spark.createDataFrame([], schema.toNullable()).limit(0)
 
 
 def partition_folders(values: Sequence, column: str = "event_date") -> str:

@@ -5,6 +5,7 @@ from appgauge.jobs.dashboards import refresh_audience_review
 from appgauge.operators import audience, retention
 from appgauge.plans import audience_sql
 from appgauge.plans.settings import AUDIENCE_DROP_DATE, CAMPAIGN_DATE
+from appgauge.sources.sinks import read_published
 from tests.support.compare import assert_matches_sql, assert_same_rows, connect, rows_of
 from tests.support.tables import feed_row, message_row
 
@@ -55,7 +56,7 @@ def test_the_audience_review_stores_its_tables(spark, sample_dir, tmp_path):
     sources = Sources(spark, sample_dir)
     causes = refresh_audience_review(sources, str(tmp_path), CAMPAIGN_DATE, AUDIENCE_DROP_DATE)
     for name in ("retention_by_source", "campaign_quality", "weekly_audience", "audience_drop"):
-        stored = spark.read.parquet(f"{tmp_path}/{name}")
+        stored = read_published(spark, str(tmp_path), name)
         assert_matches_sql(stored, connect(sample_dir), getattr(audience_sql, name.upper()))
     named = causes.where("segment != 'everyone else'").collect()
     assert sum(row.share_of_drop for row in named) >= 1

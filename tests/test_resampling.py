@@ -10,6 +10,7 @@ from appgauge.jobs import experiments as jobs
 from appgauge.operators.experiments import aa_test, bootstrap, decision, significance
 from appgauge.plans import experiments, experiments_sql
 from appgauge.plans.settings import AA_ARMS, AA_PERIOD, AB_ARMS, AB_PERIOD
+from appgauge.sources.sinks import read_published
 from tests.support.compare import assert_matches_sql, assert_same_rows, connect, rows_of
 
 ARMS = Arms(1, 2)
@@ -136,7 +137,7 @@ def test_the_ab_analysis_writes_every_table(spark, awkward_dir, tmp_path):
     table = jobs.analyse_ab_test(sources, str(tmp_path), AB_PERIOD, AB_ARMS, seed=1)
 
     def stored(name):
-        return spark.read.parquet(f"{tmp_path}/{name}")
+        return read_published(spark, str(tmp_path), name)
 
     tests = {
         "welch": ("t", experiments_sql.WELCH_TTEST),
