@@ -2,7 +2,8 @@
 
 Encodings form a monoid: joining those of two byte strings gives that of their concatenation. So a
 pre-token is encoded by encoding its halves, recursively, and joining them. Halves recur far more
-often than whole pre-tokens do, so most are remembered rather than computed.
+often than whole pre-tokens do, so most are remembered rather than computed. Any seam gives the same
+result, so it is put where, within two bytes of the middle, a token is most likely to end.
 
 A join re-encodes a window of tokens around the seam, and grows it until the window's outermost
 tokens come out unchanged. Then nothing outside can change either, because a sequence is the BPE
@@ -119,7 +120,8 @@ class TreeEncoder:
         """The tokens of a byte string, from those of its halves."""
         if len(data) <= _LEAF_BYTES:
             return self._merge(data)
-        half = len(data) // 2
+        start = (len(data) - _LEAF_BYTES) // 2
+        half = start + self._seams[data[start : start + _LEAF_BYTES + 1]]
         return self.join(self._halves[data[:half]], self._halves[data[half:]])
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
@@ -145,6 +147,15 @@ class TreeEncoder:
     def _windows(self) -> "_Memo":
         return _Memo(lambda ids: self._merge(b"".join([self._tokens[ord(i)] for i in ids])))
 
+    @cached_property
+    def _seams(self) -> "_Memo":
+        return _Memo(self._weakest_seam)
+
+    def _weakest_seam(self, middle: bytes) -> int:
+        """The position between the two neighbouring bytes that merge last, or never."""
+        ranks = [self._ranks.get(middle[i : i + 2], sys.maxsize) for i in range(len(middle) - 1)]
+        return ranks.index(max(ranks)) + 1
+
     def _encode_pre_token(self, pre_token: str) -> Tokens:
         """A pre-token that is in the vocabulary is that token, whether or not merges reach it."""
         data = pre_token.encode()
