@@ -17,7 +17,7 @@ import heapq
 import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -33,6 +33,19 @@ from appgauge.llm.documents import text_function, text_of
 # The pre-tokens of GPT-2 style vocabularies: contractions, words, numbers, symbols and spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Code points that became letters or numbers after Unicode 16. The tiktoken library splits by that
+# version, so to it they are symbols, whichever version the regex module follows.
+_NEWER_CHARACTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
+    18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+    2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER_CHARACTER = "[" + regex.sub(r"\s*(\w+)\s*", r"\\x{\1}", _NEWER_CHARACTERS) + "]"
+_ANY_SYMBOL = "\N{REPLACEMENT CHARACTER}"
+
 _LEAF_BYTES = 4
 _LEAF_TOKENS = 2048
 _MEMO_BYTES = 48 << 20
@@ -111,8 +124,7 @@ class TreeEncoder:
 
     def encode_all(self, texts: pa.Array) -> pa.ListArray:
         encode = self._pre_tokens.__getitem__
-        split = partial(self._pattern.findall, concurrent=False)
-        rows = ["".join(map(encode, split(text))) for text in texts.to_pylist()]
+        rows = ["".join(map(encode, pre_tokens)) for pre_tokens in self._split(texts)]
         ids = np.frombuffer("".join(rows).encode("utf-32-le", "surrogatepass"), np.int32)
         return pa.ListArray.from_arrays(offsets_of([len(row) for row in rows]), ids)
 
@@ -135,6 +147,17 @@ class TreeEncoder:
                 return left[:-back] + window + right[ahead:]
             back, ahead = back << left_moved, ahead << right_moved
 
+    def _split(self, texts: pa.Array) -> Iterator[list[str]]:
+        """Each text's pre-tokens. Newer characters are matched through a symbol in their place."""
+        unusual = pc.match_substring_regex(texts, _NEWER_CHARACTER)
+        stand_ins = pc.replace_substring_regex(texts.filter(unusual), _NEWER_CHARACTER, _ANY_SYMBOL)
+        matches = map(self._pattern.finditer, stand_ins.to_pylist())
+        for text, is_unusual in zip(texts.to_pylist(), unusual.to_pylist()):
+            if is_unusual:
+                yield [text[match.start() : match.end()] for match in next(matches)]
+            else:
+                yield self._pattern.findall(text, concurrent=False)
+
     @cached_property
     def _pre_tokens(self) -> "_Memo":
         return _Memo(self._encode_pre_token)

@@ -4,6 +4,7 @@ from hashlib import sha256
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -57,6 +58,13 @@ def test_characters_are_split_as_tiktoken_splits_them(vocabulary, expected_ids):
     assert encoded(vocabulary, texts) == [expected_ids(text) for text in texts]
 
 
+def test_recently_added_characters_are_split_as_tiktoken_splits_them(vocabulary, expected_ids):
+    letters_and_numbers = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x110000))))
+    recent = [c for c in letters_and_numbers if unicodedata.category(c) == "Cn"]
+    texts = [text for c in recent for text in (f"a{c}'s {c}1{c}'re", "it's plain")]
+    assert encoded(vocabulary, texts) == [expected_ids(text) for text in texts]
+
+
 def test_windows_grow_across_long_runs(vocabulary, expected_ids):
     texts = ["b" + "a" * 5001, " " * 3000 + "x", "!" + "." * 4097, "ha" * 2001, "<|endoftext|>"]
     assert encoded(vocabulary, texts) == [expected_ids(text) for text in texts]
