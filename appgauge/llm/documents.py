@@ -33,19 +33,33 @@ def identified(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return corpus.select("id", F.xxhash64("text").alias("checksum"), "text")
 
 
-def keep_once(docs: DataFrame, chosen: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``DOCUMENT`` in ``chosen``."""
-    copies = Window.partitionBy("document").orderBy("other_columns")
+def keep_first(docs: DataFrame, members: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """One row of ``docs`` per group, with all its columns: the least by rank, then ``DOCUMENT``.
+
+    ``members`` has the ``DOCUMENT``, ``group`` and ``rank`` of every row. Texts stream past a hash
+    table of their partition's winners. They are sorted only if some document is listed several
+    times, so that each task can drop its copies before the shuffle.
+    """
+    first = F.min(F.struct("rank", F.struct(*DOCUMENT).alias("document")))["document"]
+    listings = members.groupBy("group", "rank", *DOCUMENT).count()
+    winners = store(
+        listings.groupBy("group")
+        .agg(first.alias("document"), (F.max("count") > 1).alias("has_copies"))
+        .drop("group")
+    )
     others = F.to_json(F.struct("*").dropFields(text_column))
     rows = _packed(docs, id_column, text_column, F.xxhash64(others).alias("other_columns"))
-    once = rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") == 1)
-    return once.join(_documents(chosen), "document", "left_semi").select("row.*")
+    if not winners.where("has_copies").isEmpty():
+        copy = F.row_number().over(Window.partitionBy("document").orderBy("other_columns"))
+        rows = rows.withColumn("copy", copy).where(F.col("copy") == 1)
+    return rows.join(winners.hint("shuffle_hash"), "document", "left_semi").select("row.*")
 
 
 def drop_all(docs: DataFrame, rejected: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """The rows of ``docs``, with all their columns, that are no ``DOCUMENT`` in ``rejected``."""
     rows = _packed(docs, id_column, text_column)
-    return rows.join(_documents(rejected), "document", "left_anti").select("row.*")
+    documents = rejected.select(F.struct(*DOCUMENT).alias("document"))
+    return rows.join(documents, "document", "left_anti").select("row.*")
 
 
 def text_function(
@@ -134,7 +148,3 @@ def _packed(docs: DataFrame, id_column: str, text_column: str, *more: Column) ->
     checksum = F.xxhash64(text_of(text_column))
     key = F.struct(F.col(id_column).alias("id"), checksum.alias("checksum"))
     return docs.select(key.alias("document"), F.struct("*").alias("row"), *more)
-
-
-def _documents(df: DataFrame) -> DataFrame:
-    return df.select(F.struct(*DOCUMENT).alias("document"))

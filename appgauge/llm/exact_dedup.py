@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from appgauge.llm.documents import DOCUMENT, MAX_HOT_KEYS, crowd_size, identified, keep_once, store
+from appgauge.llm.documents import DOCUMENT, MAX_HOT_KEYS, crowd_size, identified, keep_first, store
 from appgauge.operators.joins import join_lookup
 
 
@@ -53,8 +53,7 @@ def drop_exact_duplicates(
 ) -> DataFrame:
     """Exactly one unchanged row per group of ``exact_duplicates``, even where ids tie."""
     groups = _grouped(identified(docs, id_column, text_column), normalise, sha256, salts)
-    winners = groups.where("kept").groupBy("group", "id").agg(F.min("checksum").alias("checksum"))
-    return keep_once(docs, winners, id_column, text_column)
+    return keep_first(docs, groups.withColumn("rank", ~F.col("kept")), id_column, text_column)
 
 
 def _grouped(

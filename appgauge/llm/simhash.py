@@ -26,7 +26,7 @@ from appgauge.llm.documents import (
     DOCUMENT,
     crowded_keys,
     identified,
-    keep_once,
+    keep_first,
     store,
     text_function,
 )
@@ -101,9 +101,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one unchanged row per group of ``simhash_groups``: one that has the group's id."""
     members = _members(identified(docs, id_column, text_column), shingle_words, max_distance)
-    first = F.min(F.struct(F.isnull("id").alias("nameless"), *DOCUMENT))
-    winners = members.groupBy("root").agg(first.alias("first")).select("first.*")
-    return keep_once(docs, winners, id_column, text_column)
+    ranked = members.withColumns({"group": F.col("root"), "rank": F.isnull("id")})
+    kept = keep_first(docs, ranked, id_column, text_column)
+    release(members)
+    return kept
 
 
 def fingerprints(texts: pa.Array, shingle_words: int = 4) -> pa.Array:
@@ -137,21 +138,35 @@ def hamming_links(values: DataFrame, blocks: BitBlocks, page_size: int = PAGE_SI
     Each task reduces the pairs it finds to a forest, so a dense cluster gives few rows.
     """
     pages = store(_pages(values, blocks, page_size))
+    queries = F.col("codes").alias("queries")
+    across = (
+        _neighbours(pages, blocks)
+        .join(pages.select("layout", F.col("first").alias("one"), queries), ["layout", "one"])
+        .join(pages.select("layout", F.col("first").alias("other"), "codes"), ["layout", "other"])
+        .select("layout", "queries", "codes")
+    )
+    searches = pages.select("layout", queries, "codes").union(across)
+    search = partial(_search, blocks=blocks)
+    return searches.hint("rebalance").mapInArrow(search, "one long, other long")
+
+
+def _neighbours(pages: DataFrame, blocks: BitBlocks) -> DataFrame:
+    """The pages that have to meet: their ``layout``, and the first code of ``one`` and ``other``.
+
+    They are matched without their contents, so a cluster that fills many pages under the same
+    leading bits sends a few bytes per page to that key's task.
+    """
 
     def leading(code: str) -> Column:
         return F.shiftrightunsigned(code, 64 - blocks.leading_bits).alias("leading")
 
     # Two pages can share leading bits only if those end the one and begin the other.
-    earlier = pages.select("layout", leading("last"), F.struct("*").alias("a"))
-    later = pages.select("layout", leading("first"), F.struct("*").alias("b"))
+    earlier = pages.select("layout", leading("last"), F.struct("first", "shared").alias("a"))
+    later = pages.select("layout", leading("first"), F.struct("first", "shared").alias("b"))
     in_order = _gray_rank(F.col("a.first")) < _gray_rank(F.col("b.first"))
     close = F.expr("bit_count((a.first ^ b.first) & a.shared & b.shared)") <= blocks.max_distance
     neighbours = earlier.join(later, ["layout", "leading"]).where(in_order & close)
-    searches = pages.select("layout", F.col("codes").alias("queries"), "codes").union(
-        neighbours.select("layout", "a.codes", "b.codes")
-    )
-    search = partial(_search, blocks=blocks)
-    return searches.hint("rebalance").mapInArrow(search, "one long, other long")
+    return neighbours.selectExpr("layout", "a.first AS one", "b.first AS other")
 
 
 def _members(corpus: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

@@ -69,5 +69,14 @@ def test_dropping_leaves_one_whole_row_per_group_even_when_ids_tie(spark):
     assert_same_rows(rows_of(kept.select("doc_id", F.lower("text"))), expected)
 
 
+def test_texts_are_sorted_only_to_drop_repeated_rows_before_the_shuffle(spark):
+    rows = [(1, "a"), (2, "A"), (3, "b")]
+    plain, repeated = (drop_exact_duplicates(documents(spark, rows + rows[:1] * n)) for n in (0, 9))
+    assert "Window" not in plan_of(plain) and "SortMergeJoin" not in plan_of(plain)
+    assert "row_number(), 1, Partial" in plan_of(repeated)
+    for kept in (plain, repeated):
+        assert_same_rows(rows_of(kept), rows[1:])
+
+
 def test_no_rows_give_no_rows(spark):
     assert exact_duplicates(documents(spark, [])).count() == 0
