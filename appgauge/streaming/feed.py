@@ -1,5 +1,9 @@
 """Live figures of the news feed."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,18 +11,21 @@ from appgauge.functions.actions import action_counts, ctr, is_like, is_view
 from appgauge.functions.dates import day_of, minutes_interval, slot_start
 from appgauge.functions.numeric import round_half_even
 from appgauge.operators.joins import union_all
+from appgauge.session import session_settings
 from appgauge.sources.schemas import BIGINT, DATE, struct_of
 from appgauge.sources.sinks import replace_partitions
 from appgauge.streaming.runner import LiveTable, StreamJob
 from appgauge.streaming.state import (
+    ARROW_BATCH_BYTES,
     Summary,
-    before_and_after,
-    combine_nearby,
+    bucket_contents,
+    bucketed_state,
     first_sightings,
-    stamped,
 )
 
 _MATCH_MINUTES = 60
+# Whole hours that divide a day, so that all the likes of a period have the same date.
+_PERIOD_MINUTES = 360
 _UNMATCHED_SCHEMA = struct_of(event_date=DATE, likes=BIGINT, unmatched_likes=BIGINT)
 
 
@@ -82,55 +89,70 @@ def unexplained_likes(feed: DataFrame, job: StreamJob) -> LiveTable:
     """Keep each day's count of likes without a preceding view current.
 
     A like is explained by a view of the same post by the same user in the hour up to it. That view
-    may arrive later, or belong to the day before. State is kept per user, post and clock hour, and
-    a micro-batch judges the likes of just the hours that it touches.
+    may arrive later, or belong to the day before. State is kept in buckets of users and posts for
+    each quarter of a day, and a micro-batch judges the likes of just the buckets that it touches.
+    Of a clock hour's views only the first and last matter. Those of a period's last hour are also
+    kept with the next period.
     """
-    hour, next_hour = F.col("hour"), F.col("hour") + minutes_interval(_MATCH_MINUTES)
-    facts = feed.where(is_like() | (is_view() & F.col("post_id").isNotNull())).select(
-        "user_id",
-        "post_id",
-        slot_start(_MATCH_MINUTES).alias("hour"),
-        F.when(is_like(), F.col("time")).alias("liked_at"),
-        is_like().cast(BIGINT).alias("likes"),
-        *(F.when(is_view(), F.col("time")).alias(end) for end in ("first_view", "last_view")),
-    )
-    merges = {"likes": "sum", "first_view": "min", "last_view": "max"}
-    hours = (
-        combine_nearby(facts, ["user_id", "post_id", "hour", "liked_at"], **merges)
-        .withColumn("later", F.when(F.col("likes") == 0, next_hour))
-        .withColumn("hour", F.explode(F.array_compact(F.array(hour, "later"))))
-        .transform(stamped)
-        .groupBy("user_id", "post_id", "hour")
-        .agg(F.collect_list(F.struct("batch_time", "liked_at", *merges)).alias("facts"))
+    period, time, moment = F.col("period"), F.col("time"), F.col("moment")
+    in_last_hour = time - period >= minutes_interval(_PERIOD_MINUTES - _MATCH_MINUTES)
+    next_period = F.when(is_view() & in_last_hour, period + minutes_interval(_PERIOD_MINUTES))
+    offset = ((time - moment) * 1_000_000).cast(BIGINT)
+    facts = (
+        feed.where(is_like() | (is_view() & F.col("post_id").isNotNull()))
+        .withColumn("moment", F.when(is_like(), time).otherwise(slot_start(_MATCH_MINUTES)))
+        .withColumn("period", slot_start(_PERIOD_MINUTES))
+        .withColumn("period", F.explode(F.array(period, next_period)))
+        .where(period.isNotNull())
+        .withColumns({"liked": is_like(), "likes": is_like().cast("int")})
+        .withColumns({"first_us": offset, "last_us": offset})
     )
+    merges = {"likes": "sum", "first_us": "min", "last_us": "max"}
+    buckets = bucketed_state(facts, "period", ["user_id", "post_id"], ["liked", "moment"], **merges)
     days = Summary(f"{job.folder}/days", ["event_date"])
 
     def upsert(touched: DataFrame, batch_id: int) -> None:
-        replace_partitions(days.add(_like_changes(touched), batch_id), job.table, summary=True)
+        # A row holds a whole bucket, so the usual limit on rows does not bound Python's memory.
+        with session_settings(touched.sparkSession, {ARROW_BATCH_BYTES: str(16 << 20)}):
+            replace_partitions(days.add(_like_changes(touched), batch_id), job.table, summary=True)
 
-    query = job.for_each_batch(stamped(hours), "update", upsert)
+    query = job.for_each_batch(buckets, "update", upsert)
     return LiveTable(feed.sparkSession, job.table, _UNMATCHED_SCHEMA, (query,))
 
 
-def _like_changes(hours: DataFrame) -> DataFrame:
-    """The signed likes of the touched hours, and those of them that no view explains.
+def _like_changes(touched: DataFrame) -> DataFrame:
+    """The signed likes of the touched buckets, and those of them that no view explains.
 
-    Of a like's own hour only the first view matters, and of the hour before only the last.
+    A fact without likes stands for views, the first and last of them so many microseconds after its
+    ``moment``. In order of user, post and time, each like is compared with the last view before it.
     """
-    hour, liked_at = F.col("hour"), F.col("liked_at")
-    own = F.array_min(F.filter("facts.first_view", lambda view: view >= hour))
-    earlier = F.array_max(F.filter("facts.last_view", lambda view: view < hour))
-    hour_before = liked_at - minutes_interval(_MATCH_MINUTES)
-    explained = (F.col("own") <= liked_at) | (F.col("earlier") >= hour_before)
-    likes = F.col("sign") * F.col("likes")
+    pair, numbers = ("user_id", "post_id"), ("moment", "likes", "first_us", "last_us")
+    reach = np.timedelta64(_MATCH_MINUTES, "m")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            moment, likes, first, last = (batch[name].flatten().to_numpy() for name in numbers)
+            owner = bucket = batch["likes"].value_parent_indices().to_numpy()
+            for name in pair:
+                ids = batch[name].flatten().dictionary_encode(null_encoding="encode")
+                owner = owner * len(ids.dictionary) + ids.indices.to_numpy()
+
+            fact = np.concatenate([np.arange(len(likes)), np.flatnonzero(last > first)])
+            time = moment[fact] + np.concatenate([first, last[last > first]]).astype("m8[us]")
+            order = np.lexsort((likes[fact] > 0, time, owner[fact]))
+            time, fact = time[order], fact[order]
+            bucket, owner, likes = bucket[fact], owner[fact], likes[fact]
+            view = np.maximum.accumulate(np.where(likes == 0, np.arange(len(likes)), -1))
+            explained = (view >= 0) & (owner[view] == owner) & (time - time[view] <= reach)
+
+            sign = batch["sign"].to_numpy()
+            counts = (np.bincount(bucket, n, len(batch)) for n in (likes, likes * ~explained))
+            signed = [sign * n.astype(np.int64) for n in counts]
+            yield pa.record_batch([batch["event_date"], *signed], _UNMATCHED_SCHEMA.names)
+
     return (
-        before_and_after(hours.where(F.array_max("facts.likes") > 0), "facts")
-        .select("sign", own.alias("own"), earlier.alias("earlier"), "facts")
-        .select("sign", "own", "earlier", F.inline("facts"))
-        .where(F.col("likes") > 0)
-        .select(
-            day_of(liked_at).alias("event_date"),
-            likes.alias("likes"),
-            F.when(explained, 0).otherwise(likes).alias("unmatched_likes"),
-        )
+        bucket_contents(touched, *pair, *numbers)
+        .withColumn("event_date", day_of("period"))
+        .mapInArrow(count, _UNMATCHED_SCHEMA)
+        .where(F.col("likes") != 0)
     )

@@ -3,7 +3,9 @@
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import batched
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +23,12 @@ from appgauge.sources.sinks import (
 )
 from appgauge.workspace import materialize
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+# Stored state is laid out by this number, so changing it takes a new job folder.
+_BUCKETS = 1_024
+_BATCHES_PER_PACKING = 25
+
 
 def combine_nearby(stream: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
     """Group each Arrow batch by ``keys``, taking the ``sum``, ``min`` or ``max`` of other columns.
@@ -64,6 +72,52 @@ def before_and_after(touched: DataFrame, *lists: str) -> DataFrame:
     return signed.withColumns({facts: known(facts) for facts in lists})
 
 
+def bucketed_state(
+    stream: DataFrame, period: str, owner: Sequence[str], details: Sequence[str], **aggregates: str
+) -> DataFrame:
+    """Remember a stream's facts in hash buckets per ``period``, and report the touched buckets.
+
+    The state store pays per key, so a key holds the facts of many an ``owner``, as one list per
+    column. Nearby rows of an owner with the same ``details`` become one fact, with the ``sum``,
+    ``min`` or ``max`` of the other columns. ``bucket_contents`` opens a micro-batch of the result.
+    """
+    bucket, keys = [period, "bucket"], [period, "bucket", *owner, *details]
+    rows = stream.withColumn("bucket", F.pmod(F.xxhash64(*owner), _BUCKETS).cast(INT))
+    merged = (F.call_function(function, name).alias(name) for name, function in aggregates.items())
+    columns = [*owner, *details, *aggregates]
+    lists = (F.collect_list(name).alias(name) for name in columns)
+    schema = rows.groupBy(*keys).agg(*merged).groupBy(*bucket).agg(*lists).schema
+    outputs = [*owner, *details, *(f"{name}_{function}" for name, function in aggregates.items())]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in map(pa.Table.from_batches, batched(batches, _BATCHES_PER_PACKING)):
+            facts = chunk.group_by(keys, use_threads=False).aggregate(list(aggregates.items()))
+            numbered = facts.select(bucket).append_column("fact", [np.arange(len(facts))])
+            packs = numbered.group_by(bucket, use_threads=False).aggregate([("fact", "list")])
+            members = packs["fact_list"].combine_chunks()
+            values = facts.select(outputs).take(members.values).columns
+            packed = (pa.ListArray.from_arrays(members.offsets, v.combine_chunks()) for v in values)
+            yield from pa.table([*packs.select(bucket).columns, *packed], schema.names).to_batches()
+
+    return stamped(
+        rows.select(*keys, *aggregates)
+        .mapInArrow(pack, schema.toNullable())
+        .transform(stamped)
+        .groupBy(*bucket)
+        .agg(F.collect_list(F.struct("batch_time", *columns)).alias("packs"))
+    )
+
+
+def bucket_contents(touched: DataFrame, *columns: str) -> DataFrame:
+    """The ``before_and_after`` of touched buckets, with their facts as one list per column."""
+    return (
+        before_and_after(touched, "packs")
+        .where(F.size("packs") > 0)
+        .withColumns({name: F.flatten(f"packs.{name}") for name in columns})
+        .drop("packs", "batch_time")
+    )
+
+
 def with_running_totals(stream: DataFrame, totals: DataFrame) -> DataFrame:
     """A stream's new rows, together with the updated rows of an aggregate over it.
 

@@ -1,7 +1,7 @@
 """A streamed table must equal the batch result, whatever the order, the batches and the stops."""
 
 import random
-from datetime import date
+from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -180,3 +180,30 @@ def test_a_late_event_costs_a_few_rows_however_busy_its_day(deliver, tmp_path, m
     deliver(name, [feed_row(1, "2024-01-01"), feed_row(500, "2024-01-01")])
     stored = sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("job/**/*.parquet"))
     assert 0 < sum(changed) < 10 and stored < 10
+
+
+def stream_of(spark, folder, table, rows):
+    write_table(folder / table.name / "0.parquet", table, rows)
+    return read_stream(spark, f"{folder}/{table.name}", table)
+
+
+def state_keys(live):
+    progress = live.queries[0].recentProgress
+    return max(sum(state.numRowsTotal for state in batch.stateOperators) for batch in progress)
+
+
+def test_many_users_likes_share_few_state_keys_and_match_to_the_microsecond(spark, tmp_path):
+    hour, tick = timedelta(hours=1), timedelta(microseconds=1)
+    clock = [0 * hour, tick, 3 * hour, 6 * hour - tick, 6 * hour, 7 * hour - tick, 7 * hour]
+    matching = [[0 * hour], [hour], [hour + tick, hour / 2, -tick], [hour, 1.5 * hour]]
+    failing = [[], [-tick], [hour + tick], [hour + tick, -tick, -hour / 2]]
+    rows, cases = [], [(at, lags) for at in clock for lags in matching + failing] * 200
+    for user, (at, lags) in enumerate(cases):
+        liked_at = datetime(2024, 1, 2) + at
+        rows += [feed_row(user, liked_at, "like"), *(feed_row(user, liked_at - n) for n in lags)]
+    rows += [feed_row(1, "2024-01-02", action, post_id=None) for action in ("view", "like")]
+
+    events = stream_of(spark, tmp_path, schemas.FEED, rows)
+    live = feed_streams.unexplained_likes(events, StreamJob(f"{tmp_path}/job"))
+    assert rows_of(live.wait()) == [(SECOND, len(cases) + 1, len(cases) // 2 + 1)]
+    assert 0 < state_keys(live) < len(cases) / 3
