@@ -53,7 +53,9 @@ def recommend_posts(sources: Sources, output: str, as_of: date, places: int = 10
 
     The settings are fitted on the day before, whose hits are stored as ``recommendation_tuning``.
     """
-    liked = materialize_as_table(recommendations.distinct_likes(sources.feed()))
+    # With a user's likes stored together, every later aggregate shuffles one row for them.
+    by_user = recommendations.distinct_likes(sources.feed()).hint("rebalance", "user_id")
+    liked = materialize_as_table(by_user.sortWithinPartitions("user_id"))
     settings, tuning = recommendations.fit_settings(liked, as_of - timedelta(1), places)
     recommenders = {
         "similar_posts": partial(recommendations.recommend_similar_posts, settings=settings),

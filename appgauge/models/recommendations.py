@@ -8,18 +8,22 @@ fades and how much the leaning counts are fitted on an earlier day.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from appgauge.functions.actions import is_like
 from appgauge.functions.hashing import seeded_hash
 from appgauge.functions.numeric import ratio, total
 from appgauge.operators.joins import attach_summary, hot_keys, join_lookup
 from appgauge.operators.ordering import number_rows, top_rows
+from appgauge.sources.schemas import DOUBLE
 from appgauge.workspace import materialize, materialize_as_table
 
 DECAYS = (1.0, 2.0, 3.0, 5.0, 8.0)
@@ -36,6 +40,9 @@ _NEUTRAL_LIKES = 10
 # The first places of each topic's list, which every user needs and which are broadcast.
 _HEAD_PLACES = 1_000
 
+# Up to this many rows of a few numbers are broadcast, so that the likes stay grouped by user.
+_BROADCAST_ROWS = 1_000_000
+
 
 class Settings(NamedTuple):
     """A like counts ``age in days ** -decay``, and a leaning ``leaning ** topic_weight``."""
@@ -117,26 +124,34 @@ def _freshness(as_of: date, decay: Column | float) -> Column:
     return F.pow(F.datediff(F.lit(as_of), "event_date"), -decay).cast("decimal(18,15)")
 
 
-def _post_topics(likes: DataFrame, axis_count: int) -> DataFrame:
+def _look_up(likes: DataFrame, lookup: DataFrame, key: str, rows: int) -> DataFrame:
+    """Join a table that is known to have ``rows`` rows, one per ``key``."""
+    if rows <= _BROADCAST_ROWS:
+        return likes.join(F.broadcast(lookup), key)
+    return join_lookup(likes, lookup, key)
+
+
+def _post_topics(likes: DataFrame, axis_count: int, post_count: int) -> DataFrame:
     """Cluster posts by power iteration (Lin and Cohen, 2010) on the graph of likes.
 
     Posts start at random points and repeatedly move to the mean of their likers' posts, which pulls
     posts with a shared audience together. A topic is one orthant around the overall mean.
     """
-    hot = {key: hot_keys(likes, key) for key in ("user_id", "post_id")}
+    hot_users = hot_keys(likes, "user_id")
     pairs, axes = likes.select("user_id", "post_id"), [f"axis_{n}" for n in range(axis_count)]
 
     def mean_position(placed: DataFrame, *key: str) -> DataFrame:
         # Integer coordinates keep the means independent of the order of the rows.
         return placed.groupBy(*key).agg(*(F.expr(f"sum({a}) div count(*)").alias(a) for a in axes))
 
-    def move(positions: DataFrame, origin: str, destination: str) -> DataFrame:
-        return mean_position(join_lookup(pairs, positions, origin, hot=hot[origin]), destination)
+    def amid_likers(placed_likes: DataFrame) -> DataFrame:
+        users = mean_position(placed_likes, "user_id")
+        return mean_position(join_lookup(pairs, users, "user_id", hot=hot_users), "post_id")
 
     start = {axis: F.shiftright(seeded_hash(n, "post_id"), 40) for n, axis in enumerate(axes)}
-    posts = move(mean_position(pairs.withColumns(start), "user_id"), "user_id", "post_id")
+    posts = amid_likers(pairs.withColumns(start))
     for _ in range(_WALKS - 1):
-        posts = move(move(posts, "post_id", "user_id"), "user_id", "post_id")
+        posts = amid_likers(_look_up(pairs, posts, "post_id", post_count))
     posts = materialize(posts)
 
     centre = mean_position(posts).first()
@@ -155,13 +170,14 @@ def _best_posts(
     """Per ``topic_weight``, the top ``places`` unliked posts of ``users``, by default of all.
 
     Someone with ``n`` likes in a topic finds their best unliked posts of it among its first
-    ``places + n``, so those are all the candidates there can be.
+    ``places + n``. So only very active accounts have candidates beyond the lists' heads.
     """
     popularity = F.sum(_freshness(as_of, decay)).cast("double").alias("popularity")
     posts, topics = likes.groupBy("post_id").agg(popularity), 1
     if any(topic_weights):
-        axes = min(max(int(math.log10(posts.count() + 1)), _MIN_AXES), _MAX_AXES)
-        posts, topics = _post_topics(likes, axes).join(posts, "post_id"), 2**axes
+        post_count = posts.count()
+        axes = min(max(int(math.log10(post_count + 1)), _MIN_AXES), _MAX_AXES)
+        posts, topics = _post_topics(likes, axes, post_count).join(posts, "post_id"), 2**axes
     else:
         posts = posts.withColumn("topic", F.lit(0))
 
@@ -169,60 +185,110 @@ def _best_posts(
     ranked = materialize_as_table(
         number_rows(posts, [F.desc("popularity"), "post_id"], ["topic"]).select("*", entry)
     )
-    leanings = _leanings(likes, ranked, topics, places)
+    tastes = _tastes(likes, ranked, topics)
     if users is not None:
-        leanings = leanings.join(users, "user_id", "left_semi")
+        tastes = tastes.join(users, "user_id", "left_semi")
+    boosts = F.transform("leanings", lambda leaning: F.pow(leaning, "topic_weight"))
+    weighted = tastes.withColumn("topic_weight", F.explode(F.lit(list(topic_weights))))
+    weighted = weighted.withColumn("boosts", boosts)
+
+    in_head, is_busy = F.col("position") <= _HEAD_PLACES, F.col("likes") + places > _HEAD_PLACES
+    candidates = _best_of_heads(weighted, ranked.where(in_head), topics, places)
+    busy = tastes.where(is_busy).select("user_id")
+    if busy_count := busy.count():
+        deep = _beyond_heads(weighted.where(is_busy), ranked.where(~in_head), topics, places)
+        liked = _look_up(likes, busy, "user_id", busy_count)
+        candidates = candidates.unionByName(deep.join(liked, ["user_id", "post_id"], "left_anti"))
+    best = top_rows(candidates, places, [F.desc("score"), "post_id"], ["user_id", "topic_weight"])
+    return best.select("topic_weight", "user_id", "place", "post_id", "score")
 
-    def entries(rows: DataFrame, first: Column, last: Column) -> DataFrame:
-        positions = F.explode(F.sequence(first, F.least("depth", last)))
-        return rows.withColumn("position", positions).select("user_id", "leaning", entry)
 
-    listing, in_head = ["entry", "post_id", "popularity"], F.col("position") <= _HEAD_PLACES
-    head = entries(leanings, F.lit(1), F.lit(_HEAD_PLACES)).join(
-        F.broadcast(ranked.where(in_head).select(*listing)), "entry"
-    )
-    # Only very active accounts reach past the head. Their stretches are spread over many tasks.
-    stretch_starts = F.sequence(F.lit(_HEAD_PLACES + 1), F.col("depth"), F.lit(_HEAD_PLACES))
-    stretches = (
-        leanings.where(F.col("depth") > _HEAD_PLACES)
-        .withColumn("start", F.explode(stretch_starts))
+def _best_of_heads(users: DataFrame, heads: DataFrame, topics: int, places: int) -> DataFrame:
+    """Each user's ``places`` best unliked posts among the first places of the topics' lists.
+
+    The lists are merged: a user keeps taking the best of the topics' next posts. So neither the
+    rows made nor those shuffled multiply with the topics.
+    """
+    listed = heads.select("entry", "post_id", "popularity").toArrow().sort_by("post_id")
+    entries, post_ids = listed["entry"].to_numpy(), listed["post_id"].combine_chunks()
+    size = (_HEAD_PLACES + 2) * topics
+    popularity, id_order = np.full(size, -np.inf), np.zeros(size, np.int64)
+    popularity[entries], id_order[entries] = listed["popularity"], np.arange(len(listed))
+    keys = users.select("user_id", "topic_weight")
+    schema = StructType([*keys.schema, heads.schema["post_id"], StructField("score", DOUBLE)])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            boosts = batch["boosts"].flatten().to_numpy().reshape(-1, topics)
+            likers = batch["liked"].value_parent_indices().to_numpy()
+            liked = likers * size + batch["liked"].flatten().to_numpy()
+            liked = np.append(np.sort(liked), len(batch) * size)
+            upcoming = np.tile(topics + np.arange(topics), (len(batch), 1))
+            rows, wanted, picks = np.arange(len(batch)), np.full(len(batch), places), []
+            while len(rows):
+                scores = popularity[upcoming[rows]] * boosts[rows]
+                score = scores.max(axis=1)
+                topic = np.where(scores == score[:, None], id_order[upcoming[rows]], size).argmin(1)
+                entry, exists = upcoming[rows, topic], score > -np.inf
+                key = rows * size + entry
+                new = exists & (liked[np.searchsorted(liked, key)] != key)
+                picks.append((rows[new], id_order[entry[new]], score[new]))
+                upcoming[rows, topic] += topics
+                wanted[rows] -= new
+                rows = rows[exists & (wanted[rows] > 0)]
+            rows, post, score = map(np.concatenate, zip(*picks))
+            owners = batch.select(["user_id", "topic_weight"]).take(rows)
+            picked = pa.record_batch([*owners.columns, post_ids.take(post), score], schema.names)
+            yield picked.take(rows.argsort(kind="stable"))
+
+    return users.select(*keys.columns, "boosts", "liked").mapInArrow(merge, schema)
+
+
+def _beyond_heads(users: DataFrame, tails: DataFrame, topics: int, places: int) -> DataFrame:
+    """The scored posts that users reach past the heads, in stretches spread over many tasks."""
+    start, depth, topic = F.col("start"), F.col("depth"), F.col("topic")
+    starts = F.sequence(F.lit(_HEAD_PLACES + 1), depth, F.lit(_HEAD_PLACES))
+    positions = F.sequence(start, F.least(depth, start + (_HEAD_PLACES - 1)))
+    score = (F.col("popularity") * F.col("boost")).alias("score")
+    return (
+        users.select("*", F.posexplode("own_likes").alias("topic", "own"))
+        .withColumns({"depth": F.col("own") + places, "boost": F.col("boosts")[topic]})
+        .where(depth > _HEAD_PLACES)
+        .withColumn("start", F.explode(starts))
         .repartition("user_id", "topic", "start")
-    )
-    tail = entries(stretches, F.col("start"), F.col("start") + (_HEAD_PLACES - 1)).join(
-        ranked.where(~in_head).select(*listing), "entry"
+        .withColumn("position", F.explode(positions))
+        .withColumn("entry", F.col("position") * topics + topic)
+        .join(tails.select("entry", "post_id", "popularity"), "entry")
+        .select("user_id", "topic_weight", "post_id", score)
     )
 
-    candidates = (
-        head.unionByName(tail)
-        .join(likes, ["user_id", "post_id"], "left_anti")
-        .withColumn("topic_weight", F.explode(F.lit(list(topic_weights))))
-        .withColumn("score", F.col("popularity") * F.pow("leaning", "topic_weight"))
-    )
-    best = top_rows(candidates, places, [F.desc("score"), "post_id"], ["user_id", "topic_weight"])
-    return best.select("topic_weight", "user_id", "place", "post_id", "score")
 
+def _tastes(likes: DataFrame, posts: DataFrame, topics: int) -> DataFrame:
+    """Per user: the entries ``liked`` in the lists' heads, and two lists with a value per topic.
 
-def _leanings(likes: DataFrame, posts: DataFrame, topics: int, places: int) -> DataFrame:
-    """Per user and topic: how much more than others they like it, and how deep to search it."""
+    These are their ``own_likes`` in it, and their ``leanings``: how much more than others they
+    like it.
+    """
     names = [f"topic_{topic}" for topic in range(topics)]
+    in_head = F.when(F.col("position") <= _HEAD_PLACES, F.col("entry")).alias("entry")
     users = materialize_as_table(
-        join_lookup(likes, posts.select("post_id", "topic"), "post_id")
+        _look_up(likes, posts.select("post_id", "topic", in_head), "post_id", posts.count())
         .groupBy("user_id")
         .agg(
             F.count("*").alias("likes"),
+            F.collect_list("entry").alias("liked"),
             *(F.count_if(F.col("topic") == topic).alias(name) for topic, name in enumerate(names)),
         )
     )
     shares = F.array(*(ratio(total(name), total("likes")) for name in names))
-    own, usual = F.col("own_likes"), F.col("shares")[F.col("topic")]
+
+    def leaning(own: Column, usual: Column) -> Column:
+        weighed = F.when(usual > 0, own / usual).otherwise(0)
+        return (weighed + _NEUTRAL_LIKES) / (F.col("likes") + _NEUTRAL_LIKES)
+
     return (
         attach_summary(users, users.agg(shares.alias("shares")))
-        .select("*", F.posexplode(F.array(*names)).alias("topic", "own_likes"))
-        .where(usual > 0)
-        .select(
-            "user_id",
-            "topic",
-            ((own / usual + _NEUTRAL_LIKES) / (F.col("likes") + _NEUTRAL_LIKES)).alias("leaning"),
-            (own + places).alias("depth"),
-        )
+        .withColumn("own_likes", F.array(*names))
+        .withColumn("leanings", F.zip_with("own_likes", "shares", leaning))
+        .drop("shares", *names)
     )

@@ -296,3 +296,15 @@ def test_without_an_effect_nobody_is_labelled(sources_of, tmp_path):
     feed, day = trial_with_old_habits([0.2, 0.2])
     scored = jobs.score_treatment_response(sources_of(feed=feed), str(tmp_path), day, ARMS, seed=1)
     assert {row.response for row in scored.collect()} == {"undetermined"}
+
+
+def test_only_as_many_posts_as_places_are_ranked_per_user(two_camps, monkeypatch):
+    top_rows, ranked = recommendations.top_rows, []
+
+    def counting(candidates, *arguments):
+        ranked.append(candidates.count())
+        return top_rows(candidates, *arguments)
+
+    monkeypatch.setattr(recommendations, "top_rows", counting)
+    lists = recommendations.recommend_similar_posts(two_camps, LAST_DAY, places=5)
+    assert ranked == [lists.count()] == [300 * 5 + 3]
