@@ -18,6 +18,7 @@ from appgauge.functions.numeric import total
 from appgauge.operators.activity import app_events, arrival_cuts
 from appgauge.operators.joins import join_null_safe, union_all
 from appgauge.operators.quality import daily_inventory
+from appgauge.session import session_settings
 from appgauge.sources import exports, schemas
 from appgauge.sources.arrivals import Arrivals, arrived_between
 from appgauge.sources.event_store import EventStore
@@ -28,6 +29,9 @@ from appgauge.workspace import materialize, materialize_as_table, release
 
 _BATCH_LOG = struct_of(loaded_before=TIME)
 
+# A task that keeps a file open for each of its days need not sort, and so spill, its rows by day.
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def store_feed_by_day(sources: Sources, target: str) -> None:
     """Copy the feed events into a table partitioned by day, which daily jobs can prune."""
@@ -50,7 +54,8 @@ def load_event_store(
     to a batch's end. Sources without arrival times are a single batch.
     """
     tables = [sources.declared(table) for table in (schemas.FEED, schemas.MESSAGES)]
-    stores = [EventStore(sources.spark, f"{target}/{t.name}.parquet", t) for t in tables]
+    spark = sources.spark
+    stores = [EventStore(spark, f"{target}/{t.name}.parquet", t, gather=False) for t in tables]
     if not sources.arrival_times:
         cuts = [datetime.max]
     elif loaded_before is None:
@@ -63,7 +68,8 @@ def load_event_store(
         store.compact()
         return materialize(daily_inventory(store.read(), store.table))
 
-    return union_all(*run_together(sources.spark, *(partial(load, store) for store in stores)))
+    with session_settings(spark, {_OPEN_FILES: spark.conf.get(_OPEN_FILES, "32")}):
+        return union_all(*run_together(spark, *(partial(load, store) for store in stores)))
 
 
 def load_feed_export(sources: Sources, target: str, quarantine: str, delivery: str) -> DataFrame:

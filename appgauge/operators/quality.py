@@ -1,5 +1,8 @@
 """Flaws in the event tables that distort the metrics."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,9 +10,13 @@ from appgauge.functions.actions import is_like, is_view
 from appgauge.functions.dates import day_of
 from appgauge.functions.numeric import maxima, sums, total
 from appgauge.operators.activity import USER_DAY, app_events
-from appgauge.operators.joins import join_small_table
+from appgauge.operators.joins import join_small_table, union_all
 from appgauge.sources import schemas
-from appgauge.sources.schemas import Table
+from appgauge.sources.schemas import BIGINT, INT, Table
+
+# The filter of repeated rows has at most two to this power words, however many rows there are.
+_FILTER_INDEX_BITS = 19
+_HASHES_PER_TASK = 2_000_000
 
 
 def validate_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -21,16 +28,26 @@ def validate_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 def daily_inventory(events: DataFrame, table: Table) -> DataFrame:
     """Per day of a table: its rows, distinct rows and users, and its first and last time."""
-    return (
-        events.groupBy("event_date", *table.schema.names)
+    columns = ["event_date", *table.schema.names]
+    repeats = (
+        _possible_repeats(events, columns)
+        .groupBy(*columns)
         .count()
         .groupBy("event_date")
+        .agg(F.sum(F.col("count") - 1).alias("repeats"))
+    )
+    users = events.groupBy(*USER_DAY).agg(
+        F.count("*").alias("rows"), F.min("time").alias("first"), F.max("time").alias("last")
+    )
+    return (
+        union_all(users, repeats)
+        .groupBy("event_date")
         .agg(
-            F.sum("count").alias("row_count"),
-            F.count("*").alias("distinct_rows"),
-            F.count_distinct("user_id").alias("users"),
-            F.min("time").alias("first_time"),
-            F.max("time").alias("last_time"),
+            F.sum("rows").alias("row_count"),
+            (total("rows") - total("repeats")).alias("distinct_rows"),
+            F.count("user_id").alias("users"),
+            F.min("first").alias("first_time"),
+            F.max("last").alias("last_time"),
         )
         .select(F.lit(table.name).alias("table_name"), "*")
     )
@@ -65,6 +82,31 @@ def late_event_audit(feed: DataFrame, messages: DataFrame, job_runs: DataFrame)
     return runs.drop("started_at").join(findings, "run_id", "left").fillna(0)
 
 
+def _possible_repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every row that equals another in ``columns``, and some that do not.
+
+    Only hashes are shuffled. Those that occur twice go into a broadcast Bloom filter, each as four
+    bits of one word. The fuller it gets, the more single rows pass; a repeated row always does.
+    """
+    hashed, row_hash = rows.withColumn("_hash", F.xxhash64(*columns)), F.col("_hash")
+    word, one = F.shiftrightunsigned(row_hash, 64 - _FILTER_INDEX_BITS), F.lit(1).cast(BIGINT)
+    places = (F.shiftright(row_hash, 6 * n).bitwiseAND(63).cast(INT) for n in range(4))
+    masks = (F.call_function("shiftleft", one, place) for place in places)
+    bits = reduce(lambda some, more: some.bitwiseOR(more), masks)
+    tasks = max(rows.count() // _HASHES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+    repeated = (
+        hashed.select(row_hash)
+        .repartition(tasks, row_hash)
+        .groupBy(row_hash)
+        .count()
+        .where(F.col("count") > 1)
+        .groupBy(word.alias("_word"))
+        .agg(F.bit_or(bits).alias("_bits"))
+    )
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return hashed.join(F.broadcast(repeated), passes).select(*rows.columns)
+
+
 def _daily_flaws(events: DataFrame, table: Table, counted: Column) -> DataFrame:
     content = [name for name in table.schema.names if name != schemas.LOADED_AT.name]
     incomplete = F.greatest(*(F.col(name).isNull() for name in content))

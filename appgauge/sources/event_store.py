@@ -7,11 +7,13 @@ delivery carry that name in a ``delivery`` column, so it survives when files are
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from appgauge.concurrency import run_together
 from appgauge.files import existing_paths, listed_files
 from appgauge.functions.dates import day_literal, on_days
 from appgauge.operators.joins import union_all
@@ -28,17 +30,23 @@ from appgauge.sources.sinks import (
 
 FILE_BYTES = 64 << 20
 
+_DAYS_AT_ONCE = 32
 _DELIVERY = StructField("delivery", TEXT)
 _DELIVERY_LOG = struct_of(delivery=TEXT, event_date=DATE)
 
 
 @dataclass(frozen=True)
 class EventStore:
-    """The events of ``table`` under ``path``. A folder with any other layout is refused."""
+    """The events of ``table`` under ``path``. A folder with any other layout is refused.
+
+    New rows are shuffled into few files per day. A caller that will ``compact`` the store anyway
+    saves that shuffle with ``gather=False``, which writes rows from the tasks that hold them.
+    """
 
     spark: SparkSession
     path: str
     table: Table
+    gather: bool = True
 
     def __post_init__(self) -> None:
         children = existing_paths(self.spark, f"{self.path}/[!_.]*")
@@ -82,21 +90,30 @@ class EventStore:
     def compact(self, file_bytes: int = FILE_BYTES) -> list[date]:
         """Rewrite the days whose files are mostly well below ``file_bytes``, and return them.
 
-        A day's old files are replaced only once all new ones are written.
+        Each day's files are joined in a job of its own, without a shuffle. The old ones are
+        replaced only once all new ones are written.
         """
         if not existing_paths(self.spark, f"{self.path}/event_date=*"):
             return []
         day = F.regexp_extract("path", "event_date=([^/]+)/[^/]+$", 1).try_cast(DATE)
-        scattered = (
+        scattered = sorted(
             listed_files(self.spark, self.path)
             .groupBy(day.alias("event_date"))
-            .agg((F.count("*") > F.ceil(2 * F.sum("length") / file_bytes)).alias("scattered"))
-            .where("scattered AND event_date IS NOT NULL")
+            .agg(F.count("*").alias("files"), (F.sum("length") / file_bytes).alias("full_files"))
+            .where("files > ceil(2 * full_files) AND event_date IS NOT NULL")
+            .select("event_date", F.ceil("full_files"))
+            .collect()
         )
-        if days := partition_values(scattered):
-            self.replace_days(self.read(days))
-        return days
+
+        def merge(days: list[tuple[date, int]]) -> None:
+            for event_date, files in days:
+                replace_partitions(self.read([event_date]).coalesce(max(files, 1)), self.path)
+
+        if lanes := min(len(scattered), self.spark.sparkContext.defaultParallelism, _DAYS_AT_ONCE):
+            run_together(self.spark, *(partial(merge, scattered[n::lanes]) for n in range(lanes)))
+        return [row.event_date for row in scattered]
 
     def _as_stored(self, events: DataFrame) -> DataFrame:
-        """All stored columns, laid out to give a quiet day one file and split a busy one."""
-        return union_all(self.read([]), events).hint("rebalance", "event_date")
+        """All stored columns. Gathering gives a quiet day one file and splits a busy one."""
+        rows = union_all(self.read([]), events)
+        return rows.hint("rebalance", "event_date") if self.gather else rows

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from appgauge import Sources
 from appgauge.jobs import ingest, product_metrics, profiles
+from appgauge.operators import quality
 from appgauge.plans.ingest_sql import DAILY_INVENTORY
-from appgauge.sources import schemas
+from appgauge.sources import schemas, sinks
 from appgauge.sources.event_store import EventStore
 from appgauge.sources.tables import read_parquet
 from tests.support.compare import assert_matches_sql, assert_same_rows, connect, rows_of
+from tests.support.spark import plan_of
 from tests.support.tables import export_lines, feed_row, write_table
 from tests.test_exports import as_json
 
@@ -129,3 +131,28 @@ def test_a_second_merge_of_late_events_recomputes_no_day(inbox, tmp_path):
     make_unreadable(late)
     inbox.add(feed_row(1, "2024-01-06"))
     assert product_metrics.merge_late_events(inbox.sources, target).isEmpty()
+
+
+def test_loading_and_compacting_shuffle_no_events(inbox, tmp_path, monkeypatch):
+    for day in range(1, 4):
+        inbox.add(feed_row(day, "2024-01-01", loaded_at=datetime(2024, 1, day)))
+    partitioned, plans = sinks._partitioned, []
+
+    def recording(rows, *arguments):
+        plans.append(plan_of(rows))
+        return partitioned(rows, *arguments)
+
+    monkeypatch.setattr(sinks, "_partitioned", recording)
+    assert ingest.load_event_store(inbox.sources, f"{tmp_path}/store").first().row_count == 3
+    assert len(list(tmp_path.glob("store/*/event_date=*/*.parquet"))) == 1
+    assert len(plans) == 4 and not any("Exchange" in plan for plan in plans)
+
+
+def test_only_rows_that_may_repeat_are_compared_and_those_exactly(sources_of):
+    rows = [feed_row(user, "2024-01-01") for user in [*range(1_000), 7, 7]]
+    # Spark's hash skips nulls, so these two different rows share one.
+    rows += [feed_row(8, "2024-01-01", gender=g, age=a) for g, a in [(1, None), (None, 1)]]
+    feed = sources_of(feed=rows).feed()
+    assert quality._possible_repeats(feed, feed.columns).count() == 5
+    day = quality.daily_inventory(feed, schemas.FEED).first()
+    assert (day.row_count, day.distinct_rows, day.users) == (1_004, 1_002, 1_000)
