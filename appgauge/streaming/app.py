@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from appgauge.functions.actions import is_like, is_view
-from appgauge.functions.numeric import total
+from appgauge.functions.numeric import maxima, sums
 from appgauge.operators.activity import USER_DAY, app_events
 from appgauge.operators.joins import union_all
 from appgauge.operators.product_metrics import (
@@ -14,15 +14,18 @@ from appgauge.operators.product_metrics import (
     SLICE_KEY,
     metric_slices,
 )
+from appgauge.session import session_settings
 from appgauge.sources.schemas import BIGINT, DATE, MESSAGE_EVENT, struct_of
 from appgauge.sources.sinks import replace_partitions
 from appgauge.streaming.runner import LiveTable, StreamJob
 from appgauge.streaming.state import (
+    ARROW_BATCH_BYTES,
     Summary,
     before_and_after,
+    bucket_contents,
+    bucketed_state,
     first_sightings,
     stamped,
-    with_running_totals,
 )
 
 _TALLIES = ("views", "likes", "sent_rows", "messages_sent", "users_sent", "senders")
@@ -39,24 +42,23 @@ def distinct_messages(messages: DataFrame, job: StreamJob) -> LiveTable:
 def product_metrics(feed: DataFrame, messages: DataFrame, job: StreamJob) -> LiveTable:
     """Keep the metrics table current from both streams.
 
-    One event can move all of a user's day to another slice. So state is kept per user and day, and
-    a micro-batch takes the days that it touches out of their old slices and into their new ones.
+    One event can move all of a user's day to another slice. So state is kept in buckets of users
+    for each day, and a micro-batch takes the buckets that it touches out of their old slices and
+    into their new ones.
     """
     tallies = _user_tallies(feed, messages)
-    seen = F.when(F.col("in_feed").isNotNull(), F.struct("batch_time", "in_feed", *ATTRIBUTES))
-    totals = stamped(
-        stamped(tallies)
-        .groupBy(*USER_DAY)
-        .agg(F.collect_set(seen).alias("seen"), *(total(name).alias(name) for name in _TALLIES))
-    )
+    merges = dict.fromkeys(ATTRIBUTES, "max") | dict.fromkeys(_TALLIES, "sum")
+    buckets = bucketed_state(tallies, "event_date", ["user_id"], ["in_feed"], **merges)
     slices = Summary(f"{job.folder}/slices", SLICE_KEY)
 
-    def upsert(rows: DataFrame, batch_id: int) -> None:
-        changes = metric_slices(_signed_records(rows), measures=[*MEASURES, "records"])
-        replace_partitions(slices.add(changes, batch_id).drop("records"), job.table, summary=True)
+    def upsert(touched: DataFrame, batch_id: int) -> None:
+        changes = metric_slices(_signed_records(touched), measures=[*MEASURES, "records"])
+        # Tallies are narrow, so the limit on rows will do. One on bytes is checked after every row.
+        with session_settings(touched.sparkSession, {ARROW_BATCH_BYTES: str(2**31 - 1)}):
+            totals = slices.add(changes, batch_id)
+        replace_partitions(totals.drop("records"), job.table, summary=True)
 
-    own = tallies.select(*USER_DAY, *_TALLIES)
-    query = job.for_each_batch(with_running_totals(own, totals), "update", upsert)
+    query = job.for_each_batch(buckets, "update", upsert)
     return LiveTable(feed.sparkSession, job.table, METRICS_SCHEMA, (query,))
 
 
@@ -94,37 +96,28 @@ def _user_tallies(feed: DataFrame, messages: DataFrame) -> DataFrame:
     )
     pairs = first_sightings(messages.where(addressed).select(*USER_DAY, "receiver_id"))
     ends = "stack(2, user_id, 1, 0, receiver_id, 0, 1) AS (user_id, users_sent, senders)"
-    return union_all(events, pairs.selectExpr("event_date", ends))
-
-
-def _signed_records(rows: DataFrame) -> DataFrame:
-    """Each touched user's records per service: the new ones, and the old ones negated."""
-    is_total, sign, in_feed = F.col("is_total"), F.col("sign"), F.col("in_feed")
-    users = rows.groupBy(*USER_DAY).agg(
-        F.flatten(F.collect_list("seen")).alias("seen"),
-        F.max("batch_time").alias("batch_time"),
-        *(total(name, is_total).alias(name) for name in _TALLIES),
-        *(total(name, ~is_total).alias(f"new_{name}") for name in _TALLIES),
-    )
+    return union_all(events, pairs.selectExpr("event_date", "false AS in_feed", ends))
 
-    def tally(name: str) -> Column:
-        return F.col(name) - F.when(sign < 0, F.col(f"new_{name}")).otherwise(0)
 
-    received = F.when(~in_feed & (tally("senders") > 0), tally("sent_rows"))
+def _signed_records(touched: DataFrame) -> DataFrame:
+    """The touched buckets' records per user and service: the new ones, and the old ones negated."""
+    columns = ["user_id", "in_feed", *ATTRIBUTES, *_TALLIES]
+    received = F.when(F.col("senders") > 0, F.col("sent_rows"))
     measures = {
         "records": F.lit(1),
-        **{name: F.when(in_feed, tally(name)) for name in ("views", "likes")},
-        **{name: F.when(~in_feed, tally(name)) for name in ("messages_sent", "users_sent")},
+        **{name: F.col(name) for name in ("views", "likes", "messages_sent", "users_sent")},
         **dict.fromkeys(["messages_received", "users_received"], received),
     }
     return (
-        before_and_after(users, "seen")
-        .withColumn("in_feed", F.explode(F.array_distinct("seen.in_feed")))
-        .withColumn("seen", F.filter("seen", lambda fact: fact["in_feed"] == in_feed))
+        bucket_contents(touched, *columns)
+        .select("event_date", "bucket", "sign", F.inline(F.arrays_zip(*columns)))
+        .groupBy("user_id", "event_date", "bucket", "sign", "in_feed")
+        .agg(*maxima(*ATTRIBUTES), *sums(*_TALLIES))
+        .where(F.col("in_feed") | (F.col("sent_rows") > 0))
         .select(
             "event_date",
-            *(F.array_max(f"seen.{name}").alias(name) for name in ATTRIBUTES),
-            *((sign * value).alias(name) for name, value in measures.items()),
+            *ATTRIBUTES,
+            *((F.col("sign") * value).alias(name) for name, value in measures.items()),
         )
     )
 

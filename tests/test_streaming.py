@@ -12,6 +12,7 @@ from appgauge import Sources
 from appgauge.jobs.streams import Stream, run_stream
 from appgauge.plans import metrics_sql, reports_sql, streams_sql
 from appgauge.sources import schemas
+from appgauge.streaming import app as app_streams
 from appgauge.streaming import feed as feed_streams
 from appgauge.streaming.runner import StreamJob, read_stream, replay
 from appgauge.streaming.state import Summary
@@ -207,3 +208,14 @@ def test_many_users_likes_share_few_state_keys_and_match_to_the_microsecond(spar
     live = feed_streams.unexplained_likes(events, StreamJob(f"{tmp_path}/job"))
     assert rows_of(live.wait()) == [(SECOND, len(cases) + 1, len(cases) // 2 + 1)]
     assert 0 < state_keys(live) < len(cases) / 3
+
+
+def test_many_users_metrics_share_few_state_keys(spark, tmp_path):
+    users = 5_000
+    views = [feed_row(n, "2024-01-01", os=os) for n in range(users) for os in ("é", "z", None)]
+    feed = stream_of(spark, tmp_path, schemas.FEED, views)
+    messages = stream_of(spark, tmp_path, schemas.MESSAGES, [])
+    live = app_streams.product_metrics(feed, messages, StreamJob(f"{tmp_path}/job"))
+    by_os = live.wait().where("dimension = 'os'")
+    assert rows_of(by_os.select("dimension_value", "views")) == [("é", len(views))]
+    assert 0 < state_keys(live) < users / 4
