@@ -7,6 +7,7 @@ while other deliveries' rows of the same days stay.
 import re
 from datetime import datetime
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from appgauge.operators.joins import join_null_safe, union_all
 from appgauge.operators.quality import daily_inventory
 from appgauge.session import session_settings
 from appgauge.sources import exports, schemas
-from appgauge.sources.arrivals import Arrivals, arrived_between
+from appgauge.sources.arrivals import Arrivals, arrived_between, file_contents, from_files
 from appgauge.sources.event_store import EventStore
 from appgauge.sources.schemas import TIME, struct_of
 from appgauge.sources.sinks import append_to_log, partition_values, read_stored, restate_partitions
@@ -132,18 +133,27 @@ def _apply_batches(sources: Sources, store: EventStore, cuts: list[datetime]) ->
     """Add the arrivals up to each cut that the store's log has not reached.
 
     A batch is named after its start, so a restart replaces whatever an interrupted one had written.
+    One pass over the times finds every batch's files and days, and a batch opens only its files.
     """
     log, table = f"{store.path}/_log/batches", store.table
     arrivals = Arrivals(sources, f"{store.path}/_log/finished_files")
-    start = read_stored(store.spark, log, _BATCH_LOG).agg(F.max("loaded_before")).first()[0]
-    for cut in (cut for cut in cuts if start is None or cut > start):
-        unread = arrivals.unfinished(table)
-        batch = unread.where(arrived_between(start, cut)) if sources.arrival_times else unread
-        store.deliver(batch.drop("file"), f"arrivals since {start or 'the beginning'}")
-        append_to_log(store.spark, log, loaded_before=clock_time(cut))
+    reached = read_stored(store.spark, log, _BATCH_LOG).agg(F.max("loaded_before")).first()[0]
+    pending = sorted({cut for cut in cuts if reached is None or cut > reached})
+    if not pending:
+        return
+    unread, spans = arrivals.unfinished(table), list(pairwise([reached, *pending]))
+    contents = materialize(file_contents(unread, spans)) if sources.arrival_times else None
+    for start, cut in spans:
+        batch, days = unread, None
         if sources.arrival_times:
-            arrivals.finish_before(unread, cut)
-        start = cut
+            in_batch = arrived_between(start, cut)
+            held = contents.where(in_batch)
+            batch = unread.where(from_files(partition_values(held, "file")) & in_batch)
+            days = partition_values(held)
+        store.deliver(batch.drop("file"), f"arrivals since {start or 'the beginning'}", days)
+        append_to_log(store.spark, log, loaded_before=clock_time(cut))
+    if sources.arrival_times:
+        arrivals.finish_before(contents, pending[-1])
 
 
 def _screen(parsed: DataFrame, quarantine: str, delivery: str) -> DataFrame:

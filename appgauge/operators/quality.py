@@ -13,6 +13,7 @@ from appgauge.operators.activity import USER_DAY, app_events
 from appgauge.operators.joins import join_small_table, union_all
 from appgauge.sources import schemas
 from appgauge.sources.schemas import BIGINT, INT, Table
+from appgauge.workspace import materialize
 
 # The filter of repeated rows has at most two to this power words, however many rows there are.
 _FILTER_INDEX_BITS = 19
@@ -29,23 +30,32 @@ def validate_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
 def daily_inventory(events: DataFrame, table: Table) -> DataFrame:
     """Per day of a table: its rows, distinct rows and users, and its first and last time."""
     columns = ["event_date", *table.schema.names]
+    days = materialize(
+        events.groupBy(*USER_DAY)
+        .agg(F.count("*").alias("rows"), F.min("time").alias("first"), F.max("time").alias("last"))
+        .groupBy("event_date")
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.count("user_id").alias("users"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+        )
+    )
+    row_count = sum(day.rows for day in days.select("rows").collect())
     repeats = (
-        _possible_repeats(events, columns)
+        _possible_repeats(events, columns, row_count)
         .groupBy(*columns)
         .count()
         .groupBy("event_date")
         .agg(F.sum(F.col("count") - 1).alias("repeats"))
     )
-    users = events.groupBy(*USER_DAY).agg(
-        F.count("*").alias("rows"), F.min("time").alias("first"), F.max("time").alias("last")
-    )
     return (
-        union_all(users, repeats)
+        union_all(days, repeats)
         .groupBy("event_date")
         .agg(
             F.sum("rows").alias("row_count"),
             (total("rows") - total("repeats")).alias("distinct_rows"),
-            F.count("user_id").alias("users"),
+            total("users").alias("users"),
             F.min("first").alias("first_time"),
             F.max("last").alias("last_time"),
         )
@@ -82,18 +92,22 @@ def late_event_audit(feed: DataFrame, messages: DataFrame, job_runs: DataFrame)
     return runs.drop("started_at").join(findings, "run_id", "left").fillna(0)
 
 
-def _possible_repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _possible_repeats(
+    rows: DataFrame, columns: Sequence[str], row_count: int | None = None
+) -> DataFrame:
     """Every row that equals another in ``columns``, and some that do not.
 
     Only hashes are shuffled. Those that occur twice go into a broadcast Bloom filter, each as four
     bits of one word. The fuller it gets, the more single rows pass; a repeated row always does.
+    The shuffle is sized by ``row_count``, which takes one more scan unless it is given.
     """
     hashed, row_hash = rows.withColumn("_hash", F.xxhash64(*columns)), F.col("_hash")
     word, one = F.shiftrightunsigned(row_hash, 64 - _FILTER_INDEX_BITS), F.lit(1).cast(BIGINT)
     places = (F.shiftright(row_hash, 6 * n).bitwiseAND(63).cast(INT) for n in range(4))
     masks = (F.call_function("shiftleft", one, place) for place in places)
     bits = reduce(lambda some, more: some.bitwiseOR(more), masks)
-    tasks = max(rows.count() // _HASHES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+    row_count = rows.count() if row_count is None else row_count
+    tasks = max(row_count // _HASHES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
     repeated = (
         hashed.select(row_hash)
         .repartition(tasks, row_hash)

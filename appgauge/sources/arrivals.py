@@ -5,6 +5,7 @@ skip files by ``loaded_at``. A job therefore logs the files that hold nothing mo
 only saves work: a file that is missing from it, or has been rewritten since, is read again.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -64,6 +65,32 @@ def arrived_between(start: datetime | None, end: datetime) -> Column:
     return before_end if start is None else before_end & (F.col("loaded_at") >= clock_time(start))
 
 
+def file_contents(
+    events: DataFrame, spans: Sequence[tuple[datetime | None, datetime]]
+) -> DataFrame:
+    """The last ``loaded_at`` per ``file`` and day, within each span of arrivals and outside all.
+
+    These few rows tell a span's files and days, and the finished files, just as the events would.
+    """
+    span = F.coalesce(*(F.when(arrived_between(*ends), n) for n, ends in enumerate(spans)))
+    return (
+        events.groupBy("file", "event_date", span.alias("span"))
+        .agg(F.max("loaded_at").alias("loaded_at"))
+        .drop("span")
+    )
+
+
+def from_files(files: Sequence[str | None]) -> Column:
+    """A filter on ``unfinished`` rows that keeps Spark from opening files with other keys.
+
+    It compares paths, which saves building a key for every row. A catalog table passes whole.
+    """
+    if None in files:
+        return F.lit(True)
+    paths = [file.rsplit(" ", 2)[0] for file in files]
+    return F.col("_metadata.file_path").isin(paths) if paths else F.lit(False)
+
+
 def _file_key() -> Column:
     changed = F.unix_millis("_metadata.file_modification_time")
     return F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", changed).alias("file")

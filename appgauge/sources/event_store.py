@@ -68,18 +68,20 @@ class EventStore:
         """Replace the days that ``events`` has rows for."""
         replace_partitions(self._as_stored(events), self.path)
 
-    def deliver(self, events: DataFrame, name: str) -> None:
+    def deliver(self, events: DataFrame, name: str, days: list[date] | None = None) -> None:
         """Make ``events`` the rows of the delivery ``name``, and leave all other rows alone.
 
         A new delivery is appended. Its days are logged first, so that a repeated, corrected or
-        interrupted one knows which days to rewrite without its earlier rows.
+        interrupted one knows which days to rewrite without its earlier rows. A caller that knows
+        the ``days`` of ``events`` saves the pass that finds them.
         """
         log = f"{self.path}/_log/deliveries"
         attempts = read_stored(self.spark, log, _DELIVERY_LOG).where(F.col("delivery") == name)
         earlier, events = partition_values(attempts), events.withColumn("delivery", F.lit(name))
-        if new_days := sorted(set(partition_values(events)).difference(earlier)):
-            days = F.explode(F.array(*map(day_literal, new_days)))
-            append_to_log(self.spark, log, delivery=F.lit(name), event_date=days)
+        days = partition_values(events) if days is None else days
+        if new_days := sorted(set(days).difference(earlier)):
+            each_day = F.explode(F.array(*map(day_literal, new_days)))
+            append_to_log(self.spark, log, delivery=F.lit(name), event_date=each_day)
         if earlier:
             others = self.read(earlier).where(~F.col("delivery").eqNullSafe(name))
             rows = self._as_stored(union_all(others, events.where(on_days(earlier))))

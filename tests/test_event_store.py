@@ -156,3 +156,57 @@ def test_only_rows_that_may_repeat_are_compared_and_those_exactly(sources_of):
     assert quality._possible_repeats(feed, feed.columns).count() == 5
     day = quality.daily_inventory(feed, schemas.FEED).first()
     assert (day.row_count, day.distinct_rows, day.users) == (1_004, 1_002, 1_000)
+
+
+def test_a_batch_opens_only_its_own_files_and_only_to_store_them(inbox, tmp_path, monkeypatch):
+    files = [inbox.add(feed_row(1, datetime(2024, 1, day))) for day in (1, 2, 3)]
+    waiting, deliver = [(file, file.read_bytes()) for file in files], EventStore.deliver
+
+    def with_one_readable_file(store, *arguments):
+        if store.table != schemas.FEED:
+            return deliver(store, *arguments)
+        for file in files:
+            make_unreadable(file)
+        own, content = waiting.pop(0)
+        own.write_bytes(content)
+        deliver(store, *arguments)
+        make_unreadable(own)
+
+    monkeypatch.setattr(EventStore, "deliver", with_one_readable_file)
+    counts = ingest.load_event_store(inbox.sources, f"{tmp_path}/store")
+    assert [day.row_count for day in counts.collect()] == [1, 1, 1]
+
+
+def test_the_inventory_takes_no_pass_just_to_count_rows(four_users, monkeypatch):
+    feed = four_users.feed()
+    rows = feed.count()
+    monkeypatch.setattr(type(feed), "count", lambda _: pytest.fail("the rows were counted apart"))
+    days = quality.daily_inventory(feed, schemas.FEED).collect()
+    assert sum(day.row_count for day in days) == rows
+
+
+def test_a_file_that_spans_batches_and_runs_gives_each_row_once(spark, inbox, tmp_path):
+    target, blank = f"{tmp_path}/store", dict.fromkeys(["post_id", "gender", "age", "os"])
+    rows = [feed_row(1, "2024-01-01", None, loaded_at=f"2024-01-0{n}", **blank) for n in (1, 4, 9)]
+    write_table(inbox.feed / "50% späte+1.parquet", schemas.FEED, rows * 2)
+    early = inbox.add(feed_row(2, "2024-01-07", loaded_at="2024-01-02"))
+    inbox.add(feed_row(3, "2024-01-05"))
+    events = rows_of(inbox.sources.feed())
+
+    counts = ingest.load_event_store(inbox.sources, target, loaded_before=datetime(2024, 1, 4))
+    assert sorted(day[2:5] for day in rows_of(counts)) == [(1, 1, 1), (2, 1, 1)]
+    ingest.load_event_store(inbox.sources, target, batches=4)
+    make_unreadable(early)
+    counts = ingest.load_event_store(inbox.sources, target, loaded_before=datetime(2024, 2, 1))
+    assert sorted(day[2:5] for day in rows_of(counts)) == [(1, 1, 1), (1, 1, 1), (6, 3, 1)]
+    assert_same_rows(rows_of(Sources(spark, target).feed()), events)
+
+
+def test_catalog_tables_that_arrived_at_one_moment_are_loaded_whole(spark, sources_of, tmp_path):
+    rows = [feed_row(1, f"2024-01-0{day}", loaded_at="2024-01-05") for day in (1, 1, 2)]
+    files = sources_of(feed=rows)
+    spark.sql("CREATE DATABASE one_moment")
+    for table in (schemas.FEED, schemas.MESSAGES):
+        files.read(table).write.saveAsTable(f"one_moment.{table.name}")
+    counts = ingest.load_event_store(Sources(spark, database="one_moment"), str(tmp_path))
+    assert_matches_sql(counts, connect(files.folder), DAILY_INVENTORY)
