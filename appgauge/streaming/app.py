@@ -20,6 +20,7 @@ from appgauge.sources.sinks import replace_partitions
 from appgauge.streaming.runner import LiveTable, StreamJob
 from appgauge.streaming.state import (
     ARROW_BATCH_BYTES,
+    UNCOUNTED_KEYS,
     Summary,
     before_and_after,
     bucket_contents,
@@ -35,7 +36,7 @@ _DAU_SCHEMA = struct_of(observation_date=DATE, dau_ever_sent=BIGINT, dau_either=
 def distinct_messages(messages: DataFrame, job: StreamJob) -> LiveTable:
     """Store each message once, however much later it is sent again."""
     new_messages = first_sightings(messages.select(*MESSAGE_EVENT.names, "event_date"))
-    query = job.append_by_day(new_messages, "table")
+    query = job.with_defaults(UNCOUNTED_KEYS).append_by_day(new_messages, "table")
     return LiveTable(messages.sparkSession, job.table, MESSAGE_EVENT, (query,))
 
 

@@ -1,7 +1,7 @@
 """Reading event folders as streams, and starting the queries that keep a table current."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,15 +55,21 @@ class StreamJob:
     """Where a streaming job keeps its table and checkpoints, and how often it runs.
 
     Without an ``interval`` such as ``"15 minutes"`` it works off what has arrived and then ends.
+    Its queries start with the Spark settings in ``defaults``, unless the session has its own.
     """
 
     folder: str
     interval: str | None = None
+    defaults: Mapping[str, str] = field(default_factory=dict, hash=False)
 
     @property
     def table(self) -> str:
         return f"{self.folder}/table"
 
+    def with_defaults(self, settings: Mapping[str, str]) -> "StreamJob":
+        """The same job with further ``defaults``. Those that it already has take precedence."""
+        return replace(self, defaults={**settings, **self.defaults})
+
     def for_each_batch(
         self, stream: DataFrame, output_mode: str, apply: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
@@ -87,16 +93,17 @@ class StreamJob:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
         # A query copies the session's settings as it starts.
-        with session_settings(spark, _state_settings(spark)):
+        with session_settings(spark, _state_settings(spark, self.defaults)):
             return writer.trigger(**trigger).start()
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
+def _state_settings(spark: SparkSession, job_defaults: Mapping[str, str]) -> dict[str, str]:
     """The defaults for streaming state. Whatever the session sets itself takes precedence."""
     defaults = dict(_STATE_ON_DISK)
     if is_single_machine(spark):
         # State partitions are never coalesced, and Spark's 200 stores would swamp one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    defaults.update(job_defaults)
     return {key: spark.conf.get(key, default) for key, default in defaults.items()}
 
 

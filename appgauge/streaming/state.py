@@ -25,6 +25,9 @@ from appgauge.workspace import materialize
 
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+# Spark looks each key up once more as it stores it, only to report a query's ``numRowsTotal``.
+UNCOUNTED_KEYS = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
+
 # Stored state is laid out by this number, so changing it takes a new job folder.
 _BUCKETS = 1_024
 _BATCHES_PER_PACKING = 25

@@ -16,7 +16,7 @@ from appgauge.streaming import app as app_streams
 from appgauge.streaming import feed as feed_streams
 from appgauge.streaming.runner import StreamJob, read_stream, replay
 from appgauge.streaming.state import Summary
-from tests.support.compare import assert_matches_sql, connect, rows_of
+from tests.support.compare import assert_matches_sql, assert_same_rows, connect, rows_of
 from tests.support.parallel import run_cases
 from tests.support.tables import awkward_tables, feed_row, message_row, write_table
 
@@ -219,3 +219,32 @@ def test_many_users_metrics_share_few_state_keys(spark, tmp_path):
     by_os = live.wait().where("dimension = 'os'")
     assert rows_of(by_os.select("dimension_value", "views")) == [("é", len(views))]
     assert 0 < state_keys(live) < users / 4
+
+
+def state_lookups(live):
+    stores = (state for batch in live.queries[0].recentProgress for state in batch.stateOperators)
+    return sum(state.customMetrics["rocksdbGetCount"] for state in stores)
+
+
+@pytest.mark.parametrize("count_keys", [False, True])
+def test_a_new_message_is_looked_up_once_unless_keys_are_to_be_counted(spark, tmp_path, count_keys):
+    session, rows = spark.newSession(), [message_row(n, 1, "2024-01-01") for n in range(1_000)]
+    if count_keys:
+        session.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
+    messages = stream_of(session, tmp_path, schemas.MESSAGES, rows)
+    live = app_streams.distinct_messages(messages, StreamJob(f"{tmp_path}/job"))
+    assert live.wait().count() == len(rows)
+    assert state_lookups(live) == len(rows) * (2 if count_keys else 1)
+
+
+def test_resent_messages_with_nulls_and_odd_texts_are_stored_once(deliver):
+    variants = [{"os": os} for os in (None, "", "iOS", "ios ", "😀" * 3_000)]
+    variants += [{"gender": 1, "age": None}, {"gender": None, "age": 1}]
+    rows = [message_row(1, None, "2024-01-01", **variant) for variant in variants]
+    rows.append(message_row(1, None, "2024-01-01 00:00:00.000001"))
+    resent = [row | {"loaded_at": datetime(2025, 1, 1)} for row in rows]
+
+    assert deliver(Stream.DISTINCT_MESSAGES).isEmpty()
+    deliver(Stream.DISTINCT_MESSAGES, messages=rows[::2] * 2)
+    table = deliver(Stream.DISTINCT_MESSAGES, messages=resent)
+    assert_same_rows(rows_of(table), [tuple(map(row.get, table.columns)) for row in rows])
