stream_app_dau: run without Spark's bookkeeping for every row

Symptom: Keeping the daily audience current took 298 CPU seconds a GB, nine tenths of them in the JVM.
Evidence: In a profile, a third of the tasks' Java samples were spent measuring the Arrow batch again after each event, and RocksDB looked every stored key up once more just to report numRowsTotal.
Fix: The query starts with both switched off unless the session sets them; its Arrow rows are a day, a user and a flag, so the row limit gives the same batches as before, and existing job folders resume.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1019 -> 877 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3101 -> 2040 s, shuffle 1.94 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 4.57 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 1074 -> 875 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -21,6 +21,7 @@ from appgauge.streaming.runner import LiveTable, StreamJob
 from appgauge.streaming.state import (
     ARROW_BATCH_BYTES,
     UNCOUNTED_KEYS,
+    UNMEASURED_BATCHES,
     Summary,
     before_and_after,
     bucket_contents,
@@ -81,7 +82,9 @@ def app_dau(feed: DataFrame, messages: DataFrame, job: StreamJob) -> LiveTable:
         totals = days.add(_audience_changes(touched), batch_id)
         replace_partitions(totals, job.table, days.keys, summary=True)
 
-    query = job.for_each_batch(stamped(users), "update", upsert)
+    # Python gets only a day, a user and a flag, so its rows have a fixed width.
+    tuned = job.with_defaults(UNMEASURED_BATCHES | UNCOUNTED_KEYS)
+    query = tuned.for_each_batch(stamped(users), "update", upsert)
     return LiveTable(feed.sparkSession, job.table, _DAU_SCHEMA, (query,))
 
 

@@ -27,6 +27,9 @@ ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Spark looks each key up once more as it stores it, only to report a query's ``numRowsTotal``.
 UNCOUNTED_KEYS = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
+# Under any other limit, Spark measures an Arrow batch after every row. Rows of a fixed width do not
+# need that, since the limit on their number already bounds a batch.
+UNMEASURED_BATCHES = {ARROW_BATCH_BYTES: str(2**31 - 1)}
 
 # Stored state is laid out by this number, so changing it takes a new job folder.
 _BUCKETS = 1_024

@@ -15,7 +15,7 @@ from appgauge.sources import schemas
 from appgauge.streaming import app as app_streams
 from appgauge.streaming import feed as feed_streams
 from appgauge.streaming.runner import StreamJob, read_stream, replay
-from appgauge.streaming.state import Summary
+from appgauge.streaming.state import ARROW_BATCH_BYTES, Summary
 from tests.support.compare import assert_matches_sql, assert_same_rows, connect, rows_of
 from tests.support.parallel import run_cases
 from tests.support.tables import awkward_tables, feed_row, message_row, write_table
@@ -248,3 +248,31 @@ def test_resent_messages_with_nulls_and_odd_texts_are_stored_once(deliver):
     deliver(Stream.DISTINCT_MESSAGES, messages=rows[::2] * 2)
     table = deliver(Stream.DISTINCT_MESSAGES, messages=resent)
     assert_same_rows(rows_of(table), [tuple(map(row.get, table.columns)) for row in rows])
+
+
+def test_the_daily_audience_is_kept_without_bookkeeping_per_row(spark, tmp_path, monkeypatch):
+    users, add, byte_limits = 1_000, Summary.add, []
+
+    def recording(summary, changes, batch_id):
+        byte_limits.append(changes.sparkSession.conf.get(ARROW_BATCH_BYTES))
+        return add(summary, changes, batch_id)
+
+    monkeypatch.setattr(Summary, "add", recording)
+    views = [feed_row(user, "2024-01-01") for user in range(users)]
+    feed = stream_of(spark, tmp_path, schemas.FEED, views)
+    messages = stream_of(spark, tmp_path, schemas.MESSAGES, [])
+    live = app_streams.app_dau(feed, messages, StreamJob(f"{tmp_path}/job"))
+    assert rows_of(live.wait()) == [(FIRST, 0, users)]
+    # One lookup tells that a visit is new. Storing the visit and the user's list takes no more.
+    assert state_lookups(live) == users
+    assert byte_limits == [str(2**31 - 1)] and spark.conf.get(ARROW_BATCH_BYTES, None) is None
+
+
+def test_blank_and_repeated_events_count_each_user_once(deliver):
+    blank = dict.fromkeys(["gender", "age", "os"])
+    feed = [feed_row(user, "2024-01-01", None, post_id=None, **blank) for user in (-(2**63), 0, 0)]
+    messages = [message_row(0, receiver, "2024-01-02", **blank) for receiver in (None, -(2**63))]
+    assert deliver(Stream.APP_DAU).isEmpty()
+    for _ in range(2):
+        table = deliver(Stream.APP_DAU, feed, messages)
+        assert sorted(rows_of(table)) == [(FIRST, 1, 2), (SECOND, 0, 1)]
